@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from txnrisk.functions.values import ColumnOrName, as_column
 
 SCORE_DECIMALS = 3
+_PER_UNIT = 10**SCORE_DECIMALS
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,16 @@ def risk_score(
         + high_risk_flag(is_high_risk) * rules.risk_weight
         + large_amount_flag(amount, rules) * rules.large_weight
     )
-    return F.round(total, SCORE_DECIMALS)
+    return round_score(total)
+
+
+def round_score(total: Column) -> Column:
+    """Exactly `F.round(total, 3)`, which formats every double as text. Here only those close to a tie need that."""
+    scaled = total * _PER_UNIT
+    nearest = F.rint(scaled)
+    clear_of_a_tie = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e9)
+    # Adding zero turns the -0.0 of a tiny refund into 0.0.
+    return F.when(clear_of_a_tie, nearest / _PER_UNIT + 0.0).otherwise(F.round(total, SCORE_DECIMALS))
 
 
 def is_alert(score: ColumnOrName = "score", rules: Rules = STANDARD_RULES) -> Column:
@@ -75,4 +85,4 @@ def is_alert(score: ColumnOrName = "score", rules: Rules = STANDARD_RULES) -> Co
 
 def thousandths(score: ColumnOrName = "score") -> Column:
     """A score as a whole number, for exact grouping; null for a refund too large to be counted that way."""
-    return F.rint(as_column(score) * 10**SCORE_DECIMALS).try_cast("long")
+    return F.rint(as_column(score) * _PER_UNIT).try_cast("long")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import shifted
-from txnrisk.functions.scoring import SCORE_DECIMALS, is_alert
+from txnrisk.functions.scoring import is_alert, round_score
 from txnrisk.functions.values import is_present, null_to_zero
 from txnrisk.operators.scoring import score_messages
 from txnrisk.plans.running import before, with_running
@@ -43,7 +43,7 @@ class RepeatUseRule:
         )
         step = F.when(is_present("card_id"), F.when(F.col("expiry"), -1).otherwise(1))
         counted = with_running(events, ["card_id"], ["at", "expiry", "message_id"], {"uses": before(F.sum, step)})
-        raised = F.when(F.col("uses") >= self.min_uses, F.round(F.col("score") + self.surcharge, SCORE_DECIMALS))
+        raised = F.when(F.col("uses") >= self.min_uses, round_score(F.col("score") + self.surcharge))
         return (
             counted.where("is_new AND NOT expiry")
             .withColumns({"recent_count": null_to_zero("uses"), "stateful_score": F.coalesce(raised, "score")})
