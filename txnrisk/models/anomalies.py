@@ -29,9 +29,10 @@ def score_anomalies(transactions: DataFrame, percent: int = FLAGGED_PERCENT) ->
     """Score each row by how rare its bands are, and flag exactly the top `percent`, ties going to the lower id."""
     with_history = with_bands(with_device_history(transactions), ANOMALY_FEATURES)
     banded = materialize(with_history.select("record_id", *band_columns(ANOMALY_FEATURES)))
+    (rows_per_band,) = band_totals(banded.withColumn("rows", F.lit(1)), ANOMALY_FEATURES, "rows")
     surprises = (
         value_of_band(feature, [math.log((sum(counts) + 1) / (count + 1)) for count in counts])
-        for feature, counts in band_totals(banded, ANOMALY_FEATURES, F.lit(1)).items()
+        for feature, counts in rows_per_band.items()
     )
     scored = banded.withColumn("anomaly_score", sum(surprises)).withColumn("usualness", -F.col("anomaly_score"))
     order = ["usualness", "record_id"]

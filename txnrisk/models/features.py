@@ -118,12 +118,13 @@ def with_device_history(transactions: DataFrame) -> DataFrame:
     return salted_join(transactions, history, keys, "left", spread_by="record_id")
 
 
-def band_totals(rows: DataFrame, features: Sequence[Feature], weight: Column) -> dict[Feature, list[int]]:
-    """The sum of `weight` in every band of every feature: about a hundred numbers, whatever the data."""
-    bands = rows.select(F.posexplode(F.array(*band_columns(features))).alias("feature", "band"), weight.alias("weight"))
-    totals = {feature: [0] * len(feature.bands) for feature in features}
-    for feature, band, total in bands.groupBy("feature", "band").sum("weight").collect():
-        totals[features[feature]][band] = total
+def band_totals(rows: DataFrame, features: Sequence[Feature], *counts: str) -> list[dict[Feature, list[int]]]:
+    """For each of `counts`, its sum in every band of every feature: about a hundred numbers, whatever the data."""
+    bands = rows.select(F.posexplode(F.array(*band_columns(features))).alias("feature", "band"), *counts)
+    totals = [{feature: [0] * len(feature.bands) for feature in features} for _ in counts]
+    for feature, band, *sums in bands.groupBy("feature", "band").sum(*counts).collect():
+        for per_feature, total in zip(totals, sums, strict=True):
+            per_feature[features[feature]][band] = total
     return totals
 
 

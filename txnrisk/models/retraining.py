@@ -58,7 +58,7 @@ def banded_cases(entries: DataFrame) -> DataFrame:
 def train_before(banded: DataFrame, verdicts: DataFrame, features: Sequence[Feature], cutoff: datetime) -> Scorecard:
     """Fit to the payments that had arrived and the verdicts that were in before `cutoff`."""
     labelled = labelled_only(banded.where(F.col("received_at") < cutoff), verdicts, cutoff)
-    return fit_scorecard(materialize(count_cells(labelled, features)), features)
+    return fit_scorecard(count_cells(labelled, features), features)
 
 
 def record_quality(scored: DataFrame, verdicts: DataFrame, path: str, keys: Sequence[str] = ()) -> None:

@@ -1,13 +1,13 @@
 """Let the labels speak about the existing rules: what their weights should be, and what a score means."""
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.scoring import thousandths
 from txnrisk.functions.values import is_finite
-from txnrisk.models.scorecard import weighted_examples
 from txnrisk.operators.labels import labelled_only
 from txnrisk.operators.scoring import with_rule_parts, with_score
 from txnrisk.plans.scratch import materialize, new_workspace
@@ -32,12 +32,19 @@ def fit_rule_weights(labelled: DataFrame, penalty: float = WEIGHT_PENALTY) -> Da
         regression = LogisticRegression(
             weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-15, maxIter=500
         )
-        fitted = regression.fit(weighted_examples(cells, F.array(*RULE_PARTS)))
+        fitted = regression.fit(_weighted_examples(cells))
         weights = {"intercept": fitted.intercept, **dict(zip(RULE_PARTS, fitted.coefficients.tolist(), strict=True))}
     terms = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values()))).cast("map<string, double>")
     return trainable.select(F.explode(terms).alias("term", "weight"), "training_rows")
 
 
+def _weighted_examples(cells: DataFrame) -> DataFrame:
+    """MLlib's view of counted cells: the rules' parts as `features`, once per `label`, with its `weight`."""
+    by_label = F.stack(F.lit(2), F.lit(1.0), F.col("fraud"), F.lit(0.0), F.col("known") - F.col("fraud"))
+    features = array_to_vector(F.array(*RULE_PARTS)).alias("features")
+    return cells.select(features, by_label.alias("label", "weight")).where("weight > 0")
+
+
 def fit_calibration(scored: DataFrame) -> DataFrame:
     """Per score, its labels and the fraud probability of the closest curve that never falls as the score rises."""
     counts = scored.groupBy("score").agg(

@@ -6,24 +6,25 @@ MLlib fits it. Applying it is a plain column expression, so it runs inside any b
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate
+from statistics import fmean
 
-import numpy as np
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.models.features import ARCHIVE_FEATURES, Feature, band_columns, band_totals, value_of_band
 from txnrisk.sources.folders import Folder
 
-# Precision of the Gaussian prior on every band's points. It tames rare bands and fades as labels accumulate.
+# Roughly the precision of a Gaussian prior on every band's points. It tames rare bands and fades as labels accumulate.
 PRIOR_PRECISION = 3.0
 # A payment counts as likely fraud from this probability up.
 LIKELY_FRAUD = 0.5
 
 _MODEL_FILE = "scorecard.json"
 
+Band = tuple[Feature, int]
+
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -75,31 +76,37 @@ def add_up_cells(cells: DataFrame, features: Sequence[Feature]) -> DataFrame:
     return cells.groupBy(*band_columns(features)).agg(F.sum("known").alias("known"), F.sum("fraud").alias("fraud"))
 
 
-def weighted_examples(cells: DataFrame, values: Column) -> DataFrame:
-    """MLlib's view of counted cells: the array `values` as `features`, once per `label`, with its `weight`."""
-    by_label = F.stack(F.lit(2), F.lit(1.0), F.col("fraud"), F.lit(0.0), F.col("known") - F.col("fraud"))
-    examples = cells.select(array_to_vector(values).alias("features"), by_label.alias("label", "weight"))
-    return examples.where("weight > 0")
-
-
 def fit_scorecard(cells: DataFrame, features: Sequence[Feature]) -> Scorecard:
-    """Fit to stored cell counts."""
-    known, fraud = cells.agg(F.sum("known"), F.sum("fraud")).first()
-    if not known:
-        return Scorecard()
-    if fraud in (0, known):
-        return Scorecard(known, fraud / known)
-
-    *starts, width = accumulate((len(feature.bands) for feature in features), initial=0)
-    active = F.array(*(F.col(feature.column) + start for feature, start in zip(features, starts, strict=True)))
-    one_hot = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda slot: F.array_contains(active, slot))
-    regression = LogisticRegression(weightCol="weight", regParam=PRIOR_PRECISION / known, standardization=False)
-    fitted = regression.fit(weighted_examples(cells, one_hot.cast("array<double>")))
-
-    rows_per_band = band_totals(cells, features, F.col("known"))
-    baseline, points = fitted.intercept, {}
-    for feature, weights in zip(features, np.split(fitted.coefficients.toArray(), starts[1:]), strict=True):
-        typical = float(np.average(weights, weights=rows_per_band[feature]))
+    """Fit to cell counts. They are cached for the few passes that this takes, and rebuilt if an executor is lost."""
+    counted = cells.where("known > 0").persist()
+    try:
+        rows_per_band, fraud_per_band = band_totals(counted, features, "known", "fraud")
+        known, fraud = sum(rows_per_band[features[0]]), sum(fraud_per_band[features[0]])
+        share = fraud / known if known else 0.0
+        # A band that holds none or all of the rows can tell nothing apart.
+        telling = [(f, band) for f in features for band, rows in enumerate(rows_per_band[f]) if 0 < rows < known]
+        if not telling or fraud in (0, known):
+            return Scorecard(known, share)
+        baseline, weights = _regress(counted, telling, PRIOR_PRECISION / (known * share * (1 - share)))
+    finally:
+        counted.unpersist()
+
+    points = {}
+    for feature, rows in rows_per_band.items():
+        own = [weights.get((feature, band), 0.0) for band in range(len(rows))]
+        typical = fmean(own, rows)
         baseline += typical
-        points[feature] = (weights - typical).tolist()
-    return Scorecard(known, fraud / known, baseline, points)
+        points[feature] = [weight - typical for weight in own]
+    return Scorecard(known, share, baseline, points)
+
+
+def _regress(cells: DataFrame, bands: Sequence[Band], penalty: float) -> tuple[float, dict[Band, float]]:
+    """The intercept and each band's weight. Reweighted least squares needs a tenth of the passes of L-BFGS."""
+    in_band = F.expr(f"array({', '.join(f'{feature.column} = {band}' for feature, band in bands)})")
+    examples = cells.select(
+        array_to_vector(in_band.cast("array<double>")).alias("features"),
+        (F.col("fraud") / F.col("known")).alias("label"),
+        "known",
+    )
+    fitted = GeneralizedLinearRegression(family="binomial", weightCol="known", regParam=penalty, tol=1e-3).fit(examples)
+    return fitted.intercept, dict(zip(bands, fitted.coefficients.tolist(), strict=True))

@@ -40,7 +40,7 @@ def walk_forward(transactions: DataFrame, verdicts: DataFrame, start: datetime,
 
     def train_for(week: date) -> Scorecard:
         cells = add_up_cells(changes.where(F.col("week_start") < week), ARCHIVE_FEATURES)
-        model = fit_scorecard(materialize(cells), ARCHIVE_FEATURES)
+        model = fit_scorecard(cells, ARCHIVE_FEATURES)
         model.save(Folder(spark, path) / f"models/{week}")
         return model
 
