@@ -27,14 +27,15 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
     """
     dated = spark.read.parquet(source).withColumn("event_date", utc_date("ts"))
     expected = materialize(_rows_per_date(dated))
-    dates, total_rows = expected.agg(F.count("*"), F.sum("date_rows")).fillna(0).first()
+    total_rows = expected.agg(F.sum("date_rows")).first()[0] or 0
     rows_per_file = max(total_rows * target_file_bytes // Folder(spark, source).size_in_bytes(), MIN_FILE_ROWS)
 
     # A row's place in the source tells even exact copies apart, and stays the same when a task is retried.
     placed = dated.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     sized = placed.join(expected, F.col("event_date").eqNullSafe(F.col("counted_date")), "left")
     file_number = F.pmod("_place", F.ceil(F.col("date_rows") / rows_per_file))
-    laid_out = sized.repartition(dates + math.ceil(total_rows / rows_per_file), "event_date", file_number)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_rows / rows_per_file))
+    laid_out = sized.repartition(tasks, "event_date", file_number)
 
     with Folder(spark, target).drafted() as draft:
         laid_out.select(*dated.columns).write.partitionBy("event_date").parquet(draft.path)

@@ -11,30 +11,41 @@ from txnrisk.functions.values import is_present, sum_where
 from txnrisk.operators.alerts import identified_alerts
 from txnrisk.operators.queue_records import queue_entries
 from txnrisk.operators.scoring import with_score
-from txnrisk.plans.ranking import exact_percentile, with_cumulative_counts
+from txnrisk.plans.ranking import banded_percentiles
 from txnrisk.plans.scratch import materialize
 from txnrisk.schemas import PAYMENT
 from txnrisk.sources.tables import read_table, read_tables
 
 LATE_AFTER = timedelta(minutes=10)
+DELAY_PERCENTILES = {"p50_seconds": 50, "p99_seconds": 99}
 
 
 def daily_delays(transactions: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
-    """Per day of arrival, counts and exact percentiles of the seconds from event to arrival."""
-    delay = F.col("delay")
-    histogram = transactions.groupBy(
+    """Per day of arrival, counts and exact percentiles of the seconds from event to arrival.
+
+    A first pass counts the delays in bands about 1% wide, of which a day has a few thousand at most. That shows
+    which band holds each percentile, and only the rows of those bands are ever shuffled.
+    """
+    delay, in_band = F.col("delay"), ["received_date", "band"]
+    delays = transactions.select(
         utc_date("received_at").alias("received_date"), seconds_between("ts", "received_at").alias("delay")
-    ).agg(F.count("*").alias("rows"))
-    counted = with_cumulative_counts(histogram, ["received_date"], "delay", F.when(delay.isNotNull(), F.col("rows")))
-    return counted.groupBy("received_date").agg(
-        F.sum("rows").alias("row_count"),
-        sum_where(delay.isNull(), "rows").alias("no_time_count"),
-        sum_where(delay < 0, "rows").alias("early_count"),
-        sum_where(delay > late_after.total_seconds(), "rows").alias("late_count"),
-        exact_percentile("delay", 50).alias("p50_seconds"),
-        exact_percentile("delay", 99).alias("p99_seconds"),
+    ).withColumn("band", F.floor(F.asinh(delay) * 100))
+    counts = delays.groupBy(*in_band).agg(
+        F.count("*").alias("row_count"),
+        F.count(delay).alias("timed"),
+        F.count_if(delay < 0).alias("early_count"),
+        F.count_if(delay > late_after.total_seconds()).alias("late_count"),
         F.max(delay).alias("max_seconds"),
     )
+    bands = materialize(counts)
+    percentiles = banded_percentiles(delays, bands, ["received_date"], "delay", "timed", DELAY_PERCENTILES)
+    days = bands.unionByName(percentiles, allowMissingColumns=True).groupBy("received_date")
+    return days.agg(
+        F.sum("row_count").alias("row_count"),
+        (F.sum("row_count") - F.sum("timed")).alias("no_time_count"),
+        *(F.sum(name).alias(name) for name in ("early_count", "late_count")),
+        *(F.max(name).alias(name) for name in (*DELAY_PERCENTILES, "max_seconds")),
+    )
 
 
 def find_redeliveries(transactions: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.values import null_to_zero
@@ -14,30 +14,36 @@ from txnrisk.sources.tables import read_tables
 SPREADING_STEPS = 10
 # The share of a user's risk that comes from their instruments; the rest is their own start value.
 DAMPING = 0.85
+# This many steps form one query, in which the links are shuffled once for each direction and then reused.
+_STEPS_PER_QUERY = 5
 
 
 class _Links:
-    """The shared holdings, stored once and ready to be joined from either end."""
+    """Rows of `user_id` and `instrument`, stored once and ready to be joined from either end."""
 
-    def __init__(self, held: DataFrame):
-        self.rows = materialize(shared_holdings(held).select("user_id", "instrument"))
-        self.by_user = SaltedSide(self.rows, ["user_id"], spread_by="instrument")
-        self.by_instrument = SaltedSide(self.rows, ["instrument"], spread_by="user_id")
+    def __init__(self, links: DataFrame):
+        stored = materialize(links)
+        self.by_user = SaltedSide(stored, ["user_id"], spread_by="instrument")
+        self.by_instrument = SaltedSide(stored, ["instrument"], spread_by="user_id")
+
+    def pass_on(self, users: DataFrame, per_instrument: Column, per_user: Column) -> DataFrame:
+        """Aggregate the values of `users` at their instruments, and those again at all of the instruments' users."""
+        instruments = self.by_user.join(users).groupBy("instrument").agg(per_instrument)
+        return self.by_instrument.join(instruments).groupBy("user_id").agg(per_user)
 
 
 def distances_to_fraud(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """A breadth-first search from all users with fraud at once, to any depth. Ties go to the least source."""
-    links = _Links(holdings(transactions))
+    links = _Links(shared_holdings(holdings(transactions)).select("user_id", "instrument"))
     nearest = F.min("nearest_source").alias("nearest_source")
     sources = fraud_users(transactions, verdicts).withColumn("nearest_source", F.col("user_id"))
-    levels = [materialize(sources.withColumn("hops", F.lit(0)))]
+    levels = [materialize(sources)]
     while not levels[-1].isEmpty():
-        touched = links.by_user.join(levels[-1]).groupBy("instrument").agg(nearest)
-        reached = links.by_instrument.join(touched).groupBy("user_id").agg(nearest)
+        reached = links.pass_on(levels[-1], nearest, nearest)
         # Links work both ways, so a neighbour that was reached before is on one of the last two levels.
-        new = reached.join(reduce(DataFrame.union, levels[-2:]), "user_id", "left_anti")
-        levels.append(materialize(new.withColumn("hops", F.lit(len(levels)))))
-    return reduce(DataFrame.union, levels).select("user_id", "hops", "nearest_source")
+        levels.append(materialize(reached.join(reduce(DataFrame.union, levels[-2:]), "user_id", "left_anti")))
+    numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+    return reduce(DataFrame.union, numbered).select("user_id", "hops", "nearest_source")
 
 
 def spread_risk(
@@ -45,27 +51,30 @@ def spread_risk(
 ) -> DataFrame:
     """Start users with fraud at 1, then repeatedly average over each instrument's users and each user's instruments.
 
-    An instrument with one user only hands that user's value back, so only shared ones take part in the joins.
-    A user who shares none keeps the start value.
+    An instrument with one user only hands that user's value back. So all such instruments of a user become one
+    link that weighs as much as they do, and a user who shares nothing keeps the start value and takes no part.
     """
-    held = holdings(transactions)
-    links = _Links(held)
+    held = materialize(shared_holdings(holdings(transactions), "left"))
+    counted = held.groupBy("user_id").agg(
+        F.count("first_user").alias("shared"), (F.count("instrument") - F.count("first_user")).alias("weight")
+    )
     sources = fraud_users(transactions, verdicts).withColumn("start", F.lit(1.0))
-    counted = held.groupBy("user_id").agg(F.count("instrument").alias("instruments"))
     users = materialize(counted.join(sources, "user_id", "left").withColumn("start", null_to_zero("start")))
 
-    start = F.col("start")
-    linked = users.join(links.rows.select("user_id").distinct(), "user_id", "left_semi").withColumn("risk", start)
-    for _ in range(steps):
-        linked = materialize(linked)
-        instruments = links.by_user.join(linked).groupBy("instrument").agg(F.avg("risk").alias("value"))
-        received = links.by_instrument.join(instruments).groupBy("user_id")
-        shared = received.agg(F.sum("value").alias("shared_sum"), F.count("*").alias("shared"))
-        own_sum = (F.col("instruments") - F.col("shared")) * F.col("risk")
-        risk = (1 - damping) * start + damping * (F.col("shared_sum") + own_sum) / F.col("instruments")
-        linked = linked.join(shared, "user_id").select(*users.columns, F.least(risk, F.lit(1.0)).alias("risk"))
-    everyone = users.join(linked.select("user_id", "risk"), "user_id", "left")
-    return everyone.select("user_id", (start > 0).alias("is_source"), F.coalesce("risk", start).alias("risk"))
+    linked = users.where("shared > 0")
+    own = linked.select("user_id", F.concat(F.lit("own:"), "user_id").alias("instrument"), "weight", "start")
+    links = _Links(own.union(held.dropna(subset=["first_user"]).select("user_id", "instrument", F.lit(1), F.lit(0.0))))
+    received = F.sum(F.col("weight") * F.col("value")) / F.sum("weight")
+    new_risk = F.least((1 - damping) * F.max("start") + damping * received, F.lit(1.0)).alias("risk")
+
+    risks = linked.select("user_id", F.col("start").alias("risk"))
+    for step in range(steps):
+        if step and step % _STEPS_PER_QUERY == 0:
+            risks = materialize(risks)
+        risks = links.pass_on(risks, F.avg("risk").alias("value"), new_risk)
+    return users.join(risks, "user_id", "left").select(
+        "user_id", (F.col("start") > 0).alias("is_source"), F.coalesce("risk", "start").alias("risk")
+    )
 
 
 def hops_from_fraud(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,11 +23,11 @@ def holdings(transactions: DataFrame) -> DataFrame:
     return materialize(uses.select("user_id", "instrument").distinct())
 
 
-def shared_holdings(held: DataFrame) -> DataFrame:
-    """The holdings whose instrument has several users, with their number and the least of them, `first_user`."""
+def shared_holdings(held: DataFrame, how: str = "inner") -> DataFrame:
+    """The holdings whose instrument has several users, with the least of them; a left join keeps the others too."""
     known = held.dropna(subset=["instrument"])
     instruments = known.groupBy("instrument").agg(F.count("*").alias("users"), F.min("user_id").alias("first_user"))
-    return salted_join(known, instruments.where("users > 1"), ["instrument"], spread_by="user_id")
+    return salted_join(held, instruments.where("users > 1").drop("users"), ["instrument"], how, spread_by="user_id")
 
 
 def fraud_users(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from txnrisk.functions.scoring import STANDARD_RULES, is_alert, risk_score
 from txnrisk.functions.values import is_present, spend
 from txnrisk.operators.deliveries import first_deliveries
 from txnrisk.plans.running import after, before, with_running
-from txnrisk.plans.scratch import materialize
 from txnrisk.plans.sessions import merge_sessions
 from txnrisk.sources.tables import read_table
 
@@ -25,18 +24,19 @@ def find_tested_cards(
     within: timedelta = timedelta(minutes=10),
 ) -> DataFrame:
     """The charges that shortly follow several tiny ones, with which a thief checks that a stolen card works."""
-    deliveries = first_deliveries(transactions, "card_id", "ts", "amount", "is_high_risk_country")
-    probe, charge = spend("amount") <= probe_up_to, spend("amount") > charge_above
-    relevant = deliveries.where(F.isnotnull("ts") & is_present("card_id") & (probe | charge))
-    payments = materialize(relevant.drop("transaction_id", "received_at"))
-
+    probe, charge, step = spend("amount") <= probe_up_to, spend("amount") > charge_above, F.col("step")
+    relevant = F.isnotnull("ts") & is_present("card_id") & (probe | charge)
     # A probe counts +1 from just after it happens and -1 from just after it is too old. A charge only looks.
-    step = F.col("step")
-    events = payments.withColumn("step", F.explode(F.when(probe, F.lit([1, -1])).otherwise(F.lit([0])))).withColumns(
-        {"at": F.when(step < 0, shifted("ts", within)).otherwise(F.col("ts")), "is_probe": step != 0}
-    )
+    steps = F.explode(F.when(probe, F.lit([1, -1])).otherwise(F.lit([0])))
+    place = {"at": F.when(step < 0, shifted("ts", within)).otherwise(F.col("ts")), "is_probe": step != 0}
+
+    def events(payments: DataFrame) -> DataFrame:
+        return payments.where(relevant).withColumn("step", steps).withColumns(place)
+
+    deliveries = first_deliveries(transactions, "card_id", "ts", "amount", "is_high_risk_country")
     measures = {"probe_count": before(F.sum, step), "first_probe_ts": after(F.min, F.when(step < 0, F.col("ts")))}
-    counted = with_running(events, ["card_id"], ["at", "is_probe", "record_id"], measures)
+    order = [*place, "record_id"]
+    counted = with_running(events(deliveries), ["card_id"], order, measures, shaped_like=events(transactions))
     return counted.where((step == 0) & (F.col("probe_count") >= min_probes)).select(
         "record_id", "card_id", "ts", "amount", *measures, is_alert(risk_score()).alias("already_alerted")
     )
@@ -62,9 +62,9 @@ def find_double_charges(transactions: DataFrame, within: timedelta = timedelta(m
     """The payments that repeat the card, merchant, currency and amount of one made at most `within` before."""
     keys, order = [*_PURCHASE, "amount"], ["ts", "record_id"]
     deliveries = first_deliveries(transactions.where(is_present("transaction_id")), *keys, "ts")
-    usable = deliveries.where(F.isnotnull("ts") & is_present(*_PURCHASE) & spend("amount").isNotNull())
-    charges = materialize(usable.select(*keys, *order))
-    paired = with_running(charges, keys, order, {"previous": before(F.max, F.struct(*order))})
+    charges = deliveries.where(F.isnotnull("ts") & is_present(*_PURCHASE) & spend("amount").isNotNull())
+    previous = {"previous": before(F.max, F.struct(*order))}
+    paired = with_running(charges, keys, order, previous, shaped_like=transactions)
     return paired.where(F.col("ts") <= shifted("previous.ts", within)).select(
         "record_id",
         F.col("previous.record_id").alias("previous_record_id"),

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import micros, seconds_between, utc_date
 from txnrisk.functions.values import is_present, null_to_zero, spend
-from txnrisk.operators.deliveries import ARRIVAL_ORDER, first_deliveries
+from txnrisk.operators.deliveries import ARRIVAL_ORDER, earliest_per_key, first_deliveries
 from txnrisk.plans.joins import salted_join
-from txnrisk.plans.running import after, before, position, through, with_running
+from txnrisk.plans.running import after, before, through, with_running
 from txnrisk.plans.scratch import materialize
 from txnrisk.sources.tables import read_table
 
 _HOUR = micros(timedelta(hours=1))
+# Signal -> the column whose first use by a user raises it.
+_TRACES = {"new_device": "device_id", "new_ip": "ip"}
 
 
 def card_activity(transactions: DataFrame) -> DataFrame:
@@ -58,27 +60,38 @@ def _aging(rows: DataFrame) -> DataFrame:
 
 
 def compare_with_user_history(transactions: DataFrame) -> DataFrame:
-    """Each payment against its user's earlier arrivals: how its amount compares, and whether device or IP is new."""
-    deliveries = first_deliveries(transactions, "user_id", "amount", "device_id", "ip").where(is_present("user_id"))
+    """Each payment against its user's earlier arrivals: how its amount compares, and whether device or IP is new.
+
+    The first use of each device and address is found by aggregation and placed in the user's timeline as a mark
+    just before its payment, so that one pass over the timeline answers everything.
+    """
+    identified = is_present("user_id")
+    deliveries = first_deliveries(transactions, "user_id", "amount", *_TRACES.values()).where(identified)
     payments = materialize(deliveries.withColumn("spend", spend("amount")).drop("transaction_id", "amount"))
+    uses = payments.unpivot(["user_id", *ARRIVAL_ORDER], list(_TRACES.values()), "mark", "trace")
+    marks = earliest_per_key(uses.where(is_present("trace")), ["user_id", "mark", "trace"], ARRIVAL_ORDER)
+
+    narrow = payments.withColumns({trace: is_present(trace) for trace in _TRACES.values()})
+    timeline = narrow.unionByName(marks.drop("trace"), allowMissingColumns=True)
+    arrival, is_payment = F.struct(*ARRIVAL_ORDER), F.isnull("mark")
     earlier = {
-        "number": position(),
+        "payments_before": before(F.sum, is_payment.cast("int")),
         "spend_before": before(F.sum, "spend"),
         "spends_before": before(F.sum, F.isnotnull("spend").cast("int")),
+        **{f"last_{name}": before(F.max, F.when(F.col("mark") == trace, arrival)) for name, trace in _TRACES.items()},
     }
-    compared = with_running(payments, ["user_id"], ARRIVAL_ORDER, earlier)
-    for column in ("device_id", "ip"):
-        use_number = {f"{column}_use": position()}
-        compared = with_running(compared, ["user_id", column], ARRIVAL_ORDER, use_number, shaped_like=payments)
+    shape = transactions.where(identified).withColumn("is_payment", F.lit(True))
+    compared = with_running(
+        timeline.withColumn("is_payment", is_payment), ["user_id"], [*ARRIVAL_ORDER, "is_payment"], earlier, shape
+    )
     prior_mean = F.try_divide("spend_before", "spends_before")
-    return compared.select(
+    return compared.where("is_payment").select(
         "record_id",
         "user_id",
-        (F.col("number") - 1).alias("prior_count"),
+        null_to_zero("payments_before").alias("prior_count"),
         prior_mean.alias("prior_mean"),
         F.try_divide("spend", prior_mean).alias("amount_ratio"),
-        F.when(is_present("device_id"), F.col("device_id_use") == 1).alias("new_device"),
-        F.when(is_present("ip"), F.col("ip_use") == 1).alias("new_ip"),
+        *(F.when(F.col(has), F.equal_null(f"last_{name}", arrival)).alias(name) for name, has in _TRACES.items()),
     )
 
 

@@ -1,6 +1,7 @@
 """What the verdicts say about merchants."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,28 +9,38 @@ from pyspark.sql import functions as F
 from txnrisk.functions.clock import shifted
 from txnrisk.functions.values import is_present, null_to_zero
 from txnrisk.operators.labels import confirmed_fraud, label_changes
-from txnrisk.plans.joins import salted_join
-from txnrisk.plans.running import before, with_running
+from txnrisk.plans.joins import as_of_join, salted_join
+from txnrisk.plans.running import before, through, with_running
 from txnrisk.plans.scratch import materialize
 from txnrisk.sources.tables import read_tables
 
 EXPOSURE_PERIOD = timedelta(days=14)
+# A label with more changes than this is not simply copied to every merchant of its transaction.
+CONTESTED_ABOVE = 32
 
+_STEPS = ("known_step", "fraud_step")
+_TICK = timedelta(microseconds=1)
 
-def fraud_rate_on_arrival(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """For each row, how many of its merchant's payments were judged before it arrived, and how many as fraud."""
+
+def fraud_rate_on_arrival(
+    transactions: DataFrame, verdicts: DataFrame, contested_above: int = CONTESTED_ABOVE
+) -> DataFrame:
+    """For each row, how many of its merchant's payments were judged before it arrived, and how many as fraud.
+
+    Every change of a label is a step in the timeline of the payment's merchant, and an arrival sums those before it.
+    """
     rows = transactions.where(is_present("merchant"))
-    payments = rows.select("merchant", "transaction_id").distinct()
-    changes = salted_join(payments, label_changes(verdicts), ["transaction_id"], spread_by="merchant", shaped_like=rows)
-    steps = changes.groupBy("merchant", F.col("decided_at").alias("at")).agg(
-        F.sum("known_step").alias("known_step"), F.sum("fraud_step").alias("fraud_step")
-    )
-    # An arrival sorts before a verdict of the same instant, which it cannot have known.
-    arrivals = rows.select("merchant", F.col("received_at").alias("at"), F.lit(False).alias("is_verdict"), "record_id")
-    timeline = arrivals.unionByName(materialize(steps).withColumn("is_verdict", F.lit(True)), allowMissingColumns=True)
+    arrivals = rows.select("merchant", F.col("received_at").alias("at"), "record_id")
+    # A payment that arrives at the very instant of a verdict cannot have known of it.
+    changes = materialize(label_changes(verdicts).withColumn("at", shifted("decided_at", _TICK)).drop("decided_at"))
+    steps = _merchant_steps(rows, arrivals, changes, contested_above)
+    merged = materialize(steps.groupBy("merchant", "at").agg(*(F.sum(step).alias(step) for step in _STEPS)))
+
+    # A step has no record id, so it sorts before the arrivals of its instant.
+    timeline = arrivals.unionByName(merged, allowMissingColumns=True)
     so_far = {"known": before(F.sum, "known_step"), "fraud": before(F.sum, "fraud_step")}
-    counted = with_running(timeline, ["merchant"], ["at", "is_verdict", "record_id"], so_far)
-    return counted.where("NOT is_verdict").select(
+    counted = with_running(timeline, ["merchant"], ["at", "record_id"], so_far)
+    return counted.dropna(subset=["record_id"]).select(
         "record_id",
         "merchant",
         null_to_zero("known").alias("known_count"),
@@ -38,6 +49,43 @@ def fraud_rate_on_arrival(transactions: DataFrame, verdicts: DataFrame) -> DataF
     )
 
 
+def _merchant_steps(rows: DataFrame, arrivals: DataFrame, changes: DataFrame, contested_above: int) -> DataFrame:
+    """Hand each label change to the merchants of its transaction.
+
+    An id that many merchants share and whose label keeps flipping would cost their product. So a merchant with fewer
+    arrivals than the label has changes looks the label up at each arrival instead, which gives the same sums.
+    """
+    payments = rows.select("merchant", "transaction_id").distinct()
+    flips = changes.groupBy("transaction_id").agg(F.count("*").alias("flips"))
+    contested = flips.where(F.col("flips") > contested_above)
+    if contested.isEmpty():
+        return salted_join(payments, changes, ["transaction_id"], spread_by="merchant", shaped_like=rows)
+
+    marked = salted_join(payments, contested, ["transaction_id"], "left", spread_by="merchant", shaped_like=rows)
+    sizes = arrivals.groupBy("merchant").agg(F.count("*").alias("arrivals"))
+    sized = materialize(salted_join(marked, sizes, ["merchant"], spread_by="transaction_id", shaped_like=rows))
+    usual, busy, quiet = map(sized.where, ("flips IS NULL", "flips <= arrivals", "flips > arrivals"))
+    parts = [
+        salted_join(usual, changes, ["transaction_id"], spread_by="merchant"),
+        salted_join(changes, busy, ["transaction_id"], spread_by="at"),
+        _steps_at_arrivals(quiet, arrivals, changes),
+    ]
+    return reduce(DataFrame.union, (part.select("merchant", "at", *_STEPS) for part in parts))
+
+
+def _steps_at_arrivals(payments: DataFrame, arrivals: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each of a merchant's arrivals, a step that adds the payment's label of that moment and one that undoes it."""
+    instants = changes.groupBy("transaction_id", "at").agg(*(F.sum(step).alias(step) for step in _STEPS))
+    sums = {step: through(F.sum, step) for step in _STEPS}
+    states = with_running(instants, ["transaction_id"], ["at"], sums, shaped_like=changes)
+    moments = arrivals.groupBy("merchant", "at").agg(F.min("record_id").alias("record_id"))
+    questions = salted_join(moments, payments, ["merchant"], spread_by="at", shaped_like=arrivals)
+    answers = as_of_join(questions, states, ["transaction_id"], "at", row_id="record_id", name="label")
+    signed = answers.withColumn("sign", F.explode(F.lit([1, -1])))
+    at = F.when(F.col("sign") > 0, F.col("at")).otherwise(shifted("at", _TICK))
+    return signed.withColumns({"at": at, **{step: F.col("sign") * F.col("label")[step] for step in _STEPS}})
+
+
 def find_exposing_merchants(
     transactions: DataFrame, verdicts: DataFrame, period: timedelta = EXPOSURE_PERIOD
 ) -> DataFrame:

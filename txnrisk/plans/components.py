@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of linked nodes: each `node` but the least of its component, and that least one as `root`."""
     stars = materialize(_oriented(edges))
     while not _only_stars(stars):
-        stars = materialize(_small_star(materialize(_large_star(stars))))
+        stars = materialize(_small_star(_large_star(stars), shaped_like=stars))
     return stars.toDF("node", "root")
 
 
@@ -34,9 +34,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, shaped_like: DataFrame) -> DataFrame:
     """Each node links itself and its lesser neighbours to the least of them."""
-    joined = salted_join(edges, _least_neighbours(edges, "high"), ["high"], spread_by="low")
+    joined = salted_join(edges, _least_neighbours(edges, "high"), ["high"], spread_by="low", shaped_like=shaped_like)
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 

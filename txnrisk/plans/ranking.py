@@ -1,8 +1,8 @@
 """Exact order statistics of groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.values import null_to_zero, percent_rounded_up
@@ -23,6 +23,26 @@ def exact_percentile(value: str, percent: int) -> Column:
     return F.min(F.when(F.col("rows_through") >= percent_rounded_up("rows_in_all", percent), F.col(value)))
 
 
+def banded_percentiles(
+    rows: DataFrame, bands: DataFrame, keys: Sequence[str], value: str, count: str, percents: Mapping[str, int]
+) -> DataFrame:
+    """Per group, the exact `value` at each of `percents` of its rows, rounded up.
+
+    The column `band` must never fall as the value rises and must have a bounded range. `bands` is a stored table
+    with each band's `count` of values. The keys may not be null.
+    """
+    group, in_band = Window.partitionBy(*keys), [*keys, "band"]
+    ahead = F.sum(count).over(group.orderBy("band")) - F.col(count)
+    ranks = {name: percent_rounded_up(F.sum(count).over(group), percent) - ahead for name, percent in percents.items()}
+    own_ranks = {name: F.when(rank.between(1, F.col(count)), rank) for name, rank in ranks.items()}
+    wanted = bands.withColumns(own_ranks).dropna("all", subset=list(percents)).select(*in_band, *percents)
+
+    histogram = rows.join(materialize(wanted), in_band).groupBy(*wanted.columns, value).count()
+    counted = with_running(materialize(histogram), in_band, [value], {"_through": through(F.sum, "count")})
+    reached = (F.min(F.when(F.col("_through") >= F.col(name), F.col(value))).alias(name) for name in percents)
+    return counted.groupBy(*keys).agg(*reached)
+
+
 def lowest_share(rows: DataFrame, keys: Sequence[str], order: Sequence[str], percent: Column | int) -> DataFrame:
     """Each group's first `percent` of stored rows, rounded up, with its `group_size` and that `quota`.
 

@@ -72,8 +72,8 @@ def with_running(
 ) -> DataFrame:
     """Add one column per measure. `order` is ascending and must tell the rows of a key apart.
 
-    The input is read more than once, so it should be a stored table. Where it is not, `shaped_like` names a
-    cheaper DataFrame with about the same keys and order, in which to look for hot keys.
+    Looking for hot keys takes two more passes over the keys, so `rows` should be a stored table. Where it is not,
+    `shaped_like` names a cheaper DataFrame with about the same keys and order to look in.
     """
     hot = find_hot_keys(rows if shaped_like is None else shaped_like, keys, order)
     if hot is None:

@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # State per user or transaction outgrows the heap. RocksDB keeps it on disk and checkpoints only the changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site costs about a millisecond for every column expression built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
