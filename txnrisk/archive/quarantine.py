@@ -36,8 +36,8 @@ def split_messages(messages: DataFrame, path: str) -> dict[str, DataFrame]:
     return write_routed(validated, path, F.when(F.col("status") == "ok", "clean").otherwise("quarantine"), tables)
 
 
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Sort the landed messages into a clean table and a quarantine, and return every message's status."""
-    tables = split_messages(read_table(spark, data_dir, "raw_messages"), new_workspace(spark, "validated"))
+    tables = split_messages(read_table(spark, data_dir, "raw_messages"), path or new_workspace(spark, "validated"))
     columns = ["message_id", "status", "transaction_id", "payload_bytes"]
     return tables["clean"].select(*columns).union(tables["quarantine"].select(*columns))

@@ -14,13 +14,23 @@ from txnrisk import catalog
 from txnrisk.archive import backfill, compaction
 from txnrisk.archive.upsert import CurrentScores
 from txnrisk.functions.scoring import RULE_CONSTANTS, STANDARD_RULES, Rules
-from txnrisk.models import retraining, serving
+from txnrisk.models import retraining, serving, walk_forward
 from txnrisk.schemas import TABLES
 from txnrisk.session import build_session
 from txnrisk.sources.synthetic import DEFAULT_SEED
-from txnrisk.sources.tables import read_table, stream_files, stream_table
+from txnrisk.sources.tables import read_table, read_tables, stream_files, stream_table
 from txnrisk.sources.topics import POSITIONS, LandedTopic, WritableTopic, topic_at
-from txnrisk.streaming import alert_consumers, card_sessions, cooldown, landing, live_tables, producers, repeat_use
+from txnrisk.streaming import (
+    alert_consumers,
+    card_sessions,
+    cooldown,
+    landing,
+    live_tables,
+    producers,
+    repeat_use,
+    watchlist,
+)
+from txnrisk.streaming.alert_outcomes import AlertOutcomes
 from txnrisk.streaming.positions import job_from
 from txnrisk.streaming.runner import StreamJob, new_run_id
 from txnrisk.streaming.scorer import Scorer
@@ -49,6 +59,7 @@ TRAINERS = {
     "archive": retraining.retrain_fraud_model,
     "queue": retraining.retrain_from_label_queue,
     "messages": serving.retrain_for_serving,
+    "weekly": walk_forward.walk_forward_retraining,
 }
 
 
@@ -64,7 +75,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def run_job(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made job on a data folder."""
-    result = catalog.jobs()[args.job](spark, args.data)
+    job = catalog.jobs()[args.job]
+    given = {name: value for name in ("path", "as_of", "seed") if (value := getattr(args, name)) is not None}
+    if unknown := sorted(given.keys() - inspect.signature(job).parameters.keys()):
+        raise SystemExit(f"{args.job} does not take {', '.join(map(_option, unknown))}")
+    result = job(spark, args.data, **given)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -97,6 +112,27 @@ def serve(spark: SparkSession, args: Arguments) -> None:
     _consume(spark, args, lambda messages, *paths: serving.model_scoring_job(messages, args.model, *paths))
 
 
+def watch_cards(spark: SparkSession, args: Arguments) -> None:
+    """Store the messages on cards for which a data folder holds confirmed fraud."""
+    listed = watchlist.fraud_cards(*read_tables(spark, args.data, "transactions", "verdicts"))
+    _consume(spark, args, lambda messages, *paths: watchlist.watchlist_job(messages, listed, *paths))
+
+
+def learn_online(spark: SparkSession, args: Arguments) -> None:
+    """Learn from a data folder's verdicts as they arrive, and score the transaction topic with the newest model."""
+    model = serving.OnlineModel(spark, args.models)
+    verdicts, archive = stream_table(spark, args.data, "verdicts"), read_table(spark, args.data, "transactions")
+    learner = model.learning_job(verdicts, archive, args.checkpoints)
+    _run(learner.then(_consumer(spark, args, model.scoring_job)), args)
+
+
+def pair_verdicts(spark: SparkSession, args: Arguments) -> None:
+    """Pair the alerts of a topic, from its start, with the verdicts that answer them."""
+    alerts = topic_at(args.alerts, args.max_per_batch).stream(spark)
+    outcomes = AlertOutcomes(spark, args.output)
+    _follow(spark, args, "verdicts", lambda verdicts, _, checkpoints: outcomes.job(alerts, verdicts, checkpoints))
+
+
 def follow_table(spark: SparkSession, args: Arguments) -> None:
     _follow(spark, args, *TABLE_FOLLOWERS[args.command])
 
@@ -145,13 +181,17 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def retrain(spark: SparkSession, args: Arguments) -> None:
-    """Train on what a data folder knew at the cut-off; write OUTPUT/model and OUTPUT/quality."""
-    TRAINERS[args.features](spark, args.data, args.cutoff, args.output)
+    """Train on what a data folder knew at the cut-off; save the model and its quality on the later payments."""
+    TRAINERS[args.model](spark, args.data, args.cutoff, args.output)
 
 
-def _consume(spark: SparkSession, args: Arguments, follower: Follower) -> None:
+def _consumer(spark: SparkSession, args: Arguments, follower: Follower) -> StreamJob:
     topic = topic_at(args.source, args.max_per_batch)
-    _run(job_from(spark, topic, args.starting, lambda stream: follower(stream, args.output, args.checkpoints)), args)
+    return job_from(spark, topic, args.starting, lambda stream: follower(stream, args.output, args.checkpoints))
+
+
+def _consume(spark: SparkSession, args: Arguments, follower: Follower) -> None:
+    _run(_consumer(spark, args, follower), args)
 
 
 def _follow(spark: SparkSession, args: Arguments, table: str, follower: Follower) -> None:
@@ -167,6 +207,10 @@ def _rules(args: Arguments) -> Rules:
     return Rules(**{name: getattr(args, name) for name in RULE_CONSTANTS})
 
 
+def _option(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -192,8 +236,8 @@ def _add_stream_options(parser: argparse.ArgumentParser, from_topic: bool) -> No
 
 def _add_rule_options(parser: argparse.ArgumentParser) -> None:
     for name in RULE_CONSTANTS:
-        option = f"--{name.replace('_', '-')}"
-        parser.add_argument(option, type=float, default=getattr(STANDARD_RULES, name), help="default %(default)s")
+        standard = getattr(STANDARD_RULES, name)
+        parser.add_argument(_option(name), type=float, default=standard, help="default %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -212,6 +256,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("job", choices=catalog.jobs(), metavar="JOB")
     sub.add_argument("--data", required=True, metavar="FOLDER")
     sub.add_argument("--output", metavar="FOLDER", help="write the result as Parquet instead of showing its start")
+    sub.add_argument("--path", metavar="FOLDER", help="where a job that keeps tables of its own puts them")
+    sub.add_argument("--as-of", type=_moment, help="the clock, for a job that stamps or ages its rows")
+    sub.add_argument("--seed", type=int, help="for a job that draws at random")
 
     sub = command("score", score)
     _add_stream_options(sub, from_topic=True)
@@ -233,7 +280,20 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command("serve", serve)
     _add_stream_options(sub, from_topic=True)
-    sub.add_argument("--model", required=True, metavar="FOLDER", help="from retrain --features messages")
+    sub.add_argument("--model", required=True, metavar="FOLDER", help="OUTPUT/model of retrain --model messages")
+
+    sub = command("learn-online", learn_online)
+    _add_stream_options(sub, from_topic=True)
+    sub.add_argument("--data", required=True, metavar="FOLDER")
+    sub.add_argument("--models", required=True, metavar="FOLDER", help="gets one numbered folder per version")
+
+    sub = command("watch-cards", watch_cards)
+    _add_stream_options(sub, from_topic=True)
+    sub.add_argument("--data", required=True, metavar="FOLDER")
+
+    sub = command("pair-verdicts", pair_verdicts)
+    _add_stream_options(sub, from_topic=False)
+    sub.add_argument("--alerts", required=True, metavar="TOPIC")
 
     sub = command("generate", generate)
     sub.add_argument("--topic", required=True, type=_writable_topic)
@@ -270,5 +330,5 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--data", required=True, metavar="FOLDER")
     sub.add_argument("--cutoff", required=True, type=_moment, help="ISO-8601; UTC unless it names an offset")
     sub.add_argument("--output", required=True, metavar="FOLDER")
-    sub.add_argument("--features", choices=TRAINERS, default="archive", help="what the model may look at")
+    sub.add_argument("--model", choices=TRAINERS, default="archive", help="weekly retrains every Monday after that")
     return parser

@@ -91,6 +91,22 @@ def reconcile_alerts(alert_messages: DataFrame, entries: DataFrame) -> DataFrame
     return per_id.withColumn("status", status)
 
 
+def daily_alert_latency(alert_messages: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per day, how long each transaction's first alert took from scorer to topic, and from there to the queue."""
+    alerts = identified_alerts(alert_messages, "ingest_ts").withColumnRenamed("transaction_id", "tx_id")
+    first_alerts = earliest_per_key(alerts.select("tx_id", *TOPIC_ORDER, "ingest_ts"), ["tx_id"], TOPIC_ORDER)
+    traced = first_alerts.join(entries.groupBy("tx_id").agg(F.min("queued_at").alias("queued_at")), "tx_id", "left")
+    to_topic, to_queue = seconds_between("ingest_ts", "broker_ts"), seconds_between("broker_ts", "queued_at")
+    return traced.groupBy(utc_date("broker_ts").alias("alert_date")).agg(
+        F.count("*").alias("alert_count"),
+        F.count("queued_at").alias("queued_count"),
+        F.avg(to_topic).alias("mean_seconds_to_topic"),
+        F.max(to_topic).alias("max_seconds_to_topic"),
+        F.avg(to_queue).alias("mean_seconds_to_queue"),
+        F.max(to_queue).alias("max_seconds_to_queue"),
+    )
+
+
 def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how late payments arrive each day, which tells how long a stream has to wait for them."""
     return daily_delays(read_table(spark, data_dir, "transactions"))
@@ -105,3 +121,9 @@ def alert_queue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the alert topic with the label queue, to find alerts that were lost, still wait or came twice."""
     alert_messages, lines = read_tables(spark, data_dir, "alert_messages", "label_queue")
     return reconcile_alerts(alert_messages, queue_entries(lines))
+
+
+def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per day how long alerts take from the scorer to the label queue, and on which leg the time goes."""
+    alert_messages, lines = read_tables(spark, data_dir, "alert_messages", "label_queue")
+    return daily_alert_latency(alert_messages, queue_entries(lines))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
 from txnrisk.functions.clock import utc_date, utc_hour
-from txnrisk.functions.scoring import is_alert
-from txnrisk.functions.values import null_to_zero
+from txnrisk.functions.scoring import is_alert, risk_score
+from txnrisk.functions.values import decimal_number, null_to_empty, null_to_zero
 from txnrisk.operators.deliveries import TOPIC_ORDER
 from txnrisk.operators.messages import parse_payload
 from txnrisk.operators.scoring import score_messages
@@ -98,6 +98,21 @@ def _json_type(value: Column) -> Column:
     return F.coalesce(F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[first], F.lit("number"))
 
 
+def rescore_mistyped(messages: DataFrame) -> DataFrame:
+    """The messages that would score differently if a quoted number or boolean were read as its sender meant it."""
+    scored = score_messages(messages, "transaction_id")
+    doubtful = scored.where(F.isnull("amount") | F.isnull("is_high_risk_country"))
+    as_text = parse_payload(doubtful, layout(amount=STRING, is_high_risk_country=STRING))
+    meant = as_text.select(
+        "message_id",
+        "transaction_id",
+        decimal_number("body.amount").alias("meant_amount"),
+        F.lower(null_to_empty("body.is_high_risk_country")).isin("true", "1").alias("meant_high_risk"),
+        "score",
+    ).withColumn("meant_score", risk_score("meant_amount", "meant_high_risk"))
+    return meant.where("meant_score != score").withColumn("alert_lost", is_alert("meant_score") & ~is_alert())
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the offsets missing from the landed copies of both topics: evidence of lost messages."""
     raw, alerts = read_tables(spark, data_dir, "raw_messages", "alert_messages")
@@ -112,3 +127,8 @@ def run_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the keys and value types that producers really send, which the fixed schema would never show."""
     return daily_key_types(read_table(spark, data_dir, "raw_messages"))
+
+
+def mistyped_message_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the messages whose quoted amount or country flag was read as missing, and the alerts that this cost."""
+    return rescore_mistyped(read_table(spark, data_dir, "raw_messages"))

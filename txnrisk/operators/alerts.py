@@ -12,6 +12,8 @@ from txnrisk.functions.values import is_present
 from txnrisk.operators.messages import flatten_body, parse_payload, payload_text
 from txnrisk.schemas import ALERT, MESSAGE, STRING, layout, only
 
+_ALERT_PAYLOAD = layout(ALERT[:-1], ingest_ts=STRING)
+
 
 def filter_alerts(scored: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     return scored.where(is_alert(rules=rules))
@@ -40,15 +42,18 @@ def decode_published_alerts(messages: DataFrame, carry: Sequence[str] = ()) -> D
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
     """Add `is_valid` and the typed alert fields to every message."""
-    parsed = parse_payload(messages, layout(ALERT[:-1], ingest_ts=STRING))
-    decoded = flatten_body(parsed.withColumn("is_valid", F.col("body").isNotNull()))
-    return decoded.withColumn("ingest_ts", parse_iso("ingest_ts"))
+    parsed = parse_payload(messages, _ALERT_PAYLOAD)
+    return _with_ingest_time_read(flatten_body(parsed.withColumn("is_valid", F.col("body").isNotNull())))
 
 
 def identified_alerts(messages: DataFrame, *keys: str) -> DataFrame:
     """The messages whose `transaction_id` is a non-empty JSON string, with that id and the alert fields in `keys`."""
     # Read as text, the number 7 and the string "7" would look the same.
-    schema = layout(only(ALERT, *keys), transaction_id=VariantType())
+    schema = layout(only(_ALERT_PAYLOAD, *keys), transaction_id=VariantType())
     text_id = F.when(F.schema_of_variant("transaction_id") == "STRING", F.col("transaction_id").cast("string"))
     decoded = flatten_body(parse_payload(messages, schema)).withColumn("transaction_id", text_id)
-    return decoded.where(is_present("transaction_id"))
+    return _with_ingest_time_read(decoded).where(is_present("transaction_id"))
+
+
+def _with_ingest_time_read(decoded: DataFrame) -> DataFrame:
+    return decoded.withColumn("ingest_ts", parse_iso("ingest_ts")) if "ingest_ts" in decoded.columns else decoded

@@ -73,6 +73,16 @@ def find_double_charges(transactions: DataFrame, within: timedelta = timedelta(m
     )
 
 
+def find_unmatched_refunds(transactions: DataFrame) -> DataFrame:
+    """The refunds that exceed every earlier purchase with that card, merchant and currency."""
+    deliveries = first_deliveries(transactions, *_PURCHASE, "ts", "amount")
+    payments = deliveries.where(F.isnotnull("ts") & is_present(*_PURCHASE))
+    largest = {"largest_purchase": before(F.max, spend("amount"))}
+    compared = with_running(payments, _PURCHASE, ["ts", "record_id"], largest, shaped_like=transactions)
+    refunds = compared.select("record_id", *_PURCHASE, "ts", (-F.col("amount")).alias("refunded"), *largest)
+    return refunds.where(~F.isnan("refunded") & (F.col("refunded") > null_to_zero("largest_purchase")))
+
+
 def card_testing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find charges above 100 that follow three or more charges of up to 5 on the card within ten minutes."""
     return find_tested_cards(read_table(spark, data_dir, "transactions"))
@@ -86,3 +96,8 @@ def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find payments that were charged a second time within a minute, under another transaction id."""
     return find_double_charges(read_table(spark, data_dir, "transactions"))
+
+
+def unmatched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find refunds that no purchase explains. Their score is negative, so the rules would never look at them."""
+    return find_unmatched_refunds(read_table(spark, data_dir, "transactions"))

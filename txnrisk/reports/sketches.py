@@ -67,10 +67,10 @@ def find_heavy_hitters(alerts: DataFrame, share: float = HEAVY_SHARE) -> DataFra
     return candidates.where(is_present("identifier") & (F.col("approx_alerts") >= F.col("total_alerts") * share))
 
 
-def approx_merchant_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_merchant_reach(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Store a small summary per merchant and day, and estimate weekly distinct cards and devices from those alone."""
     summaries = daily_reach_summaries(read_table(spark, data_dir, "transactions"))
-    path = new_workspace(spark, "merchant-reach")
+    path = path or new_workspace(spark, "merchant-reach")
     summaries.write.parquet(path)
     return reach_per_period(spark.read.schema(summaries.schema).parquet(path))
 

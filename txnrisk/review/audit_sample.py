@@ -56,8 +56,10 @@ def queue_audit_sample(
     return sample
 
 
-def below_threshold_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def below_threshold_audit_sample(
+    spark: SparkSession, data_dir: str, seed: int = 0, as_of: datetime = SNAPSHOT_TIME, path: str | None = None
+) -> DataFrame:
     """Queue a stratified sample of unalerted payments, so that labels also show the fraud that the rules miss."""
     transactions, verdicts = read_tables(spark, data_dir, "transactions", "verdicts")
-    sample = queue_audit_sample(transactions, verdicts, new_workspace(spark, "audit-queue"), seed, SNAPSHOT_TIME)
+    sample = queue_audit_sample(transactions, verdicts, path or new_workspace(spark, "audit-queue"), seed, as_of)
     return sample.select("record_id", "transaction_id", "received_date", "band", "score", "stratum_size", "sample_size")

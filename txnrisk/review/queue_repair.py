@@ -10,6 +10,7 @@ from txnrisk.operators.alerts import identified_alerts
 from txnrisk.operators.deliveries import TOPIC_ORDER, earliest_per_key
 from txnrisk.operators.queue_records import entries_to_records, parse_queue_lines, queue_entries
 from txnrisk.plans.scratch import materialize, new_workspace
+from txnrisk.sources.folders import Folder
 from txnrisk.sources.queue_files import append_to_queue, read_queue
 from txnrisk.sources.tables import SNAPSHOT_TIME, read_table, read_tables, write_routed
 
@@ -36,15 +37,23 @@ def queue_missing_alerts(alert_messages: DataFrame, queue_path: str, as_of: date
     return entries.fillna("")
 
 
-def read_label_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_label_queue(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Load the unescaped queue file into a typed table, repairing the lines that a comma in a name has shifted."""
-    tables = import_queue_lines(read_table(spark, data_dir, "label_queue"), new_workspace(spark, "queue-import"))
+    lines = read_table(spark, data_dir, "label_queue")
+    tables = import_queue_lines(lines, path or new_workspace(spark, "queue-import"))
     return tables["entries"].unionByName(tables["quarantine"], allowMissingColumns=True)
 
 
-def label_queue_catch_up(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """After an outage of the consumer, store the queue as proper CSV and add every alert that it lacks, once."""
+def label_queue_catch_up(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, path: str | None = None
+) -> DataFrame:
+    """After an outage of the consumer, add every alert that the queue lacks, once.
+
+    If there is no queue at `path` yet, the entries of the old queue file start it, as proper CSV.
+    """
     alert_messages, lines = read_tables(spark, data_dir, "alert_messages", "label_queue")
-    queue_path = new_workspace(spark, "label-queue")
-    append_to_queue(entries_to_records(queue_entries(lines)), queue_path)
-    return queue_missing_alerts(alert_messages, queue_path, as_of)
+    queue = Folder(spark, path or new_workspace(spark, "label-queue"))
+    if not queue.exists():
+        with queue.drafted() as draft:
+            append_to_queue(entries_to_records(queue_entries(lines)), draft.path)
+    return queue_missing_alerts(alert_messages, queue.path, as_of)

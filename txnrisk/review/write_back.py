@@ -34,8 +34,8 @@ def write_labelled_archive(transactions: DataFrame, verdicts: DataFrame, path: s
     return transactions.sparkSession.read.schema(labelled.schema).parquet(f"{path}/labelled")
 
 
-def label_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_transactions(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Tag every archived payment with its current verdict, and set aside the verdicts that match no payment."""
     transactions, verdicts = read_tables(spark, data_dir, "transactions", "verdicts")
-    labelled = write_labelled_archive(transactions, verdicts, new_workspace(spark, "labelled-archive"))
+    labelled = write_labelled_archive(transactions, verdicts, path or new_workspace(spark, "labelled-archive"))
     return labelled.select("record_id", "transaction_id", "labels", "is_fraud", "labelled_at")

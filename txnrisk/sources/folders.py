@@ -6,6 +6,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark's file sink lists its finished files in this subfolder, and readers then look at nothing else.
+COMMIT_LOG = "_spark_metadata"
+
 
 class Folder:
     """A path behind Hadoop's file system interface.
@@ -38,6 +41,10 @@ class Folder:
         entries = self._files.listStatus(self._hadoop_path) if self.exists() else []
         return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
 
+    def check_appendable(self) -> None:
+        if (self / COMMIT_LOG).exists():
+            raise ValueError(f"A stream writes to {self.path}; readers would not see files added beside it")
+
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._hadoop_path).getLength()
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from txnrisk.schemas import QUEUE_RECORD
+from txnrisk.sources.folders import Folder
 
 # By default Spark escapes quotes with a backslash, trims spaces and writes an empty field as "".
 _WRITE_OPTIONS = {
@@ -23,6 +24,7 @@ def csv_line() -> Column:
 
 
 def append_to_queue(records: DataFrame, path: str) -> None:
+    Folder(records.sparkSession, path).check_appendable()
     records.select(*QUEUE_RECORD.names).write.options(**_WRITE_OPTIONS).mode("append").csv(path)
 
 

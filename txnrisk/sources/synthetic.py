@@ -77,6 +77,6 @@ def generate_transactions(spark: SparkSession, total: int, seed: int = DEFAULT_S
     return draw_payments(spark.range(total).toDF("sequence_no"), seed)
 
 
-def synthetic_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def synthetic_transactions(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """As many synthetic payments as the archive has rows, to load-test the scorer at real volume."""
-    return generate_transactions(spark, read_table(spark, data_dir, "transactions").count())
+    return generate_transactions(spark, read_table(spark, data_dir, "transactions").count(), seed)

@@ -20,6 +20,8 @@ Position = Literal["earliest", "latest"]
 POSITIONS = get_args(Position)
 
 _PARTITION_BITS = 16
+# A broker partition with more new messages than this is read by several tasks.
+_MESSAGES_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,7 @@ class KafkaTopic:
             "kafka.isolation.level": "read_committed",
             "subscribe": self.name,
             "startingOffsets": starting,
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
             **limit,
             **self.options,
         }
@@ -96,8 +99,7 @@ class JsonLinesTopic:
         )
 
     def write(self, messages: DataFrame) -> None:
-        if (Folder(messages.sparkSession, self.path) / "_spark_metadata").exists():
-            raise ValueError(f"A stream publishes to {self.path}; readers would not see files added beside it")
+        Folder(messages.sparkSession, self.path).check_appendable()
         messages.write.mode("append").text(self.path)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from txnrisk.sources.batch_tables import BatchTable, KeyedTable
-from txnrisk.sources.folders import Folder
+from txnrisk.sources.folders import COMMIT_LOG, Folder
 from txnrisk.sources.queue_files import queue_stream_writer
 from txnrisk.sources.topics import JsonLinesTopic, WritableTopic
 from txnrisk.streaming.runner import Output
@@ -65,5 +65,5 @@ class Outputs:
 
     def _files(self, name: str, rows: DataFrame, writer: DataStreamWriter, path: str) -> Output:
         # With the commit log in place from the start, no reader takes the files of an unfinished batch for data.
-        commit_log = (Folder(rows.sparkSession, path) / "_spark_metadata").create()
+        commit_log = (Folder(rows.sparkSession, path) / COMMIT_LOG).create()
         return Output(name, writer, self.checkpoint(name), commit_log.path)
