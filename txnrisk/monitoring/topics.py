@@ -13,7 +13,7 @@ from txnrisk.operators.scoring import score_messages
 from txnrisk.plans.joins import as_of_join, salted_join
 from txnrisk.plans.running import before, through, with_running
 from txnrisk.plans.scratch import materialize
-from txnrisk.schemas import STRING, TRANSACTION_PAYLOAD
+from txnrisk.schemas import STRING, TRANSACTION_PAYLOAD, layout
 from txnrisk.sources.tables import read_table, read_tables
 
 # The JSON type that producers should send for each key; null is allowed for all.
