@@ -15,7 +15,8 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_READ_OPTIONS = {"escape": '"', "lineSep": "\n", "multiLine": "true"}
+# Left unset, the character that escapes an escape is NUL, and the reader would drop NULs next to a quote.
+_READ_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "multiLine": "true"}
 
 
 def csv_line() -> Column:

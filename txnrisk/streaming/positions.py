@@ -10,7 +10,9 @@ from txnrisk.sources.topics import POSITIONS, KafkaTopic, Position, Topic
 from txnrisk.streaming.runner import StreamJob
 
 
-def job_from(spark: SparkSession, topic: Topic, starting: Position, build: Callable[[DataFrame], StreamJob]) -> StreamJob:
+def job_from(
+    spark: SparkSession, topic: Topic, starting: Position, build: Callable[[DataFrame], StreamJob]
+) -> StreamJob:
     """The job that `build` makes of the topic's messages. For files, the first call fixes the position."""
     if starting not in POSITIONS:
         raise ValueError(f"starting must be one of {POSITIONS}, not {starting!r}")

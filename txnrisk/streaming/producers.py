@@ -48,6 +48,8 @@ def publish_synthetic(
 
     A rate of 0 or less is unthrottled, and a total of 0 or less is endless.
     """
+    outputs = Outputs(checkpoints)
+    _keep_to_total(Folder(spark, outputs.checkpoint("synthetic_total")), max(total, 0))
     cores = spark.sparkContext.defaultParallelism
     per_batch = math.ceil(rate) if rate > 0 else cores * _MAX_TASK_ROWS
     if total > 0:
@@ -59,13 +61,20 @@ def publish_synthetic(
         numbers = numbers.where(F.col("sequence_no") < total)
 
     messages = encode_transactions(draw_payments(numbers, seed, start))
-    output = Outputs(checkpoints).topic("transactions", messages, topic)
+    output = outputs.topic("transactions", messages, topic)
     if rate > 0:
         # Batches hold whole rows, so a fractional rate is met by stretching the time between them.
         output = replace(output, interval=f"{round(1000 * per_batch / rate)} milliseconds")
     return StreamJob.fan_out(spark, output).run(run_seconds, until=lambda query: 0 < total <= _counted(query))
 
 
+def _keep_to_total(record: Folder, total: int) -> None:
+    """The counter runs past the total before it is stopped, so raising the total later would leave a gap."""
+    if (earlier := record.names()) and earlier != [str(total)]:
+        raise ValueError(f"These checkpoints belong to a total of {earlier[0]}; a total of {total} needs new ones")
+    (record / str(total)).create()
+
+
 def _counted(query: StreamingQuery) -> int:
     """How far the counter had come at the end of the last completed batch."""
     progress = query.lastProgress
