@@ -1,24 +1,33 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_data_folder
 from txnrisk import build_session
 from txnrisk.plans.hot_keys import SMALL_INPUT_SETTING
 
-# Each example is a Spark job over a whole list of cases, so a few go a long way.
+# Each example is a Spark job over a whole list of cases, so a few go a long way, and shrinking one takes minutes.
 settings.register_profile(
-    "spark", max_examples=5, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=5,
+    phases=[Phase.explicit, Phase.generate],
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 
-
 # The tests run thousands of tiny queries, whose time goes into compiling code and into forking for file operations.
 QUICK_START = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": (
+        "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:+IgnoreUnrecognizedVMOptions "
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -34,7 +43,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             **QUICK_START,
         },
@@ -58,6 +67,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """Holds enough labels of both kinds to judge a model by."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables())
@@ -66,3 +81,27 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def started_cases(spark):
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, started_cases):
+    """Call `check(name)` for all selected cases of this test at once, and raise if this case's call did.
+
+    A tiny job spends most of its time being planned, on one core.
+    """
+    pool, outcomes = started_cases
+
+    def run(check) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case not in outcomes:
+                outcomes[case] = pool.submit(check, case.callspec.params["name"])
+        outcomes[request.node].result()
+
+    return run

@@ -1,5 +1,7 @@
 """Every job against its SQL definition."""
 
+from functools import partial
+
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of, run_sql
@@ -19,16 +21,20 @@ def check_against_definition(session, data_dir, name):
     assert_same_rows(rows_of(result), expected)
 
 
+def check_empty(session, data_dir, name):
+    assert rows_of(jobs()[name](session, data_dir)) == []
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_data(spark, sample_dir, name):
-    check_against_definition(spark, sample_dir, name)
+def test_on_sample_data(side_by_side, spark, sample_dir, name):
+    side_by_side(partial(check_against_definition, spark, sample_dir))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_data_with_hot_keys_split(strained, awkward_dir, name):
-    check_against_definition(strained, awkward_dir, name)
+def test_on_awkward_data_with_hot_keys_split(side_by_side, strained, awkward_dir, name):
+    side_by_side(partial(check_against_definition, strained, awkward_dir))
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert rows_of(jobs()[name](spark, empty_dir)) == []
+def test_empty_tables_give_an_empty_result(side_by_side, spark, empty_dir, name):
+    side_by_side(partial(check_empty, spark, empty_dir))

@@ -1,7 +1,7 @@
 """The skew-safe building blocks against plain Python, with a third of the rows on one key."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise
 
