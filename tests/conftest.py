@@ -28,8 +28,6 @@ QUICK_START = {
         "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:+IgnoreUnrecognizedVMOptions "
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     ),
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),

@@ -83,7 +83,7 @@ def test_a_large_input_is_cut_so_that_no_slice_fills_a_task(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
     rows = spark.range(total).select("id", key.alias("key"), F.lit(0).alias("time"))
     hot = find_hot_keys(rows, ["key"], ["time", "id"])
-    largest = rows.groupBy("key", hot.ordered_slice()).count().agg(F.max("count")).first()[0]
+    largest = hot.with_ordered_slice(rows, "slice").groupBy("key", "slice").count().agg(F.max("count")).first()[0]
     assert largest < total / int(spark.conf.get("spark.sql.shuffle.partitions")) / 2
     assert rows.where(hot.is_hot()).count() == total // 3
     assert find_hot_keys(rows, ["id"]) is None
@@ -131,6 +131,13 @@ def test_a_table_beyond_its_bound_is_not_taken_for_small(spark):
     assert sorted(SmallTable.if_at_most(spark.range(10), 10).values("id")) == list(range(10))
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 7, 8, 1000])
+def test_the_search_of_a_small_table_finds_every_place(spark, size):
+    evens = SmallTable.first_rows(spark.range(2 * size - 2, -1, -2), size)
+    counted = evens.with_count_up_to(spark.range(-1, 2 * size + 2), "count", [F.col("id")]).where("count >= 0")
+    assert column_by(counted, "id", "count") == {n: min(n // 2 + 1, size) for n in range(-1, 2 * size + 2)}
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(5).sample(range(300), 300)
     star, loop = [(1200, n) for n in range(1000, 1200)], [(2000, 2001), (2001, 2002), (2002, 2000), (2000, 2001)]

@@ -20,8 +20,8 @@ def plan_of(spark, sample_dir, capsys):
 
 
 @pytest.mark.parametrize("name", ROW_BY_ROW + WITH_SMALL_LOOKUPS)
-def test_scoring_neither_shuffles_nor_leaves_the_jvm(plan_of, name):
-    assert not re.search("Exchange|Python|Pandas", plan_of(name))
+def test_scoring_neither_shuffles_nor_runs_interpreted_code(plan_of, name):
+    assert not re.search("Exchange|Python|Pandas|lambdafunction", plan_of(name))
 
 
 @pytest.mark.parametrize("name", ["decode_transactions", "alert_payloads", "queue_csv_lines"])

@@ -78,13 +78,12 @@ def test_compaction_keeps_every_row_and_splits_only_a_busy_date(spark, small_fil
     assert compacted.count() == source.count()
     assert compacted.exceptAll(source).isEmpty()
     files = Counter(path.parent.name.removeprefix("event_date=") for path in data_files(tmp_path / "table"))
-    assert 1 < files.pop("2025-11-01") <= 5
+    assert files.pop("2025-11-01") == 5
     assert list(files.values()) == [1, 1]
 
 
 def test_a_table_that_lost_rows_is_not_published(spark, small_files, tmp_path, monkeypatch):
-    frames = type(spark.range(0))
-    monkeypatch.setattr(frames, "repartition", lambda rows, *_: rows.where("transaction_id != 'tx_3'"))
+    monkeypatch.setattr(compaction, "one_task_per_file", lambda rows, *_: rows.where("transaction_id != 'tx_3'"))
     with pytest.raises(compaction.CompactionMismatch, match="off by -1"):
         compaction.compact(spark, small_files, f"{tmp_path}/table")
     assert not (tmp_path / "table").exists()

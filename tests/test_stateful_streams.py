@@ -10,6 +10,7 @@ from txnrisk.sources.tables import stream_table
 from txnrisk.sources.topics import JsonLinesTopic
 from txnrisk.streaming import card_sessions, cooldown, live_tables, repeat_use
 from txnrisk.streaming.alert_outcomes import AlertOutcomes
+from txnrisk.streaming.runner import STATE_SETTINGS
 
 
 def stream_of(spark, folder, table, *batches):
@@ -86,3 +87,11 @@ def test_a_verdict_answers_for_exactly_a_week_even_if_it_is_read_first(spark, tm
     ).drain()
     pairs = sorted((row["message_id"], row["verdict_id"]) for row in rows_of(outcomes.read()))
     assert pairs == [(1, 1), (1, 2), (2, None)]
+
+
+def test_state_is_kept_on_disk_without_changing_the_callers_session(spark, tmp_path):
+    verdicts = stream_of(spark, tmp_path, "verdicts", [verdict(1, "tx_1", True)])
+    with live_tables.current_labels_job(verdicts, f"{tmp_path}/labels", f"{tmp_path}/state").started() as (query,):
+        query.processAllAvailable()
+        assert "rocksdb" in query.recentProgress[0].json
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)

@@ -1,12 +1,11 @@
 """Rewrite the many small files that micro-batches leave in the scored table as few large ones per event date."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import utc_date
 from txnrisk.functions.scoring import is_alert
+from txnrisk.plans.file_layout import one_task_per_file
 from txnrisk.plans.scratch import materialize
 from txnrisk.sources.folders import Folder
 
@@ -26,32 +25,23 @@ def compact(spark: SparkSession, source: str, target: str, target_file_bytes: in
     is, and the target appears only after its row count has been checked for every date.
     """
     dated = spark.read.parquet(source).withColumn("event_date", utc_date("ts"))
-    expected = materialize(_rows_per_date(dated))
-    total_rows = expected.agg(F.sum("date_rows")).first()[0] or 0
+    expected = materialize(dated.groupBy("event_date").count())
+    total_rows = expected.agg(F.sum("count")).first()[0] or 0
     rows_per_file = max(total_rows * target_file_bytes // Folder(spark, source).size_in_bytes(), MIN_FILE_ROWS)
-
-    # A row's place in the source tells even exact copies apart, and stays the same when a task is retried.
-    placed = dated.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    sized = placed.join(expected, F.col("event_date").eqNullSafe(F.col("counted_date")), "left")
-    file_number = F.pmod("_place", F.ceil(F.col("date_rows") / rows_per_file))
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_rows / rows_per_file))
-    laid_out = sized.repartition(tasks, "event_date", file_number)
+    # A row's place in the source tells even exact copies apart.
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
 
     with Folder(spark, target).drafted() as draft:
-        laid_out.select(*dated.columns).write.partitionBy("event_date").parquet(draft.path)
-        _check_counts(expected, _rows_per_date(spark.read.schema(dated.schema).parquet(draft.path)))
+        one_task_per_file(dated, expected, rows_per_file, place).write.partitionBy("event_date").parquet(draft.path)
+        _check_counts(expected, spark.read.schema(dated.schema).parquet(draft.path).groupBy("event_date").count())
     return spark.read.schema(dated.schema).parquet(target)
 
 
-def _rows_per_date(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(F.col("event_date").alias("counted_date")).agg(F.count("*").alias("date_rows"))
-
-
 def _check_counts(expected: DataFrame, written: DataFrame) -> None:
-    balance = written.union(expected.withColumn("date_rows", -F.col("date_rows")))
-    wrong = balance.groupBy("counted_date").agg(F.sum("date_rows").alias("surplus")).where("surplus != 0").first()
+    balance = written.union(expected.withColumn("count", -F.col("count")))
+    wrong = balance.groupBy("event_date").agg(F.sum("count").alias("surplus")).where("surplus != 0").first()
     if wrong:
-        raise CompactionMismatch(f"The row count for {wrong.counted_date} is off by {wrong.surplus}")
+        raise CompactionMismatch(f"The row count for {wrong.event_date} is off by {wrong.surplus}")
 
 
 def describe_dates(table: DataFrame) -> DataFrame:

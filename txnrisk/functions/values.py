@@ -57,3 +57,8 @@ def percent_rounded_up(count: ColumnOrName, percent: Column | int) -> Column:
 def sum_where(condition: Column, value: ColumnOrName) -> Column:
     """Aggregate: the sum over the rows that meet `condition`; 0 if there are none."""
     return null_to_zero(F.sum(F.when(condition, as_column(value))))
+
+
+def computed_once(costly: Column) -> Column:
+    """For `withColumn`. Catalyst copies a projected expression into every later filter, but not a generator."""
+    return F.explode(F.array(costly))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import shifted, utc_hour_of_day
 from txnrisk.functions.scoring import high_risk_flag
-from txnrisk.functions.values import is_finite, is_present, null_to_zero
+from txnrisk.functions.values import empty_to_null, is_finite, is_present, null_to_zero
 from txnrisk.plans.joins import salted_join
 from txnrisk.schemas import CURRENCIES
 
@@ -42,7 +42,7 @@ class Feature:
 
     def description(self) -> Column:
         value = self.shown() if self.shown else F.lit(list(self.bands))[F.col(self.column)]
-        return F.concat(F.lit(f"{self.name}: "), F.coalesce(value, F.lit(self.bands[0])))
+        return F.concat(F.lit(f"{self.name}: "), F.coalesce(empty_to_null(value), F.lit(self.bands[0])))
 
 
 def _amount_band() -> Column:
@@ -52,12 +52,11 @@ def _amount_band() -> Column:
 
 def _merchant_word() -> Column:
     """The first word of a merchant's name, which tends to tell its trade or chain."""
-    return F.lower(F.regexp_substr("merchant", F.lit(r"\p{L}+")))
+    return F.lower(F.regexp_extract("merchant", r"\p{L}+", 0))
 
 
 def _merchant_band() -> Column:
-    word = _merchant_word()
-    return F.when(word.isNotNull(), F.pmod(F.xxhash64(word), F.lit(MERCHANT_GROUPS)) + 1)
+    return F.when(is_present("merchant"), F.pmod(F.xxhash64(_merchant_word()), F.lit(MERCHANT_GROUPS)) + 1)
 
 
 def _device_band() -> Column:

@@ -22,6 +22,8 @@ PRIOR_PRECISION = 3.0
 LIKELY_FRAUD = 0.5
 
 _MODEL_FILE = "scorecard.json"
+# The bands allow fewer than 400,000 cells, however many payments they count.
+_FITTING_TASKS = 4
 
 Band = tuple[Feature, int]
 
@@ -78,7 +80,7 @@ def add_up_cells(cells: DataFrame, features: Sequence[Feature]) -> DataFrame:
 
 def fit_scorecard(cells: DataFrame, features: Sequence[Feature]) -> Scorecard:
     """Fit to cell counts. They are cached for the few passes that this takes, and rebuilt if an executor is lost."""
-    counted = cells.where("known > 0").persist()
+    counted = cells.where("known > 0").repartition(_FITTING_TASKS, *band_columns(features)).persist()
     try:
         rows_per_band, fraud_per_band = band_totals(counted, features, "known", "fraud")
         known, fraud = sum(rows_per_band[features[0]]), sum(fraud_per_band[features[0]])

@@ -23,25 +23,32 @@ class _Links:
 
     def __init__(self, links: DataFrame):
         stored = materialize(links)
-        self.by_user = SaltedSide(stored, ["user_id"], spread_by="instrument")
-        self.by_instrument = SaltedSide(stored, ["instrument"], spread_by="user_id")
+        self._by_user = SaltedSide(stored, ["user_id"], spread_by="instrument")
+        self._by_instrument = SaltedSide(stored, ["instrument"], spread_by="user_id")
 
-    def pass_on(self, users: DataFrame, per_instrument: Column, per_user: Column) -> DataFrame:
-        """Aggregate the values of `users` at their instruments, and those again at all of the instruments' users."""
-        instruments = self.by_user.join(users).groupBy("instrument").agg(per_instrument)
-        return self.by_instrument.join(instruments).groupBy("user_id").agg(per_user)
+    def to_instruments(self, users: DataFrame, aggregate: Column) -> DataFrame:
+        """Combine the values of `users` at each instrument that they hold."""
+        return self._by_user.join(users).groupBy("instrument").agg(aggregate)
+
+    def to_users(self, instruments: DataFrame, aggregate: Column) -> DataFrame:
+        """Combine the values of `instruments` at each user who holds one."""
+        return self._by_instrument.join(instruments).groupBy("user_id").agg(aggregate)
 
 
 def distances_to_fraud(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """A breadth-first search from all users with fraud at once, to any depth. Ties go to the least source."""
+    """A breadth-first search from all users with fraud at once, to any depth. Ties go to the least source.
+
+    Users and instruments take turns, so a neighbour that was reached before is always on the level just behind.
+    Every level is stored. Spark thus knows its size, and joins a small one without shuffling the links.
+    """
     links = _Links(shared_holdings(holdings(transactions)).select("user_id", "instrument"))
     nearest = F.min("nearest_source").alias("nearest_source")
-    sources = fraud_users(transactions, verdicts).withColumn("nearest_source", F.col("user_id"))
-    levels = [materialize(sources)]
+    levels = [materialize(fraud_users(transactions, verdicts).withColumn("nearest_source", F.col("user_id")))]
+    instruments = None
     while not levels[-1].isEmpty():
-        reached = links.pass_on(levels[-1], nearest, nearest)
-        # Links work both ways, so a neighbour that was reached before is on one of the last two levels.
-        levels.append(materialize(reached.join(reduce(DataFrame.union, levels[-2:]), "user_id", "left_anti")))
+        held = links.to_instruments(levels[-1], nearest)
+        instruments = materialize(held if instruments is None else held.join(instruments, "instrument", "left_anti"))
+        levels.append(materialize(links.to_users(instruments, nearest).join(levels[-1], "user_id", "left_anti")))
     numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
     return reduce(DataFrame.union, numbered).select("user_id", "hops", "nearest_source")
 
@@ -71,7 +78,7 @@ def spread_risk(
     for step in range(steps):
         if step and step % _STEPS_PER_QUERY == 0:
             risks = materialize(risks)
-        risks = links.pass_on(risks, F.avg("risk").alias("value"), new_risk)
+        risks = links.to_users(links.to_instruments(risks, F.avg("risk").alias("value")), new_risk)
     return users.join(risks, "user_id", "left").select(
         "user_id", (F.col("start") > 0).alias("is_source"), F.coalesce("risk", "start").alias("risk")
     )

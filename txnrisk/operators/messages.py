@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from txnrisk.functions.clock import format_iso, parse_iso
-from txnrisk.functions.values import ColumnOrName, as_column
+from txnrisk.functions.values import ColumnOrName, as_column, computed_once
 from txnrisk.schemas import STRING, TRANSACTION_PAYLOAD, layout, only
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -23,8 +23,7 @@ def parse_payload(messages: DataFrame, schema: StructType | MapType) -> DataFram
     """
     # Spark ignores whatever follows the first JSON value. Inside an array, trailing text is a syntax error.
     pair = F.from_json(F.concat(F.lit("["), payload_text(), F.lit(",{}]")), ArrayType(schema), _STANDARD_JSON)
-    # Catalyst would copy a projected parse into every later filter; it leaves a generator alone.
-    parsed = messages.withColumn("body", F.explode(F.array(pair)))
+    parsed = messages.withColumn("body", computed_once(pair))
     return parsed.withColumn("body", F.when(F.size("body") == 2, F.get("body", 0)))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import format_seconds, now, parse_seconds
-from txnrisk.functions.values import decimal_number, empty_to_null, null_to_empty
+from txnrisk.functions.values import computed_once, decimal_number, empty_to_null, null_to_empty
 from txnrisk.operators.messages import parse_payload
 from txnrisk.schemas import QUEUE_RECORD, STRING, layout
 
@@ -69,9 +69,8 @@ def parse_queue_lines(lines: DataFrame) -> DataFrame:
     """
     width = len(QUEUE_RECORD)
     fields, surplus = F.col("fields"), F.size("fields") - width
-    # The generators keep later filters from splitting and dating each line again for every field they use.
-    split = lines.withColumn("fields", F.explode(F.array(F.split("queue_line", ","))))
-    dated = split.withColumn("queued_at", F.explode(F.array(F.when(surplus >= 0, parse_seconds(fields[0])))))
+    split = lines.withColumn("fields", computed_once(F.split("queue_line", ",")))
+    dated = split.withColumn("queued_at", computed_once(F.when(surplus >= 0, parse_seconds(fields[0]))))
     readable = F.col("queued_at").isNotNull()
     entry = {
         "tx_id": empty_to_null(fields[1]),

@@ -39,7 +39,7 @@ def card_activity(transactions: DataFrame) -> DataFrame:
         "spend_yesterday": after(F.sum, F.when(age == 24, F.col("spend")), period="day"),
         "previous_ts": before(F.max, F.when(enters, F.col("ts"))),
     }
-    order = ["at", "enters", "age_hours"]
+    order = ["day", "at", "enters", "age_hours"]
     activity = with_running(_aging(instants), ["card_id"], order, measures, shaped_like=_aging(payments))
     per_instant = activity.where(enters).select(
         "card_id",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.plans.small_tables import SmallTable
+from txnrisk.session import shuffle_partitions
 
 # Up to this many rows, no key can overload a task and the input is not examined.
 SMALL_INPUT_SETTING = "spark.txnrisk.smallInputRows"
@@ -40,19 +41,17 @@ class HotKeys:
         counts = F.expr(f"map({', '.join(f'{key}L, {cuts + 1}' for key, cuts in hottest_first)})")
         return F.when(self.is_hot(), counts[_key_hash(self.keys)]).otherwise(1)
 
-    def ordered_slice(self) -> Column:
-        """The row's slice; within a key, slices rise with `order`."""
-        position = self.cuts.count_up_to(_key_hash(self.keys), *map(F.col, self.order))
-        return F.when(self.is_hot(), position).otherwise(0)
+    def with_ordered_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice. Within a hot key, slices rise with `order`; any other key has just one."""
+        return self.cuts.with_count_up_to(rows, name, [_key_hash(self.keys), *map(F.col, self.order)])
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
     """Count and sample `rows`; None if no key needs cutting. Without keys, the whole table is one hot key."""
-    settings = rows.sparkSession.conf
-    total = rows.count()
-    if total <= (int(settings.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS))) if keys else 0):
+    spark, total = rows.sparkSession, rows.count()
+    if total <= (int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS))) if keys else 0):
         return None
-    slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
     sample_size = min(total, slices * _SAMPLES_PER_SLICE)
     sample = rows.select(_key_hash(keys).alias("_hash"), *order).sample(sample_size / total, seed=1)
     place = F.row_number().over(Window.partitionBy("_hash").orderBy("_hash", *order))

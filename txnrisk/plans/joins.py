@@ -72,7 +72,8 @@ def as_of_join(
     if small is None:
         return _as_of_by_merging(materialize(rows), materialize(versions), keys, time, row_id, name)
 
-    found = rows.withColumn(name, F.get(small.array, small.count_up_to(*map(F.col, position)) - 1))
+    counted = small.with_count_up_to(rows, name, list(map(F.col, position)))
+    found = counted.withColumn(name, F.get(small.array(), F.col(name) - 1))
     if not keys:
         return found
     same_keys = F.struct(*(f"{name}.{key}" for key in keys)) == F.struct(*keys)

@@ -28,7 +28,7 @@ class Measure:
     """`F.sum`, `F.min` or `F.max` of a value over the rows on one side of a row; null if there are none.
 
     `period` names a column that never falls along the order, such as the day; the measure then sees only
-    rows of the same period.
+    rows of the same period. If the order starts with that column, the period costs no further sort.
     """
 
     aggregate: Aggregate
@@ -39,7 +39,8 @@ class Measure:
 
     def over(self, value: ColumnOrName, groups: Sequence[str], order: Sequence[str], includes_row: bool) -> Column:
         direction = F.asc if self.looks_back else F.desc
-        window = Window.partitionBy(*groups, *filter(None, [self.period])).orderBy(*map(direction, order))
+        within_period = [direction(name) for name in order if name != self.period]
+        window = Window.partitionBy(*groups, *filter(None, [self.period])).orderBy(*within_period)
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, 0 if includes_row else -1))
 
 
@@ -79,7 +80,7 @@ def with_running(
     if hot is None:
         return rows.withColumns({name: m.over(m.value, keys, order, m.includes_row) for name, m in measures.items()})
 
-    sliced = rows.withColumn("_slice", hot.ordered_slice())
+    sliced = hot.with_ordered_slice(rows, "_slice")
     groups = [*keys, "_slice"]
     result = sliced.withColumns({name: m.over(m.value, groups, order, m.includes_row) for name, m in measures.items()})
     for period in dict.fromkeys(m.period for m in measures.values()):

@@ -3,25 +3,26 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from txnrisk.functions.values import computed_once
+
 _LOSSLESS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
 class SmallTable:
-    """Rows held as JSON, which Spark turns back into a single array literal when it optimises the plan."""
+    """Rows in ascending order, held as JSON, which Spark folds into an array literal when it optimises the plan."""
 
     json_rows: Sequence[str]
     schema: StructType
 
     @classmethod
     def first_rows(cls, rows: DataFrame, count: int) -> "SmallTable":
-        taken = rows.limit(count).select(F.to_json(F.struct("*"), _LOSSLESS)).collect()
+        taken = rows.limit(count).orderBy(*rows.columns).select(F.to_json(F.struct("*"), _LOSSLESS)).collect()
         return cls([text for (text,) in taken], rows.schema.toNullable())
 
     @classmethod
@@ -37,20 +38,25 @@ class SmallTable:
     def values(self, column: str) -> list:
         return [json.loads(text).get(column) for text in self.json_rows]
 
-    @cached_property
     def array(self) -> Column:
-        """The rows as an array of structs, in ascending order."""
-        return F.sort_array(F.from_json(F.lit(f"[{','.join(self.json_rows)}]"), ArrayType(self.schema), _LOSSLESS))
-
-    def count_up_to(self, *probe: Column) -> Column:
-        """How many rows sort at or before `probe` on their leading columns, by binary search."""
-        names = self.schema.names[: len(probe)]
-        target = F.struct(*(value.alias(name) for value, name in zip(probe, names, strict=True)))
-
-        def advance(found: Column, step: Column) -> Column:
-            row = F.get(self.array, found + step - 1)
-            fits = (found + step <= self.size) & (F.struct(*(row[name].alias(name) for name in names)) <= target)
-            return F.when(fits, found + step).otherwise(found)
-
-        steps = [1 << bit for bit in reversed(range(max(self.size, 1).bit_length()))]
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        """The rows as an array of structs."""
+        return _array_of(self.json_rows, self.schema)
+
+    def with_count_up_to(self, rows: DataFrame, name: str, probe: Sequence[Column]) -> DataFrame:
+        """Add how many of this table's rows sort at or before `probe` on their leading columns.
+
+        This is a binary search with one projection per halving, each of which finds one more bit of the count.
+        A loop written with `F.aggregate` would take the whole stage out of generated code.
+        """
+        leading = self.schema[: len(probe)]
+        target = F.struct(*(value.alias(column) for value, column in zip(probe, leading.names, strict=True)))
+        searched, bits = rows.withColumns({"_target": target, name: F.lit(0)}), F.col(name)
+        for bit in reversed(range(self.size.bit_length())):
+            middles = _array_of(self.json_rows[2**bit - 1 :: 2 ** (bit + 1)], leading)
+            passed = F.when(F.get(middles, bits) <= F.col("_target"), 1).otherwise(0)
+            searched = searched.withColumn(name, bits * 2 + passed)
+        return searched.drop("_target").withColumn(name, computed_once(bits))
+
+
+def _array_of(json_rows: Sequence[str], schema: StructType) -> Column:
+    return F.from_json(F.lit(f"[{','.join(json_rows)}]"), ArrayType(schema), _LOSSLESS)

@@ -17,6 +17,9 @@ _DISTINCT_SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2000
 # A count is off by at most about n / 1000.
 _TRACKED_VALUES = 3000
+# A busy group gets a sketch from every task, and one task merges them. On a table of more splits than this, each
+# task reads several, which keeps that merge below a few gigabytes.
+_MAX_SKETCHING_TASKS = 10_000
 
 IDENTIFIERS = ("user_id", "card_id", "device_id", "ip", "merchant")
 # With the sketch's error on either side, this reports every value on 1% of the alerts and none below 0.5%.
@@ -25,7 +28,7 @@ HEAVY_SHARE = 0.0075
 
 def daily_reach_summaries(transactions: DataFrame) -> DataFrame:
     """Per merchant and day, the number of rows and sketches of the cards and devices seen."""
-    named = transactions.where(is_present("merchant"))
+    named = transactions.where(is_present("merchant")).coalesce(_MAX_SKETCHING_TASKS)
     return named.groupBy("merchant", utc_date("received_at").alias("received_date")).agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg(empty_to_null("card_id"), _DISTINCT_SKETCH_BITS).alias("cards"),
@@ -45,8 +48,8 @@ def reach_per_period(summaries: DataFrame, period: str = "week") -> DataFrame:
 def estimate_amount_quantiles(transactions: DataFrame) -> DataFrame:
     """The median, 95th and 99th percentile of the money spent per merchant and currency."""
     percents = [50, 95, 99]
-    groups = transactions.where(spend("amount").isNotNull()).groupBy("merchant", "currency")
-    sketched = groups.agg(
+    purchases = transactions.where(spend("amount").isNotNull()).coalesce(_MAX_SKETCHING_TASKS)
+    sketched = purchases.groupBy("merchant", "currency").agg(
         F.count("*").alias("amount_count"),
         F.sum(large_amount_flag()).alias("large_count"),
         F.percentile_approx("amount", [percent / 100 for percent in percents], _QUANTILE_ACCURACY).alias("quantiles"),
@@ -62,7 +65,8 @@ def find_heavy_hitters(alerts: DataFrame, share: float = HEAVY_SHARE) -> DataFra
         F.call_function("approx_top_k", empty_to_null(kind), most_possible, F.lit(_TRACKED_VALUES)).alias(kind)
         for kind in IDENTIFIERS
     ]
-    by_kind = alerts.agg(F.count("*").alias("total_alerts"), *frequent).unpivot("total_alerts", None, "kind", "top")
+    sketched = alerts.coalesce(_MAX_SKETCHING_TASKS).agg(F.count("*").alias("total_alerts"), *frequent)
+    by_kind = sketched.unpivot("total_alerts", None, "kind", "top")
     candidates = by_kind.select("kind", F.inline("top").alias("identifier", "approx_alerts"), "total_alerts")
     return candidates.where(is_present("identifier") & (F.col("approx_alerts") >= F.col("total_alerts") * share))
 

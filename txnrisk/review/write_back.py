@@ -23,7 +23,8 @@ def apply_verdicts(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
 def unmatched_verdicts(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The verdicts on payments that the archive does not hold."""
     known = transactions.select("transaction_id").distinct()
-    return salted_join(verdicts, known, ["transaction_id"], "left_anti", spread_by="verdict_id").distinct()
+    distinct = verdicts.distinct()
+    return salted_join(distinct, known, ["transaction_id"], "left_anti", spread_by="verdict_id", shaped_like=verdicts)
 
 
 def write_labelled_archive(transactions: DataFrame, verdicts: DataFrame, path: str) -> DataFrame:

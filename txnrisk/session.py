@@ -3,7 +3,9 @@
 No result depends on these settings: every job also works in a session that the caller owns.
 """
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,15 +15,15 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # State per user or transaction outgrows the heap. RocksDB keeps it on disk and checkpoints only the changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site costs about a millisecond for every column expression built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each streaming query runs in a session of its own. Isolated, they would all compile the same code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_changing_settings = threading.Lock()
+
 
 def build_session(
     app_name: str = "txnrisk", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -31,3 +33,21 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of `settings` on which the session has made no choice of its own."""
+    with _changing_settings:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, settings[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

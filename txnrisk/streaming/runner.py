@@ -12,10 +12,21 @@ from itertools import chain, count, zip_longest
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from txnrisk.session import by_default
 from txnrisk.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
+# State per user or transaction outgrows the heap. RocksDB keeps it on disk and checkpoints only the changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _POLL_SECONDS = 0.02
 # While a long backlog is worked off, the later stages take up what is ready this often.
 _FOLLOW_SECONDS = 3.0
@@ -105,6 +116,7 @@ class _Run(ExitStack):
 
     def __init__(self, job: StreamJob, run_seconds: float | None):
         super().__init__()
+        self._spark = job.spark
         self._deadline = math.inf if run_seconds is None else time.monotonic() + run_seconds
         self._started: list[tuple[Output, StreamingQuery]] = []
         self._batches_of_ended = 0
@@ -113,7 +125,8 @@ class _Run(ExitStack):
 
     def start(self, output: Output, available_now: bool = False) -> StreamingQuery:
         trigger = {"availableNow": True} if available_now else {"processingTime": output.interval}
-        query = output.writer.option("checkpointLocation", output.checkpoint).trigger(**trigger).start()
+        with by_default(self._spark, STATE_SETTINGS):
+            query = output.writer.option("checkpointLocation", output.checkpoint).trigger(**trigger).start()
         self.callback(query.stop)
         self._started.append((output, query))
         return query

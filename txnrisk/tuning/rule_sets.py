@@ -3,20 +3,19 @@
 from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import utc_date
 from txnrisk.functions.scoring import RULE_CONSTANTS, Rules, high_risk_flag, is_alert, risk_score
 from txnrisk.functions.values import sum_where
 from txnrisk.operators.deliveries import latest_per_key
+from txnrisk.operators.dollars import with_dollar_value
 from txnrisk.operators.labels import with_labels
 from txnrisk.operators.scoring import with_score
 from txnrisk.plans.joins import as_of_join
 from txnrisk.plans.small_tables import SmallTable
 from txnrisk.sources.tables import read_tables
 
-BASE_CURRENCY = "USD"
 # This many rule sets are tried in one pass; any more take further passes.
 RULE_SETS_PER_PASS = 1000
 
@@ -49,7 +48,7 @@ def compare_rule_sets(
     cases = cases.withColumn("standard", is_alert(risk_score()))
     candidates = usable_rule_sets(rule_sets)
     passes = _in_pages(candidates.select("rule_set_id", *RULE_CONSTANTS), rule_sets_per_pass)
-    tried = reduce(DataFrame.union, (cases.withColumn("rule_set", F.explode(page.array)) for page in passes))
+    tried = reduce(DataFrame.union, (cases.withColumn("rule_set", F.explode(page.array())) for page in passes))
 
     rules = Rules.from_struct(F.col("rule_set"))
     judged = tried.withColumn("alerts", is_alert(risk_score(rules=rules), rules))
@@ -79,28 +78,16 @@ def _in_pages(rule_sets: DataFrame, size: int) -> Iterator[SmallTable]:
 
 
 def rescore_in_dollars(transactions: DataFrame, fx_rates: DataFrame) -> DataFrame:
-    """Each payment's score beside the score of its dollar value, at the last rate published by its day."""
-    usable = fx_rates.where(F.col("usd_per_unit") > 0).withColumn("currency", _currency_code())
-    timeline = latest_per_key(usable, ["currency", "rate_date"], ["rate_id"])
-    payments = transactions.select(
-        "record_id", "amount", "is_high_risk_country", _currency_code(), utc_date("ts").alias("rate_date")
-    )
-    matched = as_of_join(payments, timeline, ["currency"], "rate_date", row_id="record_id", name="rate")
-    usd_rate = F.when(F.col("currency") == BASE_CURRENCY, 1.0).otherwise(F.col("rate.usd_per_unit"))
+    """Each payment's score beside the score of its dollar value."""
+    payments = transactions.select("record_id", "ts", "amount", "currency", "is_high_risk_country")
     return (
-        with_score(matched)
-        .withColumn("usd_rate", usd_rate)
-        .withColumn("amount_usd", F.col("amount") * F.col("usd_rate"))
+        with_score(with_dollar_value(payments, fx_rates))
         .withColumn("usd_score", F.when(F.isnotnull("usd_rate"), risk_score("amount_usd")))
         .withColumn("alert_changed", is_alert("score") != is_alert("usd_score"))
         .select("record_id", "usd_rate", "amount_usd", "score", "usd_score", "alert_changed")
     )
 
 
-def _currency_code() -> Column:
-    return F.upper(F.trim("currency")).alias("currency")
-
-
 def score_with_rules_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each archived payment with the version of the rules that applied when it was made."""
     return score_as_of_event(*read_tables(spark, data_dir, "transactions", "rule_sets"))
