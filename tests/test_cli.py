@@ -10,6 +10,7 @@ from tests.support.compare import column_by
 from txnrisk import cli
 from txnrisk.catalog import jobs
 from txnrisk.sources.queue_files import read_queue
+from txnrisk.sources.tables import read_table
 
 FOLLOW = "--output {out}/result --checkpoints {out}/checkpoints --drain --source {data}/"
 CONSUME = "--starting earliest " + FOLLOW
@@ -67,6 +68,20 @@ def test_generated_payments_reach_the_label_queue(spark, tmp_path):
     assert queued == {tx_id: str(score) for tx_id, score in scores.items() if score >= 1.2}
 
 
+def test_the_live_commands_fill_a_data_folder_for_the_batch_jobs(spark, tmp_path):
+    run("generate --topic {out}/raw --checkpoints {out}/checkpoints --rate 0 --total 300", out=tmp_path)
+    for command in (
+        "archive-payments --output {out}/transactions.parquet",
+        "land --output {out}/raw_messages.parquet",
+        "score --output {out}/scored --run-log {out}/scorer_runs.parquet",
+    ):
+        run(command + " --source {out}/raw --starting earliest --checkpoints {out}/checkpoints --drain", out=tmp_path)
+    assert len(column_by(jobs()["score_transactions"](spark, tmp_path), "record_id", "score")) == 300
+    # All messages were sent before the one logged run began.
+    assert sum(column_by(jobs()["run_coverage_gaps"](spark, tmp_path), "hour_start", "missed_count").values()) == 300
+    assert read_table(spark, tmp_path, "scorer_runs").where("run_seconds > 0").count() == 1
+
+
 def test_a_backfill_takes_its_days_and_constants_from_the_arguments(spark, awkward_dir, tmp_path):
     for options in ("", "--days 2025-10-01 2025-10-01 --large-above 600"):
         run("backfill --data {data} --output {out}/table " + options, data=awkward_dir, out=tmp_path)

@@ -12,9 +12,10 @@ from tests.support.compare import area_under_curve, assert_same_rows, column_by,
 from tests.support.streams import forget_last_commits, in_pieces
 from tests.support.tables import at, deliver, frame, message, payment, verdict, write_data_folder
 from txnrisk.catalog import jobs
-from txnrisk.models import anomalies, reasons, retraining, rule_fitting, serving, walk_forward
+from txnrisk.models import anomalies, promotion, reasons, retraining, rule_fitting, serving, walk_forward
 from txnrisk.models.features import AMOUNT, COUNTRY, DEVICE, PAYMENT_FEATURES, with_bands
 from txnrisk.models.scorecard import Scorecard
+from txnrisk.schemas import BOOLEAN, DOUBLE, TIMESTAMP, layout
 from txnrisk.sources.folders import Folder
 from txnrisk.sources.tables import read_tables, stream_table
 
@@ -142,6 +143,20 @@ def test_reasons_are_the_features_that_raise_the_odds_strongest_first(spark):
     assert_same_rows(rows_of(reasons.explain_alerts(banded, model)), expected)
 
 
+def test_the_model_gets_as_many_alerts_as_the_rules_raised_that_day(strained):
+    # Day, rule score, probability and label. On the first day, the second place is shared by four payments.
+    cases = [(0, 0.1, 0.9, True), (0, 1.0, 0.5, True), *[(0, 0.1, 0.5, False)] * 3, (0, 1.4, 0.1, False)]
+    cases += [(1, 0.2, 0.9, True), *((2, float(n < 30), n / 100, n >= 60) for n in range(100))]
+    schema = layout(received_at=TIMESTAMP, rule_score=DOUBLE, fraud_probability=DOUBLE, is_fraud=BOOLEAN)
+    rows = [dict(zip(schema.names, (at(days=day), *rest), strict=True)) for day, *rest in cases]
+    expected = [
+        {"received_date": at(days=0).date(), "alert_count": 2, "caught_by_rules": 1, "caught_by_model": 1.25},
+        {"received_date": at(days=1).date(), "alert_count": 0, "caught_by_rules": 0, "caught_by_model": 0.0},
+        {"received_date": at(days=2).date(), "alert_count": 30, "caught_by_rules": 0, "caught_by_model": 30.0},
+    ]
+    assert_same_rows(rows_of(promotion.compare_at_equal_workload(frame(strained, rows, schema))), expected)
+
+
 def test_a_model_that_needs_history_is_not_served(spark, awkward_dir, tmp_path):
     model, folder = Scorecard(10, 0.1, -2.0, {DEVICE: [0.0, -0.5, 0.1, 2.0]}), Folder(spark, f"{tmp_path}/model")
     model.save(folder)

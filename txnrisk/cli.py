@@ -6,6 +6,7 @@ A TOPIC is kafka://SERVERS/NAME, a landed Parquet copy whose name ends in .parqu
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from txnrisk.streaming import (
 )
 from txnrisk.streaming.alert_outcomes import AlertOutcomes
 from txnrisk.streaming.positions import job_from
+from txnrisk.streaming.run_log import logged_run
 from txnrisk.streaming.runner import StreamJob, new_run_id
 from txnrisk.streaming.scorer import Scorer
 
@@ -42,6 +44,8 @@ Follower = Callable[[DataFrame, str, str], StreamJob]
 
 TOPIC_CONSUMERS: dict[str, Follower] = {
     "land": landing.landing_job,
+    "archive-payments": landing.payment_archive_job,
+    "topic-health": live_tables.topic_health_job,
     "queue-alerts": alert_consumers.queueing_job,
     "archive-alerts": alert_consumers.archiving_job,
     "first-alerts": alert_consumers.first_alerts_job,
@@ -100,7 +104,9 @@ def score(spark: SparkSession, args: Arguments) -> None:
         direct=args.direct,
         preview=args.preview,
     )
-    _run(alert_consumers.scoring_and_queueing_job(scorer, args.queue) if args.queue else scorer.job(), args)
+    job = alert_consumers.scoring_and_queueing_job(scorer, args.queue) if args.queue else scorer.job()
+    with logged_run(spark, args.run_log) if args.run_log else nullcontext():
+        _run(job, args)
 
 
 def consume_topic(spark: SparkSession, args: Arguments) -> None:
@@ -266,6 +272,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--alerts", type=_writable_topic, metavar="TOPIC")
     sub.add_argument("--queue", metavar="FOLDER", help="also consume the alerts into this label queue")
     sub.add_argument("--run-id", nargs="?", const=new_run_id(), help="own checkpoints and outputs; new if not named")
+    sub.add_argument("--run-log", metavar="FOLDER", help="append the start and length of this run to a table")
     sub.add_argument("--direct", action="store_true", help="score once per output, for earlier alerts")
     sub.add_argument("--preview", action=argparse.BooleanOptionalAction, default=True, help="print 5 rows per batch")
 

@@ -1,5 +1,6 @@
 """How payments and alerts were delivered: how late, how often, and whether they reached the label queue."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from txnrisk.functions.clock import seconds_between, utc_date
 from txnrisk.functions.scoring import is_alert
 from txnrisk.functions.values import is_present
 from txnrisk.operators.alerts import identified_alerts
-from txnrisk.operators.deliveries import TOPIC_ORDER, earliest_per_key
+from txnrisk.operators.deliveries import ARRIVAL_ORDER, TOPIC_ORDER, earliest_per_key, latest_per_key
+from txnrisk.operators.messages import decode_messages
 from txnrisk.operators.queue_records import queue_entries
 from txnrisk.operators.scoring import with_score
 from txnrisk.plans.ranking import banded_percentiles
@@ -67,6 +69,28 @@ def find_redeliveries(transactions: DataFrame) -> DataFrame:
     return per_id.where("deliveries > 1").withColumn("alert_differs", is_alert("min_score") != is_alert("max_score"))
 
 
+def find_corrections(transactions: DataFrame, messages: DataFrame) -> DataFrame:
+    """The archived payments whose latest message on the topic differs from their latest archived version."""
+
+    def latest(payments: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+        versions = payments.where(is_present("transaction_id")).select(*PAYMENT.names, *order)
+        scored = with_score(latest_per_key(versions, ["transaction_id"], order))
+        return scored.select("transaction_id", F.struct("*").alias(name))
+
+    archived, sent = latest(transactions, ARRIVAL_ORDER, "old"), latest(decode_messages(messages), TOPIC_ORDER, "new")
+    changed = (F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in PAYMENT.names)
+    compared = archived.join(sent, "transaction_id").select(
+        "transaction_id",
+        "old.record_id",
+        "new.message_id",
+        F.concat_ws(",", *changed).alias("changed_fields"),
+        F.col("old.score").alias("archived_score"),
+        F.col("new.score").alias("corrected_score"),
+        (is_alert("old.score") != is_alert("new.score")).alias("alert_changed"),
+    )
+    return compared.where(is_present("changed_fields"))
+
+
 def reconcile_alerts(alert_messages: DataFrame, entries: DataFrame) -> DataFrame:
     """Each transaction id of the alert topic or the queue, with its counts on both sides and what they mean.
 
@@ -118,6 +142,11 @@ def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_redeliveries(read_table(spark, data_dir, "transactions"))
 
 
+def corrected_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what messages on the topic would change in archived payments, to check before they are merged in."""
+    return find_corrections(*read_tables(spark, data_dir, "transactions", "raw_messages"))
+
+
 def alert_queue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the alert topic with the label queue, to find alerts that were lost, still wait or came twice."""
     alert_messages, lines = read_tables(spark, data_dir, "alert_messages", "label_queue")

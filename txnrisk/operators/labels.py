@@ -54,6 +54,6 @@ def labelled_only(transactions: DataFrame, verdicts: DataFrame, cutoff: datetime
 
 
 def confirmed_fraud(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The archived rows labelled as fraud."""
-    frauds = current_labels(verdicts).where("is_fraud")
-    return salted_join(transactions, frauds, ["transaction_id"], "left_semi", spread_by="record_id")
+    """The archived rows labelled as fraud, with `labelled_at`."""
+    frauds = current_labels(verdicts).where("is_fraud").drop("is_fraud")
+    return salted_join(transactions, frauds, ["transaction_id"], spread_by="record_id")

@@ -1,20 +1,20 @@
-"""Exact reports on where alerts come from and how scores move."""
+"""Exact reports on where alerts come from."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import utc_date, utc_week
-from txnrisk.functions.scoring import is_alert, thousandths
+from txnrisk.functions.clock import utc_date
+from txnrisk.functions.scoring import is_alert
 from txnrisk.functions.values import empty_to_null, is_present, null_to_zero, spend, sum_where
 from txnrisk.operators.alerts import filter_alerts
 from txnrisk.operators.scoring import with_score
 from txnrisk.sources.tables import read_table
 
 TOP_USERS = 10
-# Scores are compared in bands a tenth wide; the outer two are open-ended.
-SCORE_BANDS = 20
-# Added to every band's count, so that an empty band has a share to take the logarithm of.
-_BAND_SMOOTHING = 0.5
+USUAL_RATE_DAYS = 14
+# A spike needs at least this many alerts, and this many standard deviations above the usual rate.
+SPIKE_ALERTS = 5
+SPIKE_DEVIATIONS = 3.0
 
 
 def roll_up_risk(scored: DataFrame) -> DataFrame:
@@ -50,26 +50,23 @@ def rank_users_by_alerts(scored: DataFrame, places: int = TOP_USERS) -> DataFram
     return ranked.select("event_date", "place", "user_id", "alert_count", "max_score", "card_count")
 
 
-def weekly_stability(scored: DataFrame) -> DataFrame:
-    """Each week's alert rate and population stability index (`psi`) against the earliest week."""
-    within_bands = F.least(F.greatest("score", F.lit(0.0)), F.lit((SCORE_BANDS - 1) / 10))
-    band = F.floor(thousandths(within_bands) / 100).alias("band")
-    counts = scored.groupBy(utc_week("received_at").alias("week_start"), band).agg(
-        F.count("*").alias("rows"), F.count_if(is_alert()).alias("alerts")
-    )
-    weeks = counts.groupBy("week_start").agg(
-        F.sum("rows").alias("row_count"),
-        (F.sum("alerts") / F.sum("rows")).alias("alert_rate"),
-        F.map_from_entries(F.collect_list(F.struct("band", "rows"))).alias("rows_by_band"),
-    )
-    band_rows = null_to_zero(F.col("rows_by_band")[F.col("band")])
-    shares = weeks.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(SCORE_BANDS - 1)))).withColumn(
-        "share", (band_rows + _BAND_SMOOTHING) / (F.col("row_count") + SCORE_BANDS * _BAND_SMOOTHING)
+def compare_with_usual_alert_rate(scored: DataFrame, days: int = USUAL_RATE_DAYS) -> DataFrame:
+    """Each merchant's days with alerts, and how many standard deviations these lie above its rate of the days before.
+
+    The window sees one row per day, however busy the merchant is. Days without any history are left out.
+    """
+    daily = scored.where(is_present("merchant")).groupBy("merchant", utc_date("received_at").alias("received_date"))
+    counts = daily.agg(F.count("*").alias("row_count"), F.count_if(is_alert()).alias("alert_count"))
+    earlier = Window.partitionBy("merchant").orderBy(F.unix_date("received_date")).rangeBetween(-days, -1)
+    # One made-up payment of each kind keeps the rate of a short history away from 0 and 1.
+    usual_rate = (F.sum("alert_count").over(earlier) + 1) / (F.sum("row_count").over(earlier) + 2)
+    expected = F.col("row_count") * F.col("usual_rate")
+    return (
+        counts.withColumn("usual_rate", usual_rate)
+        .where("alert_count > 0 AND usual_rate IS NOT NULL")
+        .withColumn("deviations", (F.col("alert_count") - expected) / F.sqrt(expected * (1 - F.col("usual_rate"))))
+        .withColumn("is_spike", (F.col("deviations") >= SPIKE_DEVIATIONS) & (F.col("alert_count") >= SPIKE_ALERTS))
     )
-    compared = shares.withColumn("first_share", F.first("share").over(Window.partitionBy("band").orderBy("week_start")))
-    share, first_share = F.col("share"), F.col("first_share")
-    psi = F.sum((share - first_share) * F.ln(share / first_share))
-    return compared.groupBy("week_start", "row_count", "alert_rate").agg(psi.alias("psi"))
 
 
 def daily_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +79,6 @@ def top_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_users_by_alerts(with_score(read_table(spark, data_dir, "transactions")))
 
 
-def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each week's scores have moved from the first week's; a large move calls for retuning."""
-    return weekly_stability(with_score(read_table(spark, data_dir, "transactions")))
+def merchant_alert_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which a merchant raised far more alerts than is usual for it, as in an attack on its shop."""
+    return compare_with_usual_alert_rate(with_score(read_table(spark, data_dir, "transactions")))

@@ -2,13 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import now, utc_date
+from txnrisk.functions.clock import now, utc_date, utc_week
 from txnrisk.functions.scoring import is_alert
 from txnrisk.functions.values import is_present
 from txnrisk.operators.deliveries import first_deliveries
+from txnrisk.operators.labels import current_labels
 from txnrisk.operators.queue_records import entries_to_records
 from txnrisk.operators.scoring import with_score
 from txnrisk.plans.ranking import lowest_share
@@ -20,6 +21,12 @@ from txnrisk.sources.tables import SNAPSHOT_TIME, read_tables
 NEAR_FROM = 0.5
 NEAR_PERCENT = 10
 LOW_PERCENT = 1
+# The standard deviations on either side of a 95% interval.
+_CONFIDENCE = 1.96
+
+
+def _band() -> Column:
+    return F.when(F.col("score") >= NEAR_FROM, "near").otherwise("low")
 
 
 def draw_audit_sample(transactions: DataFrame, verdicts: DataFrame, seed: int = 0) -> DataFrame:
@@ -35,7 +42,7 @@ def draw_audit_sample(transactions: DataFrame, verdicts: DataFrame, seed: int =
     stratified = materialize(candidates.drop("verdicts")).withColumns(
         {
             "received_date": utc_date("received_at"),
-            "band": F.when(F.col("score") >= NEAR_FROM, "near").otherwise("low"),
+            "band": _band(),
             "lot": lot,
             "lot_top_byte": F.shiftright(lot, 56),
         }
@@ -56,6 +63,32 @@ def queue_audit_sample(
     return sample
 
 
+def extrapolate_audits(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per week and band, the frauds among all unalerted payments if the audited ones are a fair sample of them.
+
+    `at_least` and `at_most` are Wilson's 95% interval, which also holds where audits found no fraud at all.
+    """
+    identified = transactions.where(is_present("transaction_id"))
+    unalerted = with_score(first_deliveries(identified, "amount", "is_high_risk_country")).where(~is_alert())
+    audited = unalerted.join(current_labels(verdicts.where(F.col("origin") == "audit")), "transaction_id", "left")
+    strata = audited.groupBy(utc_week("received_at").alias("week_start"), _band().alias("band")).agg(
+        F.count("*").alias("payment_count"),
+        F.count("is_fraud").alias("audited_count"),
+        F.count_if("is_fraud").alias("fraud_count"),
+    )
+    share = F.try_divide("fraud_count", "audited_count")
+    centre = F.col("fraud_count") + _CONFIDENCE**2 / 2
+    margin = _CONFIDENCE * F.sqrt(F.col("fraud_count") * (1 - share) + _CONFIDENCE**2 / 4)
+    scale = F.col("payment_count") / (F.col("audited_count") + _CONFIDENCE**2)
+    return strata.withColumns(
+        {
+            "estimated_frauds": F.col("payment_count") * share,
+            "at_least": F.rint((centre - margin) * scale).cast("long"),
+            "at_most": F.rint((centre + margin) * scale).cast("long"),
+        }
+    )
+
+
 def below_threshold_audit_sample(
     spark: SparkSession, data_dir: str, seed: int = 0, as_of: datetime = SNAPSHOT_TIME, path: str | None = None
 ) -> DataFrame:
@@ -63,3 +96,8 @@ def below_threshold_audit_sample(
     transactions, verdicts = read_tables(spark, data_dir, "transactions", "verdicts")
     sample = queue_audit_sample(transactions, verdicts, path or new_workspace(spark, "audit-queue"), seed, as_of)
     return sample.select("record_id", "transaction_id", "received_date", "band", "score", "stratum_size", "sample_size")
+
+
+def estimated_missed_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate from the audits how much fraud passes each week without an alert, and how sure that estimate is."""
+    return extrapolate_audits(*read_tables(spark, data_dir, "transactions", "verdicts"))

@@ -91,9 +91,11 @@ class JsonLinesTopic:
 
     @staticmethod
     def _to_messages(lines: DataFrame) -> DataFrame:
-        """Lines have neither id nor offset; their time is that of their file."""
+        """A line has no offset. Its time is that of its file, and equal lines of one file share an id."""
         return lines.select(
-            *(F.lit(None).cast(column.dataType).alias(column.name) for column in MESSAGE[:3]),
+            F.xxhash64("_metadata.file_path", "value").alias("message_id"),
+            F.lit(0).alias("topic_partition"),
+            F.lit(None).cast("long").alias("topic_offset"),
             F.col("_metadata.file_modification_time").alias("broker_ts"),
             F.col("value").cast("binary").alias("payload"),
         )

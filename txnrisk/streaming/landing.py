@@ -1,21 +1,34 @@
-"""Copy a topic to Parquet, unchanged and with every message's position, for replays and for the monitoring jobs."""
+"""Fill the tables of a data folder from the live topics, for replays and for the batch jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnrisk.operators.messages import payload_text
+from txnrisk.operators.messages import decode_messages, payload_text
 from txnrisk.plans.scratch import new_workspace
-from txnrisk.schemas import MESSAGE
+from txnrisk.schemas import MESSAGE, TABLES
+from txnrisk.sources.tables import read_table, stream_table, table_path
 from txnrisk.sources.topics import LandedTopic
 from txnrisk.streaming.outputs import Outputs
 from txnrisk.streaming.runner import StreamJob
 
 
 def landing_job(messages: DataFrame, table_path: str, checkpoints: str) -> StreamJob:
-    """Append every message to the landed copy at `table_path`."""
+    """Append every message, unchanged and with its position, to a Parquet copy of the topic."""
     output = Outputs(checkpoints).table("landed", messages.select(*MESSAGE.names), table_path)
     return StreamJob.fan_out(messages.sparkSession, output)
 
 
+def payment_archive_job(messages: DataFrame, table_path: str, checkpoints: str) -> StreamJob:
+    """Append every message, decoded but not scored, to a table in the layout of `transactions`."""
+    as_archived = {
+        "record_id": F.col("message_id"),
+        "labels": F.from_json("labels", "array<string>"),
+        "received_at": F.col("broker_ts"),
+    }
+    rows = decode_messages(messages).withColumns(as_archived).select(*TABLES["transactions"].names)
+    return StreamJob.fan_out(messages.sparkSession, Outputs(checkpoints).table("payment_archive", rows, table_path))
+
+
 def _land(spark: SparkSession, source: LandedTopic) -> DataFrame:
     root = new_workspace(spark, "landed-topic")
     landing_job(source.stream(spark), f"{root}/messages", f"{root}/checkpoints").drain()
@@ -30,3 +43,11 @@ def land_transaction_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_alert_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alert topic into a Parquet copy, and return each message's position and text."""
     return _land(spark, LandedTopic.in_data_folder(data_dir, "alert_messages"))
+
+
+def archive_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the transaction topic into an archive of payments, on which every batch job can then run."""
+    root = new_workspace(spark, "payment-archive")
+    messages = stream_table(spark, data_dir, "raw_messages")
+    payment_archive_job(messages, table_path(root, "transactions"), f"{root}/checkpoints").drain()
+    return read_table(spark, root, "transactions")

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txnrisk.functions.clock import micros, shifted, utc_hour
+from txnrisk.functions.clock import micros, seconds_between, shifted, utc_hour
 from txnrisk.functions.scoring import is_alert
-from txnrisk.functions.values import is_present
+from txnrisk.functions.values import is_present, null_to_zero
 from txnrisk.operators.labels import VERDICT_ORDER, decided
-from txnrisk.operators.scoring import with_score
+from txnrisk.operators.scoring import score_messages, with_score
 from txnrisk.plans.scratch import new_workspace
-from txnrisk.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, layout
+from txnrisk.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, layout
 from txnrisk.sources.batch_tables import KeyedTable
 from txnrisk.sources.tables import stream_table
 from txnrisk.streaming.outputs import Outputs
@@ -25,6 +25,8 @@ from txnrisk.streaming.runner import StreamJob
 
 # An hour's total closes this long after the hour ends.
 CLOSING_GRACE = timedelta(minutes=10)
+# How far the reading of one partition of a topic may fall behind that of another.
+PARTITION_LAG = timedelta(days=7)
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,11 @@ CURRENT_LABELS = LiveTable(
         disputed=BOOLEAN,
     ),
 )
+TOPIC_HEALTH = LiveTable(
+    "topic_health",
+    layout(topic_partition=INT, hour_start=TIMESTAMP),
+    layout(message_count=LONG, no_amount_count=LONG, alert_count=LONG, payload_bytes=LONG, max_delay_seconds=DOUBLE),
+)
 
 
 def merchant_windows_job(
@@ -144,6 +151,22 @@ def current_labels_job(verdicts: DataFrame, path: str, checkpoints: str) -> Stre
     return CURRENT_LABELS.job(states.select("*", "latest.*").drop("latest"), path, checkpoints)
 
 
+def topic_health_job(messages: DataFrame, path: str, checkpoints: str, lag: timedelta = PARTITION_LAG) -> StreamJob:
+    """Keep hourly counts of messages, of those without a readable amount and of alerts per partition of the topic.
+
+    Broker time only moves forward, so a watermark can free the state of old hours.
+    """
+    scored = score_messages(messages, "timestamp").withWatermark("broker_ts", f"{micros(lag)} microseconds")
+    hours = scored.groupBy("topic_partition", F.window("broker_ts", "1 hour")).agg(
+        F.count("*").alias("message_count"),
+        F.count_if(F.isnull("amount")).alias("no_amount_count"),
+        F.count_if(is_alert()).alias("alert_count"),
+        null_to_zero(F.sum(F.length("payload"))).alias("payload_bytes"),
+        F.max(seconds_between("ts", "broker_ts")).alias("max_delay_seconds"),
+    )
+    return TOPIC_HEALTH.job(hours.withColumn("hour_start", F.col("window.start")), path, checkpoints)
+
+
 def stream_merchant_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each merchant's alert rate in sliding one-hour windows, so that a sudden rise stands out."""
     root = new_workspace(spark, "merchant-windows")
@@ -170,3 +193,10 @@ def stream_current_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_workspace(spark, "current-labels")
     current_labels_job(stream_table(spark, data_dir, "verdicts"), f"{root}/table", f"{root}/checkpoints").drain()
     return CURRENT_LABELS.at(spark, f"{root}/table").read()
+
+
+def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch the transaction topic hour by hour, so that a silent partition or a broken producer shows at once."""
+    root = new_workspace(spark, "topic-health")
+    topic_health_job(stream_table(spark, data_dir, "raw_messages"), f"{root}/table", f"{root}/checkpoints").drain()
+    return TOPIC_HEALTH.at(spark, f"{root}/table").read()

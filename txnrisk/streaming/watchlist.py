@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.scoring import is_alert
 from txnrisk.functions.values import is_present
-from txnrisk.operators.labels import labelled_only
+from txnrisk.operators.labels import confirmed_fraud
 from txnrisk.operators.scoring import score_messages
 from txnrisk.plans.joins import salted_join
 from txnrisk.plans.scratch import materialize, new_workspace, shared_folder
@@ -22,7 +22,7 @@ FLAGGED = layout(
 
 def fraud_cards(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each card with a payment labelled as fraud, and `listed_at`: when the first such label was given."""
-    frauds = labelled_only(transactions, verdicts).where(F.col("is_fraud") & is_present("card_id"))
+    frauds = confirmed_fraud(transactions, verdicts).where(is_present("card_id"))
     return frauds.groupBy("card_id").agg(F.min("labelled_at").alias("listed_at"))
 
 

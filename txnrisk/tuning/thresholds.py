@@ -1,12 +1,14 @@
-"""Where to put the alert threshold. Both jobs work on counts per score, not on payments."""
+"""Where to put the alert threshold. These jobs work on counts per score, not on payments."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import utc_date
 from txnrisk.functions.scoring import STANDARD_RULES, is_alert, thousandths
-from txnrisk.functions.values import null_to_zero, percent_rounded_up, sum_where
-from txnrisk.operators.labels import with_labels
+from txnrisk.functions.values import null_to_zero, percent_rounded_up, spend, sum_where
+from txnrisk.operators.deliveries import first_deliveries
+from txnrisk.operators.dollars import with_dollar_value
+from txnrisk.operators.labels import labelled_only, with_labels
 from txnrisk.operators.scoring import with_score
 from txnrisk.plans.ranking import exact_percentile, with_cumulative_counts
 from txnrisk.plans.running import after, through, with_running
@@ -15,6 +17,7 @@ from txnrisk.sources.tables import read_table, read_tables
 
 TRAILING_DAYS = 7
 TRAILING_PERCENTILE = 95
+REVIEW_COST_USD = 5.0
 
 
 def sweep_thresholds(labelled: DataFrame) -> DataFrame:
@@ -40,6 +43,23 @@ def sweep_thresholds(labelled: DataFrame) -> DataFrame:
     )
 
 
+def price_thresholds(labelled: DataFrame, fx_rates: DataFrame, review_cost: float = REVIEW_COST_USD) -> DataFrame:
+    """For each score as the threshold, what the labelled payments would have cost in reviews and in missed fraud."""
+    payments = first_deliveries(labelled, "ts", "amount", "currency", "is_high_risk_country", "is_fraud")
+    per_score = with_score(with_dollar_value(payments, fx_rates)).groupBy("score")
+    counts = per_score.agg(F.count("*").alias("rows"), sum_where(F.col("is_fraud"), spend("amount_usd")).alias("lost"))
+    from_the_top = materialize(counts).withColumn("descending", -F.col("score"))
+    measures = {"alert_count": through(F.sum, "rows"), "missed": after(F.sum, "lost")}
+    reviews, missed = F.col("alert_count") * review_cost, null_to_zero("missed")
+    return with_running(from_the_top, [], ["descending"], measures).select(
+        thousandths().alias("threshold_milli"),
+        "alert_count",
+        reviews.alias("review_usd"),
+        missed.alias("missed_fraud_usd"),
+        (reviews + missed).alias("total_usd"),
+    )
+
+
 def trailing_thresholds(scored: DataFrame, days: int = TRAILING_DAYS, percent: int = TRAILING_PERCENTILE) -> DataFrame:
     """Per currency and day, an exact percentile of the days before as threshold, and the alerts that it gives.
 
@@ -71,6 +91,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep_thresholds(with_score(with_labels(*read_tables(spark, data_dir, "transactions", "verdicts"))))
 
 
+def threshold_costs(spark: SparkSession, data_dir: str, review_cost: float = REVIEW_COST_USD) -> DataFrame:
+    """Put a price in dollars on every alert threshold, so that the cheapest can be chosen."""
+    transactions, verdicts, fx_rates = read_tables(spark, data_dir, "transactions", "verdicts", "fx_rates")
+    return price_thresholds(labelled_only(transactions, verdicts), fx_rates, review_cost)
+
+
 def trailing_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each currency's threshold daily from the week before, so that about the top 5% of scores alert."""
     return trailing_thresholds(with_score(read_table(spark, data_dir, "transactions")))
