@@ -15,6 +15,7 @@ from txnrisk.catalog import jobs
 from txnrisk.models import anomalies, promotion, reasons, retraining, rule_fitting, serving, walk_forward
 from txnrisk.models.features import AMOUNT, COUNTRY, DEVICE, PAYMENT_FEATURES, with_bands
 from txnrisk.models.scorecard import Scorecard
+from txnrisk.operators.labels import weekly_label_changes
 from txnrisk.schemas import BOOLEAN, DOUBLE, TIMESTAMP, layout
 from txnrisk.sources.folders import Folder
 from txnrisk.sources.tables import read_tables, stream_table
@@ -99,6 +100,12 @@ def test_each_week_has_a_model_of_what_was_known_when_it_began(strained, awkward
     assert of_one_week == pytest.approx({record_id: expected[record_id] for record_id in of_one_week})
 
 
+def test_a_label_that_keeps_flipping_changes_the_training_counts_once_a_week(spark):
+    flipping = [verdict(n, "tx_1", n % 2 == 1, at(minutes=n)) for n in range(12_001)]
+    steps = weekly_label_changes(frame(spark, flipping, "verdicts"))
+    assert_same_rows(rows_of(steps), [{"known_step": 1, "fraud_step": 1}, {"known_step": 0, "fraud_step": -1}])
+
+
 @pytest.mark.parametrize(("verdicts", "expected"), [([], 0.0), ([False], 0.0), ([True, True], 1.0)])
 def test_without_both_labels_the_estimate_is_the_share_of_fraud(spark, verdicts, expected):
     banded = with_bands(frame(spark, [payment(0), payment(1, amount=900.0)], "transactions"), PAYMENT_FEATURES)

@@ -1,6 +1,8 @@
 """Tests and conversions for values that may be missing or dirty."""
 
+import json
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,6 +51,11 @@ def decimal_number(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """An array literal, built in one call to the JVM; `F.lit` would take one per element."""
+    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
+
+
 def percent_rounded_up(count: ColumnOrName, percent: Column | int) -> Column:
     """`percent` of a count, rounded up, in integer arithmetic so that no count is off by one."""
     return F.call_function("div", as_column(count) * percent + 99, F.lit(100))

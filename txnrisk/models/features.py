@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import shifted, utc_hour_of_day
 from txnrisk.functions.scoring import high_risk_flag
-from txnrisk.functions.values import empty_to_null, is_finite, is_present, null_to_zero
+from txnrisk.functions.values import doubles, empty_to_null, is_finite, is_present, null_to_zero
 from txnrisk.plans.joins import salted_join
 from txnrisk.schemas import CURRENCIES
 
@@ -129,4 +129,4 @@ def band_totals(rows: DataFrame, features: Sequence[Feature], *counts: str) -> l
 
 def value_of_band(feature: Feature, values: Sequence[float]) -> Column:
     """The entry of `values` for the row's band."""
-    return F.expr(f"array({', '.join(f'{float(value)}D' for value in values)})")[F.col(feature.column)]
+    return doubles(values)[F.col(feature.column)]

@@ -13,6 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.values import doubles
 from txnrisk.models.features import ARCHIVE_FEATURES, Feature, band_columns, band_totals, value_of_band
 from txnrisk.sources.folders import Folder
 
@@ -45,10 +46,7 @@ class Scorecard:
 
     def probability(self) -> Column:
         """For rows that have the band columns of the model's features."""
-        if not self.points:
-            return F.lit(self.fraud_share)
-        log_odds = sum(map(self.contribution, self.points), F.lit(self.baseline))
-        return 1 / (1 + F.exp(-log_odds))
+        return probability_under([self], F.lit(0))
 
     def save(self, folder: Folder) -> None:
         """Write a new model folder, which appears only once it is complete."""
@@ -67,6 +65,18 @@ class Scorecard:
         return cls(**{**saved, "points": points})
 
 
+def probability_under(models: Sequence[Scorecard], choice: Column) -> Column:
+    """The probability by the model that `choice` indexes. More models make its tables longer, not its code."""
+    log_odds = doubles(model.baseline for model in models)[choice]
+    for feature in dict.fromkeys(feature for model in models for feature in model.points):
+        width = len(feature.bands)
+        points = doubles(value for model in models for value in model.points.get(feature, [0.0] * width))
+        log_odds += points[choice * width + F.col(feature.column)]
+    has_points = doubles(len(model.points) for model in models)[choice] > 0
+    shares = doubles(model.fraud_share for model in models)
+    return F.when(has_points, 1 / (1 + F.exp(-log_odds))).otherwise(shares[choice])
+
+
 def count_cells(labelled: DataFrame, features: Sequence[Feature]) -> DataFrame:
     """All that training needs: per combination of bands, the rows with a `known` label and those of `fraud`."""
     return labelled.groupBy(*band_columns(features)).agg(

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.scoring import risk_score
-from txnrisk.functions.values import null_to_zero
 from txnrisk.models.features import PAYMENT_FEATURES, band_columns, with_bands
 from txnrisk.models.retraining import ARCHIVE_CUTOFF, retrain, train_before
 from txnrisk.models.scorecard import Scorecard, add_up_cells, fit_scorecard
 from txnrisk.operators.deliveries import latest_per_key
-from txnrisk.operators.labels import VERDICT_ORDER, decided
+from txnrisk.operators.labels import VERDICT_ORDER, decided, label_steps
 from txnrisk.operators.messages import decode_messages
 from txnrisk.plans.scratch import materialize, new_workspace, shared_folder
 from txnrisk.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, layout
@@ -114,12 +113,8 @@ def _newer_labels(verdicts: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _count_changes(payments: DataFrame, news: DataFrame) -> DataFrame:
-    fraud_step = F.col("is_fraud").cast("int") - null_to_zero(F.col("old.is_fraud").cast("int"))
-    return payments.join(news, "transaction_id").select(
-        *_BANDS,
-        (F.col("count") * F.isnull("old").cast("int")).alias("known"),
-        (F.col("count") * fraud_step).alias("fraud"),
-    )
+    moved = payments.join(news.select("transaction_id", *label_steps("old")), "transaction_id")
+    return moved.select(*_BANDS, *((F.col("count") * F.col(f"{kind}_step")).alias(kind) for kind in ("known", "fraud")))
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:

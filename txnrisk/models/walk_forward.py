@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from txnrisk.functions.clock import utc_week
 from txnrisk.models.features import ARCHIVE_FEATURES, band_columns
 from txnrisk.models.retraining import banded_archive, record_quality
-from txnrisk.models.scorecard import Scorecard, add_up_cells, fit_scorecard
-from txnrisk.operators.labels import label_changes
+from txnrisk.models.scorecard import Scorecard, add_up_cells, fit_scorecard, probability_under
+from txnrisk.operators.labels import weekly_label_changes
 from txnrisk.plans.joins import salted_join
 from txnrisk.plans.scratch import materialize, new_workspace
 from txnrisk.sources.folders import Folder
@@ -23,7 +23,7 @@ _PARALLEL_FITS = 8
 
 def weekly_cell_changes(banded: DataFrame, verdicts: DataFrame) -> DataFrame:
     """How each week changed the training counts. One pass over the archive then serves every week's model."""
-    changes = salted_join(banded, label_changes(verdicts), ["transaction_id"], spread_by="record_id")
+    changes = salted_join(banded, weekly_label_changes(verdicts), ["transaction_id"], spread_by="record_id")
     learned_in = utc_week(F.greatest("received_at", "decided_at")).alias("week_start")
     return changes.groupBy(learned_in, *band_columns(ARCHIVE_FEATURES)).agg(
         F.sum("known_step").alias("known"), F.sum("fraud_step").alias("fraud")
@@ -45,12 +45,15 @@ def walk_forward(transactions: DataFrame, verdicts: DataFrame, start: datetime,
         return model
 
     with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
-        fits = {week: pool.submit(inheritable_thread_target(spark)(train_for), week) for week in weeks}
-    probability, training_rows = F.when(F.lit(False), 0.0), F.when(F.lit(False), 0)
-    for week, fit in fits.items():
-        probability = probability.when(F.col("week_start") == week, fit.result().probability())
-        training_rows = training_rows.when(F.col("week_start") == week, fit.result().training_rows)
-    scored = rows.withColumns({"training_rows": training_rows.cast("long"), "fraud_probability": probability})
+        fits = [pool.submit(inheritable_thread_target(spark)(train_for), week) for week in weeks]
+    models = [fit.result() for fit in fits]
+    week_number = F.array_position(F.lit(weeks).cast("array<date>"), F.col("week_start")).cast("int") - 1
+    scored = rows.withColumn("version", week_number).withColumns(
+        {
+            "training_rows": F.lit([model.training_rows for model in models]).cast("array<long>")[F.col("version")],
+            "fraud_probability": probability_under(models, F.col("version")),
+        }
+    )
     record_quality(scored, verdicts, f"{path}/quality", keys=["week_start"])
     return scored
 

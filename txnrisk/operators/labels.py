@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions.clock import utc_week
 from txnrisk.functions.values import null_to_zero
 from txnrisk.operators.deliveries import latest_per_key
 from txnrisk.plans.joins import salted_join
@@ -34,15 +35,31 @@ def label_changes(verdicts: DataFrame) -> DataFrame:
     """
     distinct = decided(verdicts).select("transaction_id", *VERDICT_ORDER, "is_fraud").distinct()
     previous = {"previous": before(F.max, F.struct(*VERDICT_ORDER, "is_fraud"))}
-    steps = with_running(distinct, ["transaction_id"], VERDICT_ORDER, previous, shaped_like=verdicts).select(
-        "transaction_id",
-        "decided_at",
-        F.isnull("previous").cast("int").alias("known_step"),
-        (F.col("is_fraud").cast("int") - null_to_zero(F.col("previous.is_fraud").cast("int"))).alias("fraud_step"),
-    )
+    return _steps(with_running(distinct, ["transaction_id"], VERDICT_ORDER, previous, shaped_like=verdicts))
+
+
+def weekly_label_changes(verdicts: DataFrame) -> DataFrame:
+    """Like `label_changes`, for labels as they stood at the end of each week: at most one step per week."""
+    dated = decided(verdicts).select("transaction_id", utc_week("decided_at").alias("week"), *VERDICT_ORDER, "is_fraud")
+    closing = latest_per_key(dated, ["transaction_id", "week"], VERDICT_ORDER)
+    weeks = Window.partitionBy("transaction_id").orderBy("week")
+    return _steps(closing.withColumn("previous", F.lag(F.struct("is_fraud")).over(weeks)))
+
+
+def _steps(verdicts_with_previous: DataFrame) -> DataFrame:
+    steps = verdicts_with_previous.select("transaction_id", "decided_at", *label_steps("previous"))
     return steps.where("known_step != 0 OR fraud_step != 0")
 
 
+def label_steps(previous: str) -> list[Column]:
+    """`known_step` and `fraud_step` from the label in the struct `previous`, which may be null, to `is_fraud`."""
+    was_fraud = null_to_zero(F.col(previous)["is_fraud"].cast("int"))
+    return [
+        F.isnull(previous).cast("int").alias("known_step"),
+        (F.col("is_fraud").cast("int") - was_fraud).alias("fraud_step"),
+    ]
+
+
 def with_labels(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Every archived row with its `is_fraud` and `labelled_at`, null where it has no label."""
     return salted_join(transactions, current_labels(verdicts), ["transaction_id"], "left", spread_by="record_id")
