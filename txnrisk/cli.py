@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from txnrisk import catalog
 from txnrisk.archive import backfill, compaction
@@ -33,14 +33,13 @@ from txnrisk.streaming import (
 )
 from txnrisk.streaming.alert_outcomes import AlertOutcomes
 from txnrisk.streaming.positions import job_from
+from txnrisk.streaming.replay import Follower
 from txnrisk.streaming.run_log import logged_run
 from txnrisk.streaming.runner import StreamJob, new_run_id
 from txnrisk.streaming.scorer import Scorer
 
 Arguments = argparse.Namespace
 Handler = Callable[[SparkSession, Arguments], None]
-# Takes a stream, an output path and a checkpoint path.
-Follower = Callable[[DataFrame, str, str], StreamJob]
 
 TOPIC_CONSUMERS: dict[str, Follower] = {
     "land": landing.landing_job,

@@ -10,8 +10,8 @@ from txnrisk.plans.scratch import new_workspace
 from txnrisk.schemas import ALERT, BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, layout
 from txnrisk.sources.batch_tables import BatchTable
 from txnrisk.sources.queue_files import read_queue
-from txnrisk.sources.tables import stream_table
 from txnrisk.streaming.outputs import Outputs
+from txnrisk.streaming.replay import replay
 from txnrisk.streaming.runner import StreamJob
 from txnrisk.streaming.scorer import Scorer, replay_scorer
 
@@ -65,9 +65,7 @@ def first_alerts_job(messages: DataFrame, table_path: str, checkpoints: str) ->
 
 def alerts_to_label_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alert topic into the CSV queue that analysts label from, and return the queue."""
-    root = new_workspace(spark, "label-queue")
-    queueing_job(stream_table(spark, data_dir, "alert_messages"), f"{root}/queue", f"{root}/checkpoints").drain()
-    return read_queue(spark, f"{root}/queue")
+    return read_queue(spark, replay(spark, data_dir, "alert_messages", queueing_job))
 
 
 def messages_to_label_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +78,9 @@ def messages_to_label_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alert topic into a typed table, which keeps alerts after the broker has dropped them."""
-    root = new_workspace(spark, "alert-archive")
-    archiving_job(stream_table(spark, data_dir, "alert_messages"), f"{root}/alerts", f"{root}/checkpoints").drain()
-    return spark.read.schema(ARCHIVED_ALERT).parquet(f"{root}/alerts")
+    return spark.read.schema(ARCHIVED_ALERT).parquet(replay(spark, data_dir, "alert_messages", archiving_job))
 
 
 def stream_dedup_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the alert topic, which may repeat itself, to the first alert of each transaction."""
-    root = new_workspace(spark, "first-alerts")
-    first_alerts_job(stream_table(spark, data_dir, "alert_messages"), f"{root}/alerts", f"{root}/checkpoints").drain()
-    return BatchTable(spark, f"{root}/alerts", FIRST_ALERT).read()
+    return BatchTable(spark, replay(spark, data_dir, "alert_messages", first_alerts_job), FIRST_ALERT).read()

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from txnrisk.functions.clock import shifted
 from txnrisk.functions.scoring import is_alert, risk_score
 from txnrisk.functions.values import is_present, null_to_zero, spend
-from txnrisk.plans.scratch import materialize, new_workspace, shared_folder
+from txnrisk.plans.scratch import materialize, shared_folder
 from txnrisk.plans.sessions import merge_sessions
 from txnrisk.schemas import DOUBLE, LONG, STRING, TIMESTAMP, layout
 from txnrisk.sources.batch_tables import KeyedTable
-from txnrisk.sources.tables import stream_table
 from txnrisk.streaming.outputs import Outputs
+from txnrisk.streaming.replay import replay
 from txnrisk.streaming.runner import StreamJob
 
 SESSION_GAP = timedelta(minutes=30)
@@ -68,6 +68,4 @@ def _within_reach(stored: DataFrame, new: DataFrame, gap: timedelta) -> DataFram
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each card's payments into sessions that end after 30 quiet minutes, with their spend and alerts."""
-    root = new_workspace(spark, "card-sessions")
-    card_sessions_job(stream_table(spark, data_dir, "transactions"), f"{root}/sessions", f"{root}/checkpoints").drain()
-    return session_table(spark, f"{root}/sessions").read()
+    return session_table(spark, replay(spark, data_dir, "transactions", card_sessions_job)).read()

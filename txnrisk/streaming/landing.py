@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators.messages import decode_messages, payload_text
-from txnrisk.plans.scratch import new_workspace
 from txnrisk.schemas import MESSAGE, TABLES
-from txnrisk.sources.tables import read_table, stream_table, table_path
 from txnrisk.sources.topics import LandedTopic
 from txnrisk.streaming.outputs import Outputs
+from txnrisk.streaming.replay import replay
 from txnrisk.streaming.runner import StreamJob
 
 
@@ -29,25 +28,22 @@ def payment_archive_job(messages: DataFrame, table_path: str, checkpoints: str)
     return StreamJob.fan_out(messages.sparkSession, Outputs(checkpoints).table("payment_archive", rows, table_path))
 
 
-def _land(spark: SparkSession, source: LandedTopic) -> DataFrame:
-    root = new_workspace(spark, "landed-topic")
-    landing_job(source.stream(spark), f"{root}/messages", f"{root}/checkpoints").drain()
-    return LandedTopic(f"{root}/messages").read(spark).withColumn("text", payload_text()).drop("payload")
+def _land(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    copy = LandedTopic(replay(spark, data_dir, table, landing_job))
+    return copy.read(spark).withColumn("text", payload_text()).drop("payload")
 
 
 def land_transaction_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transaction topic into a Parquet copy, and return each message's position and text."""
-    return _land(spark, LandedTopic.in_data_folder(data_dir, "raw_messages"))
+    return _land(spark, data_dir, "raw_messages")
 
 
 def land_alert_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the alert topic into a Parquet copy, and return each message's position and text."""
-    return _land(spark, LandedTopic.in_data_folder(data_dir, "alert_messages"))
+    return _land(spark, data_dir, "alert_messages")
 
 
 def archive_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the transaction topic into an archive of payments, on which every batch job can then run."""
-    root = new_workspace(spark, "payment-archive")
-    messages = stream_table(spark, data_dir, "raw_messages")
-    payment_archive_job(messages, table_path(root, "transactions"), f"{root}/checkpoints").drain()
-    return read_table(spark, root, "transactions")
+    path = replay(spark, data_dir, "raw_messages", payment_archive_job)
+    return spark.read.schema(TABLES["transactions"]).parquet(path)

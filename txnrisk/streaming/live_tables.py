@@ -16,11 +16,10 @@ from txnrisk.functions.scoring import is_alert
 from txnrisk.functions.values import is_present, null_to_zero
 from txnrisk.operators.labels import VERDICT_ORDER, decided
 from txnrisk.operators.scoring import score_messages, with_score
-from txnrisk.plans.scratch import new_workspace
 from txnrisk.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, layout
 from txnrisk.sources.batch_tables import KeyedTable
-from txnrisk.sources.tables import stream_table
 from txnrisk.streaming.outputs import Outputs
+from txnrisk.streaming.replay import replay
 from txnrisk.streaming.runner import StreamJob
 
 # An hour's total closes this long after the hour ends.
@@ -169,34 +168,25 @@ def topic_health_job(messages: DataFrame, path: str, checkpoints: str, lag: time
 
 def stream_merchant_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each merchant's alert rate in sliding one-hour windows, so that a sudden rise stands out."""
-    root = new_workspace(spark, "merchant-windows")
-    merchant_windows_job(stream_table(spark, data_dir, "transactions"), f"{root}/table", f"{root}/checkpoints").drain()
-    return MERCHANT_WINDOWS.at(spark, f"{root}/table").read()
+    return MERCHANT_WINDOWS.at(spark, replay(spark, data_dir, "transactions", merchant_windows_job)).read()
 
 
 def stream_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly totals that close on time, with late payments counted apart and written to a side table."""
-    root = new_workspace(spark, "hourly-totals")
-    hourly_totals_job(stream_table(spark, data_dir, "transactions"), root, f"{root}/checkpoints").drain()
-    return HOURLY_TOTALS.at(spark, f"{root}/totals").read()
+    path = replay(spark, data_dir, "transactions", hourly_totals_job)
+    return HOURLY_TOTALS.at(spark, f"{path}/totals").read()
 
 
 def stream_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a risk profile per user current from the stream of payments."""
-    root = new_workspace(spark, "user-profiles")
-    user_profiles_job(stream_table(spark, data_dir, "transactions"), f"{root}/table", f"{root}/checkpoints").drain()
-    return USER_PROFILES.at(spark, f"{root}/table").read()
+    return USER_PROFILES.at(spark, replay(spark, data_dir, "transactions", user_profiles_job)).read()
 
 
 def stream_current_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each transaction's label current from the stream of verdicts, whatever order they arrive in."""
-    root = new_workspace(spark, "current-labels")
-    current_labels_job(stream_table(spark, data_dir, "verdicts"), f"{root}/table", f"{root}/checkpoints").drain()
-    return CURRENT_LABELS.at(spark, f"{root}/table").read()
+    return CURRENT_LABELS.at(spark, replay(spark, data_dir, "verdicts", current_labels_job)).read()
 
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the transaction topic hour by hour, so that a silent partition or a broken producer shows at once."""
-    root = new_workspace(spark, "topic-health")
-    topic_health_job(stream_table(spark, data_dir, "raw_messages"), f"{root}/table", f"{root}/checkpoints").drain()
-    return TOPIC_HEALTH.at(spark, f"{root}/table").read()
+    return TOPIC_HEALTH.at(spark, replay(spark, data_dir, "raw_messages", topic_health_job)).read()

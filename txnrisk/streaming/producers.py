@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnrisk.operators.messages import decode_published, encode_transactions, with_event_time
 from txnrisk.plans.scratch import new_workspace
+from txnrisk.session import shuffle_partitions
 from txnrisk.sources.folders import Folder
 from txnrisk.sources.synthetic import DEFAULT_SEED, FIRST_EVENT, draw_payments
 from txnrisk.sources.tables import read_table, stream_table
@@ -50,7 +51,8 @@ def publish_synthetic(
     """
     outputs = Outputs(checkpoints)
     _keep_to_total(Folder(spark, outputs.checkpoint("synthetic_total")), max(total, 0))
-    cores = spark.sparkContext.defaultParallelism
+    # A cluster that grows on demand has few cores at first; its shuffle setting tells how wide it is meant to run.
+    cores = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     per_batch = math.ceil(rate) if rate > 0 else cores * _MAX_TASK_ROWS
     if total > 0:
         per_batch = min(per_batch, total)

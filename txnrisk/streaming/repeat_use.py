@@ -11,11 +11,11 @@ from txnrisk.functions.scoring import is_alert, round_score
 from txnrisk.functions.values import is_present, null_to_zero
 from txnrisk.operators.scoring import score_messages
 from txnrisk.plans.running import before, with_running
-from txnrisk.plans.scratch import materialize, new_workspace, shared_folder
+from txnrisk.plans.scratch import materialize, shared_folder
 from txnrisk.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, layout
 from txnrisk.sources.batch_tables import BatchMemory, BatchTable
-from txnrisk.sources.tables import stream_table
 from txnrisk.streaming.outputs import Outputs
+from txnrisk.streaming.replay import replay
 from txnrisk.streaming.runner import StreamJob
 
 RESCORED = layout(
@@ -82,6 +82,4 @@ def repeat_use_job(
 
 def stream_stateful_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the topic, adding 0.3 where the card was already used three times in the ten minutes before."""
-    root = new_workspace(spark, "stateful-scores")
-    repeat_use_job(stream_table(spark, data_dir, "raw_messages"), f"{root}/scored", f"{root}/checkpoints").drain()
-    return BatchTable(spark, f"{root}/scored", RESCORED).read()
+    return BatchTable(spark, replay(spark, data_dir, "raw_messages", repeat_use_job), RESCORED).read()
