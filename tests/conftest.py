@@ -67,7 +67,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Holds enough labels of both kinds to judge a model by."""
+    """Holds enough labels of both kinds to measure a model's accuracy."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

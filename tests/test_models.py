@@ -12,7 +12,7 @@ from tests.support.compare import area_under_curve, assert_same_rows, column_by,
 from tests.support.streams import forget_last_commits, in_pieces
 from tests.support.tables import at, deliver, frame, message, payment, verdict, write_data_folder
 from txnrisk.catalog import jobs
-from txnrisk.models import anomalies, promotion, reasons, retraining, rule_fitting, serving, walk_forward
+from txnrisk.models import anomalies, online, promotion, reasons, retraining, rule_fitting, serving, walk_forward
 from txnrisk.models.features import AMOUNT, COUNTRY, DEVICE, PAYMENT_FEATURES, with_bands
 from txnrisk.models.scorecard import Scorecard
 from txnrisk.operators.labels import weekly_label_changes
@@ -175,12 +175,13 @@ def test_a_model_that_needs_history_is_not_served(spark, awkward_dir, tmp_path):
 
 def test_online_updates_equal_a_full_retraining_and_reach_the_running_scorer(spark, awkward_dir, tmp_path):
     transactions, verdicts = read_tables(spark, awkward_dir, "transactions", "verdicts")
-    model = serving.OnlineModel(spark, f"{tmp_path}/versions")
+    model = online.OnlineModel(spark, f"{tmp_path}/versions")
+    growing_archive = [transactions.where(F.col("received_at") < at()), transactions]
     arriving = partial(stream_table, spark, write_data_folder(tmp_path))
     with model.scoring_job(arriving("raw_messages"), f"{tmp_path}/scored", f"{tmp_path}/serve").started() as (scoring,):
         for number, piece in enumerate(in_pieces("verdicts", 2)):
             deliver(tmp_path, "verdicts", piece)
-            model.learning_job(arriving("verdicts"), transactions, f"{tmp_path}/learn").drain()
+            model.learning_job(arriving("verdicts"), growing_archive[number], f"{tmp_path}/learn").drain()
             forget_last_commits(tmp_path / "learn")
             deliver(tmp_path, "raw_messages", [message(number, {"amount": 900})])
             scoring.processAllAvailable()

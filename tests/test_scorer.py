@@ -164,6 +164,12 @@ def test_one_deadline_covers_all_outputs(spark, tmp_path):
     assert not spark.streams.active
 
 
+def test_batches_can_be_spaced(spark, tmp_path):
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    job = StreamJob.fan_out(spark, Outputs(f"{tmp_path}/checkpoints").table("ticks", ticks, f"{tmp_path}/ticks"))
+    assert job.every(3600).run(run_seconds=3).batches <= 2
+
+
 def test_runs_that_are_cut_short_still_store_each_message_once(scorer, send):
     for first in range(0, 12, 4):
         send(range(first, first + 4))

@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 from tests.support.compare import column_by, rows_of
+from tests.support.streams import forget_last_commits
 from tests.support.tables import at, deliver, message, payment, verdict
 from txnrisk.operators.alerts import decode_published_alerts
 from txnrisk.sources.batch_tables import BatchTable
@@ -19,11 +20,13 @@ def stream_of(spark, folder, table, *batches):
     return stream_table(spark, folder, table, max_files=1)
 
 
-def test_a_flood_of_alerts_is_thinned_to_one_an_hour(spark, tmp_path):
+def test_a_flood_of_alerts_is_thinned_to_one_an_hour_and_sent_once_despite_a_crash(spark, tmp_path):
     flood = [payment(n, amount=900.0, ts=at(minutes=20 * n)) for n in range(40)]
     cardless = [payment(n, amount=900.0, card_id=card) for n, card in enumerate(["", "", None, None], 100)]
     payments, topic = stream_of(spark, tmp_path, "transactions", flood + cardless), JsonLinesTopic(f"{tmp_path}/sent")
-    cooldown.cooldown_job(payments, topic, f"{tmp_path}/decisions", f"{tmp_path}/checkpoints").drain()
+    for _ in range(2):
+        cooldown.cooldown_job(payments, topic, f"{tmp_path}/decisions", f"{tmp_path}/checkpoints").drain()
+        forget_last_commits(tmp_path / "checkpoints")
 
     sent_instead = {n: n - n % 3 for n in range(40)} | {n: n for n in range(100, 104)}
     decisions = BatchTable(spark, f"{tmp_path}/decisions", cooldown.DECISION).read()
@@ -32,6 +35,17 @@ def test_a_flood_of_alerts_is_thinned_to_one_an_hour(spark, tmp_path):
     assert published == {f"tx_{n}": 1.3 for n in sent_instead.values()}
 
 
+def test_a_running_throttle_publishes_each_batch_as_it_comes(spark, tmp_path):
+    payments, topic = stream_of(spark, tmp_path, "transactions", []), JsonLinesTopic(f"{tmp_path}/sent")
+    with cooldown.cooldown_job(payments, topic, f"{tmp_path}/decisions", f"{tmp_path}/state").started() as queries:
+        for minute in (0, 59, 60):
+            deliver(tmp_path, "transactions", [payment(minute, amount=900.0, ts=at(minutes=minute))])
+            for query in queries:
+                query.processAllAvailable()
+    published = decode_published_alerts(topic.read(spark))
+    assert column_by(published, "transaction_id", "score") == {"tx_0": 1.3, "tx_60": 1.3}
+
+
 def test_a_use_counts_for_exactly_ten_minutes_and_is_then_forgotten(spark, tmp_path):
     times = [at(), at(), at(minutes=10), at(minutes=10), at(minutes=10, microseconds=1)]
     uses = [message(n, {"card_id": "card_1", "amount": 700}, broker_ts=time) for n, time in enumerate(times)]

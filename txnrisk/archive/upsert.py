@@ -7,7 +7,7 @@ from txnrisk.functions.values import is_present
 from txnrisk.operators.deliveries import ARRIVAL_ORDER, TOPIC_ORDER, latest_per_key
 from txnrisk.operators.messages import decode_messages
 from txnrisk.operators.scoring import to_scored_rows
-from txnrisk.plans.scratch import new_workspace
+from txnrisk.plans.scratch import materialize, new_workspace, shared_folder
 from txnrisk.schemas import LONG, PAYMENT, SCORED, STRING, TIMESTAMP, layout
 from txnrisk.sources.batch_tables import KeyedTable
 from txnrisk.sources.tables import read_tables
@@ -37,14 +37,21 @@ class CurrentScores:
         identified = payments.where(is_present("transaction_id"))
         versions = identified.select(*PAYMENT.names, F.col(time).alias("version_ts"), tie_break)
         latest = latest_per_key(versions, ["transaction_id"], ["version_ts", tie_break])
-        stored = self._table.read().select("transaction_id", F.col("version_ts").alias("stored_ts"))
+        last_merge = self._table.last_batch_id()
+        if last_merge is None:
+            self._store(latest.withColumn("action", F.lit("inserted")), 0)
+        else:
+            with shared_folder(payments.sparkSession).temporary_child() as scratch:
+                self._store(self._changes(materialize(latest, scratch)), last_merge + 1)
+
+    def _changes(self, latest: DataFrame) -> DataFrame:
+        stored = self._table.lookup(latest).select("transaction_id", F.col("version_ts").alias("stored_ts"))
         action = F.when(F.isnull("stored_ts"), "inserted").when(F.col("version_ts") >= F.col("stored_ts"), "updated")
-        changes = latest.join(stored, "transaction_id", "left").withColumn("action", action).dropna(subset=["action"])
+        return latest.join(stored, "transaction_id", "left").withColumn("action", action).dropna(subset=["action"])
 
-        last = self._table.last_batch_id()
-        number = 0 if last is None else last + 1
+    def _store(self, changes: DataFrame, merge_number: int) -> None:
         scored = to_scored_rows(changes, carry=["version_ts", "action"])
-        self._table.write(scored.withColumn("merge_number", F.lit(number).cast("long")), number)
+        self._table.write(scored.withColumn("merge_number", F.lit(merge_number).cast("long")), merge_number)
 
 
 def upsert_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from txnrisk import catalog
 from txnrisk.archive import backfill, compaction
 from txnrisk.archive.upsert import CurrentScores
 from txnrisk.functions.scoring import RULE_CONSTANTS, STANDARD_RULES, Rules
-from txnrisk.models import retraining, serving, walk_forward
+from txnrisk.models import online, retraining, serving, walk_forward
 from txnrisk.schemas import TABLES
 from txnrisk.session import build_session
 from txnrisk.sources.synthetic import DEFAULT_SEED
@@ -125,7 +125,7 @@ def watch_cards(spark: SparkSession, args: Arguments) -> None:
 
 def learn_online(spark: SparkSession, args: Arguments) -> None:
     """Learn from a data folder's verdicts as they arrive, and score the transaction topic with the newest model."""
-    model = serving.OnlineModel(spark, args.models)
+    model = online.OnlineModel(spark, args.models)
     verdicts, archive = stream_table(spark, args.data, "verdicts"), read_table(spark, args.data, "transactions")
     learner = model.learning_job(verdicts, archive, args.checkpoints)
     _run(learner.then(_consumer(spark, args, model.scoring_job)), args)
@@ -205,7 +205,7 @@ def _follow(spark: SparkSession, args: Arguments, table: str, follower: Follower
 
 
 def _run(job: StreamJob, args: Arguments) -> None:
-    (job.drain if args.drain else job.run)(args.run_seconds)
+    (job.drain if args.drain else job.every(args.batch_seconds).run)(args.run_seconds)
 
 
 def _rules(args: Arguments) -> Rules:
@@ -234,6 +234,7 @@ def _add_stream_options(parser: argparse.ArgumentParser, from_topic: bool) -> No
     parser.add_argument("--checkpoints", required=True, metavar="FOLDER")
     parser.add_argument("--run-seconds", type=float, help="stop after this long; without it the run is continuous")
     parser.add_argument("--drain", action="store_true", help="stop once the input that is there now is worked off")
+    parser.add_argument("--batch-seconds", type=float, default=0, help="least time between micro-batches")
     parser.add_argument("--max-per-batch", type=int, help="messages of a broker, or files, per micro-batch")
     if from_topic:
         parser.add_argument("--starting", choices=POSITIONS, default="latest", help="where a new checkpoint begins")

@@ -13,8 +13,7 @@ from txnrisk.models.features import (
     band_columns,
     band_totals,
     value_of_band,
-    with_bands,
-    with_device_history,
+    with_archive_bands,
 )
 from txnrisk.plans.ranking import lowest_share
 from txnrisk.plans.scratch import materialize
@@ -27,8 +26,7 @@ FLAGGED_PERCENT = 1
 
 def score_anomalies(transactions: DataFrame, percent: int = FLAGGED_PERCENT) -> DataFrame:
     """Score each row by how rare its bands are, and flag exactly the top `percent`, ties going to the lower id."""
-    with_history = with_bands(with_device_history(transactions), ANOMALY_FEATURES)
-    banded = materialize(with_history.select("record_id", *band_columns(ANOMALY_FEATURES)))
+    banded = materialize(with_archive_bands(transactions).select("record_id", *band_columns(ANOMALY_FEATURES)))
     (rows_per_band,) = band_totals(banded.withColumn("rows", F.lit(1)), ANOMALY_FEATURES, "rows")
     surprises = (
         value_of_band(feature, [math.log((sum(counts) + 1) / (count + 1)) for count in counts])

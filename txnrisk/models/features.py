@@ -93,7 +93,7 @@ DEVICE = Feature("device", ("unknown", "familiar", "the user's first", "new to t
 
 # These need nothing but the payment, so they also work on a stream.
 PAYMENT_FEATURES = (AMOUNT, HOUR, COUNTRY, CURRENCY, MERCHANT)
-# These also need `with_device_history`.
+# These need the archive, and come from `with_archive_bands`.
 ARCHIVE_FEATURES = (*PAYMENT_FEATURES, DEVICE)
 
 
@@ -105,16 +105,19 @@ def with_bands(payments: DataFrame, features: Sequence[Feature]) -> DataFrame:
     return payments.withColumns({feature.column: null_to_zero(feature.band()).cast("int") for feature in features})
 
 
-def with_device_history(transactions: DataFrame) -> DataFrame:
-    """Add when the user first paid from this device and from any device.
+def with_archive_bands(transactions: DataFrame) -> DataFrame:
+    """Add the bands of all `ARCHIVE_FEATURES`.
 
-    Both are minima that the row itself takes part in, so no later arrival can change them.
+    The device's band needs the times at which the user first paid from it and from any device. Both are minima that
+    the row itself takes part in, so no later arrival can change them.
     """
     keys = ["user_id", "device_id"]
     devices = transactions.where(is_present(*keys)).groupBy(*keys).agg(F.min("received_at").alias("device_since"))
     users = devices.groupBy("user_id").agg(F.min("device_since").alias("user_since"))
     history = salted_join(devices, users, ["user_id"], spread_by="device_id", shaped_like=transactions)
-    return salted_join(transactions, history, keys, "left", spread_by="record_id")
+    # Banded first, the payments go through the join as small numbers instead of names.
+    banded = with_bands(transactions, PAYMENT_FEATURES)
+    return with_bands(salted_join(banded, history, keys, "left", spread_by="record_id"), [DEVICE])
 
 
 def band_totals(rows: DataFrame, features: Sequence[Feature], *counts: str) -> list[dict[Feature, list[int]]]:

@@ -12,8 +12,8 @@ from txnrisk.models.features import (
     PAYMENT_FEATURES,
     Feature,
     band_columns,
+    with_archive_bands,
     with_bands,
-    with_device_history,
 )
 from txnrisk.models.scorecard import LIKELY_FRAUD, Scorecard, count_cells, fit_scorecard
 from txnrisk.operators.deliveries import earliest_per_key
@@ -30,7 +30,7 @@ QUEUE_CUTOFF = datetime(2025, 10, 1, tzinfo=UTC)
 
 def banded_archive(transactions: DataFrame, *carry: str) -> DataFrame:
     """A stored table of the archive's ids, arrival times, rule scores and bands, and the columns in `carry`."""
-    banded = with_bands(with_device_history(transactions), ARCHIVE_FEATURES).withColumn("rule_score", risk_score())
+    banded = with_archive_bands(transactions.withColumn("rule_score", risk_score()))
     kept = ["record_id", "transaction_id", "received_at", "rule_score", *band_columns(ARCHIVE_FEATURES), *carry]
     return materialize(banded.select(*kept))
 

@@ -1,36 +1,28 @@
-"""Models on the live topic: a saved one, or one that keeps learning while the scorer runs."""
+"""Serve a saved model on the live topic."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from txnrisk.functions.scoring import risk_score
 from txnrisk.models.features import PAYMENT_FEATURES, band_columns, with_bands
 from txnrisk.models.retraining import ARCHIVE_CUTOFF, retrain, train_before
-from txnrisk.models.scorecard import Scorecard, add_up_cells, fit_scorecard
-from txnrisk.operators.deliveries import latest_per_key
-from txnrisk.operators.labels import VERDICT_ORDER, decided, label_steps
+from txnrisk.models.scorecard import Scorecard
 from txnrisk.operators.messages import decode_messages
-from txnrisk.plans.scratch import materialize, new_workspace, shared_folder
-from txnrisk.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, layout
-from txnrisk.sources.batch_tables import BatchMemory, BatchTable, KeyedTable
+from txnrisk.plans.scratch import new_workspace
+from txnrisk.schemas import DOUBLE, LONG, STRING, layout
 from txnrisk.sources.folders import Folder
 from txnrisk.sources.tables import read_tables, stream_table
 from txnrisk.streaming.outputs import Outputs
 from txnrisk.streaming.runner import StreamJob
 
 MODEL_SCORED = layout(message_id=LONG, transaction_id=STRING, rule_score=DOUBLE, fraud_probability=DOUBLE)
-VERSION_SCORED = layout(MODEL_SCORED, model_version=LONG, training_rows=LONG)
-
-_BANDS = band_columns(PAYMENT_FEATURES)
-_CELL = layout(**dict.fromkeys(_BANDS, INT), known=LONG, fraud=LONG)
-_LABEL = layout(transaction_id=STRING, decided_at=TIMESTAMP, verdict_id=LONG, is_fraud=BOOLEAN)
 
 
 def banded_messages(messages: DataFrame) -> DataFrame:
-    banded = with_bands(decode_messages(messages), PAYMENT_FEATURES)
-    return banded.select("message_id", "transaction_id", risk_score().alias("rule_score"), *_BANDS)
+    """Each message's ids, rule score and bands."""
+    banded = with_bands(decode_messages(messages), PAYMENT_FEATURES).withColumn("rule_score", risk_score())
+    return banded.select("message_id", "transaction_id", "rule_score", *band_columns(PAYMENT_FEATURES))
 
 
 def retrain_for_serving(spark: SparkSession, data_dir: str, cutoff: datetime, path: str) -> DataFrame:
@@ -50,73 +42,6 @@ def model_scoring_job(messages: DataFrame, model_path: str, table_path: str, che
     return StreamJob.fan_out(spark, Outputs(checkpoints).table("model_scores", scored, table_path))
 
 
-class OnlineModel:
-    """Numbered versions of a model under `path`: one stream publishes them and another scores with the newest.
-
-    The learner keeps counts per combination of bands. A verdict moves its payments' counts, also when it reverses
-    an earlier one, so each version equals a full retraining while the fit never revisits old verdicts.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._versions = Folder(spark, path)
-
-    def newest(self) -> tuple[int | None, Scorecard]:
-        """The latest version's number and model; before the first there is none, and every probability is 0."""
-        number = max(map(int, self._versions.names()), default=None)
-        return number, Scorecard() if number is None else Scorecard.load(self._versions / str(number))
-
-    def learning_job(self, verdicts: DataFrame, transactions: DataFrame, checkpoints: str) -> StreamJob:
-        """Publish a version for each batch of verdicts on the payments in `transactions`."""
-        outputs = Outputs(checkpoints)
-        labels = KeyedTable(self._spark, outputs.checkpoint("learned_labels"), _LABEL, ["transaction_id"])
-        counts = BatchMemory(self._spark, outputs.checkpoint("learned_counts"), _CELL)
-        payments = materialize(with_bands(transactions, PAYMENT_FEATURES).groupBy("transaction_id", *_BANDS).count())
-
-        def learn(batch: DataFrame, batch_id: int) -> None:
-            if not labels.has(batch_id):
-                with shared_folder(self._spark).temporary_child() as scratch:
-                    news = materialize(_newer_labels(batch, labels.read()), scratch)
-                    moved = counts.recall(batch_id).unionByName(_count_changes(payments, news))
-                    counts.remember(add_up_cells(moved, PAYMENT_FEATURES), batch_id)
-                    labels.write(news, batch_id)
-            version = self._versions / str(batch_id)
-            if not version.exists():
-                fit_scorecard(counts.recall(batch_id + 1), PAYMENT_FEATURES).save(version)
-
-        decisions = decided(verdicts).select(*_LABEL.names)
-        return StreamJob.fan_out(self._spark, outputs.batches("learner", decisions, learn, self._versions.path))
-
-    def scoring_job(self, messages: DataFrame, table_path: str, checkpoints: str) -> StreamJob:
-        """Score each batch with the version that is newest then, and note which one that was."""
-        table = BatchTable(self._spark, table_path, VERSION_SCORED)
-
-        def score(batch: DataFrame, batch_id: int) -> None:
-            number, model = self.newest()
-            estimate = {
-                "fraud_probability": model.probability(),
-                "model_version": F.lit(number).cast("long"),
-                "training_rows": F.lit(model.training_rows).cast("long"),
-            }
-            table.write(batch.withColumns(estimate), batch_id)
-
-        output = Outputs(checkpoints).batches("online_scores", banded_messages(messages), score, table.batch_log)
-        return StreamJob.fan_out(self._spark, output)
-
-
-def _newer_labels(verdicts: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each transaction's latest verdict where it is later than the stored label, which it carries as `old`."""
-    latest = latest_per_key(verdicts, ["transaction_id"], VERDICT_ORDER)
-    label = F.struct(*VERDICT_ORDER, "is_fraud")
-    compared = latest.join(stored.select("transaction_id", label.alias("old")), "transaction_id", "left")
-    return compared.where(F.isnull("old") | (label > F.col("old")))
-
-
-def _count_changes(payments: DataFrame, news: DataFrame) -> DataFrame:
-    moved = payments.join(news.select("transaction_id", *label_steps("old")), "transaction_id")
-    return moved.select(*_BANDS, *((F.col("count") * F.col(f"{kind}_step")).alias(kind) for kind in ("known", "fraud")))
-
-
 def stream_model_scoring(spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:
     """Train and save a model, then serve it on the transaction topic beside the rule score."""
     transactions, verdicts = read_tables(spark, data_dir, "transactions", "verdicts")

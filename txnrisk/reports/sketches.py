@@ -80,7 +80,7 @@ def approx_merchant_reach(spark: SparkSession, data_dir: str, path: str | None =
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate usual and extreme amounts per merchant and currency, to judge the single large-amount limit by."""
+    """Estimate usual and extreme amounts per merchant and currency, as a basis for better limits than a single one."""
     return estimate_amount_quantiles(read_table(spark, data_dir, "transactions"))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from txnrisk.operators.deliveries import latest_per_key
 from txnrisk.schemas import BOOLEAN, LONG, layout
 from txnrisk.sources.folders import Folder
+from txnrisk.sources.tables import stream_files
 
 
 class BatchTable:
@@ -48,6 +49,10 @@ class BatchTable:
         paths = [self.path] if batch_ids is None else [self._folder(batch_id).path for batch_id in batch_ids]
         return reader.option("basePath", self.path).parquet(*paths)
 
+    def stream(self) -> DataFrame:
+        """The rows as a stream, for a later stage of the job that writes them."""
+        return stream_files(self._root.spark, self.path, layout(self._schema, batch=LONG)).drop("batch")
+
     def drop_own_batches(self, below: int) -> None:
         """Remove the older batches that this object wrote. Those of earlier runs are left alone."""
         for batch_id in [number for number in self._written if number < below]:
@@ -130,6 +135,10 @@ class KeyedTable:
         untouched = stored.join(changes, self._keys, "left_anti").select(*self._columns)
         return untouched.unionByName(newest.where(~F.col("removed")).select(*self._columns))
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows with the keys of the stored table `wanted`. While that is small, this one is not shuffled."""
+        return self.read().join(wanted.select(*self._keys), self._keys, "left_semi")
+
     def _current_batches(self) -> tuple[list[int], list[int]]:
         """The last snapshot, if there is one, and the upserts since."""
         snapshot = self._snapshots.batch_ids()[-1:]

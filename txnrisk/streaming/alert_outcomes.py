@@ -49,10 +49,9 @@ class AlertOutcomes:
     def _add(self, arrivals: DataFrame, batch_id: int) -> None:
         if self._pairs.has(batch_id):
             return
-        earlier = self._pairs.batch_ids()
         arrivals.persist()
         try:
-            self._verdicts.write(self._unseen(arrivals.dropna(subset=["verdict_id"]), earlier), batch_id)
+            self._verdicts.write(self._unseen(arrivals.dropna(subset=["verdict_id"]), batch_id), batch_id)
             self._alerts.write(arrivals.where(F.isnull("verdict_id")), batch_id)
         finally:
             arrivals.unpersist()
@@ -60,18 +59,18 @@ class AlertOutcomes:
         new_alerts, new_verdicts = self._alerts.read([batch_id]), self._verdicts.read([batch_id])
         answerable = _period(new_alerts, F.min("broker_ts"), shifted(F.max("broker_ts"), self._within))
         pairs = self._pair(new_alerts, self._verdicts.read().where(F.col("decided_at").between(*answerable)))
-        if earlier:
+        if batch_id:
             answered = _period(new_verdicts, shifted(F.min("decided_at"), -self._within), F.max("decided_at"))
-            waiting = self._alerts.read(earlier).where(F.col("broker_ts").between(*answered))
-            pairs = pairs.unionByName(self._pair(waiting, new_verdicts))
+            earlier = self._alerts.read_numbered().where(F.col("batch") < batch_id).drop("batch")
+            pairs = pairs.unionByName(self._pair(earlier.where(F.col("broker_ts").between(*answered)), new_verdicts))
         self._pairs.write(pairs, batch_id)
 
-    def _unseen(self, verdicts: DataFrame, earlier_batches: list[int]) -> DataFrame:
+    def _unseen(self, verdicts: DataFrame, batch_id: int) -> DataFrame:
         distinct = verdicts.select(*_VERDICT.names).distinct()
-        if not earlier_batches:
+        if not batch_id:
             return distinct
         same_period = F.col("decided_at").between(*_period(verdicts, F.min("decided_at"), F.max("decided_at")))
-        return distinct.join(self._verdicts.read(earlier_batches).where(same_period), "verdict_id", "left_anti")
+        return distinct.join(self._verdicts.read().where(same_period), "verdict_id", "left_anti")
 
     def _pair(self, alerts: DataFrame, verdicts: DataFrame) -> DataFrame:
         joined = salted_join(alerts, verdicts, ["transaction_id"], spread_by="message_id")

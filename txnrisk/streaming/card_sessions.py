@@ -32,7 +32,7 @@ def session_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def card_sessions_job(payments: DataFrame, path: str, checkpoints: str, gap: timedelta = SESSION_GAP) -> StreamJob:
-    """Keep the session table at `path` current. A batch rewrites only the sessions that its payments come near."""
+    """Keep a table of card sessions current. A batch rewrites only the sessions that its payments come near."""
     spark = payments.sparkSession
     table = session_table(spark, path)
     spans = payments.where(F.isnotnull("ts") & is_present("card_id")).select(

@@ -35,7 +35,7 @@ _CARD_ALERT = layout(card_id=STRING, received_at=TIMESTAMP, record_id=LONG)
 def cooldown_job(
     payments: DataFrame, topic: WritableTopic, decisions_path: str, checkpoints: str, wait: timedelta = COOLDOWN
 ) -> StreamJob:
-    """Publish the alerts that are due, at least once, and store the decision on every alert exactly once."""
+    """Store the decision on every alert, and publish those that are due."""
     spark = payments.sparkSession
     outputs = Outputs(checkpoints)
     decisions = BatchTable(spark, decisions_path, DECISION)
@@ -49,11 +49,12 @@ def cooldown_job(
             with shared_folder(spark).temporary_child() as scratch:
                 decisions.write(decide(materialize(batch, scratch), last_sent, wait, scratch), batch_id)
         sent = decisions.read([batch_id]).where("sent")
-        topic.write(to_alert_messages(sent.select(*ALERT.names)))
         memory.remember(_still_waiting(_on_cards(sent).union(last_sent), wait), batch_id)
 
     alerts = to_alerts(to_scored_rows(payments, carry=ARRIVAL_ORDER), carry=ARRIVAL_ORDER)
-    return StreamJob.fan_out(spark, outputs.batches("alert_decisions", alerts, throttle, decisions.batch_log))
+    deciding = outputs.batches("alert_decisions", alerts, throttle, decisions.batch_log)
+    due = to_alert_messages(decisions.stream().where("sent").select(*ALERT.names))
+    return StreamJob(spark, [[deciding], [outputs.topic("sent_alerts", due, topic)]])
 
 
 def decide(alerts: DataFrame, last_sent: DataFrame, wait: timedelta, scratch: Folder | None = None) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import json
 import math
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,11 +62,10 @@ def publish_synthetic(
         numbers = numbers.where(F.col("sequence_no") < total)
 
     messages = encode_transactions(draw_payments(numbers, seed, start))
-    output = outputs.topic("transactions", messages, topic)
-    if rate > 0:
-        # Batches hold whole rows, so a fractional rate is met by stretching the time between them.
-        output = replace(output, interval=f"{round(1000 * per_batch / rate)} milliseconds")
-    return StreamJob.fan_out(spark, output).run(run_seconds, until=lambda query: 0 < total <= _counted(query))
+    job = StreamJob.fan_out(spark, outputs.topic("transactions", messages, topic))
+    # Batches hold whole rows, so a fractional rate is met by stretching the time between them.
+    paced = job.every(per_batch / rate) if rate > 0 else job
+    return paced.run(run_seconds, until=lambda query: 0 < total <= _counted(query))
 
 
 def _keep_to_total(record: Folder, total: int) -> None:

@@ -6,7 +6,7 @@ import secrets
 import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain, count, zip_longest
 
 from pyspark.sql import SparkSession
@@ -45,14 +45,12 @@ class Output:
     """One streaming query with its own checkpoint.
 
     `batch_log` is the folder in which the destination lists the batches it holds, if it keeps such a list.
-    `interval` is the least time between the micro-batches of a continuous run.
     """
 
     name: str
     writer: DataStreamWriter
     checkpoint: str
     batch_log: str | None = None
-    interval: str = "0 seconds"
 
     def check_resumable(self, spark: SparkSession) -> None:
         """A new checkpoint counts batches from 0 again, and an old destination would skip them silently."""
@@ -75,17 +73,22 @@ class StreamJob:
 
     spark: SparkSession
     stages: Sequence[Sequence[Output]]
+    batch_seconds: float = 0
 
     @classmethod
     def fan_out(cls, spark: SparkSession, *outputs: Output) -> "StreamJob":
         return cls(spark, [outputs])
 
     def then(self, follower: "StreamJob") -> "StreamJob":
-        return StreamJob(self.spark, [*self.stages, *follower.stages])
+        return replace(self, stages=[*self.stages, *follower.stages])
 
     def beside(self, other: "StreamJob") -> "StreamJob":
         paired = zip_longest(self.stages, other.stages, fillvalue=())
-        return StreamJob(self.spark, [[*ours, *theirs] for ours, theirs in paired])
+        return replace(self, stages=[[*ours, *theirs] for ours, theirs in paired])
+
+    def every(self, seconds: float) -> "StreamJob":
+        """The same job with at least this long between the micro-batches of a continuous run."""
+        return replace(self, batch_seconds=seconds)
 
     @contextmanager
     def started(self) -> Iterator[list[StreamingQuery]]:
@@ -117,6 +120,7 @@ class _Run(ExitStack):
     def __init__(self, job: StreamJob, run_seconds: float | None):
         super().__init__()
         self._spark = job.spark
+        self._interval = f"{round(1000 * job.batch_seconds)} milliseconds"
         self._deadline = math.inf if run_seconds is None else time.monotonic() + run_seconds
         self._started: list[tuple[Output, StreamingQuery]] = []
         self._batches_of_ended = 0
@@ -124,7 +128,7 @@ class _Run(ExitStack):
             output.check_resumable(job.spark)
 
     def start(self, output: Output, available_now: bool = False) -> StreamingQuery:
-        trigger = {"availableNow": True} if available_now else {"processingTime": output.interval}
+        trigger = {"availableNow": True} if available_now else {"processingTime": self._interval}
         with by_default(self._spark, STATE_SETTINGS):
             query = output.writer.option("checkpointLocation", output.checkpoint).trigger(**trigger).start()
         self.callback(query.stop)

@@ -6,11 +6,13 @@ WITH payments AS (
                  AND rate_date <= event_date AND usd_per_unit > 0
            ) END AS usd
     FROM {{first_deliveries}} payment JOIN {{current_labels}} USING (transaction_id)
+), scores AS (
+    SELECT score, count(*) AS payments, sum(usd) FILTER (is_fraud) AS fraud_usd FROM payments GROUP BY score
 )
-SELECT TRY_CAST(threshold * 1000 AS BIGINT) AS threshold_milli,
-       count(*) FILTER (score >= threshold) AS alert_count,
+SELECT TRY_CAST(score * 1000 AS BIGINT) AS threshold_milli,
+       (sum(payments) OVER (ORDER BY score DESC))::BIGINT AS alert_count,
        5::DOUBLE * alert_count AS review_usd,
-       coalesce(sum(usd) FILTER (is_fraud AND score < threshold), 0) AS missed_fraud_usd,
+       coalesce(sum(fraud_usd) OVER below, 0) AS missed_fraud_usd,
        review_usd + missed_fraud_usd AS total_usd
-FROM payments, (SELECT DISTINCT score AS threshold FROM payments)
-GROUP BY threshold
+FROM scores
+WINDOW below AS (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
