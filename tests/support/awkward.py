@@ -28,7 +28,7 @@ MERCHANTS = [
     None,
 ]
 AMOUNTS = [0.5, 1.0, 5.0, 5.01, 100.0, 100.01, 350.0, 350.005, 499.49, 499.5, 600.0, 700.0, 700.01, 1000.0, 1.25e7]
-ODD_AMOUNTS = [0.0, -0.0, -0.2, -350.0, 1e-9, 1e22, math.nan, math.inf, None]
+ODD_AMOUNTS = [0.0, -0.0, -0.2, -350.0, -2.5e7, 1e-9, 1e22, math.nan, math.inf, -math.inf, None]
 CURRENCIES = ["USD"] * 6 + ["EUR", "EUR", "GBP", "EGP", "usd", "EUR ", "XTS", "", None]
 DAYS = [date(2025, 9, 7), date(2025, 9, 21), date(2025, 9, 30), date(2025, 10, 7), date(2025, 10, 25)]
 DAMAGED_PAYLOADS = [

@@ -114,18 +114,20 @@ def test_without_both_labels_the_estimate_is_the_share_of_fraud(spark, verdicts,
     assert column_by(banded.withColumn("p", model.probability()), "record_id", "p") == {0: expected, 1: expected}
 
 
-def test_refitted_rule_weights_are_the_minimum_that_newtons_method_finds(spark, sample_dir):
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_refitted_rule_weights_are_the_minimum_that_newtons_method_finds(request, spark, data):
+    data_dir = request.getfixturevalue(data)
     labelled = "SELECT * FROM {{labelled_archive}} WHERE is_fraud IS NOT NULL AND isfinite(coalesce(amount, 0))"
-    rows = run_sql(labelled, sample_dir)
+    rows = run_sql(labelled, data_dir)
     features = np.array([[1, *(row[part] for part in rule_fitting.RULE_PARTS)] for row in rows])
     labels, ridge = np.array([row["is_fraud"] for row in rows]), np.diag([0, 0.001, 0.001, 0.001])
     weights = np.zeros(4)
     for _ in range(30):
-        estimates = 1 / (1 + np.exp(-features @ weights))
+        estimates = np.exp(-np.logaddexp(0, -features @ weights))
         curvature = (features.T * estimates * (1 - estimates)) @ features / len(rows) + ridge
         weights -= np.linalg.solve(curvature, features.T @ (estimates - labels) / len(rows) + ridge @ weights)
 
-    fitted = rows_of(rule_fitting.refit_rule_weights(spark, sample_dir))
+    fitted = rows_of(rule_fitting.refit_rule_weights(spark, data_dir))
     expected = dict(zip(["intercept", *rule_fitting.RULE_PARTS], weights, strict=True))
     assert {row["term"]: row["weight"] for row in fitted} == pytest.approx(expected, abs=1e-6)
     assert {row["training_rows"] for row in fitted} == {len(rows)}

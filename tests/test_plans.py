@@ -15,7 +15,7 @@ from txnrisk.operators.labels import with_labels
 from txnrisk.patterns import merchants
 from txnrisk.plans.components import connected_components
 from txnrisk.plans.hot_keys import find_hot_keys
-from txnrisk.plans.joins import as_of_join, salted_join
+from txnrisk.plans.joins import as_of_join, many_to_many_join, salted_join
 from txnrisk.plans.ranking import lowest_share
 from txnrisk.plans.running import after, before, position, through, with_running
 from txnrisk.plans.sessions import merge_sessions
@@ -85,7 +85,7 @@ def test_a_large_input_is_cut_so_that_no_slice_fills_a_task(spark):
     hot = find_hot_keys(rows, ["key"], ["time", "id"])
     largest = hot.with_ordered_slice(rows, "slice").groupBy("key", "slice").count().agg(F.max("count")).first()[0]
     assert largest < total / int(spark.conf.get("spark.sql.shuffle.partitions")) / 2
-    assert rows.where(hot.is_hot()).count() == total // 3
+    assert rows.where(hot.is_hot).count() == total // 3
     assert find_hot_keys(rows, ["id"]) is None
 
 
@@ -98,6 +98,26 @@ def test_a_salted_join_equals_a_plain_one(strained, how):
     assert_same_rows(rows_of(salted), rows_of(rows.join(other, ["key"], how)))
 
 
+def test_a_join_with_hot_keys_on_both_sides_equals_a_plain_one(strained):
+    left, right = frame(strained, ROWS[:300], ROW), frame(strained, ROWS[300:500], ROW).selectExpr("key", "id AS other")
+    salted = many_to_many_join(left, right, ["key"], "id", "other")
+    assert_same_rows(rows_of(salted), rows_of(left.join(right, "key")))
+
+
+def test_no_task_gets_the_whole_of_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    total = 300_000
+    rows = session.range(total).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], spread_by="id")
+    for result in (joined, with_running(rows, ["key"], ["id"], {"count": position()})):
+        tasks = rows_of(result.where("count > 0").select(F.spark_partition_id().alias("task")).groupBy("task").count())
+        assert sum(task["count"] for task in tasks) == total
+        assert max(task["count"] for task in tasks) < total / 6
+
+
 @pytest.mark.parametrize("max_small_rows", [1000, 3], ids=["in place", "shuffled"])
 @pytest.mark.parametrize("keys", [["key"], []], ids=["per key", "whole table"])
 def test_an_as_of_join_finds_the_latest_version(strained, keys, max_small_rows):

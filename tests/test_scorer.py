@@ -1,6 +1,7 @@
 """The live scorer: restarts, starting positions, run ids, deadlines and failing outputs."""
 
 import re
+import threading
 import time
 from dataclasses import replace
 
@@ -164,6 +165,23 @@ def test_one_deadline_covers_all_outputs(spark, tmp_path):
     assert not spark.streams.active
 
 
+def test_stopping_cancels_spark_jobs_but_does_not_interrupt_a_commit(spark, tmp_path):
+    steps, committing = [], threading.Event()
+
+    def slow_batch(batch, batch_id):
+        committing.set()
+        spark._jvm.Thread.sleep(1500)
+        steps.append("committed")
+        batch.sparkSession.range(10**15).agg(F.max(F.xxhash64("id"))).first()
+        steps.append("computed")
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    with StreamJob.fan_out(spark, Outputs(str(tmp_path)).batches("slow", ticks, slow_batch)).started():
+        assert committing.wait(60)
+    assert steps == ["committed"]
+    assert not spark.streams.active
+
+
 def test_batches_can_be_spaced(spark, tmp_path):
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     job = StreamJob.fan_out(spark, Outputs(f"{tmp_path}/checkpoints").table("ticks", ticks, f"{tmp_path}/ticks"))

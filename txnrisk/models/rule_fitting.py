@@ -1,5 +1,7 @@
 """Let the labels speak about the existing rules: what their weights should be, and what a score means."""
 
+import sys
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import IsotonicRegression
@@ -55,9 +57,11 @@ def fit_calibration(scored: DataFrame) -> DataFrame:
         fitted = observed.withColumnRenamed("fraud_share", "fraud_probability")
     else:
         regression = IsotonicRegression(
-            featuresCol="score", labelCol="fraud_share", weightCol="labelled_count", predictionCol="fraud_probability"
+            featuresCol="finite", labelCol="fraud_share", weightCol="labelled_count", predictionCol="fraud_probability"
         )
-        fitted = regression.fit(observed).transform(observed)
+        # The score has no floor, and MLlib refuses an infinite one.
+        examples = observed.withColumn("finite", F.greatest("score", F.lit(-sys.float_info.max)))
+        fitted = regression.fit(examples).transform(examples)
     return fitted.select(thousandths().alias("score_milli"), "labelled_count", "fraud_count", "fraud_probability")
 
 

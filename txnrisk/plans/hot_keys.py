@@ -6,6 +6,7 @@ A sample only decides how the work is split. Results never depend on it.
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,14 +33,16 @@ class HotKeys:
     order: Sequence[str]
     cuts: SmallTable
 
+    @cached_property
     def is_hot(self) -> Column:
         return _key_hash(self.keys).isin(set(self.cuts.values("_hash")))
 
+    @cached_property
     def slice_count(self) -> Column:
         """Into how many slices the row's key is cut."""
         hottest_first = Counter(self.cuts.values("_hash")).most_common()
         counts = F.expr(f"map({', '.join(f'{key}L, {cuts + 1}' for key, cuts in hottest_first)})")
-        return F.when(self.is_hot(), counts[_key_hash(self.keys)]).otherwise(1)
+        return F.when(self.is_hot, counts[_key_hash(self.keys)]).otherwise(1)
 
     def with_ordered_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice. Within a hot key, slices rise with `order`; any other key has just one."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.plans.hot_keys import find_hot_keys
+from txnrisk.plans.hot_keys import HotKeys, find_hot_keys
 from txnrisk.plans.running import through, with_running
 from txnrisk.plans.scratch import materialize
 from txnrisk.plans.small_tables import SmallTable
@@ -22,20 +22,22 @@ class SaltedSide:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str, shaped_like: DataFrame | None = None):
-        self._keys = list(keys)
-        self._rows = rows
-        self._copies = None
-        hot = find_hot_keys(rows if shaped_like is None else shaped_like, keys)
-        if hot is not None:
-            self._copies = hot.slice_count()
-            self._rows = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), self._copies).cast("int"))
+        self._rows, self._keys, self._spread_by = rows, list(keys), spread_by
+        self._hot = find_hot_keys(rows if shaped_like is None else shaped_like, keys)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join; only the hot keys' rows of `other` are copied."""
-        if self._copies is None:
+        if self._hot is None:
             return self._rows.join(other, self._keys, how)
-        copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._copies - 1)))
-        return self._rows.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+        spread, copied = _with_salt("_salt", self._hot, self._rows, self._spread_by, other)
+        return spread.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+
+
+def _with_salt(name: str, hot: HotKeys, rows: DataFrame, spread_by: str, other: DataFrame) -> tuple[DataFrame, ...]:
+    """`rows` with one of their key's salts each, and `other` with a copy of each row for every salt of its key."""
+    salts = hot.slice_count
+    spread = rows.withColumn(name, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    return spread, other.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def salted_join(
@@ -51,6 +53,18 @@ def salted_join(
     return SaltedSide(rows, keys, spread_by, shaped_like).join(other, how)
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """An inner join of two stored tables that may both have hot keys; each is spread by its own id."""
+    left_hot, right_hot, salts = find_hot_keys(left, keys), find_hot_keys(right, keys), []
+    if left_hot is not None:
+        left, right = _with_salt("_left_salt", left_hot, left, left_id, right)
+        salts.append("_left_salt")
+    if right_hot is not None:
+        right, left = _with_salt("_right_salt", right_hot, right, right_id, left)
+        salts.append("_right_salt")
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
 def as_of_join(
     rows: DataFrame,
     timeline: DataFrame,

@@ -85,7 +85,7 @@ def with_running(
     result = sliced.withColumns({name: m.over(m.value, groups, order, m.includes_row) for name, m in measures.items()})
     for period in dict.fromkeys(m.period for m in measures.values()):
         alike = {name: m for name, m in measures.items() if m.period == period}
-        result = _add_other_slices(result, sliced.where(hot.is_hot()), keys, period, alike)
+        result = _add_other_slices(result, sliced.where(hot.is_hot), keys, period, alike)
     return result.drop("_slice")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import seconds_between, shifted
 from txnrisk.operators.alerts import identified_alerts
-from txnrisk.plans.joins import salted_join
+from txnrisk.plans.joins import many_to_many_join
 from txnrisk.plans.scratch import new_workspace
 from txnrisk.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, layout
 from txnrisk.sources.batch_tables import BatchTable
@@ -73,7 +73,7 @@ class AlertOutcomes:
         return distinct.join(self._verdicts.read().where(same_period), "verdict_id", "left_anti")
 
     def _pair(self, alerts: DataFrame, verdicts: DataFrame) -> DataFrame:
-        joined = salted_join(alerts, verdicts, ["transaction_id"], spread_by="message_id")
+        joined = many_to_many_join(alerts, verdicts, ["transaction_id"], "message_id", "verdict_id")
         in_time = F.col("decided_at").between(F.col("broker_ts"), shifted("broker_ts", self._within))
         return joined.where(in_time).withColumn("seconds_to_verdict", seconds_between("broker_ts", "decided_at"))
 

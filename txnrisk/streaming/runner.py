@@ -5,7 +5,7 @@ import math
 import secrets
 import time
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import chain, count, zip_longest
 
@@ -30,6 +30,8 @@ STATE_SETTINGS = {
 _POLL_SECONDS = 0.02
 # While a long backlog is worked off, the later stages take up what is ready this often.
 _FOLLOW_SECONDS = 3.0
+# A query that is still busy this long after its work was cancelled is interrupted.
+_STOP_SECONDS = 10.0
 
 
 class OutputFailed(RuntimeError):
@@ -114,11 +116,10 @@ class StreamJob:
             return run.report(finished=True)
 
 
-class _Run(ExitStack):
+class _Run:
     """The queries of one run under one deadline. Leaving the block stops them all, whatever happened."""
 
     def __init__(self, job: StreamJob, run_seconds: float | None):
-        super().__init__()
         self._spark = job.spark
         self._interval = f"{round(1000 * job.batch_seconds)} milliseconds"
         self._deadline = math.inf if run_seconds is None else time.monotonic() + run_seconds
@@ -127,11 +128,29 @@ class _Run(ExitStack):
         for output in chain(*job.stages):
             output.check_resumable(job.spark)
 
+    def __enter__(self) -> "_Run":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        """Cancel the Spark jobs of busy queries, and stop each query once it has ended or is between batches.
+
+        `stop` alone interrupts a query wherever it is, and a half-written log can keep it from ever restarting.
+        """
+        patience_ends = time.monotonic() + _STOP_SECONDS
+        remaining = [query for _, query in self._started]
+        while remaining:
+            for query in list(remaining):
+                if query.isActive and query.status["isTriggerActive"] and time.monotonic() < patience_ends:
+                    self._spark.sparkContext.cancelJobGroup(query.runId)
+                else:
+                    query.stop()
+                    remaining.remove(query)
+            time.sleep(_POLL_SECONDS)
+
     def start(self, output: Output, available_now: bool = False) -> StreamingQuery:
         trigger = {"availableNow": True} if available_now else {"processingTime": self._interval}
         with by_default(self._spark, STATE_SETTINGS):
             query = output.writer.option("checkpointLocation", output.checkpoint).trigger(**trigger).start()
-        self.callback(query.stop)
         self._started.append((output, query))
         return query
 
