@@ -79,9 +79,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 def run_job(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made job on a data folder."""
     job = catalog.jobs()[args.job]
-    given = {name: value for name in ("path", "as_of", "seed") if (value := getattr(args, name)) is not None}
-    if unknown := sorted(given.keys() - inspect.signature(job).parameters.keys()):
+    parameters = inspect.signature(job).parameters
+    given = {name: value for name in ("path", "as_of", "cutoff", "seed") if (value := getattr(args, name)) is not None}
+    if unknown := sorted(given.keys() - parameters.keys()):
         raise SystemExit(f"{args.job} does not take {', '.join(map(_option, unknown))}")
+    if "as_of" in parameters:
+        given.setdefault("as_of", datetime.now(UTC))
     result = job(spark, args.data, **given)
     if args.output:
         result.write.parquet(args.output)
@@ -263,7 +266,8 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--data", required=True, metavar="FOLDER")
     sub.add_argument("--output", metavar="FOLDER", help="write the result as Parquet instead of showing its start")
     sub.add_argument("--path", metavar="FOLDER", help="where a job that keeps tables of its own puts them")
-    sub.add_argument("--as-of", type=_moment, help="the clock, for a job that stamps or ages its rows")
+    sub.add_argument("--as-of", type=_moment, help="for a job that stamps or ages its rows; by default now")
+    sub.add_argument("--cutoff", type=_moment, help="for a job that trains on what was known at some time")
     sub.add_argument("--seed", type=int, help="for a job that draws at random")
 
     sub = command("score", score)

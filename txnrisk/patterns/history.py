@@ -14,6 +14,8 @@ from txnrisk.plans.scratch import materialize
 from txnrisk.sources.tables import read_table
 
 _HOUR = micros(timedelta(hours=1))
+# A payment's events, as the hours from each back to the payment. At one instant, leaving thus sorts before entering.
+_EVENTS = (0, -1, -24)
 # Signal -> the column whose first use by a user raises it.
 _TRACES = {"new_device": "device_id", "new_ip": "ip"}
 
@@ -29,18 +31,19 @@ def card_activity(transactions: DataFrame) -> DataFrame:
     payments = materialize(usable.select("record_id", "card_id", "ts", spend("amount").alias("spend")))
     instants = payments.groupBy("card_id", "ts").agg(F.count("*").alias("uses"), F.sum("spend").alias("spend"))
 
-    age, uses, enters = F.col("age_hours"), F.col("uses"), F.col("enters")
+    uses = F.col("uses")
+    enters, leaves_hour, leaves_day = (F.col("event") == event for event in _EVENTS)
     measures = {
-        "count_1h": through(F.sum, F.when(enters, uses).when(age == 1, -uses)),
-        "count_24h": through(F.sum, F.when(enters, uses).when(age == 24, -uses)),
+        "count_1h": through(F.sum, F.when(enters, uses).when(leaves_hour, -uses)),
+        "count_24h": through(F.sum, F.when(enters, uses).when(leaves_day, -uses)),
         # Subtracting a huge amount would leave its rounding error in every later sum. So spend is only ever added:
         # that of today so far, and that of yesterday which has yet to leave.
         "spend_today": through(F.sum, F.when(enters, F.col("spend")), period="day"),
-        "spend_yesterday": after(F.sum, F.when(age == 24, F.col("spend")), period="day"),
+        "spend_yesterday": after(F.sum, F.when(leaves_day, F.col("spend")), period="day"),
         "previous_ts": before(F.max, F.when(enters, F.col("ts"))),
     }
-    order = ["day", "at", "enters", "age_hours"]
-    activity = with_running(_aging(instants), ["card_id"], order, measures, shaped_like=_aging(payments))
+    order = ["day", "ts", "event"]
+    activity = with_running(_events(instants), ["card_id"], order, measures, shaped_like=_events(payments))
     per_instant = activity.where(enters).select(
         "card_id",
         "ts",
@@ -53,10 +56,10 @@ def card_activity(transactions: DataFrame) -> DataFrame:
     return joined.select("record_id", *per_instant.columns)
 
 
-def _aging(rows: DataFrame) -> DataFrame:
-    aged = rows.withColumn("age_hours", F.explode(F.lit([0, 1, 24])))
-    at = F.timestamp_micros(F.unix_micros("ts") + F.col("age_hours") * _HOUR)
-    return aged.withColumns({"at": at, "day": utc_date(at), "enters": F.col("age_hours") == 0})
+def _events(rows: DataFrame) -> DataFrame:
+    """Each row once per `event`, with `ts` moved on to when that happens."""
+    ts = F.timestamp_micros(F.unix_micros("ts") - F.col("event") * _HOUR)
+    return rows.withColumn("event", F.explode(F.lit(list(_EVENTS)))).withColumns({"ts": ts, "day": utc_date(ts)})
 
 
 def compare_with_user_history(transactions: DataFrame) -> DataFrame:

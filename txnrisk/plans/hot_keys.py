@@ -20,13 +20,16 @@ SMALL_INPUT_ROWS = 200_000
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 20
+# A modest input on a wide cluster is not cut finer than this, beyond a first few slices.
+_MIN_SLICE_ROWS = 10_000
+_MIN_SLICES = 32
 
 
 @dataclass(frozen=True)
 class HotKeys:
     """Cuts that split each hot key into slices of about a quarter of a shuffle partition.
 
-    Their number follows `spark.sql.shuffle.partitions`, not the data.
+    Their number is bounded by `spark.sql.shuffle.partitions`, however large the data is.
     """
 
     keys: Sequence[str]
@@ -35,18 +38,20 @@ class HotKeys:
 
     @cached_property
     def is_hot(self) -> Column:
-        return _key_hash(self.keys).isin(set(self.cuts.values("_hash")))
+        # As SQL text, thousands of literals reach the JVM in one call instead of several each.
+        hashes = ", ".join(f"{key}L" for key in dict.fromkeys(self.cuts.values("_hash")))
+        return F.expr(f"{_key_hash(self.keys)} IN ({hashes})")
 
     @cached_property
     def slice_count(self) -> Column:
         """Into how many slices the row's key is cut."""
         hottest_first = Counter(self.cuts.values("_hash")).most_common()
-        counts = F.expr(f"map({', '.join(f'{key}L, {cuts + 1}' for key, cuts in hottest_first)})")
-        return F.when(self.is_hot, counts[_key_hash(self.keys)]).otherwise(1)
+        counts = ", ".join(f"{key}L, {cuts + 1}" for key, cuts in hottest_first)
+        return F.when(self.is_hot, F.expr(f"map({counts})[{_key_hash(self.keys)}]")).otherwise(1)
 
     def with_ordered_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice. Within a hot key, slices rise with `order`; any other key has just one."""
-        return self.cuts.with_count_up_to(rows, name, [_key_hash(self.keys), *map(F.col, self.order)])
+        return self.cuts.with_count_up_to(rows, name, [F.expr(_key_hash(self.keys)), *map(F.col, self.order)])
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
@@ -54,14 +59,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (
     spark, total = rows.sparkSession, rows.count()
     if total <= (int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS))) if keys else 0):
         return None
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), max(total // _MIN_SLICE_ROWS, _MIN_SLICES))
     sample_size = min(total, slices * _SAMPLES_PER_SLICE)
-    sample = rows.select(_key_hash(keys).alias("_hash"), *order).sample(sample_size / total, seed=1)
+    sample = rows.select(F.expr(_key_hash(keys)).alias("_hash"), *order).sample(sample_size / total, seed=1)
     place = F.row_number().over(Window.partitionBy("_hash").orderBy("_hash", *order))
     cut_rows = sample.withColumn("_place", place).where(F.col("_place") % _SAMPLES_PER_SLICE == 0).drop("_place")
     cuts = SmallTable.first_rows(cut_rows, 2 * slices)
     return HotKeys(keys, order, cuts) if cuts.size else None
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"

@@ -28,7 +28,7 @@ STATE_SETTINGS = {
 }
 
 _POLL_SECONDS = 0.02
-# While a long backlog is worked off, the later stages take up what is ready this often.
+# While a long backlog is worked off, the later stages take up what is ready this often, or sooner in a short run.
 _FOLLOW_SECONDS = 3.0
 # A query that is still busy this long after its work was cancelled is interrupted.
 _STOP_SECONDS = 10.0
@@ -123,6 +123,7 @@ class _Run:
         self._spark = job.spark
         self._interval = f"{round(1000 * job.batch_seconds)} milliseconds"
         self._deadline = math.inf if run_seconds is None else time.monotonic() + run_seconds
+        self._follow_seconds = min(_FOLLOW_SECONDS, (run_seconds or math.inf) / 3)
         self._started: list[tuple[Output, StreamingQuery]] = []
         self._batches_of_ended = 0
         for output in chain(*job.stages):
@@ -160,7 +161,7 @@ class _Run:
         if not self.wait(self._active(stage)) or self._overdue():
             return False
         last_pass = [self.start(output, available_now=True) for output in stage]
-        while not self.wait(last_pass, seconds=_FOLLOW_SECONDS):
+        while not self.wait(last_pass, seconds=self._follow_seconds):
             if self._overdue():
                 return False
             for follower in followers:
