@@ -42,6 +42,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "2g",
+            # One test loses executors far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             **QUICK_START,
         },

@@ -1,6 +1,7 @@
 """Every command, from its arguments to the files that it writes."""
 
 import shlex
+from datetime import UTC, datetime
 from functools import partial
 
 import pytest
@@ -91,6 +92,13 @@ def test_a_backfill_takes_its_days_and_constants_from_the_arguments(spark, awkwa
     assert [str(day) for day, limit in limits.items() if limit == 600] == ["2025-10-01"]
 
 
+def test_a_job_is_stamped_with_the_current_time_by_default(spark, awkward_dir, tmp_path):
+    started = datetime.now(UTC)
+    run("run alert_rows --data {data} --output {out}/alerts", data=awkward_dir, out=tmp_path)
+    (stamp,) = set(column_by(spark.read.parquet(f"{tmp_path}/alerts"), "record_id", "ingest_ts").values())
+    assert started <= stamp <= datetime.now(UTC)
+
+
 def test_the_list_describes_every_job(capsys):
     run("list")
     described = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -1,10 +1,12 @@
 """Every job against its SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.faults import losing_executors
 from txnrisk.catalog import jobs
 from txnrisk.definitions import has_definition, sql_definition
 
@@ -38,3 +40,10 @@ def test_on_awkward_data_with_hot_keys_split(side_by_side, strained, awkward_dir
 @pytest.mark.parametrize("name", jobs())
 def test_empty_tables_give_an_empty_result(side_by_side, spark, empty_dir, name):
     side_by_side(partial(check_empty, spark, empty_dir))
+
+
+def test_jobs_that_salt_iterate_or_keep_state_survive_lost_executors(strained, awkward_dir):
+    names = ["card_velocity", "fraud_rings", "stream_user_profiles", "stream_alert_verdict_join", "label_transactions"]
+    with losing_executors(strained) as losses, ThreadPoolExecutor(len(names)) as pool:
+        list(pool.map(partial(check_against_definition, strained, awkward_dir), names))
+    assert losses

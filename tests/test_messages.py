@@ -4,16 +4,20 @@ import json
 import math
 from datetime import UTC, datetime
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.support.compare import assert_same_rows, column_by, rows_of
+from tests.support.awkward import awkward_tables
+from tests.support.compare import assert_same_rows, column_by, rows_of, run_sql
 from tests.support.tables import START, at, frame, message, payment
 from txnrisk.archive.quarantine import split_messages
+from txnrisk.catalog import jobs
 from txnrisk.operators.alerts import decode_alerts, identified_alerts, to_alert_messages, to_alerts
 from txnrisk.operators.messages import decode_messages, decode_published, encode_transactions, with_event_time
 from txnrisk.operators.scoring import to_scored_rows
-from txnrisk.schemas import MESSAGE, TRANSACTION_PAYLOAD
+from txnrisk.schemas import ALERT, MESSAGE, TRANSACTION_PAYLOAD
+from txnrisk.sources.tables import SNAPSHOT_TIME
 from txnrisk.sources.topics import JsonLinesTopic
 from txnrisk.streaming.producers import publish
 
@@ -99,6 +103,28 @@ def test_an_alert_is_compact_json_without_its_null_fields(strained):
     ]
 
 
+def read_with_python(text):
+    """A message as any other consumer would read it, with its time and a non-finite amount turned back."""
+    body = json.loads(text)
+    readers = {"amount": float, "timestamp": datetime.fromisoformat, "ingest_ts": datetime.fromisoformat}
+    return body | {key: read(body[key]) for key, read in readers.items() if body.get(key) is not None}
+
+
+@pytest.mark.parametrize("job", ["publish_transactions", "wire_messages"])
+def test_the_whole_archive_survives_the_wire(strained, awkward_dir, job):
+    bodies = [read_with_python(row["message"]) for row in rows_of(jobs()[job](strained, awkward_dir))]
+    payments = [row | {"timestamp": row["ts"]} for row in awkward_tables()["transactions"]]
+    assert_same_rows(payments, bodies)
+
+
+@pytest.mark.parametrize(("job", "scored"), [("encode_alerts", "scored_archive"), ("alert_payloads", "scored_topic")])
+def test_every_alert_can_be_read_back_from_its_message(strained, awkward_dir, job, scored):
+    rows = rows_of(jobs()[job](strained, awkward_dir))
+    bodies = [dict.fromkeys(ALERT.names) | read_with_python(row["message"]) for row in rows]
+    alerts = run_sql("SELECT * FROM {{" + scored + "}} WHERE score >= 1", awkward_dir)
+    assert_same_rows([alert | {"ingest_ts": SNAPSHOT_TIME} for alert in alerts], bodies)
+
+
 def test_only_a_non_empty_string_identifies_an_alert(spark):
     messages = topic(spark, [{"transaction_id": value} for value in ["7", 7, "", None, ["7"], True]])
     assert column_by(identified_alerts(messages), "message_id", "transaction_id") == {0: "7"}

@@ -30,6 +30,10 @@ ACCURACY = {
     "stream_model_scoring": ("transaction_id", "fraud_probability", 0.7),
     "anomaly_scores": ("record_id", "anomaly_score", 0.7),
 }
+LATER_CASES = """
+SELECT tx_id, min(queued_at) AS first_queued_at FROM {{queue_lines}}
+WHERE tx_id IS NOT NULL GROUP BY tx_id HAVING first_queued_at >= '2025-10-01'
+"""
 TRAINING_ROWS_PER_WEEK = """
 WITH weeks AS (
     SELECT DISTINCT date_trunc('week', received_date)::DATE AS week_start
@@ -86,6 +90,20 @@ def test_tags_later_verdicts_and_later_arrivals_change_no_estimate(spark, awkwar
     assert set(now) == {row["record_id"] for row in tables["transactions"] if row["received_at"] >= cutoff}
 
 
+def test_every_later_case_of_the_queue_is_rated_whatever_it_lacks(spark, awkward_dir):
+    rows = rows_of(retraining.retrain_from_label_queue(spark, awkward_dir))
+    assert_same_rows(rows, run_sql(LATER_CASES, awkward_dir))
+    assert all(0 <= row["fraud_probability"] <= 1 for row in rows)
+
+
+def test_a_served_model_rates_every_message_and_equal_ones_alike(spark, awkward_dir):
+    estimates = column_by(serving.stream_model_scoring(spark, awkward_dir), "message_id", "fraud_probability")
+    payloads = {row["message_id"]: row["payload"] for row in awkward_tables()["raw_messages"]}
+    assert estimates.keys() == payloads.keys()
+    assert all(0 < estimate < 1 for estimate in estimates.values())
+    assert len({(payloads[n], estimate) for n, estimate in estimates.items()}) == len(set(payloads.values()))
+
+
 def test_each_week_has_a_model_of_what_was_known_when_it_began(strained, awkward_dir, tmp_path):
     scored = walk_forward.walk_forward_retraining(strained, awkward_dir, path=str(tmp_path))
     weeks = run_sql(TRAINING_ROWS_PER_WEEK, awkward_dir)
@@ -152,6 +170,19 @@ def test_reasons_are_the_features_that_raise_the_odds_strongest_first(spark):
     assert_same_rows(rows_of(reasons.explain_alerts(banded, model)), expected)
 
 
+def test_every_likely_fraud_has_a_first_reason(spark, sample_dir):
+    likely = retraining.retrain_fraud_model(spark, sample_dir).where("fraud_probability >= 0.5")
+    explained = rows_of(reasons.model_alert_reasons(spark, sample_dir).where("place = 1 AND odds_factor > 1"))
+    assert explained
+    assert_same_rows(explained, rows_of(likely))
+
+
+def test_at_equal_workload_the_model_catches_more_fraud_than_the_rules(spark, sample_dir):
+    days = rows_of(promotion.model_versus_rules(spark, sample_dir))
+    assert all(day["caught_by_model"] <= min(day["alert_count"], day["fraud_count"]) for day in days)
+    assert sum(day["caught_by_model"] for day in days) > sum(day["caught_by_rules"] for day in days)
+
+
 def test_the_model_gets_as_many_alerts_as_the_rules_raised_that_day(strained):
     # Day, rule score, probability and label. On the first day, the second place is shared by four payments.
     cases = [(0, 0.1, 0.9, True), (0, 1.0, 0.5, True), *[(0, 0.1, 0.5, False)] * 3, (0, 1.4, 0.1, False)]
