@@ -1,4 +1,7 @@
-"""The label queue: its CSV, the repair of the old file, the catch-up, the audit sample and the write-back."""
+"""The label queue: its CSV, the repair of the old file, the catch-up, the audit sample and the write-back.
+
+All messages and lines here, the damaged ones too, are made up for the tests.
+"""
 
 import csv
 import math

@@ -1,4 +1,4 @@
-"""Topic addresses and what is asked of a broker. No test here talks to one."""
+"""Topic addresses and what is asked of a broker. The addresses are made up, and no test here talks to one."""
 
 import pytest
 
