@@ -47,6 +47,7 @@ class AlertOutcomes:
         return pairs.unionByName(waiting.drop("broker_ts"), allowMissingColumns=True)
 
     def _add(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Pair the new alerts with all verdicts, and the new verdicts with the alerts of earlier batches."""
         if self._pairs.has(batch_id):
             return
         arrivals.persist()
@@ -59,7 +60,7 @@ class AlertOutcomes:
         new_alerts, new_verdicts = self._alerts.read([batch_id]), self._verdicts.read([batch_id])
         answerable = _period(new_alerts, F.min("broker_ts"), shifted(F.max("broker_ts"), self._within))
         pairs = self._pair(new_alerts, self._verdicts.read().where(F.col("decided_at").between(*answerable)))
-        if batch_id:
+        if batch_id > 0:
             answered = _period(new_verdicts, shifted(F.min("decided_at"), -self._within), F.max("decided_at"))
             earlier = self._alerts.read_numbered().where(F.col("batch") < batch_id).drop("batch")
             pairs = pairs.unionByName(self._pair(earlier.where(F.col("broker_ts").between(*answered)), new_verdicts))
@@ -67,7 +68,7 @@ class AlertOutcomes:
 
     def _unseen(self, verdicts: DataFrame, batch_id: int) -> DataFrame:
         distinct = verdicts.select(*_VERDICT.names).distinct()
-        if not batch_id:
+        if batch_id == 0:
             return distinct
         same_period = F.col("decided_at").between(*_period(verdicts, F.min("decided_at"), F.max("decided_at")))
         return distinct.join(self._verdicts.read().where(same_period), "verdict_id", "left_anti")
