@@ -1,4 +1,4 @@
-"""The ready-made jobs: every public function of the library that needs only a session and a data folder."""
+"""The ready-made jobs: every public function on payments that needs only a session and a data folder."""
 
 import inspect
 import pkgutil
@@ -8,16 +8,17 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import txnrisk
-
 Job = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = "archive models monitoring network patterns reports review sources streaming tracing tuning".split()
+
 
 @cache
 def jobs() -> dict[str, Job]:
     """By name, in the order of their modules."""
-    found = pkgutil.walk_packages(txnrisk.__path__, "txnrisk.")
-    modules = [import_module(info.name) for info in found if info.name.count(".") > 1]
+    packages = [import_module(f"txnrisk.{name}") for name in _PACKAGES]
+    found = (info for package in packages for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."))
+    modules = [import_module(info.name) for info in found]
     return {name: member for module in modules for name, member in vars(module).items() if _is_job(member, module)}
 
 
