@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm import arrays
 from txnrisk.llm.corpus import store, whole_text
-from txnrisk.llm.tokens import Encoder, encodes_words_alone
+from txnrisk.llm.tokens import encoder_for
 
 SEQUENCE_TOKENS = 2048
 
@@ -30,17 +30,17 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
     A null or empty text gives the end id alone. Every row is a document of its own, also with a null or repeated id.
     Other columns are ignored. The file of the `tokenizers` library is read here and sent to the executors.
     """
-    definition = Path(tokenizer_path).read_text("utf-8")
-    by_word = encodes_words_alone(definition)
+    new_encoder = encoder_for(Path(tokenizer_path).read_text("utf-8"))
 
     def cut(batches):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition, by_word)
-            for rows, ids, offsets in encoder.encode(batch["text"]):
-                yield _pieces(batch["doc_id"][rows], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+            encoder, doc_ids = encoder or new_encoder(), batch["doc_id"]
+            for ids, sizes in encoder.encode(batch["text"]):
+                yield _pieces(doc_ids, np.insert(ids, np.cumsum(sizes), end_id), sizes + 1, capacity)
+                doc_ids = doc_ids[len(sizes) :]
 
     return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(cut, _PIECE_COLUMNS)
 

@@ -1,7 +1,9 @@
 """Turn texts into token ids, giving the tokenizer each distinct word only once where its rules allow that."""
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -9,26 +11,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from txnrisk.llm.arrays import offsets_of, ranges
+from txnrisk.llm.arrays import binaries, offsets_of, ranges
 from txnrisk.llm.texts import block_slices
 
 # A task forgets the words that it has encoded once they are this many.
 REMEMBERED_WORDS = 2_000_000
 
-_WORDS_PER_CALL = 2_000
+_SPLIT_BYTES = 16_000_000
+_WORDS_PER_CALL = 500
+_CLOSING_MARKS = ".,;:!?"
 
 # Normalizers that neither look across white space nor remove it.
-_LOCAL_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-]
+_LOWERCASE = {"type": "Lowercase"}
+_LOCAL_NORMALIZERS = [{"type": "NFC"}, _LOWERCASE, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
 
-# Pre-tokenizers that cut at all white space and drop it.
+# Pre-tokenizers that drop all white space, and cut there and between a letter and punctuation.
 _WORD_SPLITTERS = [
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "BertPreTokenizer"},
     {
         "type": "Split",
@@ -39,61 +38,103 @@ _WORD_SPLITTERS = [
 ]
 
 
-def encodes_words_alone(definition: str) -> bool:
-    """Whether a tokenizer's JSON definition shows that a text's ids are those of its words, one after another."""
+def encoder_for(definition: str) -> Callable[[], "TextEncoder"]:
+    """What makes the quickest encoder that gives exactly the ids of the tokenizer with this JSON definition."""
     parts = json.loads(definition)
 
     def steps(kind: str, members: str) -> list[dict]:
         return parts[kind].get(members, [parts[kind]]) if parts.get(kind) else []
 
-    return (
-        all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
+    normalizers, model = steps("normalizer", "normalizers"), parts["model"]
+    if not (
+        all(step in _LOCAL_NORMALIZERS for step in normalizers)
         and any(step in _WORD_SPLITTERS for step in steps("pre_tokenizer", "pretokenizers")[:1])
-        and all(token["content"].split() == [token["content"]] for token in parts["added_tokens"])
-    )
+        and all(re.fullmatch(r"[<\[]\S+", token["content"]) for token in parts["added_tokens"])
+    ):
+        return partial(TextEncoder, definition)
+    suffix = model.get("end_of_word_suffix")
+    word_ends = [number for token, number in model["vocab"].items() if token.endswith(suffix)] if suffix else []
+    return partial(WordEncoder, definition, _LOWERCASE in normalizers, np.array(word_ends, np.int64))
 
 
-class Encoder:
+class TextEncoder:
     """A tokenizer that adds no special tokens and neither pads nor truncates."""
 
-    def __init__(self, definition: str, by_word: bool):
-        self._tokenizer, self._by_word = Tokenizer.from_str(definition), by_word
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For block after block of `texts`: their ids end to end, and how many each text has."""
+        return (self._ask(texts[rows].to_pylist()) for rows in block_slices(texts))
+
+    def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), "<u4"), np.fromiter(map(len, ids), np.int64)
+
+
+class WordEncoder(TextEncoder):
+    """For tokenizers whose ids for a text are those of its words, one after another."""
+
+    def __init__(self, definition: str, ignores_case: bool, word_ends: np.ndarray):
+        super().__init__(definition)
+        self._ignores_case, self._ends_word = ignores_case, np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends_word[word_ends] = True
         self._forget()
 
-    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """For block after block of `texts`: its rows, their ids end to end, and the offsets of each text's ids."""
-        if not self._by_word:
-            for rows in block_slices(texts):
-                yield rows, *self._ask_tokenizer(texts[rows].to_pylist())
-            return
-        entries, firsts = self._look_up(texts.cast(pa.string()))
-        sizes = np.diff(self._offsets)
-        for rows in block_slices(texts):
-            bounds = firsts[rows.start : rows.stop + 1]
-            words = entries[bounds[0] : bounds[-1]]
-            ids = self._ids[ranges(self._offsets[words], sizes[words])]
-            yield rows, ids, offsets_of(sizes[words])[bounds - bounds[0]]
-
-    def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place among the remembered ones, and the offsets of each text's words."""
-        if len(self._words) > REMEMBERED_WORDS:
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in (texts[rows].cast(pa.string()) for rows in block_slices(texts, _SPLIT_BYTES)):
+            words = pc.ascii_split_whitespace(part)
+            firsts, words = words.offsets.to_numpy(), words.values.dictionary_encode()
+            entries = self._look_up(self._halves(words.dictionary))
+            ids, offsets = _gather(self._ids, self._offsets, entries)
+            numbers, offsets = words.indices.to_numpy(), offsets[::2].copy()
+            for rows in block_slices(part):
+                bounds = firsts[rows.start : rows.stop + 1]
+                own_ids, own_offsets = _gather(ids, offsets, numbers[bounds[0] : bounds[-1]])
+                yield own_ids, np.diff(own_offsets[bounds - bounds[0]])
+
+    def _halves(self, words: pa.Array) -> pa.Array:
+        """Two entries per word, so that "The" and "the," cost one call: its letters and marks, or itself and ""."""
+        stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
+        is_plain = pc.utf8_is_alpha(stems)
+        if self._ignores_case:
+            words = pc.if_else(is_plain, pc.ascii_lower(words), words)
+        whole = pc.binary_length(words)
+        first = pc.if_else(is_plain, pc.binary_length(stems), whole)
+        offsets = offsets_of(np.column_stack([first, pc.subtract(whole, first)]).ravel())
+        return binaries(np.frombuffer(words.buffers()[2], np.uint8), offsets).view(pa.string())
+
+    def _look_up(self, entries: pa.Array) -> np.ndarray:
+        """Each entry's place among the remembered ones, to which the new ones are added."""
+        if len(self._entries) > REMEMBERED_WORDS:
             self._forget()
-        split, known = pc.ascii_split_whitespace(texts), len(self._words)
-        words = pa.chunked_array([self._words, split.values]).dictionary_encode().chunks[-1]
-        self._words = words.dictionary
-        ids, sizes = [self._ids], [np.diff(self._offsets)]
-        for first in range(known, len(self._words), _WORDS_PER_CALL):
-            new_ids, offsets = self._ask_tokenizer(self._words[first : first + _WORDS_PER_CALL].to_pylist())
-            ids.append(new_ids)
-            sizes.append(np.diff(offsets))
-        self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(sizes))
-        return words.indices.to_numpy(), split.offsets.to_numpy()
-
-    def _ask_tokenizer(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(list(map(len, ids)))
+        numbered = pa.chunked_array([self._entries, entries]).dictionary_encode().chunks[-1]
+        new, self._entries = numbered.dictionary[len(self._entries) :], numbered.dictionary
+        is_plain = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False)
+        answers = [(self._ids[:0], self._offsets[:0])]
+        for ask, asked in ((self._ask, new.filter(~is_plain)), (self._ask_as_one, new.filter(is_plain))):
+            answers += (ask(asked[at:][:_WORDS_PER_CALL].to_pylist()) for at in range(0, len(asked), _WORDS_PER_CALL))
+        ids, sizes = map(np.concatenate, zip(*answers, strict=True))
+        ids, offsets = _gather(ids, offsets_of(sizes), np.argsort(np.argsort(is_plain, kind="stable")))
+        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, len(self._ids) + offsets[1:])
+        return numbered.indices.to_numpy()
+
+    def _ask_as_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """One text costs half as much as its words singly. That serves if the ids show exactly one end per word."""
+        if self._ends_word.any():
+            ids, _ = self._ask([" ".join(words)])
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        return self._ask(words)
 
     def _forget(self) -> None:
-        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.empty(0, "<u4"), np.zeros(1, np.int64)
+        self._entries, self._ids, self._offsets = pa.array([], pa.string()), np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+
+def _gather(ids: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The given rows of a ragged array, as a ragged array."""
+    starts = offsets.take(rows)
+    sizes = offsets[1:].take(rows) - starts
+    return ids.take(ranges(starts, sizes)), offsets_of(sizes)
