@@ -2,11 +2,11 @@
 
 The model is that of Joulin et al., "Bag of Tricks for Efficient Text Classification" (2016), with the character
 n-grams of Bojanowski et al. (2017). A word's vector is the mean of the vectors of its n-grams, so a misspelling that
-was never seen still shares most of them. The word vectors of a passage are averaged into a linear softmax, and the
+was never seen still shares most of them. The word vectors of a text are averaged into a linear softmax, and the
 vectors and the softmax are trained together.
 
-A few insults would vanish in the average of a long text. A text is therefore read as short passages, all of them,
-and is as toxic as its worst one, in training as in scoring.
+A few insults would vanish in the average of a long text. The softmax therefore gets a second average beside it: that
+of the short passage of the text which it finds most toxic.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,8 @@ from txnrisk.llm.texts import Texts, Words, block_slices
 
 TOXIC_FROM = 0.7
 
+_BLOCK_BYTES = 1_000_000
+
 # A subword with less evidence than this could not move its vector noticeably, and keeps the zero vector.
 _NEGLIGIBLE = 0.001
 
@@ -39,7 +41,7 @@ class Settings:
     bucket_bits: int = 21
     dimensions: int = 8
     passage_words: int = 8
-    epochs: int = 100
+    epochs: int = 80
     learning_rate: float = 0.2
     max_documents: int = 20_000
     max_bytes: int = 16_000_000
@@ -67,30 +69,31 @@ class Bags:
         in_passages = numbers.astype(np.int32), np.append(starts, len(words)), arrays.offsets_of(passages), size
         return cls(subwords, offsets, np.diff(offsets), *in_passages)
 
-    def worst_passages(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Given a value per subword: for each text with words, the passage with the highest average, and that average.
+    def averages(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each text with words: its average of `values[0]` plus its worst passage's of `values[1]`, and that passage.
 
-        A text's last passage counts as filled up with words of value 0.
+        Both have a value per subword. A text's last passage counts as filled up with words of value 0.
         """
-        of_words = arrays.row_sums(values.take(self.subwords), self.word_offsets, values.dtype) / self.word_sizes
-        means = np.add.reduceat(of_words.take(self.words), self.passage_offsets[:-1]) / self.passage_words
         texts = np.unique(self.text_offsets)
-        is_worst = means == arrays.over_runs(np.maximum, means, texts)
-        worst = np.maximum.reduceat(np.where(is_worst, np.arange(len(means)), 0), texts[:-1])
-        return worst, means[worst]
-
-    def spread(self, passages: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The subwords of these passages, each with its share of its passage's error."""
-        lengths = self.passage_offsets[passages + 1] - self.passage_offsets[passages]
-        words = self.words[arrays.ranges(self.passage_offsets[passages], lengths)]
-        subwords, sizes = self._subwords_of(words)
-        return subwords, np.repeat(np.repeat(errors / self.passage_words, lengths) / self.word_sizes[words], sizes)
+        whole, passages = map(self._passage_averages, values)
+        is_worst = passages == arrays.over_runs(np.maximum, passages, texts)
+        worst = np.maximum.reduceat(np.where(is_worst, np.arange(len(passages)), 0), texts[:-1])
+        return np.add.reduceat(whole, texts[:-1]) / np.diff(texts) + passages[worst], worst
+
+    def gradients(self, errors: np.ndarray, worst: np.ndarray, subword_count: int) -> np.ndarray:
+        """The gradient of `errors @ averages` by the two values of each subword."""
+        sizes, lengths = np.diff(np.unique(self.text_offsets)), np.diff(self.passage_offsets)
+        in_whole = self.words, np.repeat(np.repeat(errors / sizes, sizes), lengths)
+        in_worst = self.words[arrays.ranges(self.passage_offsets[worst], lengths[worst])], errors.repeat(lengths[worst])
+        by_word = (np.bincount(*view, len(self.word_sizes)) / self.word_sizes for view in (in_whole, in_worst))
+        by_subword = [np.bincount(self.subwords, own.repeat(np.diff(self.word_offsets)), subword_count) for own in by_word]
+        return np.array(by_subword) / self.passage_words
 
     def of_each_text(self) -> Iterator[np.ndarray]:
         """The subwords of each text's distinct words."""
         for start, end in pairwise(self.passage_offsets[self.text_offsets]):
             words = np.sort(self.words[start:end])
-            yield self._subwords_of(words[arrays.changes(words)])[0]
+            yield self._subwords_of(words[arrays.changes(words)])
 
     def renumbered(self, numbers: np.ndarray) -> "Bags":
         """With a new number for each subword. Those numbered -1 have the zero vector, and need not be listed."""
@@ -98,9 +101,13 @@ class Bags:
         offsets = arrays.offsets_of(arrays.row_sums(subwords >= 0, self.word_offsets))
         return replace(self, subwords=subwords[subwords >= 0], word_offsets=offsets)
 
-    def _subwords_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sizes = self.word_offsets[words + 1] - self.word_offsets[words]
-        return self.subwords[arrays.ranges(self.word_offsets[words], sizes)], sizes
+    def _subwords_of(self, words: np.ndarray) -> np.ndarray:
+        starts = self.word_offsets[words]
+        return self.subwords[arrays.ranges(starts, self.word_offsets[words + 1] - starts)]
+
+    def _passage_averages(self, values: np.ndarray) -> np.ndarray:
+        of_words = arrays.row_sums(values.take(self.subwords), self.word_offsets, np.float64) / self.word_sizes
+        return np.add.reduceat(of_words.take(self.words), self.passage_offsets[:-1]) / self.passage_words
 
     @property
     def has_words(self) -> np.ndarray:
@@ -109,7 +116,7 @@ class Bags:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The vectors of the subword `buckets` that matter, and the softmax weights and biases of clean and toxic."""
+    """The vectors of the subword `buckets` that matter, and the softmax: `weights[class, average]` and `biases[class]`."""
 
     settings: Settings
     buckets: np.ndarray
@@ -120,12 +127,11 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1 for each text; 0 for a null one or one without words."""
         # The softmax is linear in the average, so it can be applied to each subword before averaging.
-        margins = np.zeros(2**self.settings.bucket_bits, np.float32)
-        margins[self.buckets] = self.vectors @ (self.weights[1] - self.weights[0])
-        scores = np.zeros(len(texts))
-        for rows in block_slices(texts, 1_000_000):
-            bags = Bags.of(Texts.of(texts[rows]), self.settings)
-            scores[rows][bags.has_words] = _softmax(bags.worst_passages(margins)[1], self.biases)
+        margins, scores = (self.weights[1] - self.weights[0]) @ self.vectors.T, np.zeros(len(texts))
+        numbers = _numbering(self.buckets, self.settings)
+        for rows in block_slices(texts, _BLOCK_BYTES):
+            bags = Bags.of(Texts.of(texts[rows]), self.settings).renumbered(numbers)
+            scores[rows][bags.has_words] = _softmax(bags.averages(margins)[0], self.biases)
         return scores
 
     def score(self, text: Column) -> Column:
@@ -168,32 +174,39 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, settings: Settings = Settings())
     A text has thousands of subwords and one label, so a free model would learn the sample by heart. Each vector
     therefore starts from, and moves in proportion to, the evidence that its subword is commoner in toxic texts.
     """
-    parts = [(Bags.of(Texts.of(texts[rows]), settings), is_toxic[rows]) for rows in block_slices(texts, 1_000_000)]
+    parts = [(Bags.of(Texts.of(texts[rows]), settings), is_toxic[rows]) for rows in block_slices(texts, _BLOCK_BYTES)]
     evidence = _evidence(parts, 2**settings.bucket_bits)
-    buckets, numbers = np.flatnonzero(evidence > _NEGLIGIBLE), np.full(len(evidence), -1, np.int32)
-    numbers[buckets] = np.arange(len(buckets))
+    buckets = np.flatnonzero(evidence > _NEGLIGIBLE)
+    numbers, scales, rate = _numbering(buckets, settings), evidence[buckets, None], settings.learning_rate
     parts = [(bags.renumbered(numbers), labels[bags.has_words]) for bags, labels in parts]
 
-    random, scales = np.random.default_rng(0), evidence[buckets, None]
-    vectors = scales * random.uniform(0.5, 1.5, (len(buckets), settings.dimensions))
-    weights = np.outer([-1, 1], np.full(settings.dimensions, settings.passage_words / settings.dimensions))
+    vectors = scales * np.random.default_rng(0).uniform(0.5, 1.5, (len(buckets), settings.dimensions))
+    weights = np.multiply.outer([-1, 1], np.full((2, settings.dimensions), settings.passage_words / settings.dimensions))
     biases = np.array([2.0, -2.0]) if len(buckets) else np.zeros(2)
-    rate = settings.learning_rate
-    vector_steps, weight_steps, bias_steps = _Adam(vectors, rate * scales), _Adam(weights, rate), _Adam(biases, rate)
+    # The average of a whole text is far smaller than that of its worst passage, so its weights take larger steps.
+    weight_steps = _Adam(weights, rate * np.array([[5], [1]]))
+    vector_steps, bias_steps = _Adam(vectors, rate * scales), _Adam(biases, rate)
     for _ in range(settings.epochs if len(buckets) else 0):
-        direction = weights[1] - weights[0]
-        margins, by_subword, total_error = vectors @ direction, np.zeros(len(buckets)), 0.0
+        directions = weights[1] - weights[0]
+        margins, by_subword, total_error = directions @ vectors.T, np.zeros((2, len(buckets))), 0.0
         for bags, labels in parts:
-            passages, means = bags.worst_passages(margins)
-            errors = _softmax(means, biases) - labels
-            by_subword += np.bincount(*bags.spread(passages, errors), len(buckets))
+            averages, worst = bags.averages(margins)
+            errors = _softmax(averages, biases) - labels
+            by_subword += bags.gradients(errors, worst, len(buckets))
             total_error += errors.sum()
-        weight_steps.descend(np.outer([-1, 1], by_subword @ vectors))
-        vector_steps.descend(np.outer(by_subword, direction))
+        weight_steps.descend(np.multiply.outer([-1, 1], by_subword @ vectors))
+        vector_steps.descend(by_subword.T @ directions)
         bias_steps.descend(np.array([-total_error, total_error]))
     return ToxicityModel(settings, buckets, vectors, weights, biases)
 
 
+def _numbering(buckets: np.ndarray, settings: Settings) -> np.ndarray:
+    """For every bucket, its position among `buckets`, or -1."""
+    numbers = np.full(2**settings.bucket_bits, -1, np.int32)
+    numbers[buckets] = np.arange(len(buckets))
+    return numbers
+
+
 def _evidence(parts: list[tuple[Bags, np.ndarray]], buckets: int) -> np.ndarray:
     """Per subword: the log ratio of its rates in toxic and clean texts, times the chance that this is no accident."""
     counts = np.zeros((2, buckets), np.int32)
