@@ -89,12 +89,17 @@ def _examined(docs: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _disclosing_terms(rows: DataFrame, suspects: DataFrame, policy: Policy) -> DataFrame:
-    """Per row key, the terms and stems near its entities that disclose too much of them, as `disclosing`."""
-    mentions = store(suspects.select(*ROW_KEY, "text").mapInArrow(partial(_mentions, policy), _MENTION_COLUMNS))
+    """Per row key, the terms and stems near its entities that disclose too much of them, as `disclosing`.
+
+    Copies of a document mention an entity in the same context, which is split into its terms only once.
+    """
+    mentions = suspects.select(*ROW_KEY, "text").mapInArrow(partial(_mentions, policy), _MENTION_COLUMNS)
+    mentions = store(mentions.withColumn("context", F.xxhash64("terms")))
     entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
     entities = store(entities.where(F.col("with_entity") >= policy.min_support))
-    near = mentions.join(entities, "entity").select(*ROW_KEY, "entity", "with_entity", F.explode("terms").alias("term"))
-    pairs = near.groupBy("entity", "with_entity", "term").agg(F.count("*").alias("with_both"))
+    contexts = store(mentions.join(entities, "entity").groupBy("entity", "with_entity", "context", "terms").count())
+    near = contexts.withColumn("term", F.explode("terms"))
+    pairs = near.groupBy("entity", "with_entity", "term").agg(F.sum("count").alias("with_both"))
     counts = rows.select("text").mapInArrow(_count_terms, "term long, documents long")
     terms = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
@@ -103,7 +108,9 @@ def _disclosing_terms(rows: DataFrame, suspects: DataFrame, policy: Policy) -> D
     discloses = (mutual_information > 0) & (mutual_information >= policy.max_disclosure * information)
     disclosures = pairs.where(F.col("with_both") >= policy.min_support).join(terms, "term").where(discloses)
     found = near.join(store(disclosures.select("entity", "term")), ["entity", "term"])
-    return store(found.groupBy(*ROW_KEY).agg(F.collect_set("term").alias("disclosing")))
+    found = store(found.groupBy("entity", "context").agg(F.collect_list("term").alias("disclosing")))
+    per_row = mentions.join(found, ["entity", "context"]).groupBy(*ROW_KEY)
+    return store(per_row.agg(F.flatten(F.collect_list("disclosing")).alias("disclosing")))
 
 
 def _terms_and_stems(words: Words) -> np.ndarray:
