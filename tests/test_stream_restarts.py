@@ -80,9 +80,7 @@ CASES = {
     ),
     "stream_user_profiles": Case({"transactions": ()}, live_tables.user_profiles_job, live(live_tables.USER_PROFILES)),
     "stream_current_labels": Case({"verdicts": ()}, live_tables.current_labels_job, live(live_tables.CURRENT_LABELS)),
-    "stream_topic_health": Case(
-        {"raw_messages": TOPIC_ORDER}, live_tables.topic_health_job, live(live_tables.TOPIC_HEALTH)
-    ),
+    "stream_topic_health": Case({"raw_messages": ()}, live_tables.topic_health_job, live(live_tables.TOPIC_HEALTH)),
     "alerts_to_label_queue": Case({"alert_messages": ()}, alert_consumers.queueing_job, read_queue),
     "archive_alerts": Case(
         {"alert_messages": ()}, alert_consumers.archiving_job, lambda spark, path: spark.read.parquet(path)

@@ -2,6 +2,7 @@
 
 Rows are combined before the shuffle and a group's state has a fixed size, so a busy merchant or user costs no
 more than a quiet one. Every aggregate here is order-free: arrival order and batch boundaries change nothing.
+There is no watermark, since one row stamped in the future would make it drop all that follow.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txnrisk.functions.clock import micros, seconds_between, shifted, utc_hour
+from txnrisk.functions.clock import seconds_between, shifted, utc_hour
 from txnrisk.functions.scoring import is_alert
 from txnrisk.functions.values import is_present, null_to_zero
 from txnrisk.operators.labels import VERDICT_ORDER, decided
@@ -24,8 +25,6 @@ from txnrisk.streaming.runner import StreamJob
 
 # An hour's total closes this long after the hour ends.
 CLOSING_GRACE = timedelta(minutes=10)
-# How far the reading of one partition of a topic may fall behind that of another.
-PARTITION_LAG = timedelta(days=7)
 
 
 @dataclass(frozen=True)
@@ -81,17 +80,9 @@ TOPIC_HEALTH = LiveTable(
 )
 
 
-def merchant_windows_job(
-    payments: DataFrame, path: str, checkpoints: str, max_lateness: timedelta | None = None
-) -> StreamJob:
-    """Keep each merchant's one-hour windows that hold an alert; one starts every quarter of an hour.
-
-    By default a window stays open for good. With `max_lateness`, its state is freed once the stream is that
-    far past it, and rows that come later still are ignored.
-    """
+def merchant_windows_job(payments: DataFrame, path: str, checkpoints: str) -> StreamJob:
+    """Keep each merchant's one-hour windows that hold an alert; one starts every quarter of an hour."""
     scored = with_score(payments.where(F.isnotnull("ts") & is_present("merchant")))
-    if max_lateness is not None:
-        scored = scored.withWatermark("ts", f"{micros(max_lateness)} microseconds")
     windows = scored.groupBy("merchant", F.window("ts", "1 hour", "15 minutes")).agg(
         F.count("*").alias("row_count"),
         F.count_if(is_alert()).alias("alert_count"),
@@ -150,20 +141,17 @@ def current_labels_job(verdicts: DataFrame, path: str, checkpoints: str) -> Stre
     return CURRENT_LABELS.job(states.select("*", "latest.*").drop("latest"), path, checkpoints)
 
 
-def topic_health_job(messages: DataFrame, path: str, checkpoints: str, lag: timedelta = PARTITION_LAG) -> StreamJob:
-    """Keep hourly counts of messages, of those without a readable amount and of alerts per partition of the topic.
-
-    Broker time only moves forward, so a watermark can free the state of old hours.
-    """
-    scored = score_messages(messages, "timestamp").withWatermark("broker_ts", f"{micros(lag)} microseconds")
-    hours = scored.groupBy("topic_partition", F.window("broker_ts", "1 hour")).agg(
+def topic_health_job(messages: DataFrame, path: str, checkpoints: str) -> StreamJob:
+    """Keep hourly counts of messages, of those without a readable amount and of alerts per partition of the topic."""
+    scored = score_messages(messages, "timestamp")
+    hours = scored.groupBy("topic_partition", utc_hour("broker_ts").alias("hour_start")).agg(
         F.count("*").alias("message_count"),
         F.count_if(F.isnull("amount")).alias("no_amount_count"),
         F.count_if(is_alert()).alias("alert_count"),
         null_to_zero(F.sum(F.length("payload"))).alias("payload_bytes"),
         F.max(seconds_between("ts", "broker_ts")).alias("max_delay_seconds"),
     )
-    return TOPIC_HEALTH.job(hours.withColumn("hour_start", F.col("window.start")), path, checkpoints)
+    return TOPIC_HEALTH.job(hours, path, checkpoints)
 
 
 def stream_merchant_windows(spark: SparkSession, data_dir: str) -> DataFrame:
