@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -14,9 +15,15 @@ from tests.support.tables import START, at, frame, message, payment
 from txnrisk.archive.quarantine import split_messages
 from txnrisk.catalog import jobs
 from txnrisk.operators.alerts import decode_alerts, identified_alerts, to_alert_messages, to_alerts
-from txnrisk.operators.messages import decode_messages, decode_published, encode_transactions, with_event_time
+from txnrisk.operators.messages import (
+    decode_messages,
+    decode_published,
+    encode_transactions,
+    parse_payload,
+    with_event_time,
+)
 from txnrisk.operators.scoring import to_scored_rows
-from txnrisk.schemas import ALERT, MESSAGE, TRANSACTION_PAYLOAD
+from txnrisk.schemas import ALERT, MESSAGE, TRANSACTION_PAYLOAD, only
 from txnrisk.sources.tables import SNAPSHOT_TIME
 from txnrisk.sources.topics import JsonLinesTopic
 from txnrisk.streaming.producers import publish
@@ -31,6 +38,10 @@ UNUSUAL = {
     b'{"probe": "ping", "ts": 1761991200.0}': {},
     b'{"transaction_id": "a",': {},
     b'{"transaction_id": "a"} trailing': {},
+    b'{"amount": 900},{}] junk': {},
+    b'{"amount": 900},"reached":true} junk': {},
+    b'{"amount": 900, "labels": ["x":]}': {},
+    b'{"amount": 900, "merchant": "raw\nbreak"}': {},
     b'{"transaction_id": "caf\xe9"}': {},
     b"{'transaction_id': 'a'}": {},
     b'[{"amount": 900}]': {},
@@ -63,6 +74,26 @@ def test_no_payload_fails_a_decoder(spark, payloads):
     assert rows_of(identified_alerts(messages, "amount")) == []
 
 
+def is_json_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+@pytest.mark.parametrize("schema", [TRANSACTION_PAYLOAD, only(TRANSACTION_PAYLOAD, "amount"), ALERT[:-1]])
+def test_damaged_payloads_are_judged_as_python_judges_them_whatever_is_read(spark, schema):
+    body = {"transaction_id": "a", "amount": 9.5, "merchant": 'b"', "labels": ["x", {"y": 1}], "ip": None, "score": 1}
+    chance, texts = random.Random(0), []
+    for _ in range(20_000):
+        text = json.dumps(body)
+        for place in chance.sample(range(len(text)), chance.randint(1, 2)):
+            text = text[:place] + chance.choice(["", *"{}[]:,\"'\\\n 0-e/"]) + text[place + chance.randint(0, 2) :]
+        texts.append(text)
+    parsed = parse_payload(topic(spark, texts), schema).selectExpr("message_id", "body IS NOT NULL AS is_object")
+    assert [texts[n] for n, is_object in parsed.collect() if is_object != is_json_object(texts[n])] == []
+
+
 def test_a_published_payment_has_all_keys_in_order(spark):
     rows = [payment(1, labels=[]), payment(2, ts=at(milliseconds=120))]
     values = rows_of(encode_transactions(frame(spark, rows, "transactions")))

@@ -25,8 +25,8 @@ def test_scoring_neither_shuffles_nor_runs_interpreted_code(plan_of, name):
 
 
 @pytest.mark.parametrize("name", ["decode_transactions", "alert_payloads", "queue_csv_lines"])
-def test_a_message_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("from_json(") == 1
+def test_a_message_is_checked_once_and_converted_once(plan_of, name):
+    assert re.findall(r"from_json\((\w+\(\w+)", plan_of(name)) == ["StructField(reached", "ArrayType(StructType"]
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from txnrisk.functions.clock import format_iso, parse_iso
 from txnrisk.functions.values import ColumnOrName, as_column, computed_once
-from txnrisk.schemas import STRING, TRANSACTION_PAYLOAD, layout, only
+from txnrisk.schemas import BOOLEAN, STRING, TRANSACTION_PAYLOAD, layout, only
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -19,11 +19,15 @@ def payload_text(payload: ColumnOrName = "payload") -> Column:
 def parse_payload(messages: DataFrame, schema: StructType | MapType) -> DataFrame:
     """Add `body`: the payload under `schema`, or null unless the payload is exactly one JSON object.
 
-    A value of the wrong type nulls its own field only.
+    Whether it is does not depend on the schema. A value of the wrong type nulls its own field only.
     """
-    # Spark ignores whatever follows the first JSON value. Inside an array, trailing text is a syntax error.
+    # Spark ignores whatever follows the first JSON value, so the text is read inside an object and inside an array.
+    # Nothing can trail it in both. The object's schema skips the text: where the reader converts a value, it takes a
+    # syntax error for a wrong type and carries on, but where it skips one, it gives up.
+    wrapped = F.concat(F.lit('{"skipped":'), F.col("payload").cast("string"), F.lit(',"reached":true}'))
+    is_well_formed = F.from_json(wrapped, layout(reached=BOOLEAN), _STANDARD_JSON)["reached"]
     pair = F.from_json(F.concat(F.lit("["), payload_text(), F.lit(",{}]")), ArrayType(schema), _STANDARD_JSON)
-    parsed = messages.withColumn("body", computed_once(pair))
+    parsed = messages.withColumn("body", computed_once(F.when(is_well_formed, pair)))
     return parsed.withColumn("body", F.when(F.size("body") == 2, F.get("body", 0)))
 
 
