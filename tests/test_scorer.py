@@ -3,7 +3,9 @@
 import re
 import threading
 import time
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,10 +15,11 @@ from tests.support.streams import data_files, forget_last_commits
 from tests.support.tables import deliver, message
 from txnrisk.functions.scoring import Rules
 from txnrisk.sources.queue_files import read_queue
-from txnrisk.sources.topics import JsonLinesTopic, LandedTopic
-from txnrisk.streaming.alert_consumers import scoring_and_queueing_job
+from txnrisk.sources.topics import JsonLinesTopic, KafkaTopic, LandedTopic
+from txnrisk.streaming.alert_consumers import queueing_job, scoring_and_queueing_job
 from txnrisk.streaming.outputs import Outputs
-from txnrisk.streaming.runner import OutputFailed, StreamJob, new_run_id, work_off_in_runs
+from txnrisk.streaming.positions import job_from
+from txnrisk.streaming.runner import OutputFailed, RunReport, StreamJob, new_run_id, work_off_in_runs
 from txnrisk.streaming.scorer import Scorer
 
 LONG_NAME = "a merchant whose name is far longer than twenty characters"
@@ -29,6 +32,20 @@ class FailingTopic(JsonLinesTopic):
         return super().stream_writer(messages.withColumn("value", F.raise_error("unreachable").cast("string")))
 
 
+@dataclass(frozen=True)
+class FolderAsBroker(KafkaTopic):
+    """Stands in for a broker, and notes where each consumer asks to start."""
+
+    positions: list[str] = field(default_factory=list)
+
+    def stream(self, spark, starting="earliest"):
+        self.positions.append(self.read_options(starting)["startingOffsets"])
+        return JsonLinesTopic(self.name).stream(spark)
+
+    def stream_writer(self, messages):
+        return JsonLinesTopic(self.name).stream_writer(messages)
+
+
 @pytest.fixture
 def send(tmp_path):
     """Deliver one file of messages. Those with an odd number alert."""
@@ -124,6 +141,44 @@ def test_latest_on_an_empty_topic_skips_nothing_later(scorer, send, tmp_path):
     assert_scored_once(scorer, range(4))
 
 
+def test_latest_never_overrides_a_checkpoint_that_another_command_made(spark, scorer, send, tmp_path):
+    queueing = partial(queueing_job, queue_path=f"{tmp_path}/queue", checkpoints=scorer.checkpoints)
+    send(range(6))
+    scorer.job().then(queueing(scorer.alerts.stream(spark))).drain()
+    send(range(6, 14))
+    scorer.job().drain()
+    job_from(spark, scorer.alerts, "latest", queueing).drain()
+    assert read_queue(spark, f"{tmp_path}/queue").count() == 7
+
+
+@pytest.mark.parametrize("skipped_before_the_crash", [False, True])
+def test_a_crash_while_skipping_the_backlog_skips_nothing_later(scorer, send, monkeypatch, skipped_before_the_crash):
+    scorer, drain = replace(scorer, starting="latest"), StreamJob.drain
+
+    def crash(job):
+        if skipped_before_the_crash:
+            drain(job)
+        raise KeyboardInterrupt
+
+    send(range(4))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(StreamJob, "drain", crash)
+        scorer.job()
+    send(range(4, 8))
+    scorer.job().drain()
+    assert_scored_once(scorer, range(4, 8))
+
+
+def test_on_a_broker_a_run_places_its_consumer_at_the_end_before_it_scores(scorer, send, tmp_path):
+    send(range(4))
+    (tmp_path / "broker").mkdir()
+    (tmp_path / "broker" / "history").write_text("{}\n")
+    broker = FolderAsBroker("nowhere:9092", f"{tmp_path}/broker")
+    scoring_and_queueing_job(replace(scorer, alerts=broker, run_id="second"), f"{tmp_path}/queue")
+    assert broker.positions == ["latest"]
+    assert [log.parts[-4] for log in tmp_path.glob("checkpoints/*/second/offsets/0")] == ["label_queue"]
+
+
 def test_runs_with_ids_of_their_own_leave_each_other_alone(scorer, send, tmp_path):
     send(range(4))
     first, second = (replace(scorer, run_id=new_run_id()) for _ in range(2))
@@ -191,5 +246,28 @@ def test_batches_can_be_spaced(spark, tmp_path):
 def test_runs_that_are_cut_short_still_store_each_message_once(scorer, send):
     for first in range(0, 12, 4):
         send(range(first, first + 4))
-    assert work_off_in_runs(lambda _: scorer.job(), run_seconds=0.2) > 1
+    finished = [scorer.job().drain(run_seconds).finished for run_seconds in (0.05, 0.2, 0.4, 0.8, 1.6, None)]
+    assert finished[-1] and not finished[0]
     assert_scored_once(scorer, range(12))
+
+
+def test_every_run_gets_the_same_limit_even_after_one_without_progress():
+    limits = []
+
+    def drain(run_seconds):
+        limits.append(run_seconds)
+        return RunReport(finished=len(limits) == 4, batches=0)
+
+    assert work_off_in_runs(lambda _: SimpleNamespace(drain=drain), 15) == 4
+    assert limits == [15] * 4
+
+
+def test_a_file_too_large_for_a_batch_is_cut_and_both_stages_take_it_in_parts(spark, scorer, send, tmp_path):
+    send(range(4000))
+    send(range(4000, 4002))
+    limit = max(path.stat().st_size for path in (tmp_path / "raw_messages.parquet").iterdir()) // 3
+    whole = LandedTopic(scorer.source.path, max_batch_bytes=limit)
+    scorer = replace(scorer, source=whole.in_small_files(spark, limit, f"{tmp_path}/pieces"), max_batch_bytes=1)
+    work_off_in_runs(lambda _: scorer.job(), run_seconds=5)
+    assert_scored_once(scorer, range(4002))
+    assert all((tmp_path / "checkpoints" / stage / "commits" / "2").exists() for stage in ("scored", "alerts"))

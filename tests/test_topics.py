@@ -34,6 +34,21 @@ def test_a_broker_is_asked_for_committed_messages_in_bounded_pieces():
     assert topic.write_options() == {"kafka.bootstrap.servers": "broker:9092", "topic": "alerts"}
 
 
+@pytest.mark.parametrize(
+    ("content", "lines"),
+    [
+        (b"", []),
+        (b"a", [b"a"]),
+        (b"\xef\xbb\xbfa\n\na\n", [b"a", b"", b"a"]),
+        (b"\xff\n\xc4\x80", [b"\xff", b"\xc4\x80"]),
+    ],
+)
+def test_the_lines_of_a_folder_keep_their_bytes_and_get_rising_ids(spark, tmp_path, content, lines):
+    (tmp_path / "part").write_bytes(content)
+    messages = JsonLinesTopic(str(tmp_path)).read(spark).dropDuplicates(["message_id"]).orderBy("message_id")
+    assert [(row["topic_offset"], row["payload"]) for row in rows_of(messages)] == list(enumerate(lines))
+
+
 def test_broker_records_become_messages_with_distinct_ids(spark):
     places = [(0, 0), (1, 0), (0, 1), (65_535, 2**40)]
     records = [{"partition": p, "offset": offset, "timestamp": START, "value": b"{}"} for p, offset in places]

@@ -31,13 +31,29 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     return stream_files(spark, table_path(data_dir, name), TABLES[name], max_files=max_files)
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path`, `length` and `modificationTime` of the data files at a path, none of which is opened."""
+    return spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+
+
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet", max_files: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    file_format: str = "parquet",
+    max_files: int | None = None,
+    max_bytes: int | None = None,
+    **options: str,
 ) -> DataFrame:
-    """A folder, or a single file, as a stream from its start, taking at most `max_files` per micro-batch."""
-    reader = spark.readStream.format(file_format).schema(schema)
+    """A folder, or a single file, as a stream from its start.
+
+    A micro-batch takes at most `max_files`, or else the files that fit `max_bytes`, but always one.
+    """
+    reader = spark.readStream.format(file_format).schema(schema).options(**options)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    elif max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     if Folder(spark, path).is_file():
         # A file stream refuses the path of a file, but takes a pattern that matches only that file.
         path = re.sub(r"([^/]+)$", r"{\1}", path)

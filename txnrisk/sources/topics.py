@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from txnrisk.schemas import MESSAGE, STRING, layout
 from txnrisk.sources.folders import Folder
-from txnrisk.sources.tables import stream_files, table_path
+from txnrisk.sources.tables import list_files, stream_files, table_path
 
 Position = Literal["earliest", "latest"]
 POSITIONS = get_args(Position)
@@ -22,6 +22,9 @@ POSITIONS = get_args(Position)
 _PARTITION_BITS = 16
 # A broker partition with more new messages than this is read by several tasks.
 _MESSAGES_PER_TASK = 500_000
+# A file of a folder topic is read in one piece, so publishers start a new one after this many messages.
+_FILE_LIMIT = {"maxRecordsPerFile": "100000"}
+_BYTE_ORDER_MARK = "\xef\xbb\xbf"
 
 
 @dataclass(frozen=True)
@@ -78,34 +81,45 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class JsonLinesTopic:
-    """A folder of text files with one message per line; `max_per_batch` counts files."""
+    """A folder of text files with one message per line; `max_per_batch` counts files.
+
+    Each file is read whole by one task, which is what gives its lines their numbers.
+    """
 
     path: str
     max_per_batch: int | None = None
+    max_batch_bytes: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._to_messages(spark.read.text(self.path))
+        return self._to_messages(spark.read.text(self.path, wholetext=True))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self._to_messages(stream_files(spark, self.path, layout(value=STRING), "text", self.max_per_batch))
+        limits = self.max_per_batch, self.max_batch_bytes
+        return self._to_messages(stream_files(spark, self.path, layout(value=STRING), "text", *limits, wholetext="true"))
 
     @staticmethod
-    def _to_messages(lines: DataFrame) -> DataFrame:
-        """A line has no offset. Its time is that of its file, and equal lines of one file share an id."""
-        return lines.select(
-            F.xxhash64("_metadata.file_path", "value").alias("message_id"),
+    def _to_messages(files: DataFrame) -> DataFrame:
+        """A line's offset is its number, and its time that of its file. Ids rise within a file, from its hash."""
+        # In Latin-1 every byte is a character, so lines that are not UTF-8 come through unchanged.
+        content = F.ltrim(F.decode(F.col("value").cast("binary"), "ISO-8859-1"), F.lit(_BYTE_ORDER_MARK))
+        last_line_end = F.when(F.endswith("value", F.lit("\n")) | (F.col("value") == ""), "").otherwise("\n")
+        # What follows the last line end is marked with a character that no byte decodes to.
+        lines = F.posexplode(F.split(F.concat(content, last_line_end, F.lit("\u0100")), "\n")).alias("number", "line")
+        numbered = files.select("_metadata", F.shiftright(F.xxhash64("_metadata.file_path"), 1).alias("first"), lines)
+        return numbered.where(F.col("line") != "\u0100").select(
+            (F.col("first") + F.col("number")).alias("message_id"),
             F.lit(0).alias("topic_partition"),
-            F.lit(None).cast("long").alias("topic_offset"),
+            F.col("number").cast("long").alias("topic_offset"),
             F.col("_metadata.file_modification_time").alias("broker_ts"),
-            F.col("value").cast("binary").alias("payload"),
+            F.encode("line", "ISO-8859-1").alias("payload"),
         )
 
     def write(self, messages: DataFrame) -> None:
         Folder(messages.sparkSession, self.path).check_appendable()
-        messages.write.mode("append").text(self.path)
+        messages.write.options(**_FILE_LIMIT).mode("append").text(self.path)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.format("text").option("path", self.path)
+        return messages.writeStream.format("text").options(path=self.path, **_FILE_LIMIT)
 
     def for_run(self, run_id: str) -> "JsonLinesTopic":
         """A folder takes only one stream, so each run gets its own."""
@@ -118,6 +132,7 @@ class LandedTopic:
 
     path: str
     max_per_batch: int | None = None
+    max_batch_bytes: int | None = None
 
     @classmethod
     def in_data_folder(cls, data_dir: str, table: str, max_per_batch: int | None = None) -> "LandedTopic":
@@ -127,14 +142,33 @@ class LandedTopic:
         return spark.read.schema(MESSAGE).parquet(self.path)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return stream_files(spark, self.path, MESSAGE, max_files=self.max_per_batch)
+        return stream_files(spark, self.path, MESSAGE, "parquet", self.max_per_batch, self.max_batch_bytes)
+
+    def in_small_files(self, spark: SparkSession, file_bytes: int, pieces_path: str) -> "LandedTopic":
+        """The messages that are here now, with each file above `file_bytes` replaced by pieces at `pieces_path`."""
+        large_bytes = list_files(spark, self.path).where(F.col("length") > file_bytes).agg(F.sum("length")).first()[0]
+        if not large_bytes:
+            return self
+        large = self.read(spark).where(F.col("_metadata.file_size") > file_bytes)
+        large.write.option("maxRecordsPerFile", max(1, large.count() * file_bytes // large_bytes)).parquet(pieces_path)
+        return _CutTopic(**vars(self), file_bytes=file_bytes, pieces=replace(self, path=pieces_path))
+
+
+@dataclass(frozen=True, kw_only=True)
+class _CutTopic(LandedTopic):
+    file_bytes: int
+    pieces: LandedTopic
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        small = super().stream(spark).where(F.col("_metadata.file_size") <= self.file_bytes)
+        return small.union(self.pieces.stream(spark))
 
 
 WritableTopic = KafkaTopic | JsonLinesTopic
 Topic = WritableTopic | LandedTopic
 
 
-def topic_at(location: str, max_per_batch: int | None = None) -> Topic:
+def topic_at(location: str, max_per_batch: int | None = None, max_batch_bytes: int | None = None) -> Topic:
     """`kafka://SERVERS/TOPIC?OPTION=VALUE`, a landed copy named `*.parquet`, or else a folder of JSON lines."""
     if location.startswith("kafka://"):
         address = urlsplit(location)
@@ -143,5 +177,5 @@ def topic_at(location: str, max_per_batch: int | None = None) -> Topic:
             raise ValueError(f"Expected kafka://SERVERS/TOPIC, not {location}")
         return KafkaTopic(address.netloc, name, max_per_batch, dict(parse_qsl(address.query)))
     if location.rstrip("/").endswith(".parquet"):
-        return LandedTopic(location, max_per_batch)
-    return JsonLinesTopic(location, max_per_batch)
+        return LandedTopic(location, max_per_batch, max_batch_bytes)
+    return JsonLinesTopic(location, max_per_batch, max_batch_bytes)

@@ -1,5 +1,7 @@
 """Jobs that consume the alert topic: queue its alerts for labelling, archive them, or drop their repeats."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from txnrisk.schemas import ALERT, BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, lay
 from txnrisk.sources.batch_tables import BatchTable
 from txnrisk.sources.queue_files import read_queue
 from txnrisk.streaming.outputs import Outputs
+from txnrisk.streaming.positions import job_from
 from txnrisk.streaming.replay import replay
 from txnrisk.streaming.runner import StreamJob
 from txnrisk.streaming.scorer import Scorer, replay_scorer
@@ -31,13 +34,18 @@ def queueing_job(messages: DataFrame, queue_path: str, checkpoints: str, run_id:
 def scoring_and_queueing_job(scorer: Scorer, queue_path: str) -> StreamJob:
     """The whole flow as one job: the scorer, and a consumer of the alerts that it publishes.
 
-    A new consumer reads the alert topic from its start, so it cannot miss the scorer's first alerts.
+    A new consumer reads the alert topic from its start, so it cannot miss the scorer's first alerts. On a broker, runs
+    with ids of their own share that topic, so each takes its position at the end before it publishes anything.
     """
     if scorer.alerts is None:
         raise ValueError("The scorer needs an alert topic for the queue to consume")
+    is_shared = scorer.run_id is not None and scorer.alert_topic == scorer.alerts
+    queueing = partial(queueing_job, queue_path=queue_path, checkpoints=scorer.checkpoints, run_id=scorer.run_id)
     scoring = scorer.job()
-    alerts = scorer.alert_topic.stream(scorer.spark)
-    return scoring.then(queueing_job(alerts, queue_path, scorer.checkpoints, scorer.run_id))
+    consumer = job_from(scorer.spark, scorer.alert_topic, "latest" if is_shared else "earliest", queueing)
+    if is_shared and consumer.is_new():
+        consumer.drain()
+    return scoring.then(consumer)
 
 
 def archiving_job(messages: DataFrame, table_path: str, checkpoints: str) -> StreamJob:

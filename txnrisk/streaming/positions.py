@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.sources.folders import Folder
+from txnrisk.sources.tables import list_files
 from txnrisk.sources.topics import POSITIONS, KafkaTopic, Position, Topic
 from txnrisk.streaming.runner import StreamJob
 
@@ -13,7 +14,12 @@ from txnrisk.streaming.runner import StreamJob
 def job_from(
     spark: SparkSession, topic: Topic, starting: Position, build: Callable[[DataFrame], StreamJob]
 ) -> StreamJob:
-    """The job that `build` makes of the topic's messages. For files, the first call fixes the position."""
+    """The job that `build` makes of the topic's messages. For files, the first call fixes the position.
+
+    Files have no end to seek to. A job that starts at `latest` notes the time of the newest file, and then makes one
+    pass that enters the files up to that time in its checkpoints without reading them. If it crashes before that pass
+    is over, the next start repeats it with the same time, so what arrived in between is not skipped.
+    """
     if starting not in POSITIONS:
         raise ValueError(f"starting must be one of {POSITIONS}, not {starting!r}")
     if isinstance(topic, KafkaTopic):
@@ -21,10 +27,15 @@ def job_from(
 
     messages = topic.stream(spark)
     job = build(messages)
-    positioned = Folder(spark, job.stages[0][0].checkpoint) / "positioned"
-    if not positioned.exists():
-        if starting == "latest":
-            # Files have no end to seek to. This pass enters the backlog in the checkpoints without reading it.
-            StreamJob(spark, build(messages.where(F.lit(False))).stages[:1]).drain()
-        positioned.create()
+    checkpoint = Folder(spark, job.stages[0][0].checkpoint)
+    positioned, backlog_end = checkpoint / "positioned", checkpoint / "backlog_end"
+    if positioned.exists():
+        return job
+    if starting == "latest" and job.is_new() and not backlog_end.names():
+        newest = list_files(spark, topic.path).agg(F.unix_micros(F.max("modificationTime"))).first()[0]
+        (backlog_end / str(-1 if newest is None else newest)).create()
+    for noted in backlog_end.names():
+        is_later = F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(int(noted)))
+        StreamJob(spark, build(messages.where(is_later)).stages[:1]).drain()
+    positioned.create()
     return job

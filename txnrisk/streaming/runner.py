@@ -32,6 +32,9 @@ _POLL_SECONDS = 0.02
 _FOLLOW_SECONDS = 3.0
 # A query that is still busy this long after its work was cancelled is interrupted.
 _STOP_SECONDS = 10.0
+# A core scores about 2 MB of compressed messages a second, so a batch of this size takes an eighth of its run.
+_TASK_BYTES_PER_RUN_SECOND = 250_000
+_MAX_TASK_BYTES = 2**30
 
 
 class OutputFailed(RuntimeError):
@@ -54,6 +57,9 @@ class Output:
     checkpoint: str
     batch_log: str | None = None
 
+    def has_started(self, spark: SparkSession) -> bool:
+        return bool((Folder(spark, self.checkpoint) / "offsets").names())
+
     def check_resumable(self, spark: SparkSession) -> None:
         """A new checkpoint counts batches from 0 again, and an old destination would skip them silently."""
         holds_batches = self.batch_log and Folder(spark, self.batch_log).names()
@@ -92,6 +98,10 @@ class StreamJob:
         """The same job with at least this long between the micro-batches of a continuous run."""
         return replace(self, batch_seconds=seconds)
 
+    def is_new(self) -> bool:
+        """Whether no checkpoint of the first stage holds a position yet."""
+        return not any(output.has_started(self.spark) for output in self.stages[0])
+
     @contextmanager
     def started(self) -> Iterator[list[StreamingQuery]]:
         """Keep the queries running, in the order of their stages, for the length of a block."""
@@ -208,7 +218,7 @@ def _batches(query: StreamingQuery) -> int:
 def work_off_in_runs(job_for_run: Callable[[int], StreamJob], run_seconds: float) -> int:
     """Repeat time-boxed runs, numbered from 1, until one finds its input worked off; return that number.
 
-    A run that completes no batch at all would repeat for ever, so the runs after it get twice the time.
+    Every run gets the same limit, so the job must bound its batches to fit it, for example by `batch_bytes_within`.
     """
     if run_seconds <= 0:
         raise ValueError(f"run_seconds must be above 0, not {run_seconds}")
@@ -217,11 +227,19 @@ def work_off_in_runs(job_for_run: Callable[[int], StreamJob], run_seconds: float
         if report.finished:
             break
         if not report.batches:
-            run_seconds *= 2
-            log.warning("Run %d was too short for one batch; the next may take %g seconds", run_number, run_seconds)
+            log.warning("Run %d completed no batch in %g seconds; the next repeats it", run_number, run_seconds)
     return run_number
 
 
+def task_bytes_within(run_seconds: float) -> int:
+    """How much stored input one task may take on, so that several batches fit into a run of that length."""
+    return math.ceil(min(run_seconds * _TASK_BYTES_PER_RUN_SECOND, _MAX_TASK_BYTES))
+
+
+def batch_bytes_within(spark: SparkSession, run_seconds: float) -> int:
+    return spark.sparkContext.defaultParallelism * task_bytes_within(run_seconds)
+
+
 def new_run_id() -> str:
     """Epoch seconds, a hyphen and six random hex digits."""
     return f"{int(time.time())}-{secrets.token_hex(3)}"

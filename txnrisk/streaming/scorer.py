@@ -17,7 +17,7 @@ from txnrisk.sources.tables import stream_files
 from txnrisk.sources.topics import JsonLinesTopic, LandedTopic, Position, Topic, WritableTopic
 from txnrisk.streaming.outputs import Outputs
 from txnrisk.streaming.positions import job_from
-from txnrisk.streaming.runner import StreamJob, new_run_id, work_off_in_runs
+from txnrisk.streaming.runner import StreamJob, batch_bytes_within, new_run_id, task_bytes_within, work_off_in_runs
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,7 @@ class Scorer:
         direct: Let every output read and score the topic itself. Alerts come one micro-batch sooner, at the
             price of parsing each message once per output and of an `ingest_ts` that differs from the stored one.
         preview: Print a few alerts per batch, or scored rows if there is no alert topic.
+        max_batch_bytes: How much of the scored table one micro-batch of alerts reads. The source has its own bound.
     """
 
     spark: SparkSession
@@ -47,6 +48,7 @@ class Scorer:
     carry: Sequence[str] = ()
     direct: bool = False
     preview: bool = False
+    max_batch_bytes: int | None = None
 
     def job(self) -> StreamJob:
         """The scorer's outputs, ready to run."""
@@ -80,8 +82,9 @@ class Scorer:
             scored = scored.withColumn("run_number", F.lit(self.run_number))
         store = self._outputs.table("scored", scored, self._table_path)
 
-        rows = scored if self.direct else stream_files(self.spark, self._table_path, scored.schema)
-        others = []
+        rows, others = scored, []
+        if not self.direct:
+            rows = stream_files(self.spark, self._table_path, scored.schema, max_bytes=self.max_batch_bytes)
         if self.alerts:
             rows = to_alerts(rows, self.rules, self.carry)
             others.append(self._outputs.topic("alerts", to_alert_messages(rows), self.alert_topic))
@@ -129,10 +132,15 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timeboxed_scoring_runs(spark: SparkSession, data_dir: str, run_seconds: float = 15) -> DataFrame:
-    """Work off the topic in short runs that share checkpoints, showing which run stored each message."""
-    # One file per core keeps a batch short, so that a deadline throws little work away.
-    source = LandedTopic.in_data_folder(data_dir, "raw_messages", spark.sparkContext.defaultParallelism)
-    scorer = replay_scorer(spark, data_dir, source=source, carry=["message_id"], run_number=1)
+    """Work off the topic in short runs that share checkpoints, showing which run stored each message.
+
+    Both stages take batches that fit the limit several times. Files too large for that are cut up before the first run.
+    """
+    batch_bytes = batch_bytes_within(spark, run_seconds)
+    topic = replace(LandedTopic.in_data_folder(data_dir, "raw_messages"), max_batch_bytes=batch_bytes)
+    source = topic.in_small_files(spark, task_bytes_within(run_seconds), new_workspace(spark, "topic-pieces"))
+    scorer = replay_scorer(spark, data_dir, source=source, carry=["message_id"], max_batch_bytes=batch_bytes)
+    scorer = replace(scorer, run_number=1)
     work_off_in_runs(lambda number: replace(scorer, run_number=number).job(), run_seconds)
     alerted = (F.col("times_alerted") > 0).alias("alerted")
     return scorer.stored_rows_with_alert_counts().select("message_id", "transaction_id", "score", alerted, "run_number")
