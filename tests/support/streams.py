@@ -2,6 +2,8 @@
 
 import math
 import random
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import batched
 from operator import itemgetter
 from pathlib import Path
@@ -26,6 +28,19 @@ def forget_last_commits(checkpoints: Path) -> None:
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """For the length of a block, any attempt to read one of these files fails. None of them may be removed."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        assert path.exists()
+        path.write_bytes(content)
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """The visible Parquet files under a folder, with the times at which they were written."""
     files = {path.relative_to(folder): path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}

@@ -15,7 +15,7 @@ from txnrisk.operators.labels import with_labels
 from txnrisk.patterns import merchants
 from txnrisk.plans.components import connected_components
 from txnrisk.plans.hot_keys import find_hot_keys
-from txnrisk.plans.joins import as_of_join, many_to_many_join, salted_join
+from txnrisk.plans.joins import as_of_join, interval_join, salted_join
 from txnrisk.plans.ranking import lowest_share
 from txnrisk.plans.running import after, before, position, through, with_running
 from txnrisk.plans.sessions import merge_sessions
@@ -98,10 +98,13 @@ def test_a_salted_join_equals_a_plain_one(strained, how):
     assert_same_rows(rows_of(salted), rows_of(rows.join(other, ["key"], how)))
 
 
-def test_a_join_with_hot_keys_on_both_sides_equals_a_plain_one(strained):
-    left, right = frame(strained, ROWS[:300], ROW), frame(strained, ROWS[300:500], ROW).selectExpr("key", "id AS other")
-    salted = many_to_many_join(left, right, ["key"], "id", "other")
-    assert_same_rows(rows_of(salted), rows_of(left.join(right, "key")))
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_an_interval_join_with_hot_keys_on_both_sides_equals_a_plain_one(strained, keys):
+    left = frame(strained, ROWS[:300], ROW).dropna()
+    right = frame(strained, ROWS[300:500], ROW).dropna().selectExpr(*keys, "id AS other", "time AS moment")
+    bounds = F.col("time"), F.col("time") + F.col("value")
+    joined = interval_join(left, right, keys, bounds, "moment", interval_id="id", point_id="other")
+    assert_same_rows(rows_of(joined), rows_of(left.join(right, keys or None).where(F.col("moment").between(*bounds))))
 
 
 def test_no_task_gets_the_whole_of_a_hot_key(spark):

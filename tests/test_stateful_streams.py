@@ -1,9 +1,9 @@
 """The stateful jobs at their limits, and what they write beside their main table."""
 
-from datetime import timedelta
+from time import monotonic
 
 from tests.support.compare import column_by, rows_of
-from tests.support.streams import forget_last_commits
+from tests.support.streams import forget_last_commits, unreadable
 from tests.support.tables import at, deliver, message, payment, verdict
 from txnrisk.operators.alerts import decode_published_alerts
 from txnrisk.sources.batch_tables import BatchTable
@@ -66,6 +66,19 @@ def test_a_late_payment_joins_two_sessions(spark, tmp_path):
     assert column_by(sessions, "first_ts", "row_count") == {at(): 3, at(days=400): 1}
 
 
+def test_a_payment_reads_only_the_days_near_it_and_the_long_sessions(spark, tmp_path):
+    marathon = [payment(n, ts=at(minutes=30 * n)) for n in range(200)]
+    elsewhere = [payment(1000 + day, ts=at(days=day)) for day in (-20, 20)]
+    payments = stream_of(spark, tmp_path, "transactions", elsewhere)
+    job = card_sessions.card_sessions_job(payments, f"{tmp_path}/sessions", f"{tmp_path}/checkpoints")
+    job.drain()
+    with unreadable((tmp_path / "sessions").rglob("*.parquet")):
+        stream_of(spark, tmp_path, "transactions", marathon[:10], marathon[10:-1], marathon[-1:])
+        job.drain()
+    sessions = card_sessions.session_table(spark, f"{tmp_path}/sessions").read()
+    assert column_by(sessions, "first_ts", "row_count") == {at(days=-20): 1, at(): 200, at(days=20): 1}
+
+
 def test_late_and_undated_payments_go_to_the_side_table(spark, tmp_path):
     just_in_time, closing = at(minutes=70, microseconds=-1), at(minutes=70)
     rows = [payment(1, received_at=just_in_time), payment(2, received_at=closing), payment(3, ts=None)]
@@ -74,19 +87,20 @@ def test_late_and_undated_payments_go_to_the_side_table(spark, tmp_path):
     assert column_by(spark.read.parquet(f"{tmp_path}/hours/set_aside"), "record_id", "late") == {2: True, 3: None}
 
 
-def test_windows_close_only_where_a_lateness_is_given(spark, tmp_path):
-    alerts = [[payment(n, amount=900.0, ts=at(days=day))] for n, day in enumerate([0, 5, 6, 0])]
+def test_a_payment_from_the_future_closes_no_window(spark, tmp_path):
+    alerts = [[payment(n, amount=900.0, ts=at(days=day))] for n, day in enumerate([0, 500, 6, 0])]
     payments = stream_of(spark, tmp_path, "transactions", *alerts)
+    live_tables.merchant_windows_job(payments, f"{tmp_path}/windows", f"{tmp_path}/state").drain()
+    windows = live_tables.MERCHANT_WINDOWS.at(spark, f"{tmp_path}/windows").read()
+    assert column_by(windows, "window_start", "row_count")[at()] == 2
 
-    def job(name, **lateness):
-        return live_tables.merchant_windows_job(payments, f"{tmp_path}/{name}", f"{tmp_path}/{name}-state", **lateness)
 
-    def rows_in_first_window(name):
-        windows = live_tables.MERCHANT_WINDOWS.at(spark, f"{tmp_path}/{name}").read()
-        return column_by(windows, "window_start", "row_count")[at()]
-
-    job("open").beside(job("closing", max_lateness=timedelta(days=1))).drain()
-    assert (rows_in_first_window("open"), rows_in_first_window("closing")) == (2, 1)
+def test_topic_health_counts_the_messages_after_one_from_the_future(spark, tmp_path):
+    batches = [[message(0, {}, broker_ts=at(days=30))], [message(1, {})], [message(n, {}) for n in range(2, 12)]]
+    messages = stream_of(spark, tmp_path, "raw_messages", *batches)
+    live_tables.topic_health_job(messages, f"{tmp_path}/health", f"{tmp_path}/state").drain()
+    hours = live_tables.TOPIC_HEALTH.at(spark, f"{tmp_path}/health").read()
+    assert column_by(hours, "hour_start", "message_count") == {at(): 11, at(days=30): 1}
 
 
 def test_a_verdict_answers_for_exactly_a_week_even_if_it_is_read_first(spark, tmp_path):
@@ -103,6 +117,22 @@ def test_a_verdict_answers_for_exactly_a_week_even_if_it_is_read_first(spark, tm
     assert pairs == [(1, 1), (1, 2), (2, None)]
 
 
+def test_an_id_that_is_hot_on_both_sides_costs_only_its_matches(spark, tmp_path):
+    alerts = [message(n, {"transaction_id": "hot"}, broker_ts=at(seconds=n)) for n in range(80_000)]
+    verdicts = [verdict(n, "hot", True, at(days=8 if n % 2 else -1, seconds=n)) for n in range(80_000)]
+    verdicts.append(verdict(-1, "hot", True, at(seconds=1)))
+    streams = stream_of(spark, tmp_path, "alert_messages", alerts), stream_of(spark, tmp_path, "verdicts", verdicts)
+    outcomes, started = AlertOutcomes(spark, f"{tmp_path}/outcomes"), monotonic()
+    outcomes.job(*streams, f"{tmp_path}/checkpoints").drain()
+    assert monotonic() - started < 60
+
+    with unreadable((tmp_path / "outcomes").rglob("*.parquet")):
+        deliver(tmp_path, "alert_messages", [message(-5, {"transaction_id": "hot"}, broker_ts=at(days=50))])
+        deliver(tmp_path, "verdicts", [verdict(-2, "hot", True, at(days=51))])
+        outcomes.job(*streams, f"{tmp_path}/checkpoints").drain()
+    assert column_by(outcomes.read().dropna(), "message_id", "verdict_id") == {0: -1, 1: -1, -5: -2}
+
+
 def test_state_is_kept_on_disk_without_changing_the_callers_session(spark, tmp_path):
     verdicts = stream_of(spark, tmp_path, "verdicts", [verdict(1, "tx_1", True)])
     with live_tables.current_labels_job(verdicts, f"{tmp_path}/labels", f"{tmp_path}/state").started() as (query,):

@@ -8,10 +8,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support.compare import column_by
+from tests.support.streams import unreadable
 from tests.support.tables import frame
 from txnrisk.plans.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from txnrisk.schemas import LONG, STRING, layout
-from txnrisk.sources.batch_tables import BatchMemory, BatchTable, KeyedTable
+from txnrisk.sources.batch_tables import BatchMemory, BatchTable, KeyedTable, hash_part
 from txnrisk.sources.folders import Folder
 
 ENTRY = layout(key=STRING, value=LONG)
@@ -74,8 +75,10 @@ def test_memory_outlives_a_restart_and_clears_only_what_its_own_run_wrote(spark,
     assert Folder(spark, str(tmp_path)).names() == ["batch=0", "batch=3"]
 
 
-def test_upserts_and_deletions_across_folds(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], fold_after=3), {}
+@pytest.mark.parametrize("parts", [None, 3])
+def test_upserts_and_deletions_across_folds(spark, tmp_path, parts):
+    part = parts and hash_part("key", parts)
+    table, expected = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], part=part, fold_after=3), {}
     steps = [("abc", ""), ("a", "b"), ("bd", ""), ("e", "a"), ("a", "c"), ("d", "e"), ("f", ""), ("", "d")]
     for batch_id, (upserted, deleted) in enumerate(steps):
         changes = dict.fromkeys(upserted, batch_id)
@@ -85,4 +88,21 @@ def test_upserts_and_deletions_across_folds(spark, tmp_path):
 
     table.write(entries(spark, replayed=1), 2)
     assert content(table.read()) == expected
-    assert Folder(spark, f"{tmp_path}/snapshots").names() == ["batch=3", "batch=6"]
+    assert not {"batches=0-0", "batches=1-1", "batches=2-2"} & set(Folder(spark, str(tmp_path)).names())
+
+
+def test_small_upserts_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], fold_after=3)
+    table.write(spark.range(50_000).selectExpr("string(id) AS key", "id AS value"), 0)
+    with unreadable(tmp_path.rglob("*.parquet")):
+        for batch_id in range(1, 8):
+            table.write(entries(spark, a=batch_id), batch_id, removed=entries(spark, **{str(batch_id): None}))
+    assert content(table.read().where("value < 9")) == {"0": 0, "8": 8, "a": 7}
+
+
+def test_a_lookup_reads_only_the_parts_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], part=F.ascii("key"))
+    table.write(entries(spark, a=1, aa=2, b=3), 0)
+    table.write(entries(spark, a=4, c=5), 1)
+    with unreadable(path for path in tmp_path.rglob("*.parquet") if path.parent.name != f"part={ord('a')}"):
+        assert content(table.lookup(entries(spark, a=None, z=None))) == {"a": 4}

@@ -9,7 +9,7 @@ from txnrisk.operators.messages import decode_messages
 from txnrisk.operators.scoring import to_scored_rows
 from txnrisk.plans.scratch import materialize, new_workspace, shared_folder
 from txnrisk.schemas import LONG, PAYMENT, SCORED, STRING, TIMESTAMP, layout
-from txnrisk.sources.batch_tables import KeyedTable
+from txnrisk.sources.batch_tables import KeyedTable, hash_part
 from txnrisk.sources.tables import read_tables
 
 _STORED = layout(SCORED, version_ts=TIMESTAMP, action=STRING, merge_number=LONG)
@@ -19,7 +19,7 @@ class CurrentScores:
     """A merge writes only the rows that it changes, and they appear all at once or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _STORED, ["transaction_id"])
+        self._table = KeyedTable(spark, path, _STORED, ["transaction_id"], part=hash_part("transaction_id"))
 
     def merge_archive(self, transactions: DataFrame) -> None:
         self._merge(transactions, *ARRIVAL_ORDER)

@@ -10,7 +10,7 @@ from txnrisk.operators.deliveries import latest_per_key
 from txnrisk.operators.labels import VERDICT_ORDER, decided, label_steps
 from txnrisk.plans.scratch import materialize, shared_folder
 from txnrisk.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, layout
-from txnrisk.sources.batch_tables import BatchMemory, BatchTable, KeyedTable
+from txnrisk.sources.batch_tables import BatchMemory, BatchTable, KeyedTable, LayeredTable, hash_part
 from txnrisk.sources.folders import Folder
 from txnrisk.streaming.outputs import Outputs
 from txnrisk.streaming.runner import StreamJob
@@ -19,6 +19,7 @@ VERSION_SCORED = layout(MODEL_SCORED, model_version=LONG, training_rows=LONG)
 
 _BANDS = band_columns(PAYMENT_FEATURES)
 _CELL = layout(**dict.fromkeys(_BANDS, INT), known=LONG, fraud=LONG)
+_PAYMENTS = layout(transaction_id=STRING, **dict.fromkeys(_BANDS, INT), count=LONG)
 _LABEL = layout(transaction_id=STRING, decided_at=TIMESTAMP, verdict_id=LONG, is_fraud=BOOLEAN)
 _BEFORE_ANY_BATCH = -1
 
@@ -43,21 +44,25 @@ class OnlineModel:
         """Publish a version for each batch of verdicts on the payments that are in `transactions` at the start.
 
         Only the labels outlast a run. Each start counts them afresh, which takes in the payments archived since.
+        Payments and labels are kept bucketed and sorted by id, and a batch reads only where its own ids lie.
         """
         outputs, working_space = Outputs(checkpoints), shared_folder(self._spark).child_until_exit()
-        labels = KeyedTable(self._spark, outputs.checkpoint("learned_labels"), _LABEL, ["transaction_id"])
-        payments = materialize(with_bands(transactions, PAYMENT_FEATURES).groupBy("transaction_id", *_BANDS).count())
+        by_id = {"keys": ["transaction_id"], "part": hash_part("transaction_id")}
+        labels = KeyedTable(self._spark, outputs.checkpoint("learned_labels"), _LABEL, **by_id)
+        payments = LayeredTable(self._spark, f"{working_space.path}/payments", _PAYMENTS, **by_id)
+        payments.write(with_bands(transactions, PAYMENT_FEATURES).groupBy("transaction_id", *_BANDS).count(), 0)
         counts = BatchMemory(self._spark, f"{working_space.path}/counts", _CELL)
         if labels.last_batch_id() is not None:
             as_if_new = labels.read().withColumn("old", F.lit(None).cast(_LABEL))
-            counts.remember(add_up_cells(_count_changes(payments, as_if_new), PAYMENT_FEATURES), _BEFORE_ANY_BATCH)
+            recounted = add_up_cells(_count_changes(payments.read(), as_if_new), PAYMENT_FEATURES)
+            counts.remember(recounted, _BEFORE_ANY_BATCH)
 
         def learn(batch: DataFrame, batch_id: int) -> None:
             if not labels.has(batch_id):
                 with working_space.temporary_child() as scratch:
                     latest = materialize(latest_per_key(batch, ["transaction_id"], VERDICT_ORDER), scratch)
                     news = materialize(_newer_labels(latest, labels.lookup(latest)), scratch)
-                    moved = counts.recall(batch_id).unionByName(_count_changes(payments, news))
+                    moved = counts.recall(batch_id).unionByName(_count_changes(payments.lookup(news), news))
                     counts.remember(add_up_cells(moved, PAYMENT_FEATURES), batch_id)
                     labels.write(news, batch_id)
             version = self._versions / str(batch_id)

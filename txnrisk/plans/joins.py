@@ -2,17 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.plans.hot_keys import HotKeys, find_hot_keys
+from txnrisk.plans.hot_keys import find_hot_keys
 from txnrisk.plans.running import through, with_running
 from txnrisk.plans.scratch import materialize
 from txnrisk.plans.small_tables import SmallTable
+from txnrisk.sources.folders import Folder
 
 # A timeline of up to this many versions is sent to every task; a longer one is shuffled.
 SMALL_TIMELINE_ROWS = 20_000
 
+# The matches of one interval are listed this many at a time.
+_MATCHES_PER_ROW = 10_000
+
 
 class SaltedSide:
     """The large side of one or more joins, with its hot keys spread over many tasks.
@@ -29,17 +33,12 @@ class SaltedSide:
         """An inner, left, semi or anti join; only the hot keys' rows of `other` are copied."""
         if self._hot is None:
             return self._rows.join(other, self._keys, how)
-        spread, copied = _with_salt("_salt", self._hot, self._rows, self._spread_by, other)
+        salts = self._hot.slice_count
+        spread = self._rows.withColumn("_salt", F.pmod(F.xxhash64(self._spread_by), salts).cast("int"))
+        copied = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return spread.join(copied, [*self._keys, "_salt"], how).drop("_salt")
 
 
-def _with_salt(name: str, hot: HotKeys, rows: DataFrame, spread_by: str, other: DataFrame) -> tuple[DataFrame, ...]:
-    """`rows` with one of their key's salts each, and `other` with a copy of each row for every salt of its key."""
-    salts = hot.slice_count
-    spread = rows.withColumn(name, F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    return spread, other.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))
-
-
 def salted_join(
     rows: DataFrame,
     other: DataFrame,
@@ -53,16 +52,39 @@ def salted_join(
     return SaltedSide(rows, keys, spread_by, shaped_like).join(other, how)
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
-    """An inner join of two stored tables that may both have hot keys; each is spread by its own id."""
-    left_hot, right_hot, salts = find_hot_keys(left, keys), find_hot_keys(right, keys), []
-    if left_hot is not None:
-        left, right = _with_salt("_left_salt", left_hot, left, left_id, right)
-        salts.append("_left_salt")
-    if right_hot is not None:
-        right, left = _with_salt("_right_salt", right_hot, right, right_id, left)
-        salts.append("_right_salt")
-    return left.join(right, [*keys, *salts]).drop(*salts)
+def interval_join(
+    intervals: DataFrame,
+    points: DataFrame,
+    keys: Sequence[str],
+    bounds: tuple[Column, Column],
+    time: str,
+    *,
+    interval_id: str,
+    point_id: str,
+    scratch: Folder | None = None,
+) -> DataFrame:
+    """Pair each interval with the points of the same keys whose `time` lies within its `bounds`, both included.
+
+    A join on the keys would first form every pair of a key. Here the points are numbered in order of time, the two
+    ends of an interval learn between which numbers they stand, and the join is on those numbers. The work follows
+    input and result, also where one key is hot on both sides. The ids must be unique, and nothing may be null.
+    """
+
+    def events(rows: DataFrame, name: str, at: Column, kind: int, row_id: str) -> DataFrame:
+        order = [at.alias("_at"), F.lit(kind).alias("_kind"), F.col(row_id).cast("string").alias("_id")]
+        return rows.select(*keys, *order, F.struct(*rows.drop(*keys).columns).alias(name))
+
+    opening, closing = (events(intervals, "_interval", bounds[end], 2 * end, interval_id) for end in (0, 1))
+    timeline = opening.union(closing).unionByName(events(points, "_point", F.col(time), 1, point_id), True)
+    points_so_far = {"_number": through(F.sum, (F.col("_kind") == 1).cast("int"))}
+    numbered = materialize(with_running(timeline, keys, ["_at", "_kind", "_id"], points_so_far), scratch)
+
+    before_first, last = (F.max(F.when(F.col("_kind") == kind, F.col("_number"))) for kind in (0, 2))
+    spans = numbered.where("_kind != 1").groupBy(*keys, "_interval").agg((before_first + 1).alias("_a"), last.alias("_z"))
+    chunks = spans.where("_a <= _z").withColumn("_a", F.explode(F.sequence("_a", "_z", F.lit(_MATCHES_PER_ROW))))
+    wanted = chunks.withColumn("_number", F.explode(F.sequence("_a", F.least("_z", F.col("_a") + _MATCHES_PER_ROW - 1))))
+    found = wanted.join(numbered.where("_kind = 1").select(*keys, "_number", "_point"), [*keys, "_number"])
+    return found.select(*keys, "_interval.*", "_point.*")
 
 
 def as_of_join(

@@ -4,9 +4,10 @@ Plain Parquet has no transactions, so a batch is written aside and renamed into
 checkpoints, this needs a file system on which a rename is atomic, and one writer per table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,12 @@ from txnrisk.schemas import BOOLEAN, LONG, layout
 from txnrisk.sources.folders import Folder
 from txnrisk.sources.tables import stream_files
 
+# A lookup of up to this many keys names them to the Parquet reader, which then skips the pages without any.
+_LISTED_KEYS = 1_000
+
+# The first and last batch that a layer holds.
+Layer = tuple[int, int]
+
 
 class BatchTable:
     """An append-only table with one folder `batch=N` per batch, which any Parquet reader can open."""
@@ -84,62 +91,136 @@ class BatchMemory:
         self._table.drop_own_batches(below=batch_id)
 
 
-class KeyedTable:
-    """One row per key, changed by upserts.
+def hash_part(key: str, parts: int = 32) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts))
+
+
+def distinct_parts(rows: DataFrame, part: Column) -> set[int]:
+    """The dates, weeks or hash buckets that `rows` fall into."""
+    return {number for (number,) in rows.select(part).distinct().collect()}
 
-    An upsert writes only the changed rows, and a read lays them over the last snapshot. After `fold_after`
-    upserts they are folded into a new snapshot, so reads stay cheap.
+
+class LayeredTable:
+    """A table that a stream both appends to and reads back, at a cost that follows the batch and not the table.
+
+    Each batch adds a layer, divided into folders by the whole number `part`, so that a read can name the parts that it
+    needs. Once `fold_after` layers have gathered they are folded into one, and a large layer takes part only when the
+    newer ones together are as large. A row is so rewritten a logarithmic number of times, and the layers stay few.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], fold_after: int = 32):
-        self.batch_log = f"{path}/snapshots"
-        self._keys = list(keys)
-        self._columns = schema.names
-        self._fold_after = fold_after
-        self._snapshots = BatchTable(spark, self.batch_log, schema)
-        self._changes = BatchTable(spark, f"{path}/changes", layout(schema, removed=BOOLEAN))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        part: Column | None = None,
+        fold_after: int = 8,
+    ):
+        self.batch_log = path
+        self._root = Folder(spark, path).create()
+        self._schema, self._keys, self._part, self._fold_after = schema, list(keys), part, fold_after
+        self._written: dict[Layer, Folder] = {}
 
     def last_batch_id(self) -> int | None:
-        return max(self._snapshots.batch_ids() + self._changes.batch_ids(), default=None)
+        return max((last for _, last in self._layers()), default=None)
 
     def has(self, batch_id: int) -> bool:
         last = self.last_batch_id()
         return last is not None and batch_id <= last
 
-    def write(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
-        """Upsert `rows` and delete the other keys in `removed`, unless this batch was applied before."""
-        if self.has(batch_id):
-            return
-        snapshot, pending = self._current_batches()
-        if not snapshot:
-            self._snapshots.write(rows, batch_id)
-            return
-        changes = rows.withColumn("removed", F.lit(False))
-        if removed is not None:
-            deletions = removed.select(*self._keys, F.lit(True).alias("removed"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._changes.write(changes, batch_id)
-        if len(pending) + 1 >= self._fold_after:
-            self._snapshots.write(self.read(), batch_id)
-            # The generation just replaced stays, for reads that are still running.
-            self._snapshots.drop_own_batches(below=snapshot[0])
-            self._changes.drop_own_batches(below=snapshot[0] + 1)
-
-    def read(self) -> DataFrame:
-        snapshot, pending = self._current_batches()
-        stored = self._snapshots.read(snapshot)
-        if not pending:
-            return stored
-        changes = self._changes.read_numbered(pending)
-        newest = changes if len(pending) == 1 else latest_per_key(changes, self._keys, ["batch"])
-        untouched = stored.join(changes, self._keys, "left_anti").select(*self._columns)
-        return untouched.unionByName(newest.where(~F.col("removed")).select(*self._columns))
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add `rows`, unless this batch was applied before."""
+        if not self.has(batch_id):
+            self._store(rows, (batch_id, batch_id))
+            self._fold()
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given parts, or of all."""
+        return self._combined(self._layers(), parts)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows with the keys of the stored table `wanted`. While that is small, this one is not shuffled."""
-        return self.read().join(wanted.select(*self._keys), self._keys, "left_semi")
+        rows = self.read(None if self._part is None else distinct_parts(wanted, self._part))
+        if len(listed := wanted.select(self._keys[0]).take(_LISTED_KEYS + 1)) <= _LISTED_KEYS:
+            rows = rows.where(F.col(self._keys[0]).isin([key for (key,) in listed]))
+        return rows.join(wanted.select(*self._keys), self._keys, "left_semi")
+
+    def _combined(self, layers: Sequence[Layer], parts: Collection[int] | None = None) -> DataFrame:
+        folders = list(map(self._folder, layers))
+        if parts is not None:
+            folders = [own for folder in folders for part in parts if (own := folder / f"part={part}").exists()]
+        reader = self._root.spark.read.schema(self._schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _layers(self) -> list[Layer]:
+        """The layers that no fold has replaced, oldest first."""
+        stored = [tuple(map(int, name.removeprefix("batches=").split("-"))) for name in self._root.names()]
+        current = []
+        for first, last in sorted(stored, key=lambda layer: (layer[0], -layer[1])):
+            if not current or first > current[-1][1]:
+                current.append((first, last))
+        return current
+
+    def _store(self, rows: DataFrame, layer: Layer) -> None:
+        rows, folder = rows.select(*self._schema.names), self._folder(layer)
+        with folder.drafted() as draft:
+            if self._part is None:
+                rows.write.parquet(draft.path)
+            else:
+                by_part = rows.withColumn("part", self._part).hint("rebalance", "part")
+                by_part.sortWithinPartitions("part", *self._keys).write.partitionBy("part").parquet(draft.path)
+            draft.write_text("_bytes", str(draft.size_in_bytes()))
+        self._written[layer] = folder
+
+    def _fold(self) -> None:
+        layers = self._layers()
+        starts = range(len(layers) - self._fold_after + 1)
+        sizes = [int(self._folder(layer).read_text("_bytes")) for layer in layers if starts]
+        start = next((start for start in starts if sizes[start] <= sum(sizes[start + 1 :])), None)
+        if start is not None:
+            # What this fold replaces stays until the next one, for reads that are still running.
+            for replaced in self._written.keys() - layers:
+                self._written.pop(replaced).remove()
+            rows = self._combined(layers[start:]) if start else self._as_stored(self.read())
+            self._store(rows, (layers[start][0], layers[-1][1]))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _folder(self, layer: Layer) -> Folder:
+        return self._root / f"batches={layer[0]}-{layer[1]}"
+
+
+class KeyedTable(LayeredTable):
+    """One row per key and part. An upsert writes only the changed rows, and the newest layer with a key decides."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], **layering):
+        super().__init__(spark, path, layout(schema, removed=BOOLEAN), keys, **layering)
 
-    def _current_batches(self) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the upserts since."""
-        snapshot = self._snapshots.batch_ids()[-1:]
-        return snapshot, [number for number in self._changes.batch_ids() if snapshot and number > snapshot[0]]
+    def write(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
+        """Upsert `rows` and delete those in `removed` that they do not replace, unless this batch was applied before."""
+        changes = self._as_stored(rows)
+        if removed is not None:
+            gone = self._placed(removed).join(self._placed(rows), [*self._keys, "part"], "left_anti")
+            changes = changes.unionByName(gone.withColumn("removed", F.lit(True)), allowMissingColumns=True)
+        super().write(changes, batch_id)
+
+    def read(self, parts: Collection[int] | None = None) -> DataFrame:
+        return super().read(parts).where("NOT removed").drop("removed")
+
+    def _combined(self, layers: Sequence[Layer], parts: Collection[int] | None = None) -> DataFrame:
+        scan, identity = super()._combined, [*self._keys, "part"]
+        if len(layers) < 2:
+            return scan(layers, parts)
+        numbered = (scan([layer], parts).withColumn("batch", F.lit(layer[1])) for layer in layers[1:])
+        changes = self._placed(reduce(DataFrame.union, numbered))
+        newest = changes if len(layers) == 2 else latest_per_key(changes, identity, ["batch"])
+        untouched = self._placed(scan(layers[:1], parts)).join(changes, identity, "left_anti")
+        return untouched.unionByName(newest.drop("batch")).select(*self._schema.names)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("removed", F.lit(False))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.lit(0) if self._part is None else self._part)

@@ -1,20 +1,22 @@
 """Pair alerts with the verdicts that answer them, as both streams arrive.
 
 A watermarked stream-stream join would drop rows that come out of order and hold back the newest unanswered alerts.
-Here both sides are kept as tables, and a batch is joined with only the period of the other side that it can match.
+Here both sides are kept as tables, and a batch is joined with only the weeks of the other side that it can match.
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import seconds_between, shifted
+from txnrisk.functions.clock import seconds_between, shifted, utc_week
 from txnrisk.operators.alerts import identified_alerts
-from txnrisk.plans.joins import many_to_many_join
-from txnrisk.plans.scratch import new_workspace
+from txnrisk.plans.joins import interval_join
+from txnrisk.plans.scratch import materialize, new_workspace, shared_folder
 from txnrisk.schemas import BOOLEAN, DOUBLE, LONG, STRING, TIMESTAMP, layout
-from txnrisk.sources.batch_tables import BatchTable
+from txnrisk.sources.batch_tables import BatchTable, LayeredTable, distinct_parts
+from txnrisk.sources.folders import Folder
 from txnrisk.sources.tables import stream_table
 from txnrisk.streaming.outputs import Outputs
 from txnrisk.streaming.runner import StreamJob
@@ -23,6 +25,7 @@ ANSWER_WITHIN = timedelta(days=7)
 PAIR = layout(message_id=LONG, verdict_id=LONG, transaction_id=STRING, is_fraud=BOOLEAN, seconds_to_verdict=DOUBLE)
 _ALERT = layout(message_id=LONG, transaction_id=STRING, broker_ts=TIMESTAMP)
 _VERDICT = layout(verdict_id=LONG, transaction_id=STRING, is_fraud=BOOLEAN, decided_at=TIMESTAMP)
+_KEYS = ["transaction_id"]
 
 
 class AlertOutcomes:
@@ -30,8 +33,8 @@ class AlertOutcomes:
 
     def __init__(self, spark: SparkSession, path: str, answer_within: timedelta = ANSWER_WITHIN):
         self._within = answer_within
-        self._alerts = BatchTable(spark, f"{path}/alerts", _ALERT)
-        self._verdicts = BatchTable(spark, f"{path}/verdicts", _VERDICT)
+        self._alerts = LayeredTable(spark, f"{path}/alerts", _ALERT, _KEYS, _week(F.col("broker_ts")))
+        self._verdicts = LayeredTable(spark, f"{path}/verdicts", _VERDICT, _KEYS, _week(F.col("decided_at")))
         self._pairs = BatchTable(spark, f"{path}/pairs", PAIR)
 
     def job(self, alert_messages: DataFrame, verdicts: DataFrame, checkpoints: str) -> StreamJob:
@@ -47,42 +50,42 @@ class AlertOutcomes:
         return pairs.unionByName(waiting.drop("broker_ts"), allowMissingColumns=True)
 
     def _add(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Pair the new alerts with all verdicts, and the new verdicts with the alerts of earlier batches."""
-        if self._pairs.has(batch_id):
+        """The pairs are written first and the verdicts last, so a replayed batch never meets its own rows."""
+        if self._verdicts.has(batch_id):
             return
-        arrivals.persist()
-        try:
-            self._verdicts.write(self._unseen(arrivals.dropna(subset=["verdict_id"]), batch_id), batch_id)
-            self._alerts.write(arrivals.where(F.isnull("verdict_id")), batch_id)
-        finally:
-            arrivals.unpersist()
-
-        new_alerts, new_verdicts = self._alerts.read([batch_id]), self._verdicts.read([batch_id])
-        answerable = _period(new_alerts, F.min("broker_ts"), shifted(F.max("broker_ts"), self._within))
-        pairs = self._pair(new_alerts, self._verdicts.read().where(F.col("decided_at").between(*answerable)))
-        if batch_id > 0:
-            answered = _period(new_verdicts, shifted(F.min("decided_at"), -self._within), F.max("decided_at"))
-            earlier = self._alerts.read_numbered().where(F.col("batch") < batch_id).drop("batch")
-            pairs = pairs.unionByName(self._pair(earlier.where(F.col("broker_ts").between(*answered)), new_verdicts))
-        self._pairs.write(pairs, batch_id)
-
-    def _unseen(self, verdicts: DataFrame, batch_id: int) -> DataFrame:
-        distinct = verdicts.select(*_VERDICT.names).distinct()
-        if batch_id == 0:
-            return distinct
-        same_period = F.col("decided_at").between(*_period(verdicts, F.min("decided_at"), F.max("decided_at")))
-        return distinct.join(self._verdicts.read().where(same_period), "verdict_id", "left_anti")
-
-    def _pair(self, alerts: DataFrame, verdicts: DataFrame) -> DataFrame:
-        joined = many_to_many_join(alerts, verdicts, ["transaction_id"], "message_id", "verdict_id")
-        in_time = F.col("decided_at").between(F.col("broker_ts"), shifted("broker_ts", self._within))
-        return joined.where(in_time).withColumn("seconds_to_verdict", seconds_between("broker_ts", "decided_at"))
-
-
-def _period(rows: DataFrame, first: Column, last: Column) -> list[Column]:
-    """Two aggregated times as constants, with which a Parquet scan can skip everything outside them."""
-    bounds = rows.agg(F.unix_micros(first), F.unix_micros(last)).first()
-    return [F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds]
+        with shared_folder(arrivals.sparkSession).temporary_child() as scratch:
+            arrivals = materialize(arrivals, scratch)
+            alerts = arrivals.where("verdict_id IS NULL").select(*_ALERT.names)
+            verdicts = arrivals.where("verdict_id IS NOT NULL").select(*_VERDICT.names)
+            seen = _stored_near(self._verdicts, verdicts, F.col("decided_at"), F.col("decided_at"))
+            verdicts = materialize(verdicts.distinct().join(seen, "verdict_id", "left_anti"), scratch)
+            if not self._pairs.has(batch_id):
+                self._pairs.write(self._new_pairs(alerts, verdicts, scratch), batch_id)
+            self._alerts.write(alerts, batch_id)
+            self._verdicts.write(verdicts, batch_id)
+
+    def _new_pairs(self, alerts: DataFrame, verdicts: DataFrame, scratch: Folder) -> DataFrame:
+        """The new alerts with all verdicts, and the new verdicts with the alerts of earlier batches."""
+        waiting = F.col("broker_ts"), shifted("broker_ts", self._within)
+        ids = {"interval_id": "message_id", "point_id": "verdict_id"}
+        pair = partial(interval_join, keys=_KEYS, bounds=waiting, time="decided_at", scratch=scratch, **ids)
+        pairs = pair(alerts, verdicts.unionByName(_stored_near(self._verdicts, alerts, *waiting)))
+        if self._alerts.last_batch_id() is not None:
+            earlier = _stored_near(self._alerts, verdicts, shifted("decided_at", -self._within), F.col("decided_at"))
+            pairs = pairs.unionByName(pair(earlier, verdicts))
+        return pairs.withColumn("seconds_to_verdict", seconds_between("broker_ts", "decided_at"))
+
+
+def _week(ts: Column) -> Column:
+    return F.unix_date(utc_week(ts))
+
+
+def _stored_near(table: LayeredTable, new: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The stored rows on the transactions of `new`, from the weeks that some new row's `first` to `last` touches."""
+    if table.last_batch_id() is None:
+        return table.read().limit(0)
+    weeks = distinct_parts(new, F.explode(F.sequence(_week(first), _week(last), F.lit(7))))
+    return table.read(weeks).join(new.select(*_KEYS).distinct(), _KEYS, "left_semi")
 
 
 def stream_alert_verdict_join(spark: SparkSession, data_dir: str) -> DataFrame:

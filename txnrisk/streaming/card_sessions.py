@@ -6,16 +6,16 @@ session table is the state, so a payment of any age can still extend a session o
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.functions.clock import shifted
+from txnrisk.functions.clock import shifted, utc_date
 from txnrisk.functions.scoring import is_alert, risk_score
 from txnrisk.functions.values import is_present, null_to_zero, spend
 from txnrisk.plans.scratch import materialize, shared_folder
 from txnrisk.plans.sessions import merge_sessions
 from txnrisk.schemas import DOUBLE, LONG, STRING, TIMESTAMP, layout
-from txnrisk.sources.batch_tables import KeyedTable
+from txnrisk.sources.batch_tables import KeyedTable, distinct_parts
 from txnrisk.streaming.outputs import Outputs
 from txnrisk.streaming.replay import replay
 from txnrisk.streaming.runner import StreamJob
@@ -26,13 +26,18 @@ SESSION = layout(card_id=STRING, first_ts=TIMESTAMP, last_ts=TIMESTAMP, row_coun
 _KEY = ["card_id", "first_ts"]
 _TOTALS = ["row_count", "alert_count", "spend"]
 
+# Sessions are stored by the day on which they start. The few that last longer than this share one part.
+_SHORT = timedelta(days=1)
+_LONG_SESSIONS = 10**9
+
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, SESSION, _KEY)
+    part = F.when(F.col("last_ts") <= shifted("first_ts", _SHORT), _day(F.col("first_ts"))).otherwise(_LONG_SESSIONS)
+    return KeyedTable(spark, path, SESSION, _KEY, part=part)
 
 
 def card_sessions_job(payments: DataFrame, path: str, checkpoints: str, gap: timedelta = SESSION_GAP) -> StreamJob:
-    """Keep a table of card sessions current. A batch rewrites only the sessions that its payments come near."""
+    """Keep a table of card sessions current. A batch reads only the days that its payments come near."""
     spark = payments.sparkSession
     table = session_table(spark, path)
     spans = payments.where(F.isnotnull("ts") & is_present("card_id")).select(
@@ -51,14 +56,20 @@ def card_sessions_job(payments: DataFrame, path: str, checkpoints: str, gap: tim
         elif not table.has(batch_id):
             with shared_folder(spark).temporary_child() as scratch:
                 new = materialize(new, scratch)
-                reopened = materialize(_within_reach(table.read(), new, gap), scratch)
+                reopened = materialize(_within_reach(table, new, gap), scratch)
                 merged = materialize(merge_sessions(reopened.unionByName(new), ["card_id"], gap, _TOTALS), scratch)
-                table.write(merged, batch_id, removed=reopened.join(merged, _KEY, "left_anti"))
+                table.write(merged, batch_id, removed=reopened)
 
     return StreamJob.fan_out(spark, Outputs(checkpoints).batches("card_sessions", spans, add, table.batch_log))
 
 
-def _within_reach(stored: DataFrame, new: DataFrame, gap: timedelta) -> DataFrame:
+def _day(ts: Column) -> Column:
+    return F.unix_date(utc_date(ts))
+
+
+def _within_reach(table: KeyedTable, new: DataFrame, gap: timedelta) -> DataFrame:
+    days = F.explode(F.sequence(_day(shifted("first_ts", -gap - _SHORT)), _day(shifted("last_ts", gap))))
+    stored = table.read(distinct_parts(new, days) | {_LONG_SESSIONS})
     reach = new.groupBy("card_id").agg(
         shifted(F.min("first_ts"), -gap).alias("reach_from"), shifted(F.max("last_ts"), gap).alias("reach_to")
     )
