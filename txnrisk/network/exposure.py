@@ -1,14 +1,17 @@
 """How close each user is to confirmed fraud."""
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.functions.values import null_to_zero
 from txnrisk.network.instruments import fraud_users, holdings, shared_holdings
+from txnrisk.operators.deliveries import earliest_per_key
 from txnrisk.plans.joins import SaltedSide
-from txnrisk.plans.scratch import materialize
+from txnrisk.plans.scratch import LoopState, materialize, shared_folder
+from txnrisk.schemas import LONG, STRING, layout
+from txnrisk.sources.batch_tables import BatchTable
 from txnrisk.sources.tables import read_tables
 
 SPREADING_STEPS = 10
@@ -17,12 +20,19 @@ DAMPING = 0.85
 # This many steps form one query, in which the links are shuffled once for each direction and then reused.
 _STEPS_PER_QUERY = 5
 
+# Most searches end within this many steps. One that goes on is worth building shortcuts for.
+PLAIN_STEPS = 6
+
+_ROUTE = ["hops", "nearest_source"]
+_REACHED = layout(user_id=STRING, hops=LONG, nearest_source=STRING)
+_WALK = layout(user_id=STRING, second=STRING, last_but_one=STRING, last=STRING)
+
 
 class _Links:
     """Rows of `user_id` and `instrument`, stored once and ready to be joined from either end."""
 
     def __init__(self, links: DataFrame):
-        stored = materialize(links)
+        self.rows = stored = materialize(links)
         self._by_user = SaltedSide(stored, ["user_id"], spread_by="instrument")
         self._by_instrument = SaltedSide(stored, ["instrument"], spread_by="user_id")
 
@@ -36,21 +46,65 @@ class _Links:
 
 
 def distances_to_fraud(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """A breadth-first search from all users with fraud at once, to any depth. Ties go to the least source.
+    """A search from all users with fraud at once, to any depth. Ties go to the least source."""
+    shared = shared_holdings(holdings(transactions)).select("user_id", "instrument")
+    found = search_routes(shared, fraud_users(transactions, verdicts)).read()
+    return earliest_per_key(found, ["user_id"], _ROUTE).withColumn("hops", F.col("hops").cast("int"))
+
 
-    Users and instruments take turns, so a neighbour that was reached before is always on the level just behind.
-    Every level is stored. Spark thus knows its size, and joins a small one without shuffling the links.
+def search_routes(shared: DataFrame, sources: DataFrame) -> BatchTable:
+    """A table with one batch per step: the users whose route that step improved, with the route.
+
+    Each step extends the routes of the step before by one link. A deep search also extends them by shortcuts, and so
+    crosses a chain of n users in about log n steps. It ends when no route improves, and is therefore exact.
+    """
+    spark, scratch = sources.sparkSession, shared_folder(sources.sparkSession).child_until_exit()
+    reached, instruments, shortcuts = BatchTable(spark, f"{scratch.path}/reached", _REACHED), LoopState(), None
+    reached.write(sources.withColumns({"hops": F.lit(0).cast("long"), "nearest_source": F.col("user_id")}), 0)
+    links, route, best = _Links(shared), F.struct(*_ROUTE), F.min("route").alias("route")
+
+    def longer_by(hops: Column | int) -> Column:
+        return F.struct((F.col("hops") + hops).alias("hops"), "nearest_source").alias("route")
+
+    for step in count():
+        frontier = reached.read([step])
+        if frontier.isEmpty():
+            break
+        if step == PLAIN_STEPS:
+            shortcuts = _chain_shortcuts(links.rows, f"{scratch.path}/walks")
+        # Stored, so that Spark knows their size and joins a few of them without shuffling the links.
+        held = instruments.replace(links.to_instruments(frontier.select("user_id", longer_by(1)), best))
+        offers = links.to_users(held, best)
+        if shortcuts is not None:
+            jumps = frontier.join(shortcuts, "user_id").select("last", longer_by(F.col("length")))
+            offers = offers.union(jumps).groupBy("user_id").agg(best)
+        known = reached.read().select(F.col("user_id").alias("known_user"), route.alias("known_route"))
+        improved = offers.join(known, F.expr("user_id = known_user AND known_route <= route"), "left_anti")
+        reached.write(improved.select("user_id", "route.*"), step + 1)
+    return reached
+
+
+def _chain_shortcuts(links: DataFrame, path: str) -> DataFrame:
+    """From each user in a chain to the users 2, 4, 8, ... links along it, as `last` and `length`, by pointer doubling.
+
+    A user is in a chain if instruments with just two users link it to exactly two others.
     """
-    links = _Links(shared_holdings(holdings(transactions)).select("user_id", "instrument"))
-    nearest = F.min("nearest_source").alias("nearest_source")
-    levels = [materialize(fraud_users(transactions, verdicts).withColumn("nearest_source", F.col("user_id")))]
-    instruments = None
-    while not levels[-1].isEmpty():
-        held = links.to_instruments(levels[-1], nearest)
-        instruments = materialize(held if instruments is None else held.join(instruments, "instrument", "left_anti"))
-        levels.append(materialize(links.to_users(instruments, nearest).join(levels[-1], "user_id", "left_anti")))
-    numbered = (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
-    return reduce(DataFrame.union, numbered).select("user_id", "hops", "nearest_source")
+    holders = F.min("user_id").alias("a"), F.max("user_id").alias("b"), F.count("*").alias("n")
+    pairs = links.groupBy("instrument").agg(*holders)
+    steps = pairs.where("n = 2").select(F.stack(F.lit(2), "a", "b", "b", "a").alias("user_id", "last")).distinct()
+    ends = steps.groupBy("user_id").agg(F.array(F.min("last"), F.max("last")).alias("ends"), F.count("*").alias("n"))
+    steps = ends.where("n = 2").select("user_id", F.explode("ends").alias("last"))
+    walks = BatchTable(links.sparkSession, path, _WALK)
+    walks.write(steps.withColumns({"second": F.col("last"), "last_but_one": F.col("user_id")}), 0)
+    # On a ring the walks never run out, but none needs to be longer than there are links.
+    for level in range(walks.read([0]).count().bit_length()):
+        halves = walks.read([level])
+        if halves.isEmpty():
+            break
+        onward = halves.toDF("last", "next", "new_last_but_one", "new_last")
+        doubled = halves.join(onward, "last").where("next != last_but_one")
+        walks.write(doubled.select("user_id", "second", "new_last_but_one", "new_last").toDF(*_WALK.names), level + 1)
+    return walks.read_numbered().where("batch > 0").selectExpr("user_id", "last", "shiftleft(1L, int(batch)) AS length")
 
 
 def spread_risk(
@@ -74,10 +128,10 @@ def spread_risk(
     received = F.sum(F.col("weight") * F.col("value")) / F.sum("weight")
     new_risk = F.least((1 - damping) * F.max("start") + damping * received, F.lit(1.0)).alias("risk")
 
-    risks = linked.select("user_id", F.col("start").alias("risk"))
+    risks, state = linked.select("user_id", F.col("start").alias("risk")), LoopState()
     for step in range(steps):
         if step and step % _STEPS_PER_QUERY == 0:
-            risks = materialize(risks)
+            risks = state.replace(risks)
         risks = links.to_users(links.to_instruments(risks, F.avg("risk").alias("value")), new_risk)
     return users.join(risks, "user_id", "left").select(
         "user_id", (F.col("start") > 0).alias("is_source"), F.coalesce("risk", "start").alias("risk")

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.plans.joins import salted_join
-from txnrisk.plans.scratch import materialize
+from txnrisk.plans.scratch import LoopState
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For two columns of linked nodes: each `node` but the least of its component, and that least one as `root`."""
-    stars = materialize(_oriented(edges))
+    state = LoopState()
+    stars = state.replace(_oriented(edges))
     while not _only_stars(stars):
-        stars = materialize(_small_star(_large_star(stars), shaped_like=stars))
+        stars = state.replace(_small_star(_large_star(stars), shaped_like=stars))
     return stars.toDF("node", "root")
 
 

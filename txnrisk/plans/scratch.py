@@ -37,3 +37,17 @@ def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
     table = within / uuid.uuid4().hex if within else shared_folder(spark).child_until_exit()
     rows.write.mode("append").parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
+
+
+class LoopState:
+    """Materializes the state of a loop step by step, and keeps only the latest."""
+
+    def __init__(self):
+        self._folder: Folder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        superseded, self._folder = self._folder, shared_folder(rows.sparkSession).child_until_exit()
+        stored = materialize(rows, self._folder)
+        if superseded:
+            superseded.remove()
+        return stored
