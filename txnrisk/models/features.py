@@ -56,7 +56,9 @@ def _merchant_word() -> Column:
 
 
 def _merchant_band() -> Column:
-    return F.when(is_present("merchant"), F.pmod(F.xxhash64(_merchant_word()), F.lit(MERCHANT_GROUPS)) + 1)
+    """MD5 gives the same groups in any tool that a saved model is taken to."""
+    first_byte = F.conv(F.substring(F.md5(_merchant_word()), 1, 2), 16, 10).cast("int")
+    return F.when(is_present("merchant"), first_byte % MERCHANT_GROUPS + 1)
 
 
 def _device_band() -> Column:
@@ -86,9 +88,7 @@ COUNTRY = Feature("country", ("not high-risk", "high-risk"), high_risk_flag)
 CURRENCY = Feature(
     "currency", ("other", *CURRENCIES), lambda: F.array_position(F.lit(list(CURRENCIES)), F.col("currency"))
 )
-MERCHANT = Feature(
-    "merchant", ("unknown", *(f"group {group}" for group in range(MERCHANT_GROUPS))), _merchant_band, _merchant_word
-)
+MERCHANT = Feature("merchant", ("unknown", *(f"name group {n}" for n in range(MERCHANT_GROUPS))), _merchant_band)
 DEVICE = Feature("device", ("unknown", "familiar", "the user's first", "new to this user"), _device_band)
 
 # These need nothing but the payment, so they also work on a stream.

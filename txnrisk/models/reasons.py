@@ -5,13 +5,44 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnrisk.models.features import ARCHIVE_FEATURES
+from txnrisk.models.features import ARCHIVE_FEATURES, MERCHANT, Feature, with_bands
 from txnrisk.models.retraining import ARCHIVE_CUTOFF, banded_archive, train_before
 from txnrisk.models.scorecard import LIKELY_FRAUD, Scorecard
+from txnrisk.patterns.merchants import fraud_rate_on_arrival
+from txnrisk.plans.scratch import materialize
 from txnrisk.sources.tables import read_tables
 
 MAIN_REASONS = 3
 
+# A merchant's fraud rate is banded at these percentages, once this many of its payments have been judged.
+FRAUD_PERCENT_LIMITS = (5, 10, 20, 40)
+MIN_JUDGED = 5
+
+
+def _fraud_rate_band() -> Column:
+    limits_passed = sum((F.col("fraud_rate") * 100 > limit).cast("int") for limit in FRAUD_PERCENT_LIMITS)
+    return F.when(F.col("known_count") >= MIN_JUDGED, limits_passed + 1)
+
+
+def _merchant_record() -> Column:
+    return F.concat("merchant", F.format_string(" (fraud in %d of %d judged payments)", "fraud_count", "known_count"))
+
+
+# The other models know a merchant by a group of names, which would blame one shop for the fraud at another.
+MERCHANT_RECORD = Feature(
+    "merchant",
+    ("unknown", "hardly any fraud", *(f"over {limit}% fraud" for limit in FRAUD_PERCENT_LIMITS)),
+    _fraud_rate_band,
+    _merchant_record,
+)
+EXPLAINABLE_FEATURES = tuple(MERCHANT_RECORD if feature is MERCHANT else feature for feature in ARCHIVE_FEATURES)
+
+
+def explainable_archive(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The stored archive with the bands of `EXPLAINABLE_FEATURES`; a merchant's record is that known on arrival."""
+    known = banded_archive(transactions).join(fraud_rate_on_arrival(transactions, verdicts), "record_id", "left")
+    return materialize(with_bands(known, [MERCHANT_RECORD]))
+
 
 def main_reasons(model: Scorecard, count: int = MAIN_REASONS) -> Column:
     """The features that raise a row's odds of fraud most, strongest first, each with the factor by which it does."""
@@ -36,6 +67,6 @@ def explain_alerts(banded: DataFrame, model: Scorecard, threshold: float = LIKEL
 def model_alert_reasons(spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:
     """For each later payment that the model takes for likely fraud, tell the analyst its three main reasons."""
     transactions, verdicts = read_tables(spark, data_dir, "transactions", "verdicts")
-    banded = banded_archive(transactions, "merchant")
-    model = train_before(banded, verdicts, ARCHIVE_FEATURES, cutoff)
+    banded = explainable_archive(transactions, verdicts)
+    model = train_before(banded, verdicts, EXPLAINABLE_FEATURES, cutoff)
     return explain_alerts(banded.where(F.col("received_at") >= cutoff), model)

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from txnrisk.functions.clock import utc_week
 from txnrisk.functions.scoring import is_alert, thousandths
 from txnrisk.functions.values import null_to_zero
-from txnrisk.models.features import AMOUNT, COUNTRY, CURRENCY, HOUR, Feature, band_columns, with_bands
+from txnrisk.models.features import ARCHIVE_FEATURES, Feature, band_columns, with_archive_bands
 from txnrisk.operators.scoring import with_score
 from txnrisk.sources.tables import read_table
 
 # Scores are compared in bands a tenth wide; the outer two are open-ended.
 SCORE_BANDS = 20
-WATCHED_FEATURES = (AMOUNT, HOUR, COUNTRY, CURRENCY)
 # Added to every band's count, so that an empty band has a share to take the logarithm of.
 _BAND_SMOOTHING = 0.5
 
@@ -32,9 +31,9 @@ def weekly_score_stability(scored: DataFrame) -> DataFrame:
     return _stability(counts, [], F.lit(SCORE_BANDS), (F.sum("alerts") / F.sum("rows")).alias("alert_rate"))
 
 
-def weekly_feature_stability(transactions: DataFrame, features: Sequence[Feature] = WATCHED_FEATURES) -> DataFrame:
+def weekly_feature_stability(transactions: DataFrame, features: Sequence[Feature] = ARCHIVE_FEATURES) -> DataFrame:
     """The index of each week and feature. Payments are counted per combination of bands, then split by feature."""
-    banded = with_bands(transactions, features)
+    banded = with_archive_bands(transactions)
     cells = banded.groupBy(utc_week("received_at").alias("week_start"), *band_columns(features)).count()
     bands = (
         F.struct(F.lit(f.name).alias("feature"), F.lit(len(f.bands)).alias("band_count"), F.col(f.column).alias("band"))
@@ -69,5 +68,5 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which input has moved since the first week: amounts, hours, country risk or currencies."""
+    """Show which of the model's inputs has moved: amounts, hours, country risk, currencies, merchants or devices."""
     return weekly_feature_stability(read_table(spark, data_dir, "transactions"))

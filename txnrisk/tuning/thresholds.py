@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from txnrisk.functions.clock import utc_date
 from txnrisk.functions.scoring import STANDARD_RULES, is_alert, thousandths
-from txnrisk.functions.values import null_to_zero, percent_rounded_up, spend, sum_where
+from txnrisk.functions.values import is_finite, null_to_zero, percent_rounded_up, spend, sum_where
 from txnrisk.operators.deliveries import first_deliveries
 from txnrisk.operators.dollars import with_dollar_value
-from txnrisk.operators.labels import labelled_only, with_labels
+from txnrisk.operators.labels import with_labels
 from txnrisk.operators.scoring import with_score
 from txnrisk.plans.ranking import exact_percentile, with_cumulative_counts
 from txnrisk.plans.running import after, through, with_running
@@ -44,19 +44,35 @@ def sweep_thresholds(labelled: DataFrame) -> DataFrame:
 
 
 def price_thresholds(labelled: DataFrame, fx_rates: DataFrame, review_cost: float = REVIEW_COST_USD) -> DataFrame:
-    """For each score as the threshold, what the labelled payments would have cost in reviews and in missed fraud."""
+    """For each score as the threshold, what the payments would have cost in reviews and in missed fraud.
+
+    Every alert costs a review, labelled or not. Missed fraud can be priced only where it is known and has a dollar
+    value, so the payments below the threshold that lack the one or the other are counted beside it.
+    """
     payments = first_deliveries(labelled, "ts", "amount", "currency", "is_high_risk_country", "is_fraud")
-    per_score = with_score(with_dollar_value(payments, fx_rates)).groupBy("score")
-    counts = per_score.agg(F.count("*").alias("rows"), sum_where(F.col("is_fraud"), spend("amount_usd")).alias("lost"))
+    per_score, is_fraud = with_score(with_dollar_value(payments, fx_rates)).groupBy("score"), F.col("is_fraud")
+    counts = per_score.agg(
+        F.count("*").alias("rows"),
+        F.count_if(is_fraud.isNull()).alias("unlabelled"),
+        F.count_if(is_fraud & ~F.coalesce(is_finite("amount_usd"), F.lit(False))).alias("unpriced"),
+        sum_where(is_fraud, spend("amount_usd")).alias("lost"),
+    )
+    measures = {
+        "alert_count": through(F.sum, "rows"),
+        "unlabelled_alerts": through(F.sum, "unlabelled"),
+        **{f"{name}_below": after(F.sum, name) for name in ("lost", "unpriced", "unlabelled")},
+    }
     from_the_top = materialize(counts).withColumn("descending", -F.col("score"))
-    measures = {"alert_count": through(F.sum, "rows"), "missed": after(F.sum, "lost")}
-    reviews, missed = F.col("alert_count") * review_cost, null_to_zero("missed")
+    reviews, missed = F.col("alert_count") * review_cost, null_to_zero("lost_below")
     return with_running(from_the_top, [], ["descending"], measures).select(
         thousandths().alias("threshold_milli"),
         "alert_count",
         reviews.alias("review_usd"),
         missed.alias("missed_fraud_usd"),
         (reviews + missed).alias("total_usd"),
+        "unlabelled_alerts",
+        null_to_zero("unlabelled_below").alias("unlabelled_passed"),
+        null_to_zero("unpriced_below").alias("unpriced_missed_frauds"),
     )
 
 
@@ -94,7 +110,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_costs(spark: SparkSession, data_dir: str, review_cost: float = REVIEW_COST_USD) -> DataFrame:
     """Put a price in dollars on every alert threshold, so that the cheapest can be chosen."""
     transactions, verdicts, fx_rates = read_tables(spark, data_dir, "transactions", "verdicts", "fx_rates")
-    return price_thresholds(labelled_only(transactions, verdicts), fx_rates, review_cost)
+    return price_thresholds(with_labels(transactions, verdicts), fx_rates, review_cost)
 
 
 def trailing_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
