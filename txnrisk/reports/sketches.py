@@ -1,5 +1,7 @@
 """Estimates from Spark's mergeable sketches. A sketch has a bounded size, so no group is ever too large."""
 
+from math import isqrt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,12 +62,16 @@ def estimate_amount_quantiles(transactions: DataFrame) -> DataFrame:
 
 def find_heavy_hitters(alerts: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The identifiers on at least about `share` of the alerts, from one pass that shuffles only sketches."""
-    most_possible = F.lit(int(1 / share) + 1)
-    frequent = [
-        F.call_function("approx_top_k", empty_to_null(kind), most_possible, F.lit(_TRACKED_VALUES)).alias(kind)
+    most_possible, tracked, call = F.lit(int(1 / share) + 1), F.lit(_TRACKED_VALUES), F.call_function
+    # The tasks' sketches are merged in groups first, so that no task merges more than a hundred or so.
+    groups = alerts.coalesce(_MAX_SKETCHING_TASKS).groupBy(F.spark_partition_id() % isqrt(_MAX_SKETCHING_TASKS))
+    sketches = (call("approx_top_k_accumulate", empty_to_null(kind), tracked).alias(kind) for kind in IDENTIFIERS)
+    partly_merged = groups.agg(F.count("*").alias("alerts"), *sketches).groupBy(F.lit(True).alias("all"))
+    frequent = (
+        call("approx_top_k_estimate", call("approx_top_k_combine", F.col(kind), tracked), most_possible).alias(kind)
         for kind in IDENTIFIERS
-    ]
-    sketched = alerts.coalesce(_MAX_SKETCHING_TASKS).agg(F.count("*").alias("total_alerts"), *frequent)
+    )
+    sketched = partly_merged.agg(F.sum("alerts").alias("total_alerts"), *frequent).drop("all")
     by_kind = sketched.unpivot("total_alerts", None, "kind", "top")
     candidates = by_kind.select("kind", F.inline("top").alias("identifier", "approx_alerts"), "total_alerts")
     return candidates.where(is_present("identifier") & (F.col("approx_alerts") >= F.col("total_alerts") * share))
