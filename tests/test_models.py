@@ -16,6 +16,7 @@ from txnrisk.models import anomalies, online, promotion, reasons, retraining, ru
 from txnrisk.models.features import AMOUNT, COUNTRY, DEVICE, PAYMENT_FEATURES, with_bands
 from txnrisk.models.scorecard import Scorecard
 from txnrisk.operators.labels import weekly_label_changes
+from txnrisk.review import live_queue
 from txnrisk.schemas import BOOLEAN, DOUBLE, TIMESTAMP, layout
 from txnrisk.sources.folders import Folder
 from txnrisk.sources.tables import read_tables, stream_table
@@ -171,10 +172,39 @@ def test_reasons_are_the_features_that_raise_the_odds_strongest_first(spark):
 
 
 def test_every_likely_fraud_has_a_first_reason(spark, sample_dir):
-    likely = retraining.retrain_fraud_model(spark, sample_dir).where("fraud_probability >= 0.5")
+    transactions, verdicts = read_tables(spark, sample_dir, "transactions", "verdicts")
+    banded, cutoff = reasons.explainable_archive(transactions, verdicts), retraining.ARCHIVE_CUTOFF
+    model = retraining.train_before(banded, verdicts, reasons.EXPLAINABLE_FEATURES, cutoff)
+    later = banded.where(F.col("received_at") >= cutoff).withColumn("fraud_probability", model.probability())
+    rated = rows_of(later.select("record_id", "fraud_probability"))
     explained = rows_of(reasons.model_alert_reasons(spark, sample_dir).where("place = 1 AND odds_factor > 1"))
     assert explained
-    assert_same_rows(explained, rows_of(likely))
+    assert_same_rows(explained, [row for row in rated if row["fraud_probability"] >= 0.5])
+    assert held_out_area(rated, sample_dir, "record_id", "fraud_probability") >= 0.75
+
+
+def test_a_merchant_is_a_reason_only_for_its_own_fraud(spark, tmp_path):
+    shops = ["store bad", "store good"]
+    payments = [payment(n, merchant=shops[n % 2], ts=at(hours=n)) for n in range(204)]
+    verdicts = [verdict(n, f"tx_{n}", n % 2 == 0, at(hours=n, minutes=1)) for n in range(200)]
+    folder = write_data_folder(tmp_path, transactions=payments, verdicts=verdicts)
+    blamed = reasons.model_alert_reasons(spark, folder, at(hours=200)).where("feature = 'merchant'")
+    reason = "merchant: store bad (fraud in 100 of 100 judged payments)"
+    assert column_by(blamed, "record_id", "reason") == {200: reason, 202: reason}
+
+
+def test_the_live_queue_is_reviewed_whole_and_a_second_run_adds_nothing(spark, large_sample_dir, tmp_path):
+    expected = run_sql(live_queue.QUEUE_CASES_SQL, large_sample_dir)
+    for run in ("first", "second"):
+        folders = {"queue": f"{tmp_path}/queue", "path": f"{tmp_path}/{run}"}
+        cases = rows_of(live_queue.live_queue_review_and_retrain(spark, large_sample_dir, **folders))
+        assert_same_rows(cases, expected)
+    assert all((case["is_fraud"] is None) != (case["place"] is case["fraud_probability"] is None) for case in cases)
+    ranked = sorted((case for case in cases if case["place"]), key=lambda c: (-c["fraud_probability"], c["tx_id"]))
+    assert [case["place"] for case in ranked] == list(range(1, len(ranked) + 1))
+    assert held_out_area(ranked, large_sample_dir, "tx_id", "fraud_probability") >= 0.6
+    assert spark.read.parquet(f"{tmp_path}/second/worklist").count() == len(ranked)
+    assert Scorecard.load(Folder(spark, f"{tmp_path}/second/model")).training_rows == len(cases) - len(ranked)
 
 
 def test_at_equal_workload_the_model_catches_more_fraud_than_the_rules(spark, sample_dir):

@@ -18,33 +18,33 @@ from txnrisk.models.features import (
 from txnrisk.models.scorecard import LIKELY_FRAUD, Scorecard, count_cells, fit_scorecard
 from txnrisk.operators.deliveries import earliest_per_key
 from txnrisk.operators.labels import labelled_only
-from txnrisk.operators.queue_records import queue_entries
 from txnrisk.plans.scratch import materialize, new_workspace
 from txnrisk.sources.folders import Folder
-from txnrisk.sources.tables import read_tables
+from txnrisk.sources.queue_files import read_entries
+from txnrisk.sources.tables import read_table, read_tables
 from txnrisk.tuning.quality import score_quality
 
 ARCHIVE_CUTOFF = datetime(2025, 10, 13, tzinfo=UTC)
 QUEUE_CUTOFF = datetime(2025, 10, 1, tzinfo=UTC)
 
 
-def banded_archive(transactions: DataFrame, *carry: str) -> DataFrame:
-    """A stored table of the archive's ids, arrival times, rule scores and bands, and the columns in `carry`."""
+def banded_archive(transactions: DataFrame) -> DataFrame:
+    """A stored table of the archive's ids, arrival times, rule scores and bands."""
     banded = with_archive_bands(transactions.withColumn("rule_score", risk_score()))
-    kept = ["record_id", "transaction_id", "received_at", "rule_score", *band_columns(ARCHIVE_FEATURES), *carry]
+    kept = ["record_id", "transaction_id", "received_at", "rule_score", *band_columns(ARCHIVE_FEATURES)]
     return materialize(banded.select(*kept))
 
 
-def banded_cases(entries: DataFrame) -> DataFrame:
-    """The first queue entry of each transaction, in the form of `banded_archive`.
+def with_inferred_country(entries: DataFrame) -> DataFrame:
+    """The queue has no country field, but the part of the score that the amount does not explain gives it away."""
+    unexplained = F.col("score") - risk_score(is_high_risk=F.lit(False))
+    return entries.withColumn("is_high_risk_country", unexplained > STANDARD_RULES.risk_weight / 2)
+
 
-    The queue has no country field, but the part of the score that the amount does not explain gives it away.
-    """
+def banded_cases(entries: DataFrame) -> DataFrame:
+    """The first queue entry of each transaction, in the form of `banded_archive`."""
     cases = earliest_per_key(entries.drop("user_id", "card_id"), ["tx_id"], ["queued_at"])
-    unexplained = F.col("score") - risk_score(is_high_risk=F.lit(False))
-    payments = cases.withColumns(
-        {"ts": F.col("queued_at"), "is_high_risk_country": unexplained > STANDARD_RULES.risk_weight / 2}
-    )
+    payments = with_inferred_country(cases).withColumn("ts", F.col("queued_at"))
     banded = with_bands(payments, PAYMENT_FEATURES).select(
         F.col("tx_id").alias("record_id"),
         F.col("tx_id").alias("transaction_id"),
@@ -91,12 +91,16 @@ def retrain_fraud_model(
 
 
 def retrain_from_label_queue(
-    spark: SparkSession, data_dir: str, cutoff: datetime = QUEUE_CUTOFF, path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = QUEUE_CUTOFF,
+    path: str | None = None,
+    queue: str | None = None,
 ) -> DataFrame:
     """Learn from the queue's decided cases which alerts are real fraud, and rate the cases queued since."""
-    lines, verdicts = read_tables(spark, data_dir, "label_queue", "verdicts")
+    entries, verdicts = read_entries(spark, data_dir, queue), read_table(spark, data_dir, "verdicts")
     path = path or new_workspace(spark, "queue-model")
-    later = retrain(banded_cases(queue_entries(lines)), verdicts, PAYMENT_FEATURES, cutoff, path)
+    later = retrain(banded_cases(entries), verdicts, PAYMENT_FEATURES, cutoff, path)
     return later.select(
         F.col("transaction_id").alias("tx_id"), F.col("received_at").alias("first_queued_at"), "fraud_probability"
     )

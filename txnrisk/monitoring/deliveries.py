@@ -12,11 +12,11 @@ from txnrisk.functions.values import is_present
 from txnrisk.operators.alerts import identified_alerts
 from txnrisk.operators.deliveries import ARRIVAL_ORDER, TOPIC_ORDER, earliest_per_key, latest_per_key
 from txnrisk.operators.messages import decode_messages
-from txnrisk.operators.queue_records import queue_entries
 from txnrisk.operators.scoring import with_score
 from txnrisk.plans.ranking import banded_percentiles
 from txnrisk.plans.scratch import materialize
 from txnrisk.schemas import PAYMENT
+from txnrisk.sources.queue_files import read_entries
 from txnrisk.sources.tables import read_table, read_tables
 
 LATE_AFTER = timedelta(minutes=10)
@@ -147,13 +147,11 @@ def corrected_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_corrections(*read_tables(spark, data_dir, "transactions", "raw_messages"))
 
 
-def alert_queue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_queue_reconciliation(spark: SparkSession, data_dir: str, queue: str | None = None) -> DataFrame:
     """Compare the alert topic with the label queue, to find alerts that were lost, still wait or came twice."""
-    alert_messages, lines = read_tables(spark, data_dir, "alert_messages", "label_queue")
-    return reconcile_alerts(alert_messages, queue_entries(lines))
+    return reconcile_alerts(read_table(spark, data_dir, "alert_messages"), read_entries(spark, data_dir, queue))
 
 
-def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_latency(spark: SparkSession, data_dir: str, queue: str | None = None) -> DataFrame:
     """Measure per day how long alerts take from the scorer to the label queue, and on which leg the time goes."""
-    alert_messages, lines = read_tables(spark, data_dir, "alert_messages", "label_queue")
-    return daily_alert_latency(alert_messages, queue_entries(lines))
+    return daily_alert_latency(read_table(spark, data_dir, "alert_messages"), read_entries(spark, data_dir, queue))

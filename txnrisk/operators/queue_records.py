@@ -61,6 +61,13 @@ def entries_to_records(entries: DataFrame) -> DataFrame:
     return stamped.select(*(null_to_empty(F.col(name).cast("string")).alias(name) for name in QUEUE_RECORD.names))
 
 
+def records_to_entries(records: DataFrame) -> DataFrame:
+    """The text records that name a transaction, as typed entries."""
+    readers = {"queued_at": parse_seconds, **dict.fromkeys(_NUMBER_KEYS, decimal_number)}
+    typed = (readers.get(name, empty_to_null)(name).alias(name) for name in QUEUE_RECORD.names)
+    return records.where(F.col("tx_id") != "").select(*typed)
+
+
 def parse_queue_lines(lines: DataFrame) -> DataFrame:
     """Add `status` and the typed entry to each `queue_line` of an unescaped queue file.
 

@@ -24,6 +24,14 @@ def import_queue_lines(lines: DataFrame, path: str) -> dict[str, DataFrame]:
     return write_routed(parsed, path, route, {"entries": parsed.columns, "quarantine": ["queue_line", "status"]})
 
 
+def start_queue(lines: DataFrame, path: str) -> None:
+    """If there is no queue at `path` yet, start it with the entries of the old queue file, as proper CSV."""
+    queue = Folder(lines.sparkSession, path)
+    if not queue.exists():
+        with queue.drafted() as draft:
+            append_to_queue(entries_to_records(queue_entries(lines)), draft.path)
+
+
 def queue_missing_alerts(alert_messages: DataFrame, queue_path: str, as_of: datetime | None = None) -> DataFrame:
     """Append the first alert of each transaction that the queue lacks, and return the entries appended."""
     alerts = identified_alerts(alert_messages, *_ALERT_FIELDS).withColumnRenamed("transaction_id", "tx_id")
@@ -47,13 +55,8 @@ def read_label_queue(spark: SparkSession, data_dir: str, path: str | None = None
 def label_queue_catch_up(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, path: str | None = None
 ) -> DataFrame:
-    """After an outage of the consumer, add every alert that the queue lacks, once.
-
-    If there is no queue at `path` yet, the entries of the old queue file start it, as proper CSV.
-    """
+    """After an outage of the consumer, add every alert that the queue at `path` lacks, once."""
     alert_messages, lines = read_tables(spark, data_dir, "alert_messages", "label_queue")
-    queue = Folder(spark, path or new_workspace(spark, "label-queue"))
-    if not queue.exists():
-        with queue.drafted() as draft:
-            append_to_queue(entries_to_records(queue_entries(lines)), draft.path)
-    return queue_missing_alerts(alert_messages, queue.path, as_of)
+    path = path or new_workspace(spark, "label-queue")
+    start_queue(lines, path)
+    return queue_missing_alerts(alert_messages, path, as_of)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from txnrisk.functions.clock import now, seconds_between, utc_date
 from txnrisk.functions.values import null_to_zero
 from txnrisk.operators.labels import decided
-from txnrisk.operators.queue_records import queue_entries
 from txnrisk.plans.running import after, position, through, with_running
 from txnrisk.plans.scratch import materialize
-from txnrisk.sources.tables import SNAPSHOT_TIME, read_tables
+from txnrisk.sources.queue_files import read_entries
+from txnrisk.sources.tables import SNAPSHOT_TIME, read_table
 
 
 def queue_cases(entries: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -57,16 +57,17 @@ def daily_backlog(cases: DataFrame) -> DataFrame:
     )
 
 
-def _read_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines, verdicts = read_tables(spark, data_dir, "label_queue", "verdicts")
-    return queue_cases(queue_entries(lines), verdicts)
+def _read_cases(spark: SparkSession, data_dir: str, queue: str | None) -> DataFrame:
+    return queue_cases(read_entries(spark, data_dir, queue), read_table(spark, data_dir, "verdicts"))
 
 
-def review_worklist(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def review_worklist(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, queue: str | None = None
+) -> DataFrame:
     """Order the queued alerts that still lack a decision, riskiest first."""
-    return order_open_cases(_read_cases(spark, data_dir), as_of)
+    return order_open_cases(_read_cases(spark, data_dir, queue), as_of)
 
 
-def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_backlog(spark: SparkSession, data_dir: str, queue: str | None = None) -> DataFrame:
     """Follow the queue day by day: new cases, decisions, backlog and the time that a decision takes."""
-    return daily_backlog(_read_cases(spark, data_dir))
+    return daily_backlog(_read_cases(spark, data_dir, queue))

@@ -1,11 +1,17 @@
-"""The label queue on storage: a folder of headerless CSV files that quote only where they must."""
+"""The label queue on storage: a folder of headerless CSV files that quote only where they must.
+
+Batch jobs append to the folder itself. The consumer of the alert topic writes to its subfolder `streamed`, because a
+stream's commit log hides all other files of its folder from readers.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from txnrisk.operators.queue_records import queue_entries, records_to_entries
 from txnrisk.schemas import QUEUE_RECORD
-from txnrisk.sources.folders import Folder
+from txnrisk.sources.folders import COMMIT_LOG, Folder
+from txnrisk.sources.tables import read_table
 
 # By default Spark escapes quotes with a backslash, trims spaces and writes an empty field as "".
 _WRITE_OPTIONS = {
@@ -33,6 +39,23 @@ def queue_stream_writer(records: DataFrame, path: str) -> DataStreamWriter:
     return records.select(*QUEUE_RECORD.names).writeStream.format("csv").options(path=path, **_WRITE_OPTIONS)
 
 
+def streamed_part(spark: SparkSession, path: str) -> Folder:
+    """Where the stream's records lie. A stream that already owns the queue's own folder keeps it."""
+    queue = Folder(spark, path)
+    return queue if (queue / COMMIT_LOG).exists() else queue / "streamed"
+
+
 def read_queue(spark: SparkSession, path: str) -> DataFrame:
-    """The stored records as text; an empty field is the empty string."""
-    return spark.read.schema(QUEUE_RECORD).options(**_READ_OPTIONS).csv(path).fillna("")
+    """All stored records as text; an empty field is the empty string."""
+    reader, streamed = spark.read.schema(QUEUE_RECORD).options(**_READ_OPTIONS), streamed_part(spark, path)
+    records = reader.csv(path)
+    if streamed.path != path and streamed.exists():
+        records = records.union(reader.csv(streamed.path))
+    return records.fillna("")
+
+
+def read_entries(spark: SparkSession, data_dir: str, queue: str | None) -> DataFrame:
+    """The typed entries that name a transaction: of the queue at `queue`, or else of the data folder's old file."""
+    if queue:
+        return records_to_entries(read_queue(spark, queue))
+    return queue_entries(read_table(spark, data_dir, "label_queue"))

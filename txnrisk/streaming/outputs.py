@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from txnrisk.sources.batch_tables import BatchTable, KeyedTable
 from txnrisk.sources.folders import COMMIT_LOG, Folder
-from txnrisk.sources.queue_files import queue_stream_writer
+from txnrisk.sources.queue_files import queue_stream_writer, streamed_part
 from txnrisk.sources.topics import JsonLinesTopic, WritableTopic
 from txnrisk.streaming.runner import Output
 
@@ -35,7 +35,8 @@ class Outputs:
 
     def queue(self, name: str, records: DataFrame, path: str) -> Output:
         """Append to the CSV label queue, exactly once."""
-        return self._files(name, records, queue_stream_writer(records, path), path)
+        streamed = streamed_part(records.sparkSession, path).path
+        return self._files(name, records, queue_stream_writer(records, streamed), streamed)
 
     def preview(self, rows: DataFrame, count: int = PREVIEW_ROWS) -> Output:
         """Print the first rows of each batch in full. Spark's console sink would collect the whole batch first."""
