@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 
 from tests.support.awkward import awkward_tables
-from tests.support.compare import column_by
+from tests.support.compare import assert_same_rows, column_by, rows_of
 from txnrisk import cli
 from txnrisk.catalog import jobs
 from txnrisk.sources.queue_files import read_queue
@@ -26,6 +26,7 @@ COMMANDS = {
     "pair-verdicts": ["pair-verdicts --alerts {data}/alert_messages.parquet " + FOLLOW + "verdicts.parquet"],
     "watch-cards": ["watch-cards --data {data} " + CONSUME + "raw_messages.parquet"],
     "run": ["run review_worklist --data {data} --as-of 2025-11-02T00:00+02:00 --output {out}/result"],
+    "publish-scored": ["publish-scored --large-above 600 " + CONSUME + "raw_messages.parquet"],
     "publish": ["publish --data {data} --topic {out}/result --checkpoints {out}/checkpoints"],
     "upsert": [
         "upsert --data {data} --output {out}/result",
@@ -83,6 +84,39 @@ def test_the_live_commands_fill_a_data_folder_for_the_batch_jobs(spark, tmp_path
     assert read_table(spark, tmp_path, "scorer_runs").where("run_seconds > 0").count() == 1
 
 
+def test_equal_lines_are_archived_as_deliveries_of_their_own_and_alert_once(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "lines").write_text('{"transaction_id": "a", "card_id": "card_1", "amount": 900}\n' * 3)
+    for command in (
+        "archive-payments --source {out}/raw --starting earliest --output {out}/archive",
+        "throttle-alerts --source {out}/archive --alerts {out}/sent --output {out}/decisions",
+    ):
+        run(command + " --checkpoints {out}/checkpoints --drain", out=tmp_path)
+    assert len(column_by(spark.read.parquet(f"{tmp_path}/archive"), "record_id", "amount")) == 3
+    assert spark.read.text(f"{tmp_path}/sent").count() == 1
+
+
+def test_stream_catch_up_audit_review_and_retraining_share_one_queue(spark, sample_dir, tmp_path):
+    sizes, folders = [0], {"data": sample_dir, "out": tmp_path}
+    for line in (
+        "score --alerts {out}/alerts --queue {out}/queue --no-preview " + CONSUME + "raw_messages.parquet",
+        "run label_queue_catch_up --data {data} --path {out}/queue",
+        "run below_threshold_audit_sample --data {data} --path {out}/queue --as-of 2025-10-01",
+    ):
+        run(line, **folders)
+        sizes.append(read_queue(spark, f"{tmp_path}/queue").where("tx_id != ''").select("tx_id").distinct().count())
+    assert sizes == sorted(set(sizes))
+
+    run("run review_worklist --data {data} --queue {out}/queue --output {out}/worklist", **folders)
+    decided = read_table(spark, sample_dir, "verdicts").dropna(subset="is_fraud").select("transaction_id")
+    still_open = read_queue(spark, f"{tmp_path}/queue").where("tx_id != ''").select("tx_id").subtract(decided)
+    assert_same_rows(rows_of(spark.read.parquet(f"{tmp_path}/worklist")), rows_of(still_open))
+
+    retrain = "run retrain_from_label_queue --data {data} --queue {out}/queue --cutoff 2025-11-01 --output {out}/rated"
+    run(retrain, **folders)
+    assert 0.9 * sizes[2] < spark.read.parquet(f"{tmp_path}/rated").count() <= sizes[2]
+
+
 def test_a_backfill_takes_its_days_and_constants_from_the_arguments(spark, awkward_dir, tmp_path):
     for options in ("", "--days 2025-10-01 2025-10-01 --large-above 600"):
         run("backfill --data {data} --output {out}/table " + options, data=awkward_dir, out=tmp_path)

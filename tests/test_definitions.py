@@ -12,7 +12,7 @@ from txnrisk.definitions import has_definition, sql_definition
 
 DEFINED = [name for name, job in jobs().items() if has_definition(job)]
 # These depend on when a job runs, so a definition may leave them out; the jobs' own tests cover them.
-RUN_TIME_COLUMNS = {"ingest_ts", "queued_at", "run_id", "run_number"}
+RUN_TIME_COLUMNS = {"ingest_ts", "message", "queued_at", "run_id", "run_number"}
 
 
 def check_against_definition(session, data_dir, name):

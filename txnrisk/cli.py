@@ -8,6 +8,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -20,7 +21,7 @@ from txnrisk.schemas import TABLES
 from txnrisk.session import build_session
 from txnrisk.sources.synthetic import DEFAULT_SEED
 from txnrisk.sources.tables import read_table, read_tables, stream_files, stream_table
-from txnrisk.sources.topics import POSITIONS, LandedTopic, WritableTopic, topic_at
+from txnrisk.sources.topics import POSITIONS, LandedTopic, Topic, WritableTopic, topic_at
 from txnrisk.streaming import (
     alert_consumers,
     card_sessions,
@@ -29,13 +30,14 @@ from txnrisk.streaming import (
     live_tables,
     producers,
     repeat_use,
+    scored_topic,
     watchlist,
 )
 from txnrisk.streaming.alert_outcomes import AlertOutcomes
 from txnrisk.streaming.positions import job_from
 from txnrisk.streaming.replay import Follower
 from txnrisk.streaming.run_log import logged_run
-from txnrisk.streaming.runner import StreamJob, new_run_id
+from txnrisk.streaming.runner import StreamJob, batch_bytes_within, new_run_id
 from txnrisk.streaming.scorer import Scorer
 
 Arguments = argparse.Namespace
@@ -58,6 +60,7 @@ TABLE_FOLLOWERS: dict[str, tuple[str, Follower]] = {
     "card-sessions": ("transactions", card_sessions.card_sessions_job),
     "current-labels": ("verdicts", live_tables.current_labels_job),
 }
+JOB_OPTIONS = ("path", "queue", "as_of", "cutoff", "seed")
 TRAINERS = {
     "archive": retraining.retrain_fraud_model,
     "queue": retraining.retrain_from_label_queue,
@@ -80,7 +83,7 @@ def run_job(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made job on a data folder."""
     job = catalog.jobs()[args.job]
     parameters = inspect.signature(job).parameters
-    given = {name: value for name in ("path", "as_of", "cutoff", "seed") if (value := getattr(args, name)) is not None}
+    given = {name: value for name in JOB_OPTIONS if (value := getattr(args, name)) is not None}
     if unknown := sorted(given.keys() - parameters.keys()):
         raise SystemExit(f"{args.job} does not take {', '.join(map(_option, unknown))}")
     if "as_of" in parameters:
@@ -96,7 +99,7 @@ def score(spark: SparkSession, args: Arguments) -> None:
     """Score the transaction topic into a table; optionally publish alerts and queue them for labelling."""
     scorer = Scorer(
         spark,
-        topic_at(args.source, args.max_per_batch),
+        _source(spark, args),
         args.output,
         args.checkpoints,
         alerts=args.alerts,
@@ -105,12 +108,18 @@ def score(spark: SparkSession, args: Arguments) -> None:
         run_id=args.run_id,
         direct=args.direct,
         preview=args.preview,
+        max_batch_bytes=_batch_bytes(spark, args),
     )
     job = alert_consumers.scoring_and_queueing_job(scorer, args.queue) if args.queue else scorer.job()
     with logged_run(spark, args.run_log) if args.run_log else nullcontext():
         _run(job, args)
 
 
+def publish_scored(spark: SparkSession, args: Arguments) -> None:
+    """Score the transaction topic and publish every scored row to another topic."""
+    _consume(spark, args, partial(scored_topic.scored_topic_job, rules=_rules(args)))
+
+
 def consume_topic(spark: SparkSession, args: Arguments) -> None:
     _consume(spark, args, TOPIC_CONSUMERS[args.command])
 
@@ -193,8 +202,17 @@ def retrain(spark: SparkSession, args: Arguments) -> None:
     TRAINERS[args.model](spark, args.data, args.cutoff, args.output)
 
 
+def _batch_bytes(spark: SparkSession, args: Arguments) -> int | None:
+    """A run with a deadline takes batches that it can finish."""
+    return batch_bytes_within(spark, args.run_seconds) if args.run_seconds else None
+
+
+def _source(spark: SparkSession, args: Arguments) -> Topic:
+    return topic_at(args.source, args.max_per_batch, _batch_bytes(spark, args))
+
+
 def _consumer(spark: SparkSession, args: Arguments, follower: Follower) -> StreamJob:
-    topic = topic_at(args.source, args.max_per_batch)
+    topic = _source(spark, args)
     return job_from(spark, topic, args.starting, lambda stream: follower(stream, args.output, args.checkpoints))
 
 
@@ -203,7 +221,7 @@ def _consume(spark: SparkSession, args: Arguments, follower: Follower) -> None:
 
 
 def _follow(spark: SparkSession, args: Arguments, table: str, follower: Follower) -> None:
-    rows = stream_files(spark, args.source, TABLES[table], max_files=args.max_per_batch)
+    rows = stream_files(spark, args.source, TABLES[table], "parquet", args.max_per_batch, _batch_bytes(spark, args))
     _run(follower(rows, args.output, args.checkpoints), args)
 
 
@@ -231,9 +249,10 @@ def _writable_topic(location: str) -> WritableTopic:
     return topic
 
 
-def _add_stream_options(parser: argparse.ArgumentParser, from_topic: bool) -> None:
+def _add_stream_options(parser: argparse.ArgumentParser, from_topic: bool, to_topic: bool = False) -> None:
     parser.add_argument("--source", required=True, metavar="TOPIC" if from_topic else "PARQUET_FOLDER")
-    parser.add_argument("--output", required=True, metavar="FOLDER")
+    kind_of_output = {"type": _writable_topic, "metavar": "TOPIC"} if to_topic else {"metavar": "FOLDER"}
+    parser.add_argument("--output", required=True, **kind_of_output)
     parser.add_argument("--checkpoints", required=True, metavar="FOLDER")
     parser.add_argument("--run-seconds", type=float, help="stop after this long; without it the run is continuous")
     parser.add_argument("--drain", action="store_true", help="stop once the input that is there now is worked off")
@@ -266,6 +285,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--data", required=True, metavar="FOLDER")
     sub.add_argument("--output", metavar="FOLDER", help="write the result as Parquet instead of showing its start")
     sub.add_argument("--path", metavar="FOLDER", help="where a job that keeps tables of its own puts them")
+    sub.add_argument("--queue", metavar="FOLDER", help="for a job on the label queue: the live one, not the old file")
     sub.add_argument("--as-of", type=_moment, help="for a job that stamps or ages its rows; by default now")
     sub.add_argument("--cutoff", type=_moment, help="for a job that trains on what was known at some time")
     sub.add_argument("--seed", type=int, help="for a job that draws at random")
@@ -280,6 +300,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--direct", action="store_true", help="score once per output, for earlier alerts")
     sub.add_argument("--preview", action=argparse.BooleanOptionalAction, default=True, help="print 5 rows per batch")
 
+    sub = command("publish-scored", publish_scored)
+    _add_stream_options(sub, from_topic=True, to_topic=True)
+    _add_rule_options(sub)
+
     for name, follower in TOPIC_CONSUMERS.items():
         _add_stream_options(command(name, consume_topic, follower), from_topic=True)
     for name, (_, follower) in TABLE_FOLLOWERS.items():

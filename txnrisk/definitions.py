@@ -26,7 +26,7 @@ def expand(sql: str) -> str:
 
 
 def has_definition(job: Callable) -> bool:
-    return _file_of(job).is_file()
+    return "." in job.__module__ and _file_of(job).is_file()
 
 
 def sql_definition(job: Callable) -> str:
