@@ -18,7 +18,8 @@ Row = tuple[int | None, str | None]
 
 def corpus(spark: SparkSession, rows: Sequence[Row], partitions: int = 3) -> DataFrame:
     """`doc_id` and `text`, a null `lang` and `source`, and columns with clashing names."""
-    table = pa.table({"doc_id": pa.array([r[0] for r in rows], pa.int64()), "text": pa.array([r[1] for r in rows], "str")})
+    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    table = pa.table({"doc_id": ids, "text": texts})
     extras = dict.fromkeys(["lang", "source"], F.lit(None).cast("string")) | dict.fromkeys(CLASHING_NAMES, F.lit("x"))
     return spark.createDataFrame(table).repartition(partitions).withColumns(extras)
 

@@ -8,14 +8,16 @@ from txnrisk.llm.corpus import store
 def data_folder(spark, folder, rows, labels):
     corpus(spark, rows).selectExpr("*", "length(text) AS n_chars").write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, prose(999, 30))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = spark.createDataFrame([(1, prose(999, 30))], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
 def test_every_stage_takes_effect_on_awkward_rows(spark, tmp_path):
     toxic = [(i, f"{prose(i, 20)} you nincompoop {prose(1000 + i, 20)}") for i in range(100, 140)]
     clean = [(i, prose(i, 100)) for i in range(200, 300)]
-    near, leak, mail = (400, f"{clean[0][1]} too"), (401, f"{prose(401, 50)} {prose(999, 30)}"), (402, "to a@example.org")
+    near, leak = (400, f"{clean[0][1]} too"), (401, f"{prose(401, 50)} {prose(999, 30)}")
+    mail = (402, "to a@example.org")
     rows = [*toxic, *clean, near, leak, mail, *awkward_rows()]
     folder = data_folder(spark, tmp_path, rows, [(i, int(i < 200)) for i, _ in toxic + clean])
 

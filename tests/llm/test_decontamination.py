@@ -17,7 +17,7 @@ def items_found(found):
 @pytest.mark.parametrize("shard_bytes", [2_000_000, 20_000])
 def test_exact_copies_of_every_length_are_found_at_every_offset(spark, shard_bytes):
     items = [(size, prose(100 + size, size)) for size in [*range(5, 90), 300, 1000]]
-    rows = [(10 * i + shift, f"{prose(1, shift)} {text} {prose(2, shift % 2)}") for i, text in items for shift in range(10)]
+    rows = [(10 * i + at, f"{prose(1, at)} {text} {prose(2, at % 2)}") for i, text in items for at in range(10)]
     found = find_contamination(corpus(spark, rows), benchmark_of(spark, items), Matching(shard_bytes=shard_bytes))
     assert items_found(found) == {doc_id: [doc_id // 10] for doc_id, _ in rows}
 
@@ -29,7 +29,8 @@ def test_edited_copies_are_found_but_shuffled_words_and_fragments_are_not(spark)
         edited = [*words[:at], *["Changed"] * (i % 3), *words[at + 1 :]]
         rows += [(i, f"{prose(i, 50)} {', '.join(edited).replace('a', 'A')}! {prose(1, 9)}")]
         rows += [(1000 + i, " ".join(reversed(words))), (2000 + i, f"{' '.join(words[:25])} {prose(2, 40)}")]
-    assert items_found(find_contamination(corpus(spark, rows), benchmark_of(spark, items))) == {i: [i] for i, _ in items}
+    found = find_contamination(corpus(spark, rows), benchmark_of(spark, items))
+    assert items_found(found) == {i: [i] for i, _ in items}
 
 
 def test_shingles_that_many_items_share_weigh_little(spark):
@@ -56,7 +57,8 @@ def test_empty_tables(spark):
 def test_the_report_on_sample_data(spark, sample_dir):
     items = [row.text for row in queries.read(spark, sample_dir, "benchmark").collect()]
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in sample_rows(sample_dir)]
-    assert bag(queries.benchmark_contamination(spark, sample_dir).select("doc_id", "contaminated").collect()) == bag(expected)
+    report = queries.benchmark_contamination(spark, sample_dir)
+    assert bag(report.select("doc_id", "contaminated").collect()) == bag(expected)
 
 
 @pytest.mark.parametrize("radius", [0, 3, 4, 11])

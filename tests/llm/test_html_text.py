@@ -17,7 +17,7 @@ LINKS = "".join(f'<li><a href="/{i}">Another story that you may like, number {i}
 @pytest.mark.parametrize(
     ("page", "expected"),
     [
-        (f"<div class=a><ul>{LINKS}</ul></div><div class=b><p>{ONE}<p>{TWO}</div><div class=c>© Us</div>", f"{ONE} {TWO}"),
+        (f"<div id=a><ul>{LINKS}</ul></div><div id=b><p>{ONE}<p>{TWO}</div><div id=c>© Us</div>", f"{ONE} {TWO}"),
         (f"<table><tr><td><ul>{LINKS}</ul><td class=x>{ONE}<br>{TWO}<tr><td>Imprint</table>", f"{ONE} {TWO}"),
         (f"<div><h2>Flood</h2><p>{ONE}</p><ul><li>Boats<li>Sand</ul></div><p>Log in", f"Flood {ONE} Boats Sand"),
         (f"<article><header><h1>Hi</h1></header><p>Short.</p></article><div id=comments><p>{ONE}<p>{TWO}", "Hi Short."),
@@ -39,7 +39,8 @@ def test_awkward_rows(spark):
     rows = [(1, None, None), (None, "u", ""), (2, "u", "<p>a"), (2, "u", "<p>a"), (3, "v", f"<p>{ONE}" * 20_000)]
     pages = spark.createDataFrame([(*row, "x") for row in rows], "page_id long, url string, html string, text string")
     texts = ["", "", "a", "a", " ".join([ONE] * 20_000)]
-    assert bag(extract_main_text(pages).collect()) == bag((*row[:2], text) for row, text in zip(rows, texts, strict=True))
+    expected = [(*row[:2], text) for row, text in zip(rows, texts, strict=True)]
+    assert bag(extract_main_text(pages).collect()) == bag(expected)
     assert extract_main_text(pages.limit(0)).collect() == []
 
 

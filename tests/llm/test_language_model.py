@@ -75,7 +75,8 @@ def test_probabilities_sum_to_one_in_every_context():
 
 def test_gradients_are_those_of_the_noise_contrastive_loss():
     network, chance = random_network(), np.random.default_rng(1)
-    contexts, symbols, noise = chance.integers(7, size=(2, 6)), chance.integers(5, size=6), chance.integers(5, size=(2, 4))
+    contexts, symbols = chance.integers(7, size=(2, 6)), chance.integers(5, size=6)
+    noise = chance.integers(5, size=(2, 4))
 
     def loss(weights):
         model = network.with_weights(weights)

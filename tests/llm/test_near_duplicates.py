@@ -66,7 +66,8 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     docs = corpus(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept.collect()) == bag(corpus(spark, [(3, text), (4, other), (6, None), (7, None), (None, "")]).collect())
+    expected = corpus(spark, [(3, text), (4, other), (6, None), (7, None), (None, "")])
+    assert bag(kept.collect()) == bag(expected.collect())
 
 
 def test_no_documents(spark):

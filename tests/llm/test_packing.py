@@ -55,7 +55,7 @@ def test_sequences_hold_their_pieces_and_are_padded(spark):
 
 
 def test_columns_with_clashing_names_are_carried_or_replaced(spark):
-    pieces = spark.createDataFrame([(5, "a", "b", "c"), (3, "d", "e", "f")], "length long, row string, piece string, offset string")
+    pieces = spark.createDataFrame([(5, "a", "b", "c"), (3, "d", "e", "f")], ["length", "row", "piece", "offset"])
     assert sorted(pack_pieces(pieces, 8).collect()) == [(3, "d", "e", 0, 5), (5, "a", "b", 0, 0)]
 
 

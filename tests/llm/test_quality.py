@@ -37,7 +37,8 @@ def test_limits_follow_the_source_and_fall_back_to_the_language(spark):
     rows += [(-1, table(1), "en", "news"), (-2, table(2), "en", "small"), (-3, prose(3, 40), None, "news")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     found = {row.doc_id: row for row in assess_quality(docs, min_group=30).collect()}
-    assert {i: row.outliers for i, row in found.items() if not row.kept} == dict.fromkeys([-1, -2], ["symbols_per_word"])
+    rejected = {i: row.outliers for i, row in found.items() if not row.kept}
+    assert rejected == {-1: ["symbols_per_word"], -2: ["symbols_per_word"]}
     assert [found[i].limits_from for i in (300, -1, -2, -3)] == ["source", "source", "lang", "corpus"]
 
 

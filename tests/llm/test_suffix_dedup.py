@@ -31,7 +31,8 @@ def test_awkward_rows(spark):
 )
 def test_every_plan_matches_brute_force(spark, length, plan):
     rows = tangled_rows(length, 150)
-    assert bag(remove_repeated_bytes(corpus(spark, rows), length, **plan).collect()) == bag(by_brute_force(rows, length))
+    found = remove_repeated_bytes(corpus(spark, rows), length, **plan)
+    assert bag(found.collect()) == bag(by_brute_force(rows, length))
 
 
 def test_fifty_shared_bytes_go_and_forty_nine_stay(spark):

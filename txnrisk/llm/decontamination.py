@@ -89,7 +89,8 @@ class ItemIndex:
 
         by_size = {}
         for item in sought:
-            size, own = simhash.window_size(self._lengths[item]), features[words.offsets[item] : words.offsets[item + 1]]
+            own = features[words.offsets[item] : words.offsets[item + 1]]
+            size = simhash.window_size(len(own))
             sums = np.cumulative_sum(self._votes[own], axis=0, dtype=self._votes.dtype, include_initial=True)
             prints, sources = by_size.setdefault(size, ([], []))
             prints.append(simhash.fingerprints(sums[size:] - sums[:-size]))
@@ -108,7 +109,9 @@ class ItemIndex:
         for row, item, start in set(self._candidates(words)):
             if best.get((row, item), 0) < 1:
                 best[row, item] = max(best.get((row, item), 0), self._similarity(words, row, item, start))
-        return ((row, self._ids[item], value) for (row, item), value in best.items() if value >= self._matching.threshold)
+        for (row, item), similarity in best.items():
+            if similarity >= self._matching.threshold:
+                yield row, self._ids[item], similarity
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
         """The row, the item, and the word of that row at which the item would start.

@@ -41,7 +41,8 @@ class LogBilinear:
 
     def with_weights(self, flat: np.ndarray) -> "LogBilinear":
         parts = np.split(flat.astype(np.float32), np.cumsum([weights.size for weights in self.weights])[:-1])
-        return LogBilinear(*(new.reshape(old.shape) for new, old in zip(parts, self.weights, strict=True)), self.unigram)
+        shaped = (new.reshape(old.shape) for new, old in zip(parts, self.weights, strict=True))
+        return LogBilinear(*shaped, self.unigram)
 
     def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, normalised over all symbols."""
@@ -59,7 +60,8 @@ class LogBilinear:
         The noise is drawn from `unigram`, which therefore cancels out of the log odds that a symbol is the true one.
         """
         (groups, draws), dimensions = noise.shape, self.outputs.shape[1]
-        vectors, true, false = self.inputs.take(contexts, axis=0), self.outputs.take(symbols, axis=0), self.outputs[noise]
+        vectors = self.inputs.take(contexts, axis=0)
+        true, false = self.outputs.take(symbols, axis=0), self.outputs[noise]
         predictions = np.einsum("ctd,cd->td", vectors, self.positions)
         grouped, odds_bias = predictions.reshape(groups, -1, dimensions), self.bias - np.float32(np.log(draws))
 

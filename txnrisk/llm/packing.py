@@ -58,7 +58,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
     def place(key, shard):
         shard = shard.sort_by([("length", "descending"), ("piece", "ascending")])
         sequences, offsets = best_fit(shard["length"].to_pylist(), capacity)
-        return pa.table({"piece": shard["piece"], "sequence_id": sequences * shards + key[0].as_py(), "offset": offsets})
+        sequence_ids = sequences * shards + key[0].as_py()
+        return pa.table({"piece": shard["piece"], "sequence_id": sequence_ids, "offset": offsets})
 
     lengths = numbered.select("piece", "row.length", F.pmod(F.xxhash64("piece"), F.lit(shards)).alias("shard"))
     places = lengths.groupBy("shard").applyInArrow(place, "piece long, sequence_id long, offset long")

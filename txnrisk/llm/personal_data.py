@@ -129,7 +129,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = _terms_and_stems(words).ravel()
         numbers, first = arrays.first_seen(terms)
         in_texts = np.sort(numbers << 32 | np.tile(arrays.owners(words.offsets), 2))
-        return pa.record_batch({"term": terms[first], "documents": np.bincount(in_texts[arrays.changes(in_texts)] >> 32)})
+        documents = np.bincount(in_texts[arrays.changes(in_texts)] >> 32)
+        return pa.record_batch({"term": terms[first], "documents": documents})
 
     return arrays.summed_counts(counted(texts.terms()) for _, texts in blocks(batches))
 

@@ -29,7 +29,8 @@ class QuantileSketches:
 
     def merged(self, keys: Sequence[str]) -> "QuantileSketches":
         """The sketches of the coarser groups that some of the keys form."""
-        return replace(self, buckets=self.buckets.groupBy(*keys, "bucket").agg(F.sum("count").alias("count")), keys=keys)
+        added = self.buckets.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
+        return replace(self, buckets=added, keys=keys)
 
     def quantiles(self, wanted: Mapping[str, float]) -> DataFrame:
         """Per sketch: its `size`, and for each name the least value at or below which that share of it lies."""

@@ -17,7 +17,8 @@ def stride_of(size: int) -> int:
 
 def window_size(length: int) -> int:
     """The largest size of window of which any `length` consecutive words contain a whole one, wherever they begin."""
-    return next(size for size in range(length, 0, -1) if size % (step := stride_of(size)) == 0 and size + step <= length + 1)
+    whole_strides = (size for size in range(length, 0, -1) if size % stride_of(size) == 0)
+    return next(size for size in whole_strides if size + stride_of(size) - 1 <= length)
 
 
 def fingerprints(votes: np.ndarray) -> np.ndarray:

@@ -70,7 +70,7 @@ class Bags:
         return cls(subwords, offsets, np.diff(offsets), *in_passages)
 
     def averages(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each text with words: its average of `values[0]` plus its worst passage's of `values[1]`, and that passage.
+        """Per text with words: its average of `values[0]` plus its worst passage's of `values[1]`, and that passage.
 
         Both have a value per subword. A text's last passage counts as filled up with words of value 0.
         """
@@ -86,7 +86,8 @@ class Bags:
         in_whole = self.words, np.repeat(np.repeat(errors / sizes, sizes), lengths)
         in_worst = self.words[arrays.ranges(self.passage_offsets[worst], lengths[worst])], errors.repeat(lengths[worst])
         by_word = (np.bincount(*view, len(self.word_sizes)) / self.word_sizes for view in (in_whole, in_worst))
-        by_subword = [np.bincount(self.subwords, own.repeat(np.diff(self.word_offsets)), subword_count) for own in by_word]
+        listed = np.diff(self.word_offsets)
+        by_subword = [np.bincount(self.subwords, own.repeat(listed), subword_count) for own in by_word]
         return np.array(by_subword) / self.passage_words
 
     def of_each_text(self) -> Iterator[np.ndarray]:
@@ -116,7 +117,7 @@ class Bags:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The vectors of the subword `buckets` that matter, and the softmax: `weights[class, average]` and `biases[class]`."""
+    """The vectors of the subword `buckets` that matter, and the softmax: `weights[class, average]`, `biases[class]`."""
 
     settings: Settings
     buckets: np.ndarray
@@ -181,7 +182,8 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, settings: Settings = Settings())
     parts = [(bags.renumbered(numbers), labels[bags.has_words]) for bags, labels in parts]
 
     vectors = scales * np.random.default_rng(0).uniform(0.5, 1.5, (len(buckets), settings.dimensions))
-    weights = np.multiply.outer([-1, 1], np.full((2, settings.dimensions), settings.passage_words / settings.dimensions))
+    unit = settings.passage_words / settings.dimensions
+    weights = np.multiply.outer([-unit, unit], np.ones((2, settings.dimensions)))
     biases = np.array([2.0, -2.0]) if len(buckets) else np.zeros(2)
     # The average of a whole text is far smaller than that of its worst passage, so its weights take larger steps.
     weight_steps = _Adam(weights, rate * np.array([[5], [1]]))
