@@ -120,7 +120,8 @@ def test_an_unlabelled_alert_costs_a_review_and_unpriced_fraud_is_counted(result
 
 def test_a_shift_in_merchants_or_devices_shows_as_drift(result_of):
     rows = [payment(n, user_id=f"user_{n}", device_id="dev_1") for n in range(50)]
-    rows += [payment(50 + n, user_id=f"user_{n}", device_id="dev_2", merchant="casino", ts=at(days=7)) for n in range(50)]
+    shifted = {"device_id": "dev_2", "merchant": "casino", "ts": at(days=7)}
+    rows += [payment(50 + n, user_id=f"user_{n}", **shifted) for n in range(50)]
     found = result_of("feature_drift", "psi feature", transactions=rows)
     assert len(found) == 12 and {feature for psi, feature in found if psi > 0} == {"merchant", "device"}
 
@@ -137,7 +138,7 @@ def test_only_the_simplest_rule_for_a_pattern_is_proposed(result_of):
 
 def test_consolidating_keeps_the_earliest_run_and_alerts_once_on_the_gaps(spark, tmp_path):
     messages = frame(spark, [message(n, {"amount": amount}) for n, amount in enumerate([900, 900, 900, 5])], MESSAGE)
-    runs = frame(spark, [{"run_id": "b", "started_at": at()}, {"run_id": "a", "started_at": at(hours=1)}], "scorer_runs")
+    runs = spark.createDataFrame([("b", at()), ("a", at(hours=1))], "run_id string, started_at timestamp")
     held = spark.createDataFrame([(0, "a"), (0, "b"), (1, "a")], "message_id long, run_id string")
     outputs = to_scored_rows(decode_messages(messages.join(held, "message_id")), as_of=at(), carry=held.columns)
     results = []

@@ -42,7 +42,8 @@ class ConsolidatedScores:
         first = F.min(F.struct(F.isnull("run_id"), F.isnull("started_at"), "started_at", "run_id", *SCORED.names))
         wanted = copies.agg(first.alias("first"), F.count("run_id").alias("copies")).select(*_ID, "copies", "first.*")
         state = F.struct(*_ID, "run_id", "copies").alias("state")
-        self._merged.write(wanted.select("*", state).join(self._merged.read().select(state), "state", "left_anti"), number)
+        changed = wanted.select("*", state).join(self._merged.read().select(state), "state", "left_anti")
+        self._merged.write(changed, number)
 
         alerts = to_alert_messages(to_alerts(self._recovered.stream(), carry=_ID))
         StreamJob.fan_out(self._spark, self._outputs.topic("recovery_alerts", alerts, self._alerts)).drain()

@@ -16,6 +16,8 @@ SMALL_TIMELINE_ROWS = 20_000
 
 # The matches of one interval are listed this many at a time.
 _MATCHES_PER_ROW = 10_000
+# The order of events at the same time, which puts a point on either bound inside its interval.
+_OPENING, _POINT, _CLOSING = range(3)
 
 
 class SaltedSide:
@@ -74,16 +76,20 @@ def interval_join(
         order = [at.alias("_at"), F.lit(kind).alias("_kind"), F.col(row_id).cast("string").alias("_id")]
         return rows.select(*keys, *order, F.struct(*rows.drop(*keys).columns).alias(name))
 
-    opening, closing = (events(intervals, "_interval", bounds[end], 2 * end, interval_id) for end in (0, 1))
-    timeline = opening.union(closing).unionByName(events(points, "_point", F.col(time), 1, point_id), True)
-    points_so_far = {"_number": through(F.sum, (F.col("_kind") == 1).cast("int"))}
+    opening = events(intervals, "_interval", bounds[0], _OPENING, interval_id)
+    closing = events(intervals, "_interval", bounds[1], _CLOSING, interval_id)
+    inner = events(points, "_point", F.col(time), _POINT, point_id)
+    timeline = opening.union(closing).unionByName(inner, allowMissingColumns=True)
+    points_so_far = {"_number": through(F.sum, (F.col("_kind") == _POINT).cast("int"))}
     numbered = materialize(with_running(timeline, keys, ["_at", "_kind", "_id"], points_so_far), scratch)
 
-    before_first, last = (F.max(F.when(F.col("_kind") == kind, F.col("_number"))) for kind in (0, 2))
-    spans = numbered.where("_kind != 1").groupBy(*keys, "_interval").agg((before_first + 1).alias("_a"), last.alias("_z"))
-    chunks = spans.where("_a <= _z").withColumn("_a", F.explode(F.sequence("_a", "_z", F.lit(_MATCHES_PER_ROW))))
-    wanted = chunks.withColumn("_number", F.explode(F.sequence("_a", F.least("_z", F.col("_a") + _MATCHES_PER_ROW - 1))))
-    found = wanted.join(numbered.where("_kind = 1").select(*keys, "_number", "_point"), [*keys, "_number"])
+    before, last = (F.max(F.when(F.col("_kind") == kind, F.col("_number"))) for kind in (_OPENING, _CLOSING))
+    ends = numbered.where(F.col("_kind") != _POINT).groupBy(*keys, "_interval")
+    spans = ends.agg((before + 1).alias("_first"), last.alias("_last")).where("_first <= _last")
+    chunks = spans.withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(_MATCHES_PER_ROW))))
+    chunk_end = F.least("_last", F.col("_first") + _MATCHES_PER_ROW - 1)
+    wanted = chunks.withColumn("_number", F.explode(F.sequence("_first", chunk_end)))
+    found = wanted.join(numbered.where(F.col("_kind") == _POINT).select(*keys, "_number", "_point"), [*keys, "_number"])
     return found.select(*keys, "_interval.*", "_point.*")
 
 

@@ -89,4 +89,5 @@ def live_queue_review_and_retrain(
     scorer = Scorer(spark, source, f"{own}/scored", f"{own}/checkpoints", alerts, starting="earliest")
     scoring_and_queueing_job(scorer, queue).drain()
     queue_missing_alerts(alert_messages, queue, as_of)
-    return rank_open_cases(read_entries(spark, data_dir, queue), verdicts, cutoff, path or new_workspace(spark, "review"))
+    entries = read_entries(spark, data_dir, queue)
+    return rank_open_cases(entries, verdicts, cutoff, path or new_workspace(spark, "review"))

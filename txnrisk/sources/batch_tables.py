@@ -199,7 +199,7 @@ class KeyedTable(LayeredTable):
         super().__init__(spark, path, layout(schema, removed=BOOLEAN), keys, **layering)
 
     def write(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
-        """Upsert `rows` and delete those in `removed` that they do not replace, unless this batch was applied before."""
+        """Upsert `rows` and delete the rest of `removed`, unless this batch was applied before."""
         changes = self._as_stored(rows)
         if removed is not None:
             gone = self._placed(removed).join(self._placed(rows), [*self._keys, "part"], "left_anti")

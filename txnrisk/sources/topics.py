@@ -95,7 +95,8 @@ class JsonLinesTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         limits = self.max_per_batch, self.max_batch_bytes
-        return self._to_messages(stream_files(spark, self.path, layout(value=STRING), "text", *limits, wholetext="true"))
+        files = stream_files(spark, self.path, layout(value=STRING), "text", *limits, wholetext="true")
+        return self._to_messages(files)
 
     @staticmethod
     def _to_messages(files: DataFrame) -> DataFrame:

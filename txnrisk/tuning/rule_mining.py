@@ -21,7 +21,9 @@ TRAITS = ("merchant", "currency", "device_id", "is_high_risk_country", "amount_f
 _COUNTS = ("extra_alerts", "labelled_count", "fraud_count")
 
 
-def simplest_rules(labelled: DataFrame, min_frauds: int = MIN_FRAUDS, min_precision: float = MIN_PRECISION) -> DataFrame:
+def simplest_rules(
+    labelled: DataFrame, min_frauds: int = MIN_FRAUDS, min_precision: float = MIN_PRECISION
+) -> DataFrame:
     """The rules that reach both minima while no rule with only some of their conditions does.
 
     A rule demands one value each for some of the `TRAITS`, and is null in the others. A payment matches up to 63 rules.
