@@ -10,7 +10,7 @@ so a passage that a third of the corpus shares does not overload any task.
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, pairwise
+from itertools import chain, count, pairwise
 from math import ceil
 from typing import Protocol, Self
 
@@ -162,15 +162,16 @@ def spans_by_row(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> p
 
 
 def _wave(rows: DataFrame, make_records: Callable, read_records: Callable, route: Route, wave: int) -> DataFrame:
+    def send_off(records):
+        keys = records.keys()
+        here = int(keys.sum()) % route.fan_out**route.hops
+        if route.hops > 1:
+            records = records.take(np.flatnonzero(mix(keys) % np.uint64(route.hops) == wave))
+        found, rest = records.thinned()
+        return pa.concat_tables([route.send(rest, 0, here), _carried(found, here)]).to_batches()
+
     def depart(batches):
-        for records in make_records(batches):
-            keys = records.keys()
-            if route.hops > 1:
-                records = records.take(np.flatnonzero(mix(keys) % np.uint64(route.hops) == wave))
-            found, rest = records.thinned()
-            here = int(np.append(keys, found.keys()).sum()) % route.fan_out**route.hops
-            yield from route.send(rest, 0, here).to_batches()
-            yield from _carried(found, here).to_batches()
+        return chain.from_iterable(map(send_off, make_records(batches)))
 
     def meet(hop):
         def at_stop(key, parcels):
@@ -189,7 +190,8 @@ def _wave(rows: DataFrame, make_records: Callable, read_records: Callable, route
     def head_home(hop):
         return lambda key, parcels: route.send(Spans.read(parcels["payload"].to_pylist()).joined(), hop, key[0].as_py())
 
-    parcels = rows.mapInArrow(depart, _PARCEL_COLUMNS)
+    # What a load thins out depends on its rows. In a fixed order, a repeated task sends the same parcels again.
+    parcels = rows.sortWithinPartitions(*ROW_KEY).mapInArrow(depart, _PARCEL_COLUMNS)
     for step in [*map(meet, range(1, route.hops + 1)), *map(head_home, range(1, route.hops))]:
         parcels = parcels.groupBy("stop").applyInArrow(step, _PARCEL_COLUMNS)
     return parcels.groupBy("stop").applyInArrow(_by_document, _SPAN_COLUMNS)
