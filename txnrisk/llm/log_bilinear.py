@@ -12,6 +12,8 @@ import numpy as np
 # This many tokens share one draw of noise symbols, which turns scoring the noise into matrix products.
 NOISE_GROUP = 64
 
+# However long a text is, only so many predictions are held at a time, and so many rows of scores for all symbols.
+_PREDICTED_ROWS = 16_384
 _SOFTMAX_ROWS = 256
 
 
@@ -46,6 +48,10 @@ class LogBilinear:
 
     def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability, normalised over all symbols."""
+        parts = (slice(first, first + _PREDICTED_ROWS) for first in range(0, len(symbols), _PREDICTED_ROWS))
+        return np.concatenate([self._log_probabilities(contexts[:, part], symbols[part]) for part in parts])
+
+    def _log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         predictions = np.einsum("ctd,cd->td", self.inputs.take(contexts, axis=0), self.positions)
         prior, by_dimension = self.unigram * np.exp(self.bias, dtype=np.float64), self.outputs.T.copy()
         totals, narrow_prior = np.empty(len(symbols), np.float32), prior.astype(np.float32)
