@@ -21,6 +21,7 @@ LINKS = "".join(f'<li><a href="/{i}">Another story that you may like, number {i}
         (f"<table><tr><td><ul>{LINKS}</ul><td class=x>{ONE}<br>{TWO}<tr><td>Imprint</table>", f"{ONE} {TWO}"),
         (f"<div><h2>Flood</h2><p>{ONE}</p><ul><li>Boats<li>Sand</ul></div><p>Log in", f"Flood {ONE} Boats Sand"),
         (f"<article><header><h1>Hi</h1></header><p>Short.</p></article><div id=comments><p>{ONE}<p>{TWO}", "Hi Short."),
+        (f"<div class=c1><h1>Hi</h1><p>{ONE}</div><div class=c2><p>{TWO}</div>", f"Hi {ONE}"),
         (f"<div class=has-sidebar><p>{ONE}</p><div class=adSlot>{TWO}</div><form><p>{TWO}</form></div>", ONE),
         (f"<form id=page><nav>Home</nav><div><p>{ONE}<p>{TWO}</div><footer>{ONE}</footer></form>", f"{ONE} {TWO}"),
         (f'<p>{ONE}<script>x="</p>"</script><style>p{{}}</style><!-- <p>no --><p hidden>{TWO}', ONE),
@@ -28,8 +29,9 @@ LINKS = "".join(f'<li><a href="/{i}">Another story that you may like, number {i}
         ("just text, 1 < 2 <![odd]>", "just text, 1 < 2"),
         (f"<title>Only</title><nav>{LINKS}</nav><footer>{ONE}</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<P title='a>b'>cut &#" + "9" * 5000 + ";" + "<a " * 200_000, "cut \ufffd"),
     ],
-    ids="unnamed table headings comments adverts wrapped unseen references plain furniture deep".split(),
+    ids="unnamed table headings comments coded adverts wrapped unseen references plain furniture deep broken".split(),
 )
 def test_layouts(page, expected):
     assert main_text(page) == expected

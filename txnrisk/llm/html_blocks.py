@@ -3,19 +3,31 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
+# A comment, an element of raw text, a tag, or a declaration. One that is never closed takes the rest of the page, so
+# no page is scanned twice; the standard library's parser needs quadratic time for some broken ones.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (?P<raw>script|style|textarea|title)(?=[\s>]).*?(?:</(?P=raw)\s*+>|\Z)
+           | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+           | [!?/][^>]*+>? )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Python refuses to convert thousands of digits, and eight already lie beyond every character.
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
+
 # HTML elements by their effect on the text.
 INLINE = set(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rt ruby s samp small
     source span strike strong sub sup time tt u var wbr""".split()
 )
 EMPTY = set("area base br col embed hr input link meta param track".split())
-UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN = set("audio button canvas iframe noscript object select svg template video".split())
 PROSE = set("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 FURNITURE = set("aside dialog footer form header menu nav".split())
-MAIN = {"article", "main"}
 
 # The words of a class, id or role with which sites mark what is not the article.
 FURNITURE_WORDS = set(
@@ -27,6 +39,9 @@ FURNITURE_WORDS = set(
 # A class such as "has-sidebar" or "tag-social" describes the layout or the topic, not the element.
 _LAYOUT_CLASS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 
+# Elements named "section-1" and "section-2" are of one kind.
+_SERIAL_NUMBER = re.compile(r"[-_]\d+\b")
+
 # The open elements that a start tag closes when their own end tag is left out. Any block closes a paragraph.
 _CELLS = {"td", "th"}
 _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
@@ -36,7 +51,8 @@ _CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": _CELLS, "
 class TagPath:
     """One object for all elements of a page that are reached by the same tags and classes.
 
-    `furniture` has the outermost two elements on the path that are marked as page furniture.
+    `furniture` has the outermost two elements on the path that are marked as page furniture, and `article` is the
+    innermost article element.
     """
 
     tag: str = ""
@@ -44,21 +60,26 @@ class TagPath:
     is_unseen: bool = False
     is_in_main: bool = False
     furniture: tuple["TagPath", ...] = ()
+    article: "TagPath | None" = None
     children: dict = field(default_factory=dict)
 
-    def child(self, tag: str, attributes: dict[str, str | None]) -> "TagPath":
-        named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        words = frozenset(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _LAYOUT_CLASS.sub("", named)))
-        is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-        if (step := (tag, words, is_hidden)) not in self.children:
-            marks = (words & FURNITURE_WORDS | {tag} & FURNITURE) - ({"header"} if self.is_in_main else set())
-            is_main = tag == "main" or attributes.get("role") == "main"
-            is_unseen = self.is_unseen or is_hidden or tag in UNSEEN
-            child = self.children[step] = TagPath(tag, self, is_unseen, self.is_in_main or is_main or tag in MAIN)
-            if not is_main:
-                child.furniture = (*self.furniture, child)[:2] if marks else self.furniture
+    def child(self, tag: str, attributes: dict[str, str]) -> "TagPath":
+        names = _SERIAL_NUMBER.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
+        is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+        if (step := (tag, names, is_hidden)) not in self.children:
+            self.children[step] = self._new_child(*step, tag == "main" or attributes.get("role") == "main")
         return self.children[step]
 
+    def _new_child(self, tag: str, names: str, is_hidden: bool, is_main: bool) -> "TagPath":
+        is_unseen = self.is_unseen or is_hidden or tag in UNSEEN
+        child = TagPath(tag, self, is_unseen, self.is_in_main or is_main or tag == "article")
+        child.article = child if tag == "article" else self.article
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _LAYOUT_CLASS.sub("", names))}
+        marks = (words & FURNITURE_WORDS | {tag} & FURNITURE) - ({"header"} if self.is_in_main else set())
+        if not is_main:
+            child.furniture = (*self.furniture, child)[:2] if marks else self.furniture
+        return child
+
 
 class Block(NamedTuple):
     path: TagPath
@@ -68,32 +89,37 @@ class Block(NamedTuple):
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space reduced to single spaces."""
-    reader = _BlockReader()
-    # A marked section is no HTML, and one of an unknown kind would make the parser raise.
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    reader, done = _BlockReader(), 0
+    for markup in _MARKUP.finditer(html):
+        reader.add_text(html[done : markup.start()])
+        done = markup.end()
+        if markup["end"]:
+            reader.close(markup["tag"].lower())
+        elif markup["tag"]:
+            reader.open(markup["tag"].lower(), markup["attributes"])
+    reader.add_text(html[done:])
     reader.end_block()
     return reader.blocks
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
     def __init__(self):
-        super().__init__()
         self.blocks, self._path, self._open = [], TagPath(), Counter()
         self._parts, self._linked, self._in_link = [], 0, False
 
-    def handle_starttag(self, tag, attrs):
+    def open(self, tag: str, attributes: str) -> None:
         if tag in INLINE:
-            self._in_link |= tag == "a" and "href" in dict(attrs)
+            self._in_link |= tag == "a" and "href" in attributes.lower()
             return
         self.end_block()
-        if tag not in EMPTY and tag not in ("html", "head", "body"):
+        if tag not in EMPTY and tag not in ("html", "head", "body") and not attributes.endswith("/"):
             while self._path.tag in _CLOSES.get(tag, ()) or (self._path.tag == "p" and tag not in UNSEEN):
                 self._leave()
-            self._path = self._path.child(tag, dict(attrs))
+            named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+            self._path = self._path.child(tag, named)
             self._open[tag] += 1
 
-    def handle_endtag(self, tag):
+    def close(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
         elif self._open[tag]:
@@ -102,9 +128,10 @@ class _BlockReader(HTMLParser):
             while self._leave() != tag:
                 continue
 
-    def handle_data(self, data):
-        self._parts.append(data)
-        self._linked += len("".join(data.split())) if self._in_link else 0
+    def add_text(self, source: str) -> None:
+        if source:
+            self._parts.append(text := unescape(_LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source)
+            self._linked += len("".join(text.split())) if self._in_link else 0
 
     def end_block(self) -> None:
         if self._parts and not self._path.is_unseen and (words := "".join(self._parts).split()):

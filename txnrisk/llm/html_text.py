@@ -14,6 +14,7 @@ A page is decided within its own row, so nothing is shuffled.
 """
 
 from collections import defaultdict
+from collections.abc import Collection, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnrisk.llm.corpus import whole_text
-from txnrisk.llm.html_blocks import MAIN, PROSE, Block, TagPath, read_blocks
+from txnrisk.llm.html_blocks import PROSE, Block, TagPath, read_blocks
 
 # Sentence punctuation in Latin, Arabic, Devanagari and East Asian scripts.
 PUNCTUATION = ".,;:!?،؟।。，、！？"
 
-# Where a page marks its main part, text outside it counts this much.
-_OUTSIDE_WEIGHT = 0.1
+# Text counts this many times in an article or main element, and again among the paragraphs of the headline.
+_MAIN_WEIGHT = 10
+_HEADLINE_WEIGHT = 3
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -59,31 +61,37 @@ def path_ratios(blocks: list[Block]) -> dict[TagPath, np.ndarray]:
     by_path, ratios = defaultdict(list), {}
     for block in blocks:
         by_path[block.path].append(block)
-    marks_main = any(path.is_in_main for path in by_path)
+    headed, worded = ({_container(path) for path in by_path if path.tag == tag} for tag in ("h1", "p"))
+    is_headed = _handed_down(((container, 1) for container in headed & worded), by_path)
     for path, own in by_path.items():
         text = "".join(block.text for block in own)
         unlinked = sum(len(block.text) * (1 - block.link_share) for block in own)
         if unlinked >= len(text) / 2:
             totals = np.array([unlinked, 1 + sum(map(text.count, PUNCTUATION))])
-            weight = _OUTSIDE_WEIGHT if marks_main and not path.is_in_main else 1
+            weight = _MAIN_WEIGHT**path.is_in_main * _HEADLINE_WEIGHT ** is_headed[path]
             ratios[path] = weight * np.append(totals, totals / len(own))
     return ratios
 
 
 def smoothed(ratios: dict[TagPath, np.ndarray]) -> np.ndarray:
     """A row per path: the greatest ratios among the paths whose container holds it."""
-    offered, reaching = defaultdict(float), {None: 0.0}
-    for path, own in ratios.items():
-        container = _container(path)
-        offered[container] = np.maximum(offered[container], own)
-    for path in ratios:
+    reaching = _handed_down(((_container(path), own) for path, own in ratios.items()), ratios)
+    return np.array([reaching[path] for path in ratios])
+
+
+def _handed_down(offers: Iterable[tuple[TagPath, np.ndarray | int]], paths: Collection[TagPath]) -> dict:
+    """For each of `paths`, the greatest of the values offered at it or above it."""
+    offered, reaching = defaultdict(int), {None: 0}
+    for path, value in offers:
+        offered[path] = np.maximum(offered[path], value)
+    for path in paths:
         below = []
         while path not in reaching:
             below.append(path)
             path = path.parent
         for step in reversed(below):
             reaching[step] = np.maximum(reaching[step.parent], offered[step])
-    return np.array([reaching[path] for path in ratios])
+    return reaching
 
 
 def _without_furniture(blocks: list[Block]) -> list[Block]:
@@ -94,7 +102,7 @@ def _without_furniture(blocks: list[Block]) -> list[Block]:
 
 
 def _container(path: TagPath) -> TagPath:
-    """The element whose running text the path is part of: the nearest that is no prose, or an article just above."""
+    """The element whose running text the path is part of: its article, or else the nearest that is no prose."""
     while path.tag in PROSE:
         path = path.parent
-    return path.parent if path.tag not in MAIN and path.parent and path.parent.tag == "article" else path
+    return path.article or path
