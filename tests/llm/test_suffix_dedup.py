@@ -35,6 +35,11 @@ def test_every_plan_matches_brute_force(spark, length, plan):
     assert bag(found.collect()) == bag(by_brute_force(rows, length))
 
 
+def test_texts_that_repeat_themselves_match_brute_force(spark):
+    rows = [(doc_id, text * 30) for doc_id, text in tangled_rows(2)] + [(1, "-" * 300_000), (2, "a" + "-" * 200_000)]
+    assert bag(remove_repeated_bytes(corpus(spark, rows), 20).collect()) == bag(by_brute_force(rows, 20))
+
+
 def test_fifty_shared_bytes_go_and_forty_nine_stay(spark):
     text = prose(1, 30).encode("ascii", "ignore").decode()
     rows = [(1, text), (2, f"#{text[5:55]}#"), (3, f"#{text[60:109]}%"), (4, text[:25]), (5, text[25:50])]

@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ RUN_SUFFIXES = 200_000
 MAX_CROWDED_HEADS = 2**20
 
 _SLICE_BYTES = 2**16
+# Prose does not compress to less than this share of its size at the quickest level; text that repeats itself does.
+_REPETITIVE_SHARE = 0.3
 _POSITION_BITS = np.uint64(2**24 - 1)
 _RESULT_COLUMNS = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -65,7 +68,7 @@ def remove_repeated_bytes(
 
     repeats = find_spans(texts, sorted_runs, partial(SuffixRun.merge, length), route)
     marked = rows.join(repeats, ROW_KEY, "left").select(F.col("doc_id").cast("long"), "text", "starts", "ends")
-    return marked.mapInArrow(_without_spans, _RESULT_COLUMNS)
+    return marked.mapInArrow(partial(_without_spans, length), _RESULT_COLUMNS)
 
 
 def _crowded_heads(sample: DataFrame, length: int, limit: float) -> np.ndarray:
@@ -95,8 +98,30 @@ def _suffixes(batches: Iterator[pa.RecordBatch], length: int, crowded: np.ndarra
 
 
 def _string_starts(texts: Texts, length: int) -> np.ndarray:
+    """Where the strings start that have to be looked for."""
     firsts = texts.offsets[:-1]
-    return arrays.covered(firsts, firsts + np.maximum(texts.sizes - length + 1, 0), len(texts.data))
+    is_start = arrays.covered(firsts, firsts + np.maximum(texts.sizes - length + 1, 0), len(texts.data))
+    for section, first_equal in _repetitive_sections(texts, length):
+        is_start[section] = first_equal == np.arange(len(first_equal))
+    return is_start
+
+
+def _repetitive_sections(texts: Texts, length: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Sections of a text that repeat themselves, and for each string there the first one that is equal to it.
+
+    A million dashes would send a million equal suffixes to one stop. Only the first of equal strings is looked for,
+    and the others are given its verdict in the end.
+    """
+    compressor = zstandard.ZstdCompressor(level=-1)
+    for text_start, text_end in zip(texts.offsets[:-1].tolist(), (texts.offsets[1:] - length).tolist(), strict=True):
+        for start in range(text_start, text_end, _SLICE_BYTES):
+            end = min(start + _SLICE_BYTES, text_end)
+            data = texts.data[start : end + length - 1]
+            if len(compressor.compress(data)) < _REPETITIVE_SHARE * len(data):
+                strings = pa.py_buffer(sliding_window_view(data, length).copy())
+                strings = pa.Array.from_buffers(pa.binary(length), end - start, [None, strings])
+                numbers, first = arrays.first_seen(strings.dictionary_encode().indices.to_numpy())
+                yield slice(start, end), first[numbers]
 
 
 def _picks(data: np.ndarray, is_start: np.ndarray, length: int, crowded: np.ndarray) -> np.ndarray:
@@ -128,9 +153,13 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _without_spans(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in blocks(batches):
-        starts, ends = spans_in_block(rows, texts.offsets)
+        is_repeated = arrays.covered(*spans_in_block(rows, texts.offsets), len(texts.data))
+        for section, first_equal in _repetitive_sections(texts, length):
+            is_repeated[section] = is_repeated[section][first_equal]
+        edges = np.flatnonzero(np.diff(is_repeated, prepend=False))
+        starts, ends = arrays.union_of(edges[::2], edges[1::2] + length - 1)
         stays = ~arrays.covered(starts, ends, len(texts.data))
         stays[texts.offsets[1:] - 1] = False
         sizes = texts.sizes - arrays.row_sums(ends - starts, np.searchsorted(starts, texts.offsets))

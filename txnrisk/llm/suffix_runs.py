@@ -98,15 +98,15 @@ class SuffixRun:
         return len(numbers).to_bytes(4) + numbers + compress(self.rows[_coded_bytes(self.length, self.facts, shared)])
 
     def thinned(self) -> tuple[Spans, "SuffixRun"]:
-        """Of suffixes with equal surroundings, those of later documents are repeats in full."""
+        """Of suffixes with equal surroundings, those of later documents stand for repeated strings only."""
         rank, variant, position, before, after, _ = self.facts
         equals = run_offsets(changes(as_strings(self.rows), before, after))
         is_later = rank > over_runs(np.minimum, rank, equals)
-        found = Spans(np.stack([rank, variant, position - before, before + after])).take(np.flatnonzero(is_later))
-        return found, self.take(np.flatnonzero(~is_later))
+        starts = Spans(np.stack([rank, variant, position - before, before + after - self.length + 1]))
+        return starts.take(np.flatnonzero(is_later)), self.take(np.flatnonzero(~is_later))
 
     def repeats(self) -> Spans:
-        """For a merged run: the bytes around each suffix that lie in a string which an earlier document has too.
+        """For a merged run: the starts of the strings around its suffixes that an earlier document has too.
 
         The strings that start `back` bytes before two suffixes are equal if the suffixes share `length - back` bytes,
         which makes them part of one interval of the prefix array, and the bytes before them agree as well.
@@ -118,16 +118,16 @@ class SuffixRun:
         backwards = np.argsort(as_strings(earlier_bytes))
         behind, place = neighbour_prefixes(earlier_bytes[backwards]), np.argsort(backwards)
 
-        nearest, farthest = np.full(len(rank), self.length), np.full(len(rank), -1)
-        for back in range(self.length - HEAD_BYTES + 1):
+        is_repeated = np.zeros((len(rank), self.length - HEAD_BYTES + 1), bool)
+        for back in range(is_repeated.shape[1]):
             fits = np.flatnonzero((before >= back) & (after >= self.length - back))
             strings = np.cumsum(ahead < self.length - back)[fits] << 32 | np.cumsum(behind < back)[place[fits]]
             order = np.argsort(strings, kind="stable")
             fits, equals = fits[order], run_offsets(changes(strings[order]))
-            repeated = fits[rank[fits] > over_runs(np.minimum, rank[fits], equals)]
-            nearest[repeated], farthest[repeated] = np.minimum(nearest[repeated], back), back
-        spans = Spans(np.stack([rank, variant, position - farthest, farthest - nearest + self.length]))
-        return spans.take(np.flatnonzero(farthest >= 0))
+            is_repeated[fits[rank[fits] > over_runs(np.minimum, rank[fits], equals)], back] = True
+        suffix, edges = np.nonzero(np.diff(is_repeated, prepend=False, append=False))
+        suffix, nearest, beyond = suffix[::2], edges[::2], edges[1::2]
+        return Spans(np.stack([rank[suffix], variant[suffix], position[suffix] - beyond + 1, beyond - nearest]))
 
 
 def _leading(counts: np.ndarray, width: int) -> np.ndarray:
