@@ -13,8 +13,9 @@ from txnrisk.llm.corpus import store
 from txnrisk.llm.decontamination import drop_contaminated
 from txnrisk.llm.near_duplicates import drop_near_duplicates
 from txnrisk.llm.personal_data import sanitise
-from txnrisk.llm.queries import packing_plan, read
+from txnrisk.llm.queries import pack_documents, read
 from txnrisk.llm.toxicity import drop_toxic, train_toxicity
+from txnrisk.plans.scratch import LoopState
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +43,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2,048 tokens."""
-    return packing_plan(docs)
+    """Tokenize the documents, and return their pieces with their ids and their places in sequences of 2,048."""
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -57,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`. Each result is written to the shared folder and read back."""
-    docs = read(spark, sf_dir, "documents")
+    docs, latest = read(spark, sf_dir, "documents"), LoopState()
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store(stage(spark, docs, sf_dir), replacing=latest)
     return docs

@@ -1,5 +1,7 @@
 """The insults and the address in this file are made up for the tests."""
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import awkward_rows, bag, corpus, prose
 from txnrisk.llm.corpus import store
@@ -35,8 +37,11 @@ def test_every_stage_takes_effect_on_awkward_rows(spark, tmp_path):
         (bag([mail]), bag([(402, "to <EMAIL>")])),
     ]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    assert packed.where("length(ids) != 4 * length").isEmpty()
     assert bag(packed.where("start = 0").select("doc_id").collect()) == bag(docs.select("doc_id").collect())
 
 
-def test_no_documents(spark, tmp_path):
-    assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).collect() == []
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
+def test_no_documents_or_no_words(spark, tmp_path, rows):
+    packed = corpus_pipeline.run(spark, data_folder(spark, tmp_path, rows, [(1, 0), (2, 1)]))
+    assert sorted(packed.select("doc_id", "length").collect()) == [(doc_id, 1) for doc_id, _ in rows]

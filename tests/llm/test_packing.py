@@ -60,7 +60,7 @@ def test_columns_with_clashing_names_are_carried_or_replaced(spark):
 
 
 def test_no_documents(spark):
-    assert queries.packing_plan(corpus(spark, [])).collect() == []
+    assert queries.pack_documents(corpus(spark, [])).collect() == []
 
 
 def test_sample_data_is_packed_with_little_padding(spark, sample_dir):

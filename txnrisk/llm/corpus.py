@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.plans.scratch import materialize
+from txnrisk.plans.scratch import LoopState, materialize
 from txnrisk.session import by_default
 
 # Rows agree on these two columns if they have the same id and the same text.
@@ -15,7 +15,10 @@ LAST_RANK = 2**63 - 1
 # A table of a few numbers per row is sent to every executor up to this many rows, and shuffled beyond.
 BROADCAST_ROWS = 300_000
 
-_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def whole_text(name: str = "text") -> Column:
@@ -38,10 +41,10 @@ def compactly_keyed(docs: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_short(repeated_ids), "rank", "left").withColumn("variant", variant).drop("count")
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, replacing: LoopState | None = None) -> DataFrame:
     """Write `rows` to the shared folder and read them back. The shuffle files behind them are then released."""
-    with by_default(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
-        return materialize(rows)
+    with by_default(rows.sparkSession, _STORING):
+        return replacing.replace(rows) if replacing else materialize(rows)
 
 
 def broadcast_if_short(stored: DataFrame) -> DataFrame:

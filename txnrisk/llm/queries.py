@@ -110,14 +110,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per piece of a document: where it lies in the training sequences of 2,048 tokens."""
-    return packing_plan(read(spark, data_dir, "documents"))
+    return pack_documents(read(spark, data_dir, "documents"), with_ids=False)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of `docs` with their places, and a checksum for their ids. The folder defaults to TOKENIZER_DIR."""
+def pack_documents(docs: DataFrame, with_ids: bool = True, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of `docs` with a checksum of their ids and their places. The folder defaults to TOKENIZER_DIR."""
     pieces = packing.cut_pieces(docs, str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / TOKENIZER_FILE))
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    facts, ids = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"], ["ids"] * with_ids
+    packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).select(*facts, *ids))
+    return packed.select(*facts, "sequence_id", "offset", *ids)
 
 
 def _n_removed() -> Column:
