@@ -33,14 +33,14 @@ class Matching:
     Its fingerprint must be within `radius` bits of the item's. It must then hold at least `threshold` of the weight
     of the item's distinct shingles; a shingle weighs the less, the more items of its shard have it. An item shorter
     than `shingle_words` is one shingle, and one shorter than `min_item_words` is too common a phrase to look for.
-    Shards hold about `shard_bytes` of items.
+    Shards hold about `shard_bytes` of items. Lookups take longer with every item and with every four bits of radius.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     radius: int = 11
     min_item_words: int = 5
-    shard_bytes: int = 2_000_000
+    shard_bytes: int = 500_000
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
