@@ -38,7 +38,7 @@ def sequence_lengths(packed):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_awkward_rows_give_the_ids_of_whole_texts(spark, name):
-    rows = [*awkward_rows(), (30, "It's ΟΔΟΣ é ́x İ 12,5\x1c<|endoftext|>a <|startoftext|> \x85 'll ")]
+    rows = [*awkward_rows(), (30, "It's ΟΔΟΣ é ́x İ. a_ 12,5\x1c<|endoftext|>a <|startoftext|> \x85 'll ")]
     packed = pack_pieces(cut_pieces(corpus(spark, rows), tokenizer_path(name), 512), 512, shard_pieces=100).collect()
     assert bag(piece[:5] for piece in packed) == bag(expected_pieces(rows, tokenizer_path(name), 512))
     assert max(sequence_lengths(packed)) == 512

@@ -31,14 +31,17 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
     Other columns are ignored. The file of the `tokenizers` library is read here and sent to the executors.
     """
     new_encoder = encoder_for(Path(tokenizer_path).read_text("utf-8"))
+    # A Python worker keeps its copy of a broadcast value, so its next task finds the words that this one encoded.
+    per_worker = docs.sparkSession.sparkContext.broadcast([])
 
     def cut(batches):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = None
         for batch in batches:
-            encoder, doc_ids = encoder or new_encoder(), batch["doc_id"]
-            for ids, sizes in encoder.encode(batch["text"]):
+            if not per_worker.value:
+                per_worker.value.append(new_encoder())
+            doc_ids = batch["doc_id"]
+            for ids, sizes in per_worker.value[0].encode(batch["text"]):
                 yield _pieces(doc_ids, np.insert(ids, np.cumsum(sizes), end_id), sizes + 1, capacity)
                 doc_ids = doc_ids[len(sizes) :]
 

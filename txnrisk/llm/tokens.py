@@ -2,6 +2,7 @@
 
 import json
 import re
+import string
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
@@ -11,15 +12,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from txnrisk.llm.arrays import binaries, offsets_of, ranges
+from txnrisk.llm.arrays import binaries, offsets_of
 from txnrisk.llm.texts import block_slices
 
-# A task forgets the words that it has encoded once they are this many.
-REMEMBERED_WORDS = 2_000_000
+# An encoder forgets the words that it has encoded once they are this many.
+REMEMBERED_WORDS = 1_500_000
 
 _SPLIT_BYTES = 16_000_000
-_WORDS_PER_CALL = 500
-_CLOSING_MARKS = ".,;:!?"
+_WORDS_PER_CALL = 200
+_CLOSING_MARKS = string.punctuation.replace("_", "")
+# Latin, Greek and Cyrillic letters that are still one letter after normalizing, which "İ" is not.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-џ]+$"
 
 # Normalizers that neither look across white space nor remove it.
 _LOWERCASE = {"type": "Lowercase"}
@@ -88,38 +91,44 @@ class WordEncoder(TextEncoder):
             words = pc.ascii_split_whitespace(part)
             firsts, words = words.offsets.to_numpy(), words.values.dictionary_encode()
             entries = self._look_up(self._halves(words.dictionary))
-            ids, offsets = _gather(self._ids, self._offsets, entries)
-            numbers, offsets = words.indices.to_numpy(), offsets[::2].copy()
+            half_ids, half_offsets = _flat(self._ids.take(entries))
+            word_ids = binaries(half_ids, half_offsets[::2])
             for rows in block_slices(part):
                 bounds = firsts[rows.start : rows.stop + 1]
-                own_ids, own_offsets = _gather(ids, offsets, numbers[bounds[0] : bounds[-1]])
-                yield own_ids, np.diff(own_offsets[bounds - bounds[0]])
+                ids, offsets = _flat(word_ids.take(words.indices[bounds[0] : bounds[-1]]))
+                yield ids, np.diff(offsets[bounds - bounds[0]]).astype(np.int64)
 
     def _halves(self, words: pa.Array) -> pa.Array:
         """Two entries per word, so that "The" and "the," cost one call: its letters and marks, or itself and ""."""
         stems = pc.ascii_rtrim(words, _CLOSING_MARKS)
-        is_plain = pc.utf8_is_alpha(stems)
+        is_plain = pc.match_substring_regex(stems, _PLAIN_WORD)
         if self._ignores_case:
             words = pc.if_else(is_plain, pc.ascii_lower(words), words)
         whole = pc.binary_length(words)
         first = pc.if_else(is_plain, pc.binary_length(stems), whole)
         offsets = offsets_of(np.column_stack([first, pc.subtract(whole, first)]).ravel())
-        return binaries(np.frombuffer(words.buffers()[2], np.uint8), offsets).view(pa.string())
+        return binaries(np.frombuffer(words.buffers()[2] or b"", np.uint8), offsets).view(pa.string())
 
     def _look_up(self, entries: pa.Array) -> np.ndarray:
         """Each entry's place among the remembered ones, to which the new ones are added."""
         if len(self._entries) > REMEMBERED_WORDS:
             self._forget()
-        numbered = pa.chunked_array([self._entries, entries]).dictionary_encode().chunks[-1]
-        new, self._entries = numbered.dictionary[len(self._entries) :], numbered.dictionary
-        is_plain = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False)
-        answers = [(self._ids[:0], self._offsets[:0])]
-        for ask, asked in ((self._ask, new.filter(~is_plain)), (self._ask_as_one, new.filter(is_plain))):
-            answers += (ask(asked[at:][:_WORDS_PER_CALL].to_pylist()) for at in range(0, len(asked), _WORDS_PER_CALL))
-        ids, sizes = map(np.concatenate, zip(*answers, strict=True))
-        ids, offsets = _gather(ids, offsets_of(sizes), np.argsort(np.argsort(is_plain, kind="stable")))
-        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, len(self._ids) + offsets[1:])
-        return numbered.indices.to_numpy()
+        numbered = entries.dictionary_encode()
+        # The table of the few entries at hand is probed with the many remembered ones, which spares building theirs.
+        found = pc.index_in(self._entries, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        is_plain = pc.utf8_is_alpha(numbered.dictionary).to_numpy(zero_copy_only=False)
+        for ask, is_asked in ((self._ask, ~is_plain), (self._ask_as_one, is_plain)):
+            new = np.flatnonzero(is_asked & (places < 0))
+            places[new] = len(self._entries) + np.arange(len(new))
+            self._remember(numbered.dictionary.take(new), ask)
+        return places[numbered.indices.to_numpy()]
+
+    def _remember(self, entries: pa.Array, ask: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
+        answers = (ask(entries[at:][:_WORDS_PER_CALL].to_pylist()) for at in range(0, len(entries), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *(binaries(ids, offsets_of(sizes)) for ids, sizes in answers)])
+        self._entries = pa.concat_arrays([self._entries, entries])
 
     def _ask_as_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """One text costs half as much as its words singly. That serves if the ids show exactly one end per word."""
@@ -130,11 +139,11 @@ class WordEncoder(TextEncoder):
         return self._ask(words)
 
     def _forget(self) -> None:
-        self._entries, self._ids, self._offsets = pa.array([], pa.string()), np.empty(0, "<u4"), np.zeros(1, np.int64)
+        self._entries, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
 
-def _gather(ids: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The given rows of a ragged array, as a ragged array."""
-    starts = offsets.take(rows)
-    sizes = offsets[1:].take(rows) - starts
-    return ids.take(ranges(starts, sizes)), offsets_of(sizes)
+def _flat(rows: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """Freshly made rows of ids as one array, and the offset of each row in it."""
+    _, offsets, data = rows.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(rows) + 1) // 4
+    return np.frombuffer(data or b"", "<u4", offsets[-1]), offsets
