@@ -40,12 +40,12 @@ class Policy:
     """What counts as disclosure.
 
     A term is hidden if it discloses at least the share `max_disclosure` of an entity's information, and stands within
-    `context_words` of that entity in at least `min_support` documents; fewer are no evidence of a connection.
+    `context_words` of that entity in at least `min_support` documents; the one being sanitised is no evidence.
     `protected_names` are entities too, matched as whole words in any case.
     """
 
     max_disclosure: float = 0.9
-    min_support: int = 3
+    min_support: int = 2
     context_words: int = 20
     protected_names: tuple[str, ...] = ()
 
