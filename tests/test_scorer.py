@@ -141,6 +141,15 @@ def test_latest_on_an_empty_topic_skips_nothing_later(scorer, send, tmp_path):
     assert_scored_once(scorer, range(4))
 
 
+def test_a_new_consumer_of_a_published_folder_starts_at_its_end(spark, scorer, send, tmp_path):
+    queueing = partial(queueing_job, queue_path=f"{tmp_path}/queue", checkpoints=scorer.checkpoints)
+    for numbers in (range(4), range(4, 8)):
+        send(numbers)
+        scorer.job().drain()
+        job_from(spark, scorer.alerts, "latest", queueing).drain()
+    assert column_by(read_queue(spark, f"{tmp_path}/queue"), "tx_id", "score") == {"tx_5": "1.3", "tx_7": "1.3"}
+
+
 def test_latest_never_overrides_a_checkpoint_that_another_command_made(spark, scorer, send, tmp_path):
     queueing = partial(queueing_job, queue_path=f"{tmp_path}/queue", checkpoints=scorer.checkpoints)
     send(range(6))

@@ -12,6 +12,7 @@ def test_an_address_names_the_kind_of_topic():
     secured = KafkaTopic("a:9092,b:9092", "payments", 100, {"kafka.security.protocol": "SSL"})
     assert topic_at("kafka://a:9092,b:9092/payments?kafka.security.protocol=SSL", 100) == secured
     assert topic_at("hdfs:///data/raw_messages.parquet/") == LandedTopic("hdfs:///data/raw_messages.parquet/")
+    assert topic_at("kafka://a:9092/payments", max_batch_bytes=1000).max_per_batch == 10
     assert topic_at("/data/alerts") == JsonLinesTopic("/data/alerts")
 
 

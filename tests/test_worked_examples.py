@@ -88,6 +88,13 @@ def test_a_chain_of_a_thousand_users_takes_few_steps(spark):
     assert len(reached.batch_ids()) < 25
 
 
+def test_a_deep_search_through_bucketed_links_and_around_a_ring(strained, tmp_path):
+    rows = [payment(n, user_id=f"u{n // 2}", card_id=f"card_{(n + 1) // 2 % 21}") for n in range(42)]
+    folder = write_data_folder(tmp_path, transactions=rows, verdicts=[verdict(1, "tx_0", True)])
+    hops = column_by(jobs()["hops_from_fraud"](strained, folder), "user_id", "hops")
+    assert hops == {f"u{n}": min(n, 21 - n) for n in range(21)}
+
+
 def test_offset_gaps_are_bounded_by_the_nearest_broker_times(result_of):
     places = [(5, 1), (5, 3), (8, 9), (8, 7), (9, 10), (200, 11)]
     rows = [message(n, None, topic_offset=offset, broker_ts=at(seconds=s)) for n, (offset, s) in enumerate(places)]

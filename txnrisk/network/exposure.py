@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from txnrisk.functions.values import null_to_zero
 from txnrisk.network.instruments import fraud_users, holdings, shared_holdings
 from txnrisk.operators.deliveries import earliest_per_key
+from txnrisk.plans.hot_keys import small_input_rows
 from txnrisk.plans.joins import SaltedSide
 from txnrisk.plans.scratch import LoopState, materialize, shared_folder
 from txnrisk.schemas import LONG, STRING, layout
-from txnrisk.sources.batch_tables import BatchTable
+from txnrisk.sources.batch_tables import BatchTable, LayeredTable, hash_part
 from txnrisk.sources.tables import read_tables
 
 SPREADING_STEPS = 10
@@ -20,7 +21,7 @@ DAMPING = 0.85
 # This many steps form one query, in which the links are shuffled once for each direction and then reused.
 _STEPS_PER_QUERY = 5
 
-# Most searches end within this many steps. One that goes on is worth building shortcuts for.
+# Most searches end within this many steps. One that goes on is worth shortcuts, and many links their buckets.
 PLAIN_STEPS = 6
 
 _ROUTE = ["hops", "nearest_source"]
@@ -45,6 +46,27 @@ class _Links:
         return self._by_instrument.join(instruments).groupBy("user_id").agg(aggregate)
 
 
+class _BucketedLinks:
+    """The links bucketed and sorted by either end, so that a few users or instruments read only their own."""
+
+    def __init__(self, links: DataFrame, path: str):
+        self._tables = {
+            end: LayeredTable(links.sparkSession, f"{path}/{end}", links.schema, [end], hash_part(end))
+            for end in links.columns
+        }
+        for table in self._tables.values():
+            table.write(links, 0)
+
+    def to_instruments(self, users: DataFrame, aggregate: Column) -> DataFrame:
+        return self._joined(users, "user_id").groupBy("instrument").agg(aggregate)
+
+    def to_users(self, instruments: DataFrame, aggregate: Column) -> DataFrame:
+        return self._joined(instruments, "instrument").groupBy("user_id").agg(aggregate)
+
+    def _joined(self, rows: DataFrame, end: str) -> DataFrame:
+        return self._tables[end].around(rows).join(rows, end)
+
+
 def distances_to_fraud(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """A search from all users with fraud at once, to any depth. Ties go to the least source."""
     shared = shared_holdings(holdings(transactions)).select("user_id", "instrument")
@@ -72,6 +94,8 @@ def search_routes(shared: DataFrame, sources: DataFrame) -> BatchTable:
             break
         if step == PLAIN_STEPS:
             shortcuts = _chain_shortcuts(links.rows, f"{scratch.path}/walks")
+            if links.rows.count() > small_input_rows(spark):
+                links = _BucketedLinks(links.rows, f"{scratch.path}/links")
         # Stored, so that Spark knows their size and joins a few of them without shuffling the links.
         held = instruments.replace(links.to_instruments(frontier.select("user_id", longer_by(1)), best))
         offers = links.to_users(held, best)

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnrisk.plans.small_tables import SmallTable
@@ -54,10 +54,14 @@ class HotKeys:
         return self.cuts.with_count_up_to(rows, name, [F.expr(_key_hash(self.keys)), *map(F.col, self.order)])
 
 
+def small_input_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HotKeys | None:
     """Count and sample `rows`; None if no key needs cutting. Without keys, the whole table is one hot key."""
     spark, total = rows.sparkSession, rows.count()
-    if total <= (int(spark.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS))) if keys else 0):
+    if total <= (small_input_rows(spark) if keys else 0):
         return None
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), max(total // _MIN_SLICE_ROWS, _MIN_SLICES))
     sample_size = min(total, slices * _SAMPLES_PER_SLICE)

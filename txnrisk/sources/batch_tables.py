@@ -141,10 +141,14 @@ class LayeredTable:
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows with the keys of the stored table `wanted`. While that is small, this one is not shuffled."""
+        return self.around(wanted).join(wanted.select(*self._keys), self._keys, "left_semi")
+
+    def around(self, wanted: DataFrame) -> DataFrame:
+        """As little of the table as has to be read to find the keys of the stored table `wanted`."""
         rows = self.read(None if self._part is None else distinct_parts(wanted, self._part))
         if len(listed := wanted.select(self._keys[0]).take(_LISTED_KEYS + 1)) <= _LISTED_KEYS:
             rows = rows.where(F.col(self._keys[0]).isin([key for (key,) in listed]))
-        return rows.join(wanted.select(*self._keys), self._keys, "left_semi")
+        return rows
 
     def _combined(self, layers: Sequence[Layer], parts: Collection[int] | None = None) -> DataFrame:
         folders = list(map(self._folder, layers))

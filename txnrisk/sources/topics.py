@@ -5,6 +5,7 @@ Reading gives the columns of `schemas.MESSAGE`. Writing takes keyless messages i
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from math import ceil
 from typing import Literal, get_args
 from urllib.parse import parse_qsl, urlsplit
 
@@ -22,6 +23,8 @@ POSITIONS = get_args(Position)
 _PARTITION_BITS = 16
 # A broker partition with more new messages than this is read by several tasks.
 _MESSAGES_PER_TASK = 500_000
+# About what a message takes in Parquet. A broker's batches can only be bounded by their number of messages.
+_STORED_MESSAGE_BYTES = 100
 # A file of a folder topic is read in one piece, so publishers start a new one after this many messages.
 _FILE_LIMIT = {"maxRecordsPerFile": "100000"}
 _BYTE_ORDER_MARK = "\xef\xbb\xbf"
@@ -176,6 +179,7 @@ def topic_at(location: str, max_per_batch: int | None = None, max_batch_bytes: i
         name = address.path.strip("/")
         if not address.netloc or not name:
             raise ValueError(f"Expected kafka://SERVERS/TOPIC, not {location}")
+        max_per_batch = max_per_batch or max_batch_bytes and ceil(max_batch_bytes / _STORED_MESSAGE_BYTES)
         return KafkaTopic(address.netloc, name, max_per_batch, dict(parse_qsl(address.query)))
     if location.rstrip("/").endswith(".parquet"):
         return LandedTopic(location, max_per_batch, max_batch_bytes)
