@@ -143,8 +143,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     """Fit the classifier on the documents that `labels` (`doc_id`, `toxic` as 0 or 1) covers.
 
     Whole texts are drawn at random, the same ones in every run, within `max_documents` and `max_bytes`. Null ids and
-    null labels are ignored, and a document with conflicting labels is toxic. Unless both classes are present there is
-    nothing to learn, and every text with words scores 0.5.
+    null labels are ignored. Equal texts count once, and as toxic if their labels conflict. If the sample lacks a class
+    or anything that tells the classes apart, every text with words scores 0.5.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")).dropna()
     texts = docs.select("doc_id", whole_text())
@@ -152,8 +152,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     draw = F.floor(F.log2(F.shiftrightunsigned(F.xxhash64("doc_id"), 2) + 1) * _DRAWS_PER_DOUBLING)
     drawn = store(sizes.withColumn("draw", draw))
     chosen = drawn.where(_draws_within_bounds(drawn, settings)).select("doc_id", "toxic").distinct()
-    sample = texts.join(broadcast_if_short(chosen), "doc_id").toArrow().sort_by([("doc_id", "ascending")])
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() > 0, settings)
+    sample = texts.join(broadcast_if_short(chosen), "doc_id").toArrow()
+    sample = sample.group_by("text", use_threads=False).aggregate([("toxic", "max")]).sort_by("text")
+    return fit(sample["text"].combine_chunks(), sample["toxic_max"].to_numpy() > 0, settings)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
