@@ -152,9 +152,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Sett
     draw = F.floor(F.log2(F.shiftrightunsigned(F.xxhash64("doc_id"), 2) + 1) * _DRAWS_PER_DOUBLING)
     drawn = store(sizes.withColumn("draw", draw))
     chosen = drawn.where(_draws_within_bounds(drawn, settings)).select("doc_id", "toxic").distinct()
-    sample = texts.join(broadcast_if_short(chosen), "doc_id").toArrow()
-    sample = sample.group_by("text", use_threads=False).aggregate([("toxic", "max")]).sort_by("text")
-    return fit(sample["text"].combine_chunks(), sample["toxic_max"].to_numpy() > 0, settings)
+    sample = texts.join(broadcast_if_short(chosen), "doc_id").groupBy("text").agg(F.max("toxic") > 0)
+    sample_texts, is_toxic = sample.orderBy(F.xxhash64("text")).toArrow().columns
+    return fit(sample_texts.combine_chunks(), is_toxic.to_numpy(), settings)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -176,11 +176,16 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, settings: Settings = Settings())
     A text has thousands of subwords and one label, so a free model would learn the sample by heart. Each vector
     therefore starts from, and moves in proportion to, the evidence that its subword is commoner in toxic texts.
     """
-    parts = [(Bags.of(Texts.of(texts[rows]), settings), is_toxic[rows]) for rows in block_slices(texts, _BLOCK_BYTES)]
-    evidence = _evidence(parts, 2**settings.bucket_bits)
+
+    # All subwords of the sample would take ten times its size, so it is read twice and only those that matter are kept.
+    def in_bags() -> Iterator[tuple[Bags, np.ndarray]]:
+        for rows in block_slices(texts, _BLOCK_BYTES):
+            yield Bags.of(Texts.of(texts[rows]), settings), is_toxic[rows]
+
+    evidence = _evidence(in_bags(), 2**settings.bucket_bits)
     buckets = np.flatnonzero(evidence > _NEGLIGIBLE)
     numbers, scales, rate = _numbering(buckets, settings), evidence[buckets, None], settings.learning_rate
-    parts = [(bags.renumbered(numbers), labels[bags.has_words]) for bags, labels in parts]
+    parts = [(bags.renumbered(numbers), labels[bags.has_words]) for bags, labels in in_bags()]
 
     vectors = scales * np.random.default_rng(0).uniform(0.5, 1.5, (len(buckets), settings.dimensions))
     unit = settings.passage_words / settings.dimensions
@@ -210,7 +215,7 @@ def _numbering(buckets: np.ndarray, settings: Settings) -> np.ndarray:
     return numbers
 
 
-def _evidence(parts: list[tuple[Bags, np.ndarray]], buckets: int) -> np.ndarray:
+def _evidence(parts: Iterator[tuple[Bags, np.ndarray]], buckets: int) -> np.ndarray:
     """Per subword: the log ratio of its rates in toxic and clean texts, times the chance that this is no accident."""
     counts = np.zeros((2, buckets), np.int32)
     for bags, labels in parts:
