@@ -33,7 +33,7 @@ RUN_SUFFIXES = 200_000
 MAX_CROWDED_HEADS = 2**20
 
 _SLICE_BYTES = 2**16
-# Prose does not compress to less than this share of its size at the quickest level; text that repeats itself does.
+# A compressor that only skims cannot shrink prose to this share of its size, but text that repeats itself it can.
 _REPETITIVE_SHARE = 0.3
 _POSITION_BITS = np.uint64(2**24 - 1)
 _RESULT_COLUMNS = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -112,7 +112,7 @@ def _repetitive_sections(texts: Texts, length: int) -> Iterator[tuple[slice, np.
     A million dashes would send a million equal suffixes to one stop. Only the first of equal strings is looked for,
     and the others are given its verdict in the end.
     """
-    compressor = zstandard.ZstdCompressor(level=-1)
+    compressor = zstandard.ZstdCompressor(level=-50)
     for text_start, text_end in zip(texts.offsets[:-1].tolist(), (texts.offsets[1:] - length).tolist(), strict=True):
         for start in range(text_start, text_end, _SLICE_BYTES):
             end = min(start + _SLICE_BYTES, text_end)
