@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import awkward_rows, bag, corpus, prose, sample_rows, tangled_rows, words_of
 from txnrisk.llm import queries
-from txnrisk.llm.quality import assess_quality
+from txnrisk.llm.quality import assess_quality, drop_low_quality
 from txnrisk.llm.quantile_sketch import QuantileSketches
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -45,6 +45,19 @@ def test_limits_follow_the_source_and_fall_back_to_the_language(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_learn_limits_from(spark, rows):
     assert [row.kept for row in assess_quality(corpus(spark, rows)).collect()] == [False] * len(rows)
+    assert drop_low_quality(corpus(spark, rows)).collect() == []
+
+
+def test_the_filter_returns_whole_rows_also_where_ids_repeat(spark):
+    good = [(i, prose(i, 40)) for i in range(50)] + [(1, prose(1, 40)), (None, prose(50, 60_000))]
+    bad = [(1, prose(1, 40).replace(" ", "| ")), (None, "la " * 50), (2, None), (3, "")]
+    assert bag(drop_low_quality(corpus(spark, good + bad)).collect()) == bag(corpus(spark, good).collect())
+
+
+def test_the_filter_shuffles_no_texts_and_calls_python_once(spark, sample_dir, capsys):
+    drop_low_quality(queries.read(spark, sample_dir, "documents")).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning" not in plan and plan.count("ArrowEvalPython") == 1
 
 
 def test_sample_data_agrees_with_its_labels(spark, sample_dir):

@@ -5,18 +5,19 @@ sketches per language and for the corpus. A group's limits are Tukey's fences ar
 at fixed percentiles, these reject nothing from a source that has no junk. The limits are then joined to the rows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.functions.values import computed_once
 from txnrisk.llm import arrays
 from txnrisk.llm.corpus import broadcast_if_short, store, whole_text
 from txnrisk.llm.quantile_sketch import QuantileSketches
-from txnrisk.llm.texts import Words, blocks
+from txnrisk.llm.texts import Texts, Words, block_slices
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -67,25 +68,55 @@ def assess_quality(
     texts uses the limits of the language, or failing that of the corpus; null is a language or source like any other.
     Ids are only passed through, repeated rows count each time, and other columns are ignored.
     """
+    rows = _with_signals(store(_measured(docs, F.col("doc_id").cast("long"))), signals)
+    judged = _judged(rows, _learn_limits(rows, signals, fence, min_group), signals)
+    return judged.select("doc_id", *_COUNTS, "base_failed", "kept", "outliers", "limits_from")
+
+
+def drop_low_quality(
+    docs: DataFrame, signals: Sequence[Signal] = SIGNALS, fence: float = 3.0, min_group: int = 100
+) -> DataFrame:
+    """The rows that `assess_quality` keeps, with all their columns; a repeated row stays as often as it came.
+
+    The texts are measured a second time as they are filtered, so no verdicts have to be joined back to them.
+    """
+    limits = _learn_limits(_with_signals(store(_measured(docs)), signals), signals, fence, min_group)
+    rows = _with_signals(_measured(docs, F.struct("*").alias("row")), signals)
+    return _judged(rows, limits, signals).where("kept").select("row.*")
+
+
+def _measured(docs: DataFrame, *carried: Column) -> DataFrame:
+    """The carried columns, a hash for each of the row's groups, and the counts of its text."""
     groups = [F.xxhash64(F.to_json(F.struct(F.lit(name), *keys))).alias(name) for name, keys in _GROUPINGS.items()]
-    columns = ", ".join(f"{name} long" for name in ["doc_id", *_GROUPINGS, *_COUNTS])
-    counts = store(docs.select(F.col("doc_id").cast("long"), *groups, whole_text()).mapInArrow(_measure, columns))
+    counts = F.arrow_udf(_measure, ", ".join(f"{name} long" for name in _COUNTS))(whole_text())
+    return docs.select(*carried, *groups, computed_once(counts).alias("counts")).select("*", "counts.*").drop("counts")
+
+
+def _with_signals(counts: DataFrame, signals: Sequence[Signal]) -> DataFrame:
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     ratios = {signal.name: F.try_divide(signal.count, signal.per) for signal in signals}
-    rows = counts.withColumns({"base_failed": (F.col("n_words") < MIN_WORDS) | is_repetitive, **ratios})
+    return counts.withColumns({"base_failed": (F.col("n_words") < MIN_WORDS) | is_repetitive, **ratios})
+
 
-    values = rows.where("NOT base_failed").unpivot(list(_GROUPINGS), list(ratios), "signal", "value")
+def _learn_limits(rows: DataFrame, signals: Sequence[Signal], fence: float, min_group: int) -> dict[str, DataFrame]:
+    """A stored table of limits for each grouping."""
+    values = rows.where("NOT base_failed").unpivot(list(_GROUPINGS), [s.name for s in signals], "signal", "value")
     sketches = QuantileSketches.of(values, [*_GROUPINGS, "signal"], "value")
     sketches = replace(sketches, buckets=store(sketches.buckets))
-    for grouping, keys in _GROUPINGS.items():
-        limits = _limits(sketches.merged([grouping, "signal"]), signals, fence, min_group if keys else 0)
-        rows = rows.join(broadcast_if_short(store(limits)), grouping, "left")
-
-    limits = F.coalesce(*(f"{grouping}_limits" for grouping in _GROUPINGS))
-    beyond = (F.when(~F.col(name).between(limits[name]["low"], limits[name]["high"]), name) for name in ratios)
+    return {
+        grouping: store(_limits(sketches.merged([grouping, "signal"]), signals, fence, min_group if keys else 0))
+        for grouping, keys in _GROUPINGS.items()
+    }
+
+
+def _judged(rows: DataFrame, learned: dict[str, DataFrame], signals: Sequence[Signal]) -> DataFrame:
+    """Join the limits to the rows, and add `outliers`, `limits_from` and `kept`."""
+    for grouping, table in learned.items():
+        rows = rows.join(broadcast_if_short(table), grouping, "left")
+    limits, names = F.coalesce(*(f"{grouping}_limits" for grouping in learned)), [signal.name for signal in signals]
+    beyond = (F.when(~F.col(name).between(limits[name]["low"], limits[name]["high"]), name) for name in names)
     judged = rows.withColumns({"outliers": F.array_compact(F.array(*beyond)), "limits_from": limits["grouping"]})
-    kept = ~F.col("base_failed") & (F.size("outliers") == 0)
-    return judged.select("doc_id", *_COUNTS, "base_failed", kept.alias("kept"), "outliers", "limits_from")
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outliers") == 0))
 
 
 def _limits(sketches: QuantileSketches, signals: Sequence[Signal], fence: float, min_group: int) -> DataFrame:
@@ -103,25 +134,27 @@ def _limits(sketches: QuantileSketches, signals: Sequence[Signal], fence: float,
     return quartiles.groupBy(grouping).agg(limits.alias(f"{grouping}_limits"))
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, texts in blocks(batches):
-        words = texts.words()
-        contents = rows["text"].cast(pa.binary()).to_pylist()
-        bytes_seen = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in contents])
-        lines = [[line for line in text.split(b"\n") if line.strip()] for text in contents]
-        capitals, smalls = (bytes_seen[:, ord(first) :][:, :26].sum(axis=1) for first in "Aa")
-        counts = {
-            "n_words": words.counts,
-            # UTF-8 continues a character with bytes from 0x80, and begins one beyond ASCII with bytes from 0xC0.
-            "word_chars": arrays.row_sums(words.ends - words.starts, words.offsets) - bytes_seen[:, 0x80:0xC0].sum(1),
-            "n_symbols": bytes_seen[:, list(SYMBOLS)].sum(axis=1),
-            "n_dup_lines": [len(own) - len(set(own)) for own in lines],
-            "n_repeat_words": _repeated_words(words),
-            "n_lines": list(map(len, lines)),
-            "n_letters": capitals + smalls + bytes_seen[:, 0xC0:].sum(axis=1),
-            "n_capitals": capitals,
-        }
-        yield pa.record_batch({**{name: rows[name] for name in ["doc_id", *_GROUPINGS]}, **counts})
+def _measure(texts: pa.Array) -> pa.Array:
+    return pa.concat_arrays([_measure_block(texts[rows]) for rows in block_slices(texts)])
+
+
+def _measure_block(texts: pa.Array) -> pa.StructArray:
+    words, contents = Texts.of(texts).words(), texts.cast(pa.binary()).to_pylist()
+    bytes_seen = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in contents])
+    lines = [[line for line in text.split(b"\n") if line.strip()] for text in contents]
+    capitals, smalls = (bytes_seen[:, ord(first) :][:, :26].sum(axis=1) for first in "Aa")
+    counts = {
+        "n_words": words.counts,
+        # UTF-8 continues a character with bytes from 0x80, and begins one beyond ASCII with bytes from 0xC0.
+        "word_chars": arrays.row_sums(words.ends - words.starts, words.offsets) - bytes_seen[:, 0x80:0xC0].sum(axis=1),
+        "n_symbols": bytes_seen[:, list(SYMBOLS)].sum(axis=1),
+        "n_dup_lines": [len(own) - len(set(own)) for own in lines],
+        "n_repeat_words": _repeated_words(words),
+        "n_lines": list(map(len, lines)),
+        "n_letters": capitals + smalls + bytes_seen[:, 0xC0:].sum(axis=1),
+        "n_capitals": capitals,
+    }
+    return pa.record_batch(counts).to_struct_array()
 
 
 def _repeated_words(words: Words) -> np.ndarray:
