@@ -37,6 +37,22 @@ def test_layouts(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        (f"<nav>Home</nav><div class=sidebar-left><article><h1>Hi</h1><p>{ONE}</article><aside>{TWO}", f"Hi {ONE}"),
+        (f"<div><h1>Hi</h1><p>{ONE}</div><aside><article><h1>Also</h1><p>{TWO}</article></aside>", f"Hi {ONE}"),
+        (f"<article><p>{ONE}</p><form action=/search/><p>{TWO}</form></article>", ONE),
+        ("<p>a <span hidden>x <span>y</span> z</span>b <i style='Visibility: hidden'>x</i><img hidden>c", "a b c"),
+        ("<p>a <b hidden>never closed<p>b", "a b"),
+        ("<article>a</p>b</br>c</article>", "a b c"),
+    ],
+    ids="column teaser unquoted hidden unclosed stray".split(),
+)
+def test_misleading_markup(page, expected):
+    assert main_text(page) == expected
+
+
 def test_awkward_rows(spark):
     rows = [(1, None, None), (None, "u", ""), (2, "u", "<p>a"), (2, "u", "<p>a"), (3, "v", f"<p>{ONE}" * 20_000)]
     pages = spark.createDataFrame([(*row, "x") for row in rows], "page_id long, url string, html string, text string")

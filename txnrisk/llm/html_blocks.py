@@ -16,6 +16,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert thousands of digits, and eight already lie beyond every character.
 _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
@@ -24,7 +25,7 @@ INLINE = set(
     """a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q rt ruby s samp small
     source span strike strong sub sup time tt u var wbr""".split()
 )
-EMPTY = set("area base br col embed hr input link meta param track".split())
+EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = set("audio button canvas iframe noscript object select svg template video".split())
 PROSE = set("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 FURNITURE = set("aside dialog footer form header menu nav".split())
@@ -65,8 +66,7 @@ class TagPath:
 
     def child(self, tag: str, attributes: dict[str, str]) -> "TagPath":
         names = _SERIAL_NUMBER.sub("", " ".join(attributes.get(name, "") for name in ("class", "id", "role")))
-        is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-        if (step := (tag, names, is_hidden)) not in self.children:
+        if (step := (tag, names, _is_hidden(attributes))) not in self.children:
             self.children[step] = self._new_child(*step, tag == "main" or attributes.get("role") == "main")
         return self.children[step]
 
@@ -102,24 +102,45 @@ def read_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
+def _named(attributes: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def _is_empty(tag: str, attributes: str) -> bool:
+    """A last slash closes the element, unless it belongs to a value without quotes, as in action=/search/."""
+    if not attributes.endswith("/"):
+        return tag in EMPTY
+    return tag in EMPTY or not any(value.endswith("/") for _, value in _ATTRIBUTE.findall(attributes)[-1:])
+
+
 class _BlockReader:
     def __init__(self):
         self.blocks, self._path, self._open = [], TagPath(), Counter()
         self._parts, self._linked, self._in_link = [], 0, False
+        # The tag of an open hidden inline element, once for itself and once for each of its kind that is open in it.
+        self._hiding = []
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in INLINE:
             self._in_link |= tag == "a" and "href" in attributes.lower()
+            hides = tag == self._hiding[-1] if self._hiding else _is_hidden(_named(attributes))
+            if hides and not _is_empty(tag, attributes):
+                self._hiding.append(tag)
             return
         self.end_block()
-        if tag not in EMPTY and tag not in ("html", "head", "body") and not attributes.endswith("/"):
+        if tag not in ("html", "head", "body") and not _is_empty(tag, attributes):
             while self._path.tag in _CLOSES.get(tag, ()) or (self._path.tag == "p" and tag not in UNSEEN):
                 self._leave()
-            named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-            self._path = self._path.child(tag, named)
+            self._path = self._path.child(tag, _named(attributes))
             self._open[tag] += 1
 
     def close(self, tag: str) -> None:
+        if self._hiding[-1:] == [tag]:
+            self._hiding.pop()
         if tag == "a":
             self._in_link = False
         elif self._open[tag]:
@@ -127,9 +148,11 @@ class _BlockReader:
             self._in_link = False
             while self._leave() != tag:
                 continue
+        elif tag in ("p", "br"):
+            self.end_block()
 
     def add_text(self, source: str) -> None:
-        if source:
+        if source and not self._hiding:
             self._parts.append(text := unescape(_LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source)
             self._linked += len("".join(text.split())) if self._in_link else 0
 
@@ -142,4 +165,5 @@ class _BlockReader:
     def _leave(self) -> str:
         tag, self._path = self._path.tag, self._path.parent
         self._open[tag] -= 1
+        self._hiding.clear()
         return tag

@@ -95,10 +95,20 @@ def _handed_down(offers: Iterable[tuple[TagPath, np.ndarray | int]], paths: Coll
 
 
 def _without_furniture(blocks: list[Block]) -> list[Block]:
-    """A marked element around the whole page and its other furniture, such as a form, is only a wrapper."""
-    marks = {block.path.furniture for block in blocks}
+    """Some marked elements are only wrappers.
+
+    One is that around the whole page and its other furniture, such as a form. Another is that around the page's only
+    article with a headline, such as a column of the class "sidebar-left".
+    """
+    paths = {block.path for block in blocks}
+    marks = {path.furniture for path in paths}
     wrappers = int(len(marks) > 1 and len({mark[:1] for mark in marks}) == 1)
-    return [block for block in blocks if len(block.path.furniture) == wrappers]
+    allowed = {mark for mark in marks if len(mark) == wrappers}
+    headlines = [path for path in paths if path.tag == "h1" and path.article]
+    if not any(path.furniture in allowed and (path.article or path.tag == "h1") for path in paths):
+        around = {path.article.furniture for path in headlines}
+        allowed |= {mark for mark in around if len(around) == len(mark) == 1}
+    return [block for block in blocks if block.path.furniture in allowed]
 
 
 def _container(path: TagPath) -> TagPath:
