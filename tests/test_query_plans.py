@@ -34,7 +34,7 @@ def test_a_message_is_checked_once_and_converted_once(plan_of, name):
     [
         ("score_drift", {"amount", "is_high_risk_country", "received_at"}),
         ("top_risk_users", {"ts", "user_id", "card_id", "amount", "is_high_risk_country"}),
-        ("topic_offset_gaps", {"message_id", "topic_partition", "topic_offset", "broker_ts"}),
+        ("topic_offset_gaps", {"topic_partition", "topic_offset", "broker_ts", "part", "topic", "last_seen", "first"}),
     ],
 )
 def test_only_the_columns_needed_are_read(plan_of, name, columns):

@@ -104,6 +104,14 @@ def test_offset_gaps_are_bounded_by_the_nearest_broker_times(result_of):
     ]
 
 
+def test_offset_gaps_at_the_edges_of_long_unbroken_runs(result_of):
+    offsets = [*range(128), *range(129, 191), *range(192, 256), 320, 322, 383, 384, 2**40]
+    rows = [message(n, None, topic_offset=offset) for n, offset in enumerate(offsets)]
+    rows.append(message(len(rows), None, topic_partition=1, topic_offset=128))
+    found = result_of("topic_offset_gaps", "gap_start gap_end", raw_messages=rows)
+    assert found == [(128, 128), (191, 191), (256, 319), (321, 321), (323, 382), (385, 2**40 - 1)]
+
+
 def test_every_row_counts_towards_the_workload_of_a_threshold(result_of):
     rows = [payment(n, amount=amount) for n, amount in enumerate([100.0, 100.0, 200.0, 300.0])]
     verdicts = [verdict(0, "tx_0", True), verdict(1, "tx_1", False), verdict(2, "tx_2", True)]

@@ -26,21 +26,46 @@ EXPECTED_JSON_TYPES = {
 
 
 def find_offset_gaps(messages: DataFrame) -> DataFrame:
-    """The ranges of offsets missing within each `topic` and partition, with the broker times on both sides."""
-    keys, order = ["topic", "topic_partition"], ["topic_offset", *TOPIC_ORDER]
-    previous = {"previous": before(F.max, F.struct("topic_offset", "broker_ts"))}
-    neighbours = with_running(messages.select(*keys, *order), keys, order, previous)
-    last_seen, offset = F.col("previous.topic_offset"), F.col("topic_offset")
-    return neighbours.where(offset - last_seen > 1).select(
-        *keys,
+    """The ranges of offsets missing within each `topic` and partition, with the broker times on both sides.
+
+    The gaps are found from offsets alone, 64 to a row. A second pass fetches the times of the messages at their edges;
+    it shuffles the other messages only if the stored table of gaps is too large to broadcast.
+    """
+    keys = ["topic", "topic_partition"]
+    runs = with_running(_offset_runs(messages, keys), keys, ["first"], {"last_seen": before(F.max, "last")})
+    gaps = materialize(runs.where("first - last_seen > 1").select(F.struct(*keys).alias("part"), "last_seen", "first"))
+    edges = gaps.withColumn("topic_offset", F.explode(F.array("last_seen", "first")))
+    times = messages.select(F.struct(*keys).alias("part"), "topic_offset", "broker_ts")
+    last_seen, first, offset = F.col("last_seen"), F.col("first"), F.col("topic_offset")
+    timed = times.join(edges, ["part", "topic_offset"]).groupBy("part", "last_seen", "first").agg(
+        F.max(F.when(offset == last_seen, F.col("broker_ts"))).alias("before_ts"),
+        F.min(F.when(offset == first, F.col("broker_ts"))).alias("after_ts"),
+    )
+    return timed.select(
+        "part.*",
         (last_seen + 1).alias("gap_start"),
-        (offset - 1).alias("gap_end"),
-        (offset - last_seen - 1).alias("missing_count"),
-        F.col("previous.broker_ts").alias("before_ts"),
-        F.col("broker_ts").alias("after_ts"),
+        (first - 1).alias("gap_end"),
+        (first - last_seen - 1).alias("missing_count"),
+        "before_ts",
+        "after_ts",
     )
 
 
+def _offset_runs(messages: DataFrame, keys: list[str]) -> DataFrame:
+    """The `first` and `last` offset of each unbroken run in a block of 64. Tasks shuffle a block as one bit mask."""
+    offset, base, mask = F.col("topic_offset"), F.col("base"), F.col("mask")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), offset.bitwiseAND(63).cast("int"))
+    blocks = materialize(messages.groupBy(*keys, offset.bitwiseAND(-64).alias("base")).agg(F.bit_or(bit).alias("mask")))
+
+    def offsets_without(neighbours: Column, in_full_block: int) -> Column:
+        lone = mask.bitwiseAND(F.bitwise_not(neighbours))
+        places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(lone, place) == 1)
+        return F.transform(F.when(mask == -1, F.lit([in_full_block])).otherwise(places), lambda place: base + place)
+
+    firsts, lasts = offsets_without(F.shiftleft(mask, 1), 0), offsets_without(F.shiftrightunsigned(mask, 1), 63)
+    return blocks.select(*keys, F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last"))
+
+
 def active_runs_over_time(runs: DataFrame) -> DataFrame:
     """How many runs are `active` from each `broker_ts` on at which one starts or ends."""
     ended_at = F.timestamp_micros(F.unix_micros("started_at") + F.col("run_seconds").cast("long") * 1_000_000)
