@@ -48,6 +48,7 @@ def test_the_lines_of_a_folder_keep_their_bytes_and_get_rising_ids(spark, tmp_pa
     (tmp_path / "part").write_bytes(content)
     messages = JsonLinesTopic(str(tmp_path)).read(spark).dropDuplicates(["message_id"]).orderBy("message_id")
     assert [(row["topic_offset"], row["payload"]) for row in rows_of(messages)] == list(enumerate(lines))
+    assert [row["payload"] for row in rows_of(JsonLinesTopic(str(tmp_path)).read_payloads(spark))] == lines
 
 
 def test_broker_records_become_messages_with_distinct_ids(spark):

@@ -96,6 +96,10 @@ class JsonLinesTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return self._to_messages(spark.read.text(self.path, wholetext=True))
 
+    def read_payloads(self, spark: SparkSession) -> DataFrame:
+        """Only `payload`. Lines need no numbers then, so several tasks can share a file."""
+        return spark.read.text(self.path, lineSep="\n").select(F.col("value").cast("binary").alias("payload"))
+
     def stream(self, spark: SparkSession) -> DataFrame:
         limits = self.max_per_batch, self.max_batch_bytes
         files = stream_files(spark, self.path, layout(value=STRING), "text", *limits, wholetext="true")

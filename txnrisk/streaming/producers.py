@@ -85,7 +85,7 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive onto a transaction topic, and return each message beside what it decodes to."""
     topic = JsonLinesTopic(new_workspace(spark, "transaction-topic"))
     publish(read_table(spark, data_dir, "transactions"), topic)
-    return decode_published(topic.read(spark)).withColumnRenamed("timestamp", "timestamp_text")
+    return decode_published(topic.read_payloads(spark)).withColumnRenamed("timestamp", "timestamp_text")
 
 
 def stream_archive_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def stream_archive_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_workspace(spark, "transaction-topic")
     topic = JsonLinesTopic(f"{root}/topic")
     publishing_job(stream_table(spark, data_dir, "transactions"), topic, f"{root}/checkpoints").drain()
-    return with_event_time(decode_published(topic.read(spark))).drop("message")
+    return with_event_time(decode_published(topic.read_payloads(spark))).drop("message")
 
 
 def synthetic_transaction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +103,4 @@ def synthetic_transaction_stream(spark: SparkSession, data_dir: str) -> DataFram
     total = read_table(spark, data_dir, "transactions").count()
     if total:
         publish_synthetic(spark, topic, f"{root}/checkpoints", rate=0, total=total)
-    return with_event_time(decode_published(topic.read(spark))).drop("message")
+    return with_event_time(decode_published(topic.read_payloads(spark))).drop("message")
