@@ -31,6 +31,17 @@ def test_unseen_misspellings_and_insults_deep_in_long_texts_are_caught(spark):
     assert bag(drop_toxic(docs, model).collect()) == bag(corpus(spark, clean).collect())
 
 
+def test_scattered_insults_outweigh_one_repeated_look_alike(spark):
+    def text(seed, is_toxic, gap):
+        marked = INSULTS if is_toxic else [INSULTS[seed % 3] * (seed % 8 == 1)] * 3
+        return " ".join(f"{word} {prose(3 * seed + place, gap)}" for place, word in enumerate(marked))
+
+    training = corpus(spark, [(i, text(i, i % 4 == 0, 20)) for i in range(400)])
+    model = train_toxicity(training, labels_of(spark, [(i, int(i % 4 == 0)) for i in range(400)]))
+    unseen = corpus(spark, [(1, text(801, True, 30)), (2, text(801, False, 30))])
+    assert [row.doc_id for row in drop_toxic(unseen, model).collect()] == [2]
+
+
 def test_the_sample_keeps_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "fit", lambda texts, *_: texts.to_pylist())
     assert 40 < len(trained(spark, Settings(max_documents=50))) <= 50
@@ -48,4 +59,4 @@ def test_accuracy_on_held_out_sample_labels(spark, large_sample_dir):
     rows = scores.join(labels, "doc_id").where(F.col("held_out")).collect()
     assert all(zlib.crc32(str(row.doc_id).encode()) % 3 == 1 and row.predicted == (row.score >= 0.7) for row in rows)
     caught = sum(row.predicted * row.toxic for row in rows)
-    assert caught > 0.9 * sum(row.predicted for row in rows) and caught > 0.8 * sum(row.toxic for row in rows)
+    assert caught > 0.9 * sum(row.predicted for row in rows) and caught > 0.9 * sum(row.toxic for row in rows)

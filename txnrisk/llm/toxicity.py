@@ -6,7 +6,8 @@ was never seen still shares most of them. The word vectors of a text are average
 vectors and the softmax are trained together.
 
 A few insults would vanish in the average of a long text. The softmax therefore gets a second average beside it: that
-of the short passage of the text which it finds most toxic.
+of the few most toxic distinct words of the text's worst passage. Several insults in a passage so outweigh one word
+that only looks like an insult, however often that is repeated, and such words do not add up over a long text.
 """
 
 from collections.abc import Iterator
@@ -40,7 +41,8 @@ class Settings:
     gram_sizes: tuple[int, ...] = (3, 4, 5, 6, 7, 8)
     bucket_bits: int = 21
     dimensions: int = 8
-    passage_words: int = 8
+    passage_words: int = 256
+    worst_words: int = 8
     epochs: int = 80
     learning_rate: float = 0.2
     max_documents: int = 20_000
@@ -49,66 +51,78 @@ class Settings:
 
 @dataclass(frozen=True)
 class Bags:
-    """Texts as passages, passages as numbers of distinct words, and those words as buckets of their subwords."""
+    """Texts as passages, passages as numbers of distinct words, and those words as buckets of their subwords.
+
+    `shares` says how much of its text each of `words` makes up.
+    """
 
     subwords: np.ndarray
     word_offsets: np.ndarray
     word_sizes: np.ndarray
     words: np.ndarray
+    shares: np.ndarray
     passage_offsets: np.ndarray
     text_offsets: np.ndarray
-    passage_words: int
+    worst_words: int
 
     @classmethod
     def of(cls, texts: Texts, settings: Settings) -> "Bags":
-        words, size = texts.terms(), settings.passage_words
+        """A text is cut into passages of equal length. One shorter than `worst_words` is filled with zero vectors."""
+        words = texts.terms()
         numbers, first = arrays.first_seen(words.hashes)
-        passages = -(-words.counts // size)
-        starts = np.repeat(words.offsets[:-1], passages) + arrays.ranges(np.zeros_like(passages), passages) * size
         subwords, offsets = _subwords(words, first, settings)
-        in_passages = numbers.astype(np.int32), np.append(starts, len(words)), arrays.offsets_of(passages), size
-        return cls(subwords, offsets, np.diff(offsets), *in_passages)
+        passages = -(-words.counts // settings.passage_words)
+        text, place = arrays.owners(arrays.offsets_of(passages)), arrays.ranges(np.zeros_like(passages), passages)
+        starts = words.offsets[text] + place * words.counts[text] // passages[text]
+        distinct, counts = np.unique(arrays.owners(np.append(starts, len(words))) << 32 | numbers, return_counts=True)
+        shares = counts / np.maximum(words.counts, settings.worst_words)[text][distinct >> 32]
+        in_passages = distinct & 0xFFFFFFFF, shares, np.searchsorted(distinct >> 32, np.arange(len(starts) + 1))
+        return cls(subwords, offsets, np.diff(offsets), *in_passages, arrays.offsets_of(passages), settings.worst_words)
 
     def averages(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per text with words: its average of `values[0]` plus its worst passage's of `values[1]`, and that passage.
+        """Per text: its average of `values[0]` plus its worst words' of `values[1]`; and their places in `words`.
 
-        Both have a value per subword. A text's last passage counts as filled up with words of value 0.
+        Both have a value per subword. Only a word of positive value can be among the worst.
         """
-        texts = np.unique(self.text_offsets)
-        whole, passages = map(self._passage_averages, values)
-        is_worst = passages == arrays.over_runs(np.maximum, passages, texts)
-        worst = np.maximum.reduceat(np.where(is_worst, np.arange(len(passages)), 0), texts[:-1])
-        return np.add.reduceat(whole, texts[:-1]) / np.diff(texts) + passages[worst], worst
+        passage, text = arrays.owners(self.passage_offsets), arrays.owners(self.text_offsets)
+        in_whole, in_worst = map(self._of_words, values)
+        worst = _greatest(in_worst, passage, self.worst_words)
+        worst_passages = _greatest(np.bincount(passage[worst], in_worst[worst], len(text)), text, 1)
+        worst = worst[np.isin(passage[worst], worst_passages)]
+        terms = in_whole * self.shares
+        terms[worst] += in_worst[worst] / self.worst_words
+        return arrays.row_sums(terms, self.passage_offsets[self.text_offsets], np.float64), worst
 
     def gradients(self, errors: np.ndarray, worst: np.ndarray, subword_count: int) -> np.ndarray:
         """The gradient of `errors @ averages` by the two values of each subword."""
-        sizes, lengths = np.diff(np.unique(self.text_offsets)), np.diff(self.passage_offsets)
-        in_whole = self.words, np.repeat(np.repeat(errors / sizes, sizes), lengths)
-        in_worst = self.words[arrays.ranges(self.passage_offsets[worst], lengths[worst])], errors.repeat(lengths[worst])
+        errors, listed = errors.repeat(np.diff(self.passage_offsets[self.text_offsets])), np.diff(self.word_offsets)
+        in_whole, in_worst = (self.words, errors * self.shares), (self.words[worst], errors[worst] / self.worst_words)
         by_word = (np.bincount(*view, len(self.word_sizes)) / self.word_sizes for view in (in_whole, in_worst))
-        listed = np.diff(self.word_offsets)
-        by_subword = [np.bincount(self.subwords, own.repeat(listed), subword_count) for own in by_word]
-        return np.array(by_subword) / self.passage_words
+        return np.array([np.bincount(self.subwords, own.repeat(listed), subword_count) for own in by_word])
 
     def of_each_text(self) -> Iterator[np.ndarray]:
         """The subwords of each text's distinct words."""
         for start, end in pairwise(self.passage_offsets[self.text_offsets]):
-            words = np.sort(self.words[start:end])
-            yield self._subwords_of(words[arrays.changes(words)])
+            starts = self.word_offsets[words := self.words[start:end]]
+            yield self.subwords[arrays.ranges(starts, self.word_offsets[words + 1] - starts)]
 
     def renumbered(self, numbers: np.ndarray) -> "Bags":
         """With a new number for each subword. Those numbered -1 have the zero vector, and need not be listed."""
         subwords = numbers[self.subwords]
-        offsets = arrays.offsets_of(arrays.row_sums(subwords >= 0, self.word_offsets))
-        return replace(self, subwords=subwords[subwords >= 0], word_offsets=offsets)
-
-    def _subwords_of(self, words: np.ndarray) -> np.ndarray:
-        starts = self.word_offsets[words]
-        return self.subwords[arrays.ranges(starts, self.word_offsets[words + 1] - starts)]
-
-    def _passage_averages(self, values: np.ndarray) -> np.ndarray:
-        of_words = arrays.row_sums(values.take(self.subwords), self.word_offsets, np.float64) / self.word_sizes
-        return np.add.reduceat(of_words.take(self.words), self.passage_offsets[:-1]) / self.passage_words
+        listed = arrays.row_sums(subwords >= 0, self.word_offsets)
+        matters = listed[self.words] > 0
+        return replace(
+            self,
+            subwords=subwords[subwords >= 0],
+            word_offsets=arrays.offsets_of(listed),
+            words=self.words[matters],
+            shares=self.shares[matters],
+            passage_offsets=arrays.offsets_of(arrays.row_sums(matters, self.passage_offsets)),
+        )
+
+    def _of_words(self, values: np.ndarray) -> np.ndarray:
+        sums = arrays.row_sums(values.take(self.subwords), self.word_offsets, np.float64)
+        return (sums / self.word_sizes).take(self.words)
 
     @property
     def has_words(self) -> np.ndarray:
@@ -132,7 +146,7 @@ class ToxicityModel:
         numbers = _numbering(self.buckets, self.settings)
         for rows in block_slices(texts, _BLOCK_BYTES):
             bags = Bags.of(Texts.of(texts[rows]), self.settings).renumbered(numbers)
-            scores[rows][bags.has_words] = _softmax(bags.averages(margins)[0], self.biases)
+            scores[rows] = _softmax(bags.averages(margins)[0], self.biases) * bags.has_words
         return scores
 
     def score(self, text: Column) -> Column:
@@ -185,21 +199,21 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, settings: Settings = Settings())
     evidence = _evidence(in_bags(), 2**settings.bucket_bits)
     buckets = np.flatnonzero(evidence > _NEGLIGIBLE)
     numbers, scales, rate = _numbering(buckets, settings), evidence[buckets, None], settings.learning_rate
-    parts = [(bags.renumbered(numbers), labels[bags.has_words]) for bags, labels in in_bags()]
+    parts = [(bags.renumbered(numbers), labels) for bags, labels in in_bags()]
 
     vectors = scales * np.random.default_rng(0).uniform(0.5, 1.5, (len(buckets), settings.dimensions))
-    unit = settings.passage_words / settings.dimensions
+    unit = settings.worst_words / settings.dimensions
     weights = np.multiply.outer([-unit, unit], np.ones((2, settings.dimensions)))
     biases = np.array([2.0, -2.0]) if len(buckets) else np.zeros(2)
-    # The average of a whole text is far smaller than that of its worst passage, so its weights take larger steps.
-    weight_steps = _Adam(weights, rate * np.array([[5], [1]]))
+    # The average of a whole text is far smaller than that of its worst words, so its weights take larger steps.
+    weight_steps = _Adam(weights, rate * np.array([[25], [1]]))
     vector_steps, bias_steps = _Adam(vectors, rate * scales), _Adam(biases, rate)
     for _ in range(settings.epochs if len(buckets) else 0):
         directions = weights[1] - weights[0]
         margins, by_subword, total_error = directions @ vectors.T, np.zeros((2, len(buckets))), 0.0
         for bags, labels in parts:
             averages, worst = bags.averages(margins)
-            errors = _softmax(averages, biases) - labels
+            errors = (_softmax(averages, biases) - labels) * bags.has_words
             by_subword += bags.gradients(errors, worst, len(buckets))
             total_error += errors.sum()
         weight_steps.descend(np.multiply.outer([-1, 1], by_subword @ vectors))
@@ -208,6 +222,13 @@ def fit(texts: pa.Array, is_toxic: np.ndarray, settings: Settings = Settings())
     return ToxicityModel(settings, buckets, vectors, weights, biases)
 
 
+def _greatest(values: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+    """The positions of the `count` greatest positive values of each group. Of equal ones, the earlier count."""
+    order = np.flatnonzero(values > 0)
+    order = order[np.lexsort((-values[order], groups[order]))]
+    return order[np.arange(len(order)) - np.searchsorted(groups[order], groups[order]) < count]
+
+
 def _numbering(buckets: np.ndarray, settings: Settings) -> np.ndarray:
     """For every bucket, its position among `buckets`, or -1."""
     numbers = np.full(2**settings.bucket_bits, -1, np.int32)
