@@ -18,6 +18,8 @@ BROADCAST_ROWS = 300_000
 _STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # A batch on its way to Python is held several times outside the heap, in buffers that are kept for reuse.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
 }
 
 
