@@ -44,6 +44,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TO
             for ids, sizes in per_worker.value[0].encode(batch["text"]):
                 yield _pieces(doc_ids, np.insert(ids, np.cumsum(sizes), end_id), sizes + 1, capacity)
                 doc_ids = doc_ids[len(sizes) :]
+        # The worker outlives the task, and Arrow would keep the memory in which it split the texts.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(cut, _PIECE_COLUMNS)
 
