@@ -9,6 +9,7 @@ from tests.llm.support import bag, corpus, prose, tangled_rows
 from tests.support.faults import losing_executors
 from txnrisk.llm import queries
 from txnrisk.llm.near_duplicates import near_duplicate_groups
+from txnrisk.llm.quality import assess_quality
 from txnrisk.llm.recompression import remove_repeated_passages
 from txnrisk.llm.suffix_dedup import remove_repeated_bytes
 from txnrisk.llm.suffix_runs import SuffixRun
@@ -28,6 +29,18 @@ def test_results_survive_lost_executors(spark):
     assert losses
 
 
+def test_results_do_not_depend_on_the_size_of_arrow_batches(spark):
+    def result(session, operator):
+        return bag(operator(corpus(session, tangled_rows(1, 100) * 2)).collect())
+
+    cramped = spark.newSession()
+    cramped.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "500")
+    operators = [remove_repeated_bytes, remove_repeated_passages, near_duplicate_groups, assess_quality]
+    with ThreadPoolExecutor(2 * len(operators)) as pool:
+        usual, tiny = (pool.map(partial(result, session), operators) for session in (spark, cramped))
+        assert list(usual) == list(tiny)
+
+
 def test_copies_are_thinned_out_before_they_meet(spark, monkeypatch):
     def merge_if_small(merge, length, payloads):
         run = merge(length, payloads)
