@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm import support
 from tests.llm.support import awkward_rows, bag, corpus, prose, tangled_rows, words_of
-from txnrisk.llm import queries
+from txnrisk.llm import exchange, queries, recompression
 from txnrisk.llm.exchange import Route
 from txnrisk.llm.recompression import core_names, levels, remove_repeated_passages, split_alphabet
 from txnrisk.llm.texts import Texts
@@ -39,6 +39,59 @@ def test_thirteen_shared_words_go_and_twelve_stay(spark):
     assert left == {1: rows[0][1], 2: "A B", 3: rows[2][1]}
 
 
+def test_only_spans_are_shuffled_to_meet_the_texts(spark, monkeypatch, capsys):
+    def noting_rows(rows, *args):
+        searched.append(rows)
+        return exchange.find_spans(rows, *args)
+
+    searched, rows, session = [], tangled_rows(3, 100), spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "37")
+    monkeypatch.setattr(recompression, "find_spans", noting_rows)
+    cleaned = remove_repeated_passages(corpus(session, rows))
+    for joined in (searched[-1], cleaned):
+        joined.explain()
+        above_texts, text_scan, *_ = capsys.readouterr().out.split("FileScan")
+        assert "SortMergeJoin" in above_texts and "Exchange" not in above_texts
+        assert "text#" in text_scan.splitlines()[0]
+    assert bag(cleaned.collect()) == bag(by_brute_force(rows, 13))
+    assert not session.catalog.listTables(pattern="bucketed_*")
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_a_wave_sends_few_bytes_a_word_however_much_is_repeated(spark, monkeypatch, copies):
+    sent, totals, store = spark.sparkContext.accumulator(0), [0], exchange.store
+
+    class Weighing(Route):
+        def send(self, records, hop, here):
+            parcels = Route.send(self, records, hop, here)
+            if not isinstance(records, exchange.Spans):
+                sent.add(parcels["payload"].nbytes)
+            return parcels
+
+    def noting_total(wave):
+        stored = store(wave)
+        totals.append(sent.value)
+        return stored
+
+    monkeypatch.setattr(exchange, "store", noting_total)
+    rows = list(enumerate([prose(seed, 500) for seed in range(100)] * copies))
+    cleaned = remove_repeated_passages(corpus(spark, rows), route=Weighing(5))
+    assert bag(cleaned.collect()) == bag(by_brute_force(rows, 13))
+    assert 0 < np.diff(totals).max() < 6.5 * 500 * len(rows)
+
+
+def test_cores_that_are_mistaken_for_each_other_change_no_result(spark, monkeypatch):
+    def with_few_names(batches, cores=recompression._cores, **settings):
+        for columns in cores(batches, **settings):
+            columns[0] &= 2**38 - 1
+            yield columns
+
+    monkeypatch.setattr(recompression, "_cores", with_few_names)
+    rows = tangled_rows(4, 100)
+    assert bag(remove_repeated_passages(corpus(spark, rows)).collect()) == bag(by_brute_force(rows, 13))
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(corpus(spark, [])).collect() == []
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.plans.scratch import LoopState, materialize
+from txnrisk.plans.scratch import LoopState, materialize, materialize_bucketed
 from txnrisk.session import by_default
 
 # Rows agree on these two columns if they have the same id and the same text.
@@ -15,6 +15,10 @@ LAST_RANK = 2**63 - 1
 # A table of a few numbers per row is sent to every executor up to this many rows, and shuffled beyond.
 BROADCAST_ROWS = 300_000
 
+# A bucket of stored texts holds about this much, until there are as many buckets as Spark allows by default.
+BUCKET_BYTES = 16_000_000
+_MAX_BUCKETS = 100_000
+
 _STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -49,6 +53,14 @@ def store(rows: DataFrame, replacing: LoopState | None = None) -> DataFrame:
         return replacing.replace(rows) if replacing else materialize(rows)
 
 
+def store_by_key(rows: DataFrame, size: int) -> DataFrame:
+    """As `store`, for rows with `size` bytes of text. No join on the `ROW_KEY` has to shuffle them again."""
+    spark = rows.sparkSession
+    buckets = min(max(size // BUCKET_BYTES, spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
+    with by_default(spark, _STORING):
+        return materialize_bucketed(rows, ROW_KEY, buckets)
+
+
 def broadcast_if_short(stored: DataFrame) -> DataFrame:
     """Mark a stored table of fixed-width rows for broadcast if a count shows that it is small."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored

@@ -110,6 +110,10 @@ class Route:
     fan_out: int
     hops: int = 1
 
+    @property
+    def stops(self) -> int:
+        return self.fan_out**self.hops
+
     def send(self, records: Records | Spans, hop: int, here: int) -> pa.Table:
         """Parcels for the stops that differ from `here` in digit `hop` alone, which each record's key decides."""
         unit = self.fan_out**hop
@@ -131,17 +135,20 @@ def find_spans(
     make_records: Callable[[Iterator[pa.RecordBatch]], Iterator[Records]],
     read_records: Callable[[Sequence[bytes]], Records],
     route: Route,
+    waves_per_hop: int = 1,
 ) -> DataFrame:
     """The `ROW_KEY` of each document with repeats, and the `starts` and `ends` of spans that cover them.
 
     `make_records` turns the rows of a task into loads of bounded size, and `read_records` combines payloads. The
-    keys are handled in as many waves as there are hops, so the shuffle files on disk stay the size of one hop.
+    keys are handled in waves, so the shuffle files on disk stay the size of one hop divided by `waves_per_hop`.
     """
-    waves = [store(_wave(rows, make_records, read_records, route, wave)) for wave in range(route.hops)]
+    n_waves = route.hops * waves_per_hop
+    waves = [store(_wave(rows, make_records, read_records, route, wave, n_waves)) for wave in range(n_waves)]
     if len(waves) == 1:
         return waves[0]
     gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("starts", "ends"))
-    return reduce(DataFrame.union, waves).groupBy(*ROW_KEY).agg(*gathered)
+    # Unless they are stored, the spans keep the partitions of this grouping, and a join moves the texts to them.
+    return store(reduce(DataFrame.union, waves).groupBy(*ROW_KEY).agg(*gathered))
 
 
 def spans_in_block(rows: pa.RecordBatch, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,12 +168,14 @@ def spans_by_row(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> p
     return lists(pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"]), firsts)
 
 
-def _wave(rows: DataFrame, make_records: Callable, read_records: Callable, route: Route, wave: int) -> DataFrame:
+def _wave(
+    rows: DataFrame, make_records: Callable, read_records: Callable, route: Route, wave: int, n_waves: int
+) -> DataFrame:
     def send_off(records):
         keys = records.keys()
-        here = int(keys.sum()) % route.fan_out**route.hops
-        if route.hops > 1:
-            records = records.take(np.flatnonzero(mix(keys) % np.uint64(route.hops) == wave))
+        here = int(keys.sum()) % route.stops
+        if n_waves > 1:
+            records = records.take(np.flatnonzero(mix(keys) % np.uint64(n_waves) == wave))
         found, rest = records.thinned()
         return pa.concat_tables([route.send(rest, 0, here), _carried(found, here)]).to_batches()
 

@@ -8,11 +8,15 @@ without shuffling a dictionary.
 Two equal windows of words are compressed alike except at their edges, where symbols may join with what lies outside.
 The high-level symbols that no surroundings can touch are the window's core. Equal windows have equal cores, so only
 windows whose core occurs in two documents can be repeats. These are then verified by 128-bit fingerprints.
+
+The disk in use stays in proportion to the corpus. Cores travel under short names, the texts are shuffled once, and
+the more windows there are to verify, the more waves they go in.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 
 from txnrisk.llm import arrays
 from txnrisk.llm.arrays import ODD, changes, mix, over_runs, run_offsets
-from txnrisk.llm.corpus import ROW_KEY, compactly_keyed, whole_text
+from txnrisk.llm.corpus import ROW_KEY, compactly_keyed, store_by_key, text_bytes, whole_text
 from txnrisk.llm.exchange import Route, Spans, find_spans, pack, plan_route, spans_by_row, spans_in_block, unpack
 from txnrisk.llm.texts import Words, blocks
 
@@ -32,6 +36,12 @@ LOAD_OCCURRENCES = 500_000
 _CLASS_BITS = 7
 _CLASSES = 2**_CLASS_BITS
 
+# The part of a core's short name that holds the number of its stop.
+_STOP_BITS = np.uint64(2**32 - 1)
+
+# In a parcel, a window with its fingerprint takes about the room of this many cores.
+_CORES_PER_FINGERPRINT = 3
+
 _RESULT_COLUMNS = "doc_id long, n_words long, removed array<struct<start: long, end: long>>, text string"
 
 
@@ -55,14 +65,15 @@ def remove_repeated_passages(
         symbols = symbols or int(pair_counts.sum())
     route = route or plan_route(docs.sparkSession, symbols / LOAD_OCCURRENCES)
 
-    rows = compactly_keyed(docs)
-    texts = rows.select(*ROW_KEY, "text")
-    cores = partial(_cores, splits=splits, window=window)
-    candidates = find_spans(texts, lambda batches: _Cores.loads(cores(batches)), _Cores.read, route)
-    windows = partial(_fingerprints, window=window)
-    suspects = texts.join(candidates, ROW_KEY)
-    repeats = find_spans(suspects, lambda batches: _Windows.loads(windows(batches)), _Windows.read, route)
-    marked = rows.join(repeats, ROW_KEY, "left").select(F.col("doc_id").cast("long"), "text", "starts", "ends")
+    rows = compactly_keyed(docs).select(*ROW_KEY, "text", F.col("doc_id").cast("long"))
+    cores = partial(_cores, splits=splits, window=window, stops=route.stops)
+    candidates = find_spans(rows.drop("doc_id"), lambda batches: _Cores.loads(cores(batches)), _Cores.read, route)
+
+    stored = store_by_key(rows, text_bytes(docs))
+    suspects = stored.drop("doc_id").join(candidates, ROW_KEY)
+    windows, waves = partial(_fingerprints, window=window), _waves_to_verify(candidates, symbols)
+    repeats = find_spans(suspects, lambda batches: _Windows.loads(windows(batches)), _Windows.read, route, waves)
+    marked = stored.join(repeats, ROW_KEY, "left").select("doc_id", "text", "starts", "ends")
     return marked.mapInArrow(_without_spans, _RESULT_COLUMNS)
 
 
@@ -162,8 +173,10 @@ def _count_pairs(texts: DataFrame, splits: Sequence[np.ndarray]) -> np.ndarray:
     return counts.reshape(_CLASSES, _CLASSES)
 
 
-def _cores(batches: Iterator[pa.RecordBatch], splits: Sequence[np.ndarray], window: int) -> Iterator[np.ndarray]:
-    """Each core with the span of the consecutive windows that have it."""
+def _cores(
+    batches: Iterator[pa.RecordBatch], splits: Sequence[np.ndarray], window: int, stops: int
+) -> Iterator[np.ndarray]:
+    """Each core's short name with the span of the consecutive windows that have it."""
     for rows, texts in blocks(batches):
         words = texts.words()
         names, offsets = core_names(words, splits, window), words.windows(window)[1]
@@ -171,7 +184,24 @@ def _cores(batches: Iterator[pa.RecordBatch], splits: Sequence[np.ndarray], wind
         bounds = run_offsets(changes(names, row))
         first = bounds[:-1]
         spans = Spans.at(rows, row[first], first - offsets[row[first]], np.diff(bounds))
-        yield np.vstack([mix(names[first]).view(np.int64), spans.columns])
+        yield np.vstack([_short_names(names[first], stops).view(np.int64), spans.columns])
+
+
+def _short_names(names: np.ndarray, stops: int) -> np.ndarray:
+    """32 bits of each name above the number of its stop, which takes no room in a parcel for that stop.
+
+    A core only has to be told from the others at its stop. About one in 10,000 is mistaken for another there, however
+    large the corpus is, which adds a window to verify and changes no result.
+    """
+    mixed = mix(names)
+    return (mixed & ~_STOP_BITS) | (mixed & _STOP_BITS) % np.uint64(stops)
+
+
+def _waves_to_verify(candidates: DataFrame, n_words: int) -> int:
+    """So many that the fingerprints of a wave take no more room than one core for each word of the corpus."""
+    lengths = F.zip_with("starts", "ends", lambda start, end: end - start)
+    n_windows = candidates.select(F.explode(lengths).alias("length")).agg(F.sum("length")).first()[0] or 0
+    return ceil(_CORES_PER_FINGERPRINT * n_windows / max(n_words, n_windows)) if n_windows else 1
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[np.ndarray]:
@@ -232,6 +262,9 @@ class _Cores(_Windows):
 
     name_columns = 1
 
+    def keys(self) -> np.ndarray:
+        return super().keys() & _STOP_BITS
+
     def _compared(self, ranks: np.ndarray, equals: np.ndarray) -> np.ndarray:
         return over_runs(np.maximum, ranks, equals)
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,18 @@ def materialize(rows: DataFrame, within: Folder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
+def materialize_bucketed(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """As `materialize`, with one file per bucket of `keys`. A join on those then shuffles only its other side."""
+    spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    table = shared_folder(spark).child_until_exit()
+    rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).saveAsTable(name, "parquet", path=table.path)
+    try:
+        return spark.table(name)
+    finally:
+        # Spark needs the catalog entry only to learn the buckets. Dropping it leaves the files in place.
+        spark.sql(f"DROP TABLE {name}")
+
+
 class LoopState:
     """Materializes the state of a loop step by step, and keeps only the latest."""
 
