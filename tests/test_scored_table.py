@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_same_rows, column_by, rows_of
 from tests.support.streams import data_files
 from tests.support.tables import START, at, frame, message, payment
+from tests.support.work import counted_work
 from txnrisk.archive import compaction
 from txnrisk.archive.backfill import build_daily_table, read_daily_table, rescore_days
 from txnrisk.archive.upsert import CurrentScores
@@ -61,6 +62,56 @@ def test_an_interrupted_merge_leaves_the_table_as_it_was(spark, current):
     assert_same_rows(rows_of(current.read()), before)
 
 
+def session_broadcasting(spark, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    return session
+
+
+def numbered_payments(spark, first, end):
+    return frame(spark, map(payment, range(first, end)), "transactions")
+
+
+def test_a_large_merge_reads_its_rows_once(spark, tmp_path):
+    session = session_broadcasting(spark, "-1")
+    table = CurrentScores(session, str(tmp_path))
+    table.merge_archive(numbered_payments(session, 0, 1_000))
+    with counted_work(session) as work:
+        table.merge_archive(numbered_payments(session, 500, 20_500))
+    assert 21_000 <= work["rows_read"] < 40_000
+    actions = column_by(table.read().groupBy("action").count(), "action", "count")
+    assert actions == {"kept": 500, "updated": 500, "inserted": 19_500}
+
+
+def test_a_small_merge_does_not_shuffle_the_table(spark, tmp_path):
+    session = session_broadcasting(spark, "16k")
+    table = CurrentScores(session, str(tmp_path))
+    table.merge_archive(numbered_payments(session, 0, 20_000))
+    with counted_work(session) as work:
+        table.merge_archive(numbered_payments(session, 19_000, 21_000))
+    assert work["rows_shuffled"] < 10_000
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_odd_messages_merge_alike_in_small_and_large_batches(spark, tmp_path, broadcast_limit):
+    session = session_broadcasting(spark, broadcast_limit)
+    table = CurrentScores(session, str(tmp_path))
+    archive = [payment(n, received_at=at(seconds=2)) for n in (1, 1, 2, 3)] + [payment(4, transaction_id=None)]
+    table.merge_archive(frame(session, archive, "transactions"))
+    table.merge_messages(frame(session, [], "raw_messages"))
+    # Made up for the test: a stale message, a correction, missing ids and fields, and a torn payload.
+    sent = [("tx_1", 1), ("tx_2", 2), ("tx_2", 3), ("tx_3", None), ("tx_new", 4), ("", 5), (None, 6)]
+    payloads = [*({"transaction_id": tx, "amount": amount} for tx, amount in sent), '{"transaction_id": "tx_1"', None]
+    messages = [message(n, payload) for n, payload in enumerate(payloads)]
+    table.merge_messages(frame(session, messages * 2, "raw_messages"))
+    assert sorted(map(tuple, table.read().select("transaction_id", "amount", "action").collect())) == [
+        ("tx_1", 50.0, "kept"),
+        ("tx_2", 3.0, "updated"),
+        ("tx_3", None, "updated"),
+        ("tx_new", 4.0, "inserted"),
+    ]
+
+
 @pytest.fixture(scope="module")
 def small_files(spark, tmp_path_factory):
     """One busy date, a third of which are copies of one row, a quiet date and a row without a time."""

@@ -106,3 +106,11 @@ def test_a_lookup_reads_only_the_parts_of_its_keys(spark, tmp_path):
     table.write(entries(spark, a=4, c=5), 1)
     with unreadable(path for path in tmp_path.rglob("*.parquet") if path.parent.name != f"part={ord('a')}"):
         assert content(table.lookup(entries(spark, a=None, z=None))) == {"a": 4}
+
+
+def test_a_lookup_finds_a_part_that_only_the_last_of_many_keys_falls_into(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], part=-F.ascii("key"))
+    table.write(frame(spark, [{"key": key, "value": 1} for key in ("a0", "c", "", None)], ENTRY), 0)
+    table.write(entries(spark, b=2), 1)
+    wanted = frame(spark, [{"key": key} for key in (None, "", "c0", *(f"a{n}" for n in range(2_000)), "b", "b")], ENTRY)
+    assert content(table.lookup(wanted)) == {"": 1, "a0": 1, "b": 2}

@@ -45,7 +45,8 @@ class CurrentScores:
                 self._store(self._changes(materialize(latest, scratch)), last_merge + 1)
 
     def _changes(self, latest: DataFrame) -> DataFrame:
-        stored = self._table.lookup(latest).select("transaction_id", F.col("version_ts").alias("stored_ts"))
+        found = self._table.lookup(latest, for_join=True)
+        stored = found.select("transaction_id", F.col("version_ts").alias("stored_ts"))
         action = F.when(F.isnull("stored_ts"), "inserted").when(F.col("version_ts") >= F.col("stored_ts"), "updated")
         return latest.join(stored, "transaction_id", "left").withColumn("action", action).dropna(subset=["action"])
 

@@ -13,11 +13,16 @@ from pyspark.sql.types import StructType
 
 from txnrisk.operators.deliveries import latest_per_key
 from txnrisk.schemas import BOOLEAN, LONG, layout
+from txnrisk.session import would_broadcast
 from txnrisk.sources.folders import Folder
 from txnrisk.sources.tables import stream_files
 
 # A lookup of up to this many keys names them to the Parquet reader, which then skips the pages without any.
 _LISTED_KEYS = 1_000
+# This many different keys are all but certain to fall into each of a few dozen hash buckets.
+_FIRST_ROWS = 1_000
+# Spark's name for the folder of the rows whose part is null.
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 # The first and last batch that a layer holds.
 Layer = tuple[int, int]
@@ -95,9 +100,18 @@ def hash_part(key: str, parts: int = 32) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(parts))
 
 
-def distinct_parts(rows: DataFrame, part: Column) -> set[int]:
-    """The dates, weeks or hash buckets that `rows` fall into."""
-    return {number for (number,) in rows.select(part).distinct().collect()}
+def distinct_parts(rows: DataFrame, part: Column, among: set[int] | None = None) -> set[int]:
+    """The dates, weeks or hash buckets that `rows` fall into, or those of them that are `among` the given ones.
+
+    If the first rows fall into all of the given ones, the others cannot change the answer and are not read.
+    """
+    parts = rows.select(part)
+    if among is not None:
+        first = [number for (number,) in parts.take(_FIRST_ROWS)]
+        if len(first) < _FIRST_ROWS or among.issubset(first):
+            return among.intersection(first)
+    found = {number for (number,) in parts.distinct().collect()}
+    return found if among is None else found & among
 
 
 class LayeredTable:
@@ -139,13 +153,20 @@ class LayeredTable:
         """The rows of the given parts, or of all."""
         return self._combined(self._layers(), parts)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows with the keys of the stored table `wanted`. While that is small, this one is not shuffled."""
-        return self.around(wanted).join(wanted.select(*self._keys), self._keys, "left_semi")
+    def lookup(self, wanted: DataFrame, for_join: bool = False) -> DataFrame:
+        """The rows with the keys of the stored table `wanted`. While that is small, this one is not shuffled.
+
+        A result that is only `for_join` with `wanted` may hold other keys too. Once `wanted` is too large to broadcast,
+        dropping them here would read and shuffle it a second time, for what that join does anyway.
+        """
+        rows, keys = self.around(wanted), wanted.select(*self._keys)
+        if for_join and not would_broadcast(keys):
+            return rows
+        return rows.join(keys, self._keys, "left_semi")
 
     def around(self, wanted: DataFrame) -> DataFrame:
         """As little of the table as has to be read to find the keys of the stored table `wanted`."""
-        rows = self.read(None if self._part is None else distinct_parts(wanted, self._part))
+        rows = self.read(None if self._part is None else distinct_parts(wanted, self._part, self._stored_parts()))
         if len(listed := wanted.select(self._keys[0]).take(_LISTED_KEYS + 1)) <= _LISTED_KEYS:
             rows = rows.where(F.col(self._keys[0]).isin([key for (key,) in listed]))
         return rows
@@ -166,6 +187,10 @@ class LayeredTable:
                 current.append((first, last))
         return current
 
+    def _stored_parts(self) -> set[int]:
+        names = {name.removeprefix("part=") for layer in self._layers() for name in self._folder(layer).names()}
+        return {int(name) for name in names - {_NULL_PART}}
+
     def _store(self, rows: DataFrame, layer: Layer) -> None:
         rows, folder = rows.select(*self._schema.names), self._folder(layer)
         with folder.drafted() as draft:
