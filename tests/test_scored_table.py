@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -92,6 +93,35 @@ def test_a_small_merge_does_not_shuffle_the_table(spark, tmp_path):
     assert work["rows_shuffled"] < 10_000
 
 
+def test_inserted_rows_are_read_back_once_and_not_shuffled(spark, tmp_path):
+    session = session_broadcasting(spark, "-1")
+    table = CurrentScores(session, str(tmp_path))
+    table.merge_archive(numbered_payments(session, 0, 1_000))
+    table.merge_archive(numbered_payments(session, 500, 5_500))
+    with counted_work(session) as work:
+        assert len(rows_of(table.read())) == 5_500
+    assert work == {"rows_read": 1_000 + 5_000 + 500, "rows_shuffled": 1_000 + 500}
+
+
+def test_every_stored_file_is_sorted_by_id(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = CurrentScores(session, str(tmp_path))
+    table.merge_archive(numbered_payments(session, 0, 1_000))
+    table.merge_archive(numbered_payments(session, 500, 1_500))
+    files = [pq.ParquetFile(tmp_path / path).read()["transaction_id"].to_pylist() for path in data_files(tmp_path)]
+    assert files and all(ids == sorted(ids) for ids in files)
+
+
+def test_a_version_without_a_time_is_replaced_as_if_the_id_were_unknown(spark, tmp_path):
+    table = CurrentScores(spark, str(tmp_path))
+    table.merge_archive(frame(spark, [payment(1, received_at=None), payment(2)], "transactions"))
+    later = [payment(1, amount=7.0), payment(2, amount=7.0, received_at=None)]
+    table.merge_archive(frame(spark, later, "transactions"))
+    assert column_by(table.read(), "transaction_id", "action") == {"tx_1": "inserted", "tx_2": "kept"}
+    assert column_by(table.read(), "transaction_id", "amount") == {"tx_1": 7.0, "tx_2": 50.0}
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_odd_messages_merge_alike_in_small_and_large_batches(spark, tmp_path, broadcast_limit):
     session = session_broadcasting(spark, broadcast_limit)

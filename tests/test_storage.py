@@ -11,7 +11,7 @@ from tests.support.compare import column_by
 from tests.support.streams import unreadable
 from tests.support.tables import frame
 from txnrisk.plans.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from txnrisk.schemas import LONG, STRING, layout
+from txnrisk.schemas import BOOLEAN, LONG, STRING, layout
 from txnrisk.sources.batch_tables import BatchMemory, BatchTable, KeyedTable, hash_part
 from txnrisk.sources.folders import Folder
 
@@ -91,6 +91,23 @@ def test_upserts_and_deletions_across_folds(spark, tmp_path, parts):
     assert not {"batches=0-0", "batches=1-1", "batches=2-2"} & set(Folder(spark, str(tmp_path)).names())
 
 
+def test_keys_marked_as_new_mix_with_unmarked_layers_across_folds(spark, tmp_path):
+    layering = {"part": hash_part("key", 2), "fold_after": 3}
+    unmarked = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], **layering)
+    unmarked.write(spark.range(20_000).selectExpr("string(id) AS key", "id AS value"), 0)
+    unmarked.write(entries(spark, **{"1": -1, "a": -1}), 1)
+    table = KeyedTable(spark, str(tmp_path), layout(ENTRY, is_new=BOOLEAN), ["key"], F.col("is_new"), **layering)
+    expected = {str(n): n for n in range(20_000)} | {"1": -1, "a": -1}
+    assert content(table.read()) == expected
+
+    for batch_id, (upserted, deleted) in enumerate([("2b", "3"), ("abc", "4"), ("2d", "c"), ("de", "b")], 2):
+        changes = dict.fromkeys(upserted, -batch_id)
+        marked = entries(spark, **changes).withColumn("is_new", F.col("key").isin(changes.keys() - expected.keys()))
+        table.write(marked, batch_id, removed=table.read().where(F.col("key") == deleted))
+        expected = {key: value for key, value in (expected | changes).items() if key != deleted}
+        assert content(table.read()) == expected
+
+
 def test_small_upserts_neither_read_nor_rewrite_a_large_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ENTRY, ["key"], fold_after=3)
     table.write(spark.range(50_000).selectExpr("string(id) AS key", "id AS value"), 0)

@@ -8,18 +8,19 @@ from txnrisk.operators.deliveries import ARRIVAL_ORDER, TOPIC_ORDER, latest_per_
 from txnrisk.operators.messages import decode_messages
 from txnrisk.operators.scoring import to_scored_rows
 from txnrisk.plans.scratch import materialize, new_workspace, shared_folder
-from txnrisk.schemas import LONG, PAYMENT, SCORED, STRING, TIMESTAMP, layout
+from txnrisk.schemas import BOOLEAN, LONG, PAYMENT, SCORED, STRING, TIMESTAMP, layout
 from txnrisk.sources.batch_tables import KeyedTable, hash_part
 from txnrisk.sources.tables import read_tables
 
-_STORED = layout(SCORED, version_ts=TIMESTAMP, action=STRING, merge_number=LONG)
+_STORED = layout(SCORED, version_ts=TIMESTAMP, action=STRING, merge_number=LONG, is_new=BOOLEAN)
 
 
 class CurrentScores:
     """A merge writes only the rows that it changes, and they appear all at once or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _STORED, ["transaction_id"], part=hash_part("transaction_id"))
+        part = hash_part("transaction_id")
+        self._table = KeyedTable(spark, path, _STORED, ["transaction_id"], is_new=F.col("is_new"), part=part)
 
     def merge_archive(self, transactions: DataFrame) -> None:
         self._merge(transactions, *ARRIVAL_ORDER)
@@ -30,7 +31,7 @@ class CurrentScores:
     def read(self) -> DataFrame:
         """Every transaction with its `version_ts` and what the last merge did: inserted, updated or kept it."""
         action = F.when(F.col("merge_number") == self._table.last_batch_id(), F.col("action")).otherwise("kept")
-        return self._table.read().withColumn("action", action).drop("merge_number")
+        return self._table.read().withColumn("action", action).drop("merge_number", "is_new")
 
     def _merge(self, payments: DataFrame, time: str, tie_break: str) -> None:
         """Each id's latest payment replaces the stored one, unless that is newer. Rows without an id are ignored."""
@@ -39,19 +40,21 @@ class CurrentScores:
         latest = latest_per_key(versions, ["transaction_id"], ["version_ts", tie_break])
         last_merge = self._table.last_batch_id()
         if last_merge is None:
-            self._store(latest.withColumn("action", F.lit("inserted")), 0)
+            self._store(latest.withColumns({"action": F.lit("inserted"), "is_new": F.lit(True)}), 0)
         else:
             with shared_folder(payments.sparkSession).temporary_child() as scratch:
                 self._store(self._changes(materialize(latest, scratch)), last_merge + 1)
 
     def _changes(self, latest: DataFrame) -> DataFrame:
         found = self._table.lookup(latest, for_join=True)
-        stored = found.select("transaction_id", F.col("version_ts").alias("stored_ts"))
+        stored = found.select(F.col("transaction_id").alias("stored_id"), F.col("version_ts").alias("stored_ts"))
+        compared = latest.join(stored, F.col("transaction_id") == F.col("stored_id"), "left")
         action = F.when(F.isnull("stored_ts"), "inserted").when(F.col("version_ts") >= F.col("stored_ts"), "updated")
-        return latest.join(stored, "transaction_id", "left").withColumn("action", action).dropna(subset=["action"])
+        # Not every insert is new: it may replace a stored version that has no time.
+        return compared.withColumns({"action": action, "is_new": F.isnull("stored_id")}).dropna(subset=["action"])
 
     def _store(self, changes: DataFrame, merge_number: int) -> None:
-        scored = to_scored_rows(changes, carry=["version_ts", "action"])
+        scored = to_scored_rows(changes, carry=["version_ts", "action", "is_new"])
         self._table.write(scored.withColumn("merge_number", F.lit(merge_number).cast("long")), merge_number)
 
 

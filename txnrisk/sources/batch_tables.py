@@ -197,8 +197,10 @@ class LayeredTable:
             if self._part is None:
                 rows.write.parquet(draft.path)
             else:
+                subfolders = self._subfolders()
                 by_part = rows.withColumn("part", self._part).hint("rebalance", "part")
-                by_part.sortWithinPartitions("part", *self._keys).write.partitionBy("part").parquet(draft.path)
+                ordered = by_part.sortWithinPartitions("part", *subfolders.values(), *self._keys)
+                ordered.withColumns(subfolders).write.partitionBy("part", *subfolders).parquet(draft.path)
             draft.write_text("_bytes", str(draft.size_in_bytes()))
         self._written[layer] = folder
 
@@ -217,15 +219,32 @@ class LayeredTable:
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _subfolders(self) -> dict[str, Column]:
+        """What divides each part of a layer further."""
+        return {}
+
     def _folder(self, layer: Layer) -> Folder:
         return self._root / f"batches={layer[0]}-{layer[1]}"
 
 
 class KeyedTable(LayeredTable):
-    """One row per key and part. An upsert writes only the changed rows, and the newest layer with a key decides."""
+    """One row per key and part. An upsert writes only the changed rows, and the newest layer with a key decides.
+
+    `is_new` may mark rows whose key was never written before. They replace nothing, and within a part they get files of
+    their own, which Parquet's statistics let a read skip while it looks for the replaced keys.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], **layering):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        is_new: Column | None = None,
+        **layering,
+    ):
         super().__init__(spark, path, layout(schema, removed=BOOLEAN), keys, **layering)
+        self._is_new = is_new
 
     def write(self, rows: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
         """Upsert `rows` and delete the rest of `removed`, unless this batch was applied before."""
@@ -245,11 +264,17 @@ class KeyedTable(LayeredTable):
         numbered = (scan([layer], parts).withColumn("batch", F.lit(layer[1])) for layer in layers[1:])
         changes = self._placed(reduce(DataFrame.union, numbered))
         newest = changes if len(layers) == 2 else latest_per_key(changes, identity, ["batch"])
-        untouched = self._placed(scan(layers[:1], parts)).join(changes, identity, "left_anti")
+        untouched = self._placed(scan(layers[:1], parts)).join(self._replacing(changes), identity, "left_anti")
         return untouched.unionByName(newest.drop("batch")).select(*self._schema.names)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("removed", F.lit(False))
 
+    def _subfolders(self) -> dict[str, Column]:
+        return {} if self._is_new is None else {"new": self._is_new}
+
+    def _replacing(self, changes: DataFrame) -> DataFrame:
+        return changes if self._is_new is None else changes.where(~self._is_new.eqNullSafe(True) | F.col("removed"))
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("part", F.lit(0) if self._part is None else self._part)
