@@ -1,10 +1,15 @@
 """The stateful jobs at their limits, and what they write beside their main table."""
 
+import math
+from datetime import UTC, datetime, timedelta
 from time import monotonic
 
+import pytest
+
 from tests.support.compare import column_by, rows_of
 from tests.support.streams import forget_last_commits, unreadable
-from tests.support.tables import at, deliver, message, payment, verdict
+from tests.support.tables import START, at, deliver, message, payment, verdict
+from tests.support.work import work_of
 from txnrisk.operators.alerts import decode_published_alerts
 from txnrisk.sources.batch_tables import BatchTable
 from txnrisk.sources.tables import stream_table
@@ -139,3 +144,37 @@ def test_state_is_kept_on_disk_without_changing_the_callers_session(spark, tmp_p
         query.processAllAvailable()
         assert "rocksdb" in query.recentProgress[0].json
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
+def test_a_merchants_windows_are_shuffled_and_kept_by_the_hour(spark, tmp_path):
+    lone = [payment(n, merchant=f"store_{n}", amount=900.0, ts=at(minutes=15 * n)) for n in range(4)]
+    payments = stream_of(spark, tmp_path, "transactions", lone)
+    with live_tables.merchant_windows_job(payments, f"{tmp_path}/windows", f"{tmp_path}/state").started() as (query,):
+        query.processAllAvailable()
+    assert live_tables.MERCHANT_WINDOWS.at(spark, f"{tmp_path}/windows").read().count() == 16
+    assert work_of(spark, query.runId)["rows_shuffled"] == 7
+    assert sum(progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress) == 7
+
+
+@pytest.mark.parametrize("midnight", [START, datetime(1970, 1, 1, tzinfo=UTC)])
+def test_a_late_alert_opens_its_windows_with_the_payments_from_before_a_restart(strained, tmp_path, midnight):
+    def paid(minutes, microseconds=0, **fields):
+        return payment(1, ts=midnight + timedelta(minutes=minutes, microseconds=microseconds), **fields)
+
+    ignored = [paid(0, amount=900.0, merchant=name) for name in (None, "")] + [payment(1, amount=900.0, ts=None)]
+    quiet = [paid(-60, -1), paid(-60), paid(0, amount=None), paid(0, amount=None), paid(45, -1, amount=-5.0), paid(45)]
+    for batch in (quiet + ignored, [], [paid(0, -1, amount=800.0), paid(30, amount=math.nan)]):
+        payments = stream_of(strained, tmp_path, "transactions", batch)
+        live_tables.merchant_windows_job(payments, f"{tmp_path}/windows", f"{tmp_path}/state").drain()
+
+    windows = live_tables.MERCHANT_WINDOWS.at(strained, f"{tmp_path}/windows").read().drop("merchant")
+    totals = [((row.pop("window_start") - midnight) // timedelta(minutes=1), *row.values()) for row in rows_of(windows)]
+    assert sorted(totals) == [
+        (-60, 2, 1, 1 / 2, 1.2),
+        (-45, 3, 1, 1 / 3, 1.2),
+        (-30, 3, 1, 1 / 3, 1.2),
+        (-15, 5, 2, 2 / 5, 1.4),
+        (0, 5, 1, 1 / 5, 1.4),
+        (15, 3, 1, 1 / 3, 1.4),
+        (30, 3, 1, 1 / 3, 1.4),
+    ]

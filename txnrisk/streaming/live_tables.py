stream_merchant_windows: aggregate an hour's windows together

Symptom: The job shuffled more rows than it read, and kept a state entry for every merchant and window.
Evidence: Each payment was expanded into four windows before the shuffle; on 0.06 GB, 1,000,000 payments gave 1,531,207 shuffled rows.
Fix: Compute the four windows that start in the same hour in one group, so a payment reaches at most two; the state's layout changes, so a running job must replay into a new checkpoint and table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 496 -> 436 s, shuffle 0.50 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 117 MB; at 6 GB of input CPU 1706 -> 1028 s, shuffle 3.02 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.91 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 436 -> 201 MB; with hot keys, at 1 GB of input CPU 502 -> 402 s, shuffle 0.50 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 117 MB.

@@ -25,6 +25,8 @@ from txnrisk.streaming.runner import StreamJob
 
 # An hour's total closes this long after the hour ends.
 CLOSING_GRACE = timedelta(minutes=10)
+# A merchant's windows start this long after each full hour.
+_WINDOW_OFFSETS = [timedelta(minutes=minutes) for minutes in (0, 15, 30, 45)]
 
 
 @dataclass(frozen=True)
@@ -80,17 +82,30 @@ TOPIC_HEALTH = LiveTable(
 )
 
 
+def _window_totals(start: Column) -> Column:
+    """Aggregate: the totals of the hour from `start`. Where it holds an alert, its highest score is an alert's."""
+    inside = (F.col("ts") >= start) & (F.col("ts") < shifted(start, timedelta(hours=1)))
+    alert = inside & is_alert()
+    return F.struct(
+        start.alias("window_start"),
+        F.count_if(inside).alias("row_count"),
+        F.count_if(alert).alias("alert_count"),
+        F.max(F.when(alert, F.col("score"))).alias("max_score"),
+    )
+
+
 def merchant_windows_job(payments: DataFrame, path: str, checkpoints: str) -> StreamJob:
-    """Keep each merchant's one-hour windows that hold an alert; one starts every quarter of an hour."""
+    """Keep each merchant's one-hour windows that hold an alert; one starts every quarter of an hour.
+
+    Windows that start in the same hour share a group, so a payment reaches one or two groups. With `F.window` it
+    would reach four, each of them a shuffled row and an entry in the state store.
+    """
     scored = with_score(payments.where(F.isnotnull("ts") & is_present("merchant")))
-    windows = scored.groupBy("merchant", F.window("ts", "1 hour", "15 minutes")).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(is_alert()).alias("alert_count"),
-        F.max("score").alias("max_score"),
-    )
-    alerting = windows.where("alert_count > 0").withColumns(
-        {"window_start": F.col("window.start"), "alert_rate": F.try_divide("alert_count", "row_count")}
-    )
+    start_hours = F.array_distinct(F.array(utc_hour(shifted("ts", -_WINDOW_OFFSETS[-1])), utc_hour("ts")))
+    hours = scored.withColumn("start_hour", F.explode(start_hours)).groupBy("merchant", "start_hour")
+    totals = F.array(*(_window_totals(shifted("start_hour", offset)) for offset in _WINDOW_OFFSETS))
+    windows = hours.agg(totals.alias("windows")).select("merchant", F.inline("windows"))
+    alerting = windows.where("alert_count > 0").withColumn("alert_rate", F.try_divide("alert_count", "row_count"))
     return MERCHANT_WINDOWS.job(alerting, path, checkpoints)
 
 
